@@ -1,0 +1,3 @@
+-- What counts as an integer and as a number; the first group leaves out surrounding white space.
+'^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$' AS integer_text,
+'^[[:space:]]*([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity))[[:space:]]*$' AS number_text
