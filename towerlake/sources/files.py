@@ -25,7 +25,7 @@ class Entry:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as Hadoop's own type."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -52,8 +52,8 @@ def first_data_file(spark: SparkSession, path: str) -> Entry | None:
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file that is not empty, without a byte order mark."""
     system, location = locate(spark, path)
-    java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(system.open(location), "UTF-8"))
+    characters = _java(spark, "java.io.InputStreamReader")(system.open(location), "UTF-8")
+    reader = _java(spark, "java.io.BufferedReader")(characters)
     try:
         return reader.readLine().removeprefix("\ufeff")
     finally:
@@ -81,9 +81,14 @@ def put(spark: SparkSession, source: str, target: str) -> None:
     system, origin = locate(spark, source)
     _, destination = locate(spark, target)
     if system.exists(destination):
-        copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy = _java(spark, "org.apache.hadoop.fs.FileUtil").copy
         done = copy(system, origin, system, destination, False, True, system.getConf())
     else:
         done = system.mkdirs(destination.getParent()) and system.rename(origin, destination)
     if not done:
         raise OSError(f"could not move {source} to {target}")
+
+
+def _java(spark: SparkSession, class_name: str):
+    """Look a class up by its full name, which takes one call to the JVM instead of one per package."""
+    return getattr(spark._jvm, class_name)
