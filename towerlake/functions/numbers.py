@@ -1,5 +1,7 @@
 """Strict reading of numbers from text, and aggregates that do not depend on row order."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,12 +12,18 @@ _NUMBER = r"^\s*+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|Na
 
 def read_integer(text: Column, data_type: str) -> Column:
     """Signed ASCII digits as ``data_type``; null for other text and on overflow."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return F.when(_is_plain(text) | text.rlike(_INTEGER), text.try_cast(data_type))
 
 
 def read_number(text: Column) -> Column:
     """A decimal or scientific number, NaN or Infinity as a double; null for other text."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    is_decimal = ~text.contains("x") & ~text.contains("X")
+    return F.when(_is_plain(text) & is_decimal | text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def _is_plain(text: Column) -> Column:
+    """The text has no padding and no suffix. Nearly all values pass this cheap test and skip the pattern."""
+    return text.between("+", ":") & F.substring(text, -1, 1).isin(*string.digits)
 
 
 def finite(value: Column) -> Column:

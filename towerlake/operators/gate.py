@@ -116,7 +116,7 @@ def _check_files(bronze: DataFrame, feed: Feed) -> DataFrame:
     header = F.lit(",".join(bronze.columns))
     if "_header" in bronze.columns:
         header = F.coalesce("_header", header)
-    sources = bronze.select("_run_date", "_source_file", header.alias("header")).distinct()
+    sources = checkpoint(bronze.select("_run_date", "_source_file", header.alias("header")).distinct())
     names = column_names(F.col("header"))
     well_named = is_well_named(F.col("_source_file"), feed)
 
