@@ -10,12 +10,12 @@ SELECT *, concat_ws(',',
     CASE WHEN volume < 0 THEN 'data_volume_negative' END) AS reason
 FROM (
     SELECT *,
-        try_cast(regexp_extract(tower_id, integer_text, 1) AS INT) AS tower,
-        try_cast(regexp_extract("timestamp", integer_text, 1) AS BIGINT) AS any_seconds,
+        try_cast(regexp_extract(tower_id, {{integer_pattern}}, 1) AS INT) AS tower,
+        try_cast(regexp_extract("timestamp", {{integer_pattern}}, 1) AS BIGINT) AS any_seconds,
         CASE WHEN any_seconds BETWEEN -62135596800 AND 253402300799 THEN any_seconds END AS seconds,
-        try_cast(regexp_extract(signal_strength, number_text, 1) AS DOUBLE) AS signal,
-        try_cast(regexp_extract(data_volume_mb, number_text, 1) AS DOUBLE) AS volume,
+        try_cast(regexp_extract(signal_strength, {{number_pattern}}, 1) AS DOUBLE) AS signal,
+        try_cast(regexp_extract(data_volume_mb, {{number_pattern}}, 1) AS DOUBLE) AS volume,
         DATE '1970-01-01' + floor(seconds / 86400)::INT AS event_date,
         (floor(seconds / 3600) - 24 * floor(seconds / 86400))::INT AS event_hour
-    FROM (SELECT *, {{number_patterns}} FROM raw)
+    FROM raw
 )

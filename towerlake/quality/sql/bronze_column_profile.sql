@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT _run_date, {{number_patterns}},
+    SELECT _run_date,
         unnest(['tower_id', 'region', 'timestamp', 'signal_strength', 'data_volume_mb']) AS column_name,
         unnest([tower_id, region, "timestamp", signal_strength, data_volume_mb]) AS content
     FROM bronze_rows
@@ -8,9 +8,9 @@ parsed AS (
     SELECT *,
         CASE column_name
             WHEN 'region' THEN NULL
-            WHEN 'tower_id' THEN try_cast(regexp_extract(content, integer_text, 1) AS INT)
-            WHEN 'timestamp' THEN try_cast(regexp_extract(content, integer_text, 1) AS BIGINT)
-            ELSE try_cast(regexp_extract(content, number_text, 1) AS DOUBLE) END AS any_number,
+            WHEN 'tower_id' THEN try_cast(regexp_extract(content, {{integer_pattern}}, 1) AS INT)
+            WHEN 'timestamp' THEN try_cast(regexp_extract(content, {{integer_pattern}}, 1) AS BIGINT)
+            ELSE try_cast(regexp_extract(content, {{number_pattern}}, 1) AS DOUBLE) END AS any_number,
         CASE WHEN isfinite(any_number) THEN any_number END AS number
     FROM cells
 )
