@@ -1,4 +1,4 @@
-"""The traffic and signal analyses, run on a snapshot."""
+"""The traffic and signal analyses, run on a snapshot or a working lake."""
 
 from datetime import date
 
@@ -6,106 +6,106 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.analytics import changes, dashboard, reporting, signal, traffic
 from towerlake.operators.metrics import daily_summary, hourly_metrics
-from towerlake.sources.snapshot import empty_lake, read_table
+from towerlake.sources.snapshot import Source, empty_lake, read_table
 
 
-def busiest_regions_7d(spark: SparkSession, snapshot: str, today: date = date(2024, 3, 3)) -> DataFrame:
+def busiest_regions_7d(spark: SparkSession, source: Source, today: date = date(2024, 3, 3)) -> DataFrame:
     """Regions ranked by their traffic since a week before ``today``."""
-    return traffic.busiest_regions(daily_summary(_silver(spark, snapshot)), today)
+    return traffic.busiest_regions(daily_summary(_silver(spark, source)), today)
 
 
-def busiest_towers(spark: SparkSession, snapshot: str) -> DataFrame:
+def busiest_towers(spark: SparkSession, source: Source) -> DataFrame:
     """The ten towers with the most traffic in each region and week."""
-    return traffic.busiest_towers(_silver(spark, snapshot))
+    return traffic.busiest_towers(_silver(spark, source))
 
 
-def daily_volume_trend(spark: SparkSession, snapshot: str) -> DataFrame:
+def daily_volume_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The series behind the daily volume chart."""
-    return traffic.volume_trend(_silver(spark, snapshot))
+    return traffic.volume_trend(_silver(spark, source))
 
 
-def region_peak_hours(spark: SparkSession, snapshot: str) -> DataFrame:
+def region_peak_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Each region's busiest hour of each day."""
-    return traffic.peak_hours(_silver(spark, snapshot))
+    return traffic.peak_hours(_silver(spark, source))
 
 
-def anomaly_volume_impact(spark: SparkSession, snapshot: str) -> DataFrame:
+def anomaly_volume_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How much of a region's daily traffic comes from outliers, and from which tower."""
-    return traffic.anomaly_impact(_silver(spark, snapshot))
+    return traffic.anomaly_impact(_silver(spark, source))
 
 
-def degraded_signal_hours(spark: SparkSession, snapshot: str) -> DataFrame:
+def degraded_signal_hours(spark: SparkSession, source: Source) -> DataFrame:
     """The hours in which a region's mean signal was below -85 dBm, weakest first."""
-    return signal.degraded_hours(hourly_metrics(_silver(spark, snapshot)))
+    return signal.degraded_hours(hourly_metrics(_silver(spark, source)))
 
 
-def signal_heatmap(spark: SparkSession, snapshot: str) -> DataFrame:
+def signal_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """Mean signal by hour of the day, for each region and date."""
-    return signal.heatmap(hourly_metrics(_silver(spark, snapshot)))
+    return signal.heatmap(hourly_metrics(_silver(spark, source)))
 
 
-def degraded_signal_episodes(spark: SparkSession, snapshot: str) -> DataFrame:
+def degraded_signal_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Consecutive degraded hours combined into incidents."""
-    return signal.degraded_episodes(_silver(spark, snapshot))
+    return signal.degraded_episodes(_silver(spark, source))
 
 
-def degraded_hour_weakest_towers(spark: SparkSession, snapshot: str) -> DataFrame:
+def degraded_hour_weakest_towers(spark: SparkSession, source: Source) -> DataFrame:
     """The three towers most to blame for each degraded hour."""
-    return signal.weakest_towers(_silver(spark, snapshot))
+    return signal.weakest_towers(_silver(spark, source))
 
 
-def signal_percentiles(spark: SparkSession, snapshot: str) -> DataFrame:
+def signal_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact daily signal percentiles, which show the weak coverage that a mean hides."""
-    return signal.percentiles(_silver(spark, snapshot))
+    return signal.percentiles(_silver(spark, source))
 
 
-def report_preview(spark: SparkSession, snapshot: str) -> DataFrame:
+def report_preview(spark: SparkSession, source: Source) -> DataFrame:
     """The first lines of each day's two reports."""
-    silver = _silver(spark, snapshot)
+    silver = _silver(spark, source)
     return dashboard.preview(hourly_metrics(silver), daily_summary(silver))
 
 
-def dashboard_rollup(spark: SparkSession, snapshot: str) -> DataFrame:
+def dashboard_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Exact figures by day, week, month and all time, per region and for the network."""
-    return dashboard.rollup(_silver(spark, snapshot))
+    return dashboard.rollup(_silver(spark, source))
 
 
-def approx_active_towers(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_active_towers(spark: SparkSession, source: Source) -> DataFrame:
     """Store a tower sketch per region and hour, and estimate each period's active towers from those."""
     sketches = dashboard.sketch_table(empty_lake(spark))
-    sketches.replace(dashboard.sketch_towers(_silver(spark, snapshot)))
+    sketches.replace(dashboard.sketch_towers(_silver(spark, source)))
     return dashboard.estimate_active_towers(sketches.read())
 
 
-def approx_volume_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_volume_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated weekly volume percentiles, per region and for the network."""
-    return dashboard.weekly_volume_quantiles(_silver(spark, snapshot))
+    return dashboard.weekly_volume_quantiles(_silver(spark, source))
 
 
-def tower_reporting_gaps(spark: SparkSession, snapshot: str) -> DataFrame:
+def tower_reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which a tower missed reports."""
-    return reporting.reporting_gaps(_silver(spark, snapshot), read_table(spark, snapshot, "tower_master"))
+    return reporting.reporting_gaps(_silver(spark, source), read_table(spark, source, "tower_master"))
 
 
-def tower_daily_completeness(spark: SparkSession, snapshot: str) -> DataFrame:
+def tower_daily_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """The share of its expected reports that each registered tower sent each day."""
-    return reporting.daily_completeness(_silver(spark, snapshot), read_table(spark, snapshot, "tower_master"))
+    return reporting.daily_completeness(_silver(spark, source), read_table(spark, source, "tower_master"))
 
 
-def tower_region_history(spark: SparkSession, snapshot: str) -> DataFrame:
+def tower_region_history(spark: SparkSession, source: Source) -> DataFrame:
     """The regions that each tower has reported from, as validity periods."""
-    return reporting.region_history(_silver(spark, snapshot))
+    return reporting.region_history(_silver(spark, source))
 
 
-def tower_baseline_anomalies(spark: SparkSession, snapshot: str) -> DataFrame:
+def tower_baseline_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Volumes that are unusual for the tower's own previous week."""
-    return changes.baseline_anomalies(_silver(spark, snapshot))
+    return changes.baseline_anomalies(_silver(spark, source))
 
 
-def tower_signal_shift(spark: SparkSession, snapshot: str) -> DataFrame:
+def tower_signal_shift(spark: SparkSession, source: Source) -> DataFrame:
     """The day on which each tower's signal most clearly stepped up or down."""
-    return changes.signal_shifts(_silver(spark, snapshot))
+    return changes.signal_shifts(_silver(spark, source))
 
 
-def _silver(spark: SparkSession, snapshot: str) -> DataFrame:
-    return read_table(spark, snapshot, "silver_rows")
+def _silver(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "silver_rows")

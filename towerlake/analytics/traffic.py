@@ -15,6 +15,7 @@ def busiest_regions(daily: DataFrame, today: date, days: int = 7) -> DataFrame:
     """Rank regions by their published daily totals from ``days`` before ``today`` onwards, largest first."""
     recent = daily.where(F.col("event_date") >= F.date_sub(F.lit(today), days))
     regions = recent.groupBy("region").agg(F.round(F.sum("total_data_volume_mb"), 2).alias("volume_7d"))
+    # The ranking sees one row per region, no more than a single day's report has.
     largest_first = F.desc("volume_7d")
     return regions.withColumn("volume_rank", F.rank().over(Window.orderBy(largest_first))).orderBy(largest_first)
 

@@ -1,7 +1,5 @@
 """Strict reading of numbers from text, and aggregates that do not depend on row order."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +21,8 @@ def read_number(text: Column) -> Column:
 
 def _is_plain(text: Column) -> Column:
     """The text has no padding and no suffix. Nearly all values pass this cheap test and skip the pattern."""
-    return text.between("+", ":") & F.substring(text, -1, 1).isin(*string.digits)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between("+", ":") & last_byte.between(F.lit(b"0"), F.lit(b"9"))
 
 
 def finite(value: Column) -> Column:

@@ -47,53 +47,88 @@ def _tower_sum(value: Column) -> Column:
     return F.sum(value).over(Window.partitionBy("tower_id"))
 
 
+def _region_sum(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("region"))
+
+
 def _beyond_offset(value: Column) -> Column:
     """What remains of a value, over all rows of a reading, once the tower's offset has taken its part."""
     return F.col("rows") * (value - _tower_sum(F.col("pull") * value))
 
 
+def _scaled(value: Column) -> Column:
+    """The preconditioner: how far a level would move alone, plus how far its region's would move together.
+
+    Most towers stay in one region, which makes that joint move the slowest one to find otherwise.
+    """
+    return value / F.col("diagonal") + _region_sum(value) / F.col("region_diagonal")
+
+
 def _initial_system(readings: DataFrame) -> DataFrame:
     """Start every level at the overall mean, and describe the system's row for it."""
     overall = readings.agg(F.sum(F.col("rows") * F.col("signal")) / F.sum("rows")).first()[0]
     level = F.lit(overall).cast("double")
-    cells = readings.withColumn("unexplained", _beyond_offset(F.col("signal") - level)).groupBy(*DAILY_GRAIN)
-    return cells.agg(
+    described = readings.withColumns(
+        {
+            "unexplained": _beyond_offset(F.col("signal") - level),
+            "region_pull": F.sum("pull").over(Window.partitionBy("tower_id", "region")),
+        }
+    )
+    cells = described.groupBy(*DAILY_GRAIN).agg(
         F.count("*").alias("row_count"),
         F.sum(F.col("rows") * (1 - F.col("pull"))).alias("diagonal"),
+        F.sum(F.col("rows") * (1 - F.col("region_pull"))).alias("region_diagonal"),
         F.sum("pull").alias("row_sum"),
         level.alias("level"),
         F.sum("unexplained").alias("residual"),
-    ).withColumn("direction", F.col("residual") / F.col("diagonal"))
+    )
+    return (
+        cells.withColumn("region_diagonal", _region_sum(F.col("region_diagonal")))
+        .withColumn("scaled_residual", _scaled(F.col("residual")))
+        .withColumn("direction", F.col("scaled_residual"))
+    )
 
 
-def _solve(readings: DataFrame, system: DataFrame, join: Join, tolerance: float) -> DataFrame:
-    """Improve the levels until they are provably close enough.
+def _offset_error_bound() -> Column:
+    """Aggregate: how far any offset can still be from exact, as the sum of two bounds.
 
-    The matrix has positive row sums and no positive entry off its diagonal. No level, and so no offset, can
-    then be off by more than the greatest ratio of a residual to its row sum.
+    The matrix has positive row sums and no positive entry off its diagonal. Residuals therefore move no level
+    by more than their greatest ratio to a row sum, and through the ridge penalty no offset by more than the
+    root of their squares over the row sums. The first is sharp for large row sums, the second for small ones.
     """
-    residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
+    residual, row_sum = F.col("residual"), F.col("row_sum")
+    from_large = F.max(F.when(row_sum >= 1, F.abs(residual) / row_sum).otherwise(0.0))
+    from_small = F.sqrt(F.sum(F.when(row_sum < 1, residual * residual / row_sum).otherwise(0.0)))
+    return from_large + from_small
+
+
+def _solve(readings: DataFrame, system: DataFrame, join: Join, tolerance: float) -> DataFrame:
+    """Improve the levels until the offsets are provably close enough. Each step scans the readings once."""
+    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
+    scaled_residual, scaled_product = F.col("scaled_residual"), F.col("scaled_product")
     sums = [
-        F.max(F.abs(residual) / F.col("row_sum")).alias("error_bound"),
+        _offset_error_bound().alias("error_bound"),
         F.sum(direction * product).alias("curvature"),
-        F.sum(residual * residual / diagonal).alias("norm"),
-        F.sum(residual * product / diagonal).alias("cross"),
-        F.sum(product * product / diagonal).alias("product_norm"),
+        F.sum(residual * scaled_residual).alias("norm"),
+        F.sum(residual * scaled_product).alias("cross"),
+        F.sum(product * scaled_product).alias("product_norm"),
     ]
     for _ in range(MAX_STEPS):
         applied = join(readings, system).withColumn("product", _beyond_offset(direction))
-        system = checkpoint(applied.groupBy(system.columns).agg(F.sum(product).alias("product")))
+        products = applied.groupBy(system.columns).agg(F.sum(product).alias("product"))
+        system = checkpoint(products.withColumn("scaled_product", _scaled(product)))
         totals = system.agg(*sums).first()
         if totals.error_bound is None or totals.error_bound <= tolerance:
             return system.select(*DAILY_GRAIN, "row_count", "level")
         step = totals.norm / totals.curvature
         next_norm = totals.norm - 2 * step * totals.cross + step**2 * totals.product_norm
-        next_residual = residual - step * product
+        next_scaled = scaled_residual - step * scaled_product
         system = system.withColumns(
             {
                 "level": F.col("level") + step * direction,
-                "residual": next_residual,
-                "direction": next_residual / diagonal + max(next_norm, 0.0) / totals.norm * direction,
+                "residual": residual - step * product,
+                "scaled_residual": next_scaled,
+                "direction": next_scaled + max(next_norm, 0.0) / totals.norm * direction,
             }
-        ).drop("product")
+        ).drop("product", "scaled_product")
     raise ArithmeticError(f"the signal levels did not converge in {MAX_STEPS} steps")

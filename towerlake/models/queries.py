@@ -1,4 +1,4 @@
-"""The models, fitted to a snapshot."""
+"""The models, fitted to a snapshot or a working lake."""
 
 from datetime import date
 
@@ -6,38 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.models import anomaly_scores, attribution, clipping, degradation, forecast, load_clusters
 from towerlake.operators.row_rules import check_rows, trim_regions, valid_rows
-from towerlake.sources.snapshot import read_table
+from towerlake.sources.snapshot import Source, read_table, thresholds_of
 
 FIRST_HELD_OUT_DATE = date(2024, 2, 26)
 
 
-def iterative_outlier_clipping(spark: SparkSession, snapshot: str) -> DataFrame:
+def iterative_outlier_clipping(spark: SparkSession, source: Source) -> DataFrame:
     """A clean volume baseline per region and day, after removing outliers until none is left."""
-    return clipping.clip_volumes(read_table(spark, snapshot, "silver_rows"))
+    return clipping.clip_volumes(read_table(spark, source, "silver_rows"))
 
 
-def signal_fault_attribution(spark: SparkSession, snapshot: str) -> DataFrame:
+def signal_fault_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """How much weaker or stronger each tower is than its surroundings."""
-    return attribution.tower_offsets(read_table(spark, snapshot, "silver_rows"))
+    return attribution.tower_offsets(read_table(spark, source, "silver_rows"))
 
 
-def hourly_volume_forecast(spark: SparkSession, snapshot: str, first_date: date = FIRST_HELD_OUT_DATE) -> DataFrame:
+def hourly_volume_forecast(spark: SparkSession, source: Source, first_date: date = FIRST_HELD_OUT_DATE) -> DataFrame:
     """A week's hourly traffic per region, forecast from the time before, beside what happened."""
-    return forecast.backtest(read_table(spark, snapshot, "silver_rows"), first_date)
+    return forecast.backtest(read_table(spark, source, "silver_rows"), first_date)
 
 
-def degraded_tower_prediction(spark: SparkSession, snapshot: str, first_date: date = FIRST_HELD_OUT_DATE) -> DataFrame:
+def degraded_tower_prediction(spark: SparkSession, source: Source, first_date: date = FIRST_HELD_OUT_DATE) -> DataFrame:
     """The chance of a degraded day for each tower, as seen the evening before, beside what happened."""
-    return degradation.predict_degradation(read_table(spark, snapshot, "silver_rows"), first_date)
+    return degradation.predict_degradation(read_table(spark, source, "silver_rows"), first_date)
 
 
-def tower_load_clusters(spark: SparkSession, snapshot: str) -> DataFrame:
+def tower_load_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Towers in four groups, by when in the day they carry their traffic."""
-    return load_clusters.cluster_towers(read_table(spark, snapshot, "silver_rows"))
+    return load_clusters.cluster_towers(read_table(spark, source, "silver_rows"))
 
 
-def learned_anomaly_scores(spark: SparkSession, snapshot: str) -> DataFrame:
+def learned_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every valid bronze row, scored by how unusual it is for its tower and hour according to silver."""
-    model = anomaly_scores.learn_behaviour(read_table(spark, snapshot, "silver_rows"))
-    valid = valid_rows(check_rows(read_table(spark, snapshot, "bronze_rows")))
+    model = anomaly_scores.learn_behaviour(read_table(spark, source, "silver_rows"))
+    valid = valid_rows(check_rows(read_table(spark, source, "bronze_rows"), thresholds_of(source)))
     return anomaly_scores.score(trim_regions(valid), model)

@@ -1,22 +1,32 @@
-"""The monitoring reports, run on a snapshot."""
+"""The monitoring reports, run on a snapshot or a working lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.monitoring import timeliness, trends
 from towerlake.monitoring.event_table import load_events
 from towerlake.sources.event_log import events_in
-from towerlake.sources.snapshot import empty_lake, read_table, restore_logs
+from towerlake.sources.snapshot import Source, empty_lake, feed_of, read_table, restore_logs
 
 
-def upload_arrival_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+def upload_arrival_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each expected upload is missing, empty, on time or late."""
-    listing, lines = (read_table(spark, snapshot, name) for name in ("upload_files", "upload_lines"))
-    return timeliness.audit_arrivals(listing, lines)
+    listing, lines = (read_table(spark, source, name) for name in ("upload_files", "upload_lines"))
+    return timeliness.audit_arrivals(listing, lines, feed_of(source))
 
 
-def gold_publish_sla(spark: SparkSession, snapshot: str, grace_hours: int = timeliness.GRACE_HOURS) -> DataFrame:
+def gold_publish_sla(spark: SparkSession, source: Source, grace_hours: int = timeliness.GRACE_HOURS) -> DataFrame:
     """Whether gold was published in time for each run date."""
-    return timeliness.publication_times(read_table(spark, snapshot, "task_runs"), grace_hours)
+    return timeliness.publication_times(read_table(spark, source, "task_runs"), grace_hours)
+
+
+def task_reliability(spark: SparkSession, source: Source) -> DataFrame:
+    """For each month and task, how many runs went through at once, needed a retry or never got through."""
+    return timeliness.retry_outcomes(read_table(spark, source, "task_runs"))
+
+
+def late_row_settling(spark: SparkSession, source: Source) -> DataFrame:
+    """How each date's rows came in over the following days, which tells when its figures can be called final."""
+    return timeliness.settling(read_table(spark, source, "silver_rows"))
 
 
 def validation_log_load(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -27,11 +37,11 @@ def validation_log_load(spark: SparkSession, snapshot: str) -> DataFrame:
     return events.drop("attempt")
 
 
-def rejected_fraction_trend(spark: SparkSession, snapshot: str) -> DataFrame:
+def rejected_fraction_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The daily share of rejected rows against its weekly and four-weekly level."""
-    return trends.rejected_fractions(events_in(read_table(spark, snapshot, "validation_log")))
+    return trends.rejected_fractions(events_in(read_table(spark, source, "validation_log")))
 
 
-def warn_rate_spikes(spark: SparkSession, snapshot: str) -> DataFrame:
+def warn_rate_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Run dates on which warnings jump compared with the week before."""
-    return trends.warning_rates(events_in(read_table(spark, snapshot, "validation_log")))
+    return trends.warning_rates(events_in(read_table(spark, source, "validation_log")))

@@ -1,9 +1,9 @@
 """Whether uploads arrive, and gold is published, when the operations team expects them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.functions.dates import hours_into, seconds_after
+from towerlake.functions.dates import hours_into, seconds_after, utc_date
 from towerlake.functions.uploads import date_in_name, is_blank
 from towerlake.operators.series import fill_calendar
 from towerlake.settings import Feed
@@ -57,3 +57,30 @@ def publication_times(task_runs: DataFrame, grace_hours: int = GRACE_HOURS) -> D
         F.coalesce("failed_tries", F.lit(0)).alias("failed_tries"),
         "first_failed_task",
     )
+
+
+def retry_outcomes(task_runs: DataFrame) -> DataFrame:
+    """Per month and task: the runs that succeeded at their first try, after failing, or not at all."""
+    succeeded = F.col("outcome") == "success"
+    runs = task_runs.groupBy("run_date", "task_name").agg(
+        F.count_if(F.col("outcome") == "failed").alias("failures"),
+        F.min_by(succeeded, F.struct("try_number", "task_run_id")).alias("at_once"),
+        F.bool_or(succeeded).alias("at_all"),
+    )
+    return runs.groupBy(F.trunc("run_date", "month").alias("run_month"), "task_name").agg(
+        F.count("*").alias("runs"),
+        F.count_if("at_once").alias("first_try_runs"),
+        F.count_if(F.col("at_all") & ~F.col("at_once")).alias("rescued_runs"),
+        F.count_if(~F.col("at_all")).alias("lost_runs"),
+        F.sum("failures").alias("failed_tries"),
+    )
+
+
+def settling(silver: DataFrame) -> DataFrame:
+    """Per event date and number of days until landing: the rows, and the share of the date known by then."""
+    days_after = F.datediff(utc_date(F.unix_seconds("_ingested_at")), "event_date").alias("days_after")
+    arrivals = silver.groupBy("event_date", days_after).agg(
+        F.count("*").alias("row_count"), F.sum("data_volume_mb").alias("volume_mb")
+    )
+    day, rows = Window.partitionBy("event_date"), F.sum("row_count")
+    return arrivals.withColumn("known_share", rows.over(day.orderBy("days_after")) / rows.over(day))

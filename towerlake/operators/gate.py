@@ -14,7 +14,7 @@ from towerlake.functions.uploads import column_names, extra_columns, is_well_nam
 from towerlake.operators.outliers import flag_volumes, volume_baselines
 from towerlake.operators.row_rules import check_rows, is_valid, rejected_rows, valid_rows
 from towerlake.schemas import FEED_COLUMNS, KEY
-from towerlake.settings import Feed, Thresholds
+from towerlake.settings import Feed, Settings, Thresholds
 from towerlake.sources.journal import State
 from towerlake.sources.scratch import checkpoint
 
@@ -74,12 +74,12 @@ def rejected_fraction() -> Column:
     return F.try_divide("rejected_rows", "total_rows")
 
 
-def too_many_rejected(limit: Column | float) -> Column:
+def too_many_rejected(limit: float) -> Column:
     """The rejected share is strictly above the limit."""
     return rejected_fraction() > limit
 
 
-def collapse_copies(admitted: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+def collapse_copies(admitted: DataFrame, tie_break: Sequence[str] = Settings.tie_break) -> DataFrame:
     """One row per upload and key as delivered, counting its ``copies`` and ``flagged_copies``.
 
     Being an aggregate, it shrinks a key that floods an upload to one row per task before the shuffle.
@@ -111,12 +111,12 @@ def dataset_findings(collapsed: DataFrame) -> DataFrame:
 
 
 def _check_files(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Per upload: its first offending ``file``, its header's faults, and a ``verdict`` if it stops here."""
+    """Per upload: its size, its first offending ``file``, its header's faults, and a ``verdict`` if it stops here."""
     # Rows that were not landed from a file have no recorded header; their own columns stand in for it.
     header = F.lit(",".join(bronze.columns))
     if "_header" in bronze.columns:
         header = F.coalesce("_header", header)
-    sources = checkpoint(bronze.select("_run_date", "_source_file", header.alias("header")).distinct())
+    sources = bronze.groupBy("_run_date", "_source_file", header.alias("header")).count()
     names = column_names(F.col("header"))
     well_named = is_well_named(F.col("_source_file"), feed)
 
@@ -124,6 +124,7 @@ def _check_files(bronze: DataFrame, feed: Feed) -> DataFrame:
         return F.array_distinct(F.flatten(F.sort_array(F.collect_set(lists))))
 
     uploads = sources.groupBy("_run_date").agg(
+        F.sum("count").alias("landed_rows"),
         F.bool_and(well_named).alias("well_named"),
         F.min(F.struct(well_named, "_source_file"))["_source_file"].alias("file"),
         in_any_file(missing_columns(names, feed)).alias("missing"),

@@ -23,7 +23,7 @@ def score_volumes(rows: DataFrame, baselines: DataFrame, keys: Sequence[str] = P
     return attach(rows, baselines, keys).withColumn("z_score", score)
 
 
-def is_outlier(threshold: Column | float) -> Column:
+def is_outlier(threshold: float) -> Column:
     """The ``z_score`` lies strictly beyond the threshold on either side; never null."""
     return F.coalesce(F.abs("z_score") > threshold, F.lit(False))
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
-from towerlake.sources.journal import Progress, State
+from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Upload
 
@@ -25,7 +25,7 @@ def land(lake: Lake, run_dates: Collection[str]) -> dict[str, State]:
     states |= dict.fromkeys(landed, State.LANDED)
     for run_date in sorted(states.keys() - landed.keys()):
         log.error("The upload for %s is %s", run_date, states[run_date])
-    return lake.journal.record(Progress(day, state, landed.get(day, 0)) for day, state in states.items())
+    return lake.journal.record(Task.BRONZE, [Progress(day, state, landed.get(day, 0)) for day, state in states.items()])
 
 
 def _write(lake: Lake, uploads: list[Upload]) -> dict[str, int]:

@@ -1,5 +1,7 @@
 """Merging the small files that loads, late rows and replays leave in silver."""
 
+import logging
+import math
 from dataclasses import replace
 from itertools import accumulate
 
@@ -11,10 +13,15 @@ from towerlake.plans.concurrency import together
 from towerlake.schemas import KEY
 from towerlake.sources import files
 from towerlake.sources.lake import Lake
+from towerlake.sources.scratch import temporary_folder
 from towerlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 128 * 2**20
 
+_CONFIRMED, _RECOVERED = "_CONFIRMED", "_RECOVERED"
+
 
 class CompactionError(Exception):
     """The compacted copy differs from silver, which has been left as it was."""
@@ -31,19 +38,38 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> list[st
     """Rewrite the partitions that have more files than their size calls for, and return their dates.
 
     The rows are first written to a copy and confirmed there by count and checksum. The copy is kept until
-    silver has been replaced from it, and the next compaction puts back any row that a stop in between took
-    away. As merged files compress better, partitions are revisited until another run would find no work.
+    silver has been replaced from it, so a stop in between loses nothing. As merged files compress better,
+    partitions are revisited until another run would find no work.
     """
-    copy = replace(lake.silver, path=f"{lake.settings.paths.state}/compaction")
-    _recover(lake.silver, copy)
-    rewritten = set()
-    while wanted := _wanted_files(lake.silver, target_bytes):
-        copy.replace_all(_lay_out(lake.silver.read(wanted), wanted), clustered=True)
+    recover(lake)
+    rewritten: dict[str, int] = {}
+    while True:
+        scattered = _wanted_files(lake.silver, target_bytes)
+        wanted = {date: count for date, count in scattered.items() if count < rewritten.get(date, math.inf)}
+        if not wanted:
+            return sorted(rewritten)
+        _rewrite(lake, wanted)
+        rewritten |= wanted
+
+
+def recover(lake: Lake) -> None:
+    """Put back any row that a compaction took away when it stopped. Jobs call this before they rely on silver."""
+    for leftover in files.entries(lake.spark, lake.compaction_folder):
+        marks = files.names(lake.spark, leftover.path)
+        if _CONFIRMED in marks and _RECOVERED not in marks:
+            copy = replace(lake.silver, path=leftover.path)
+            lake.silver.append(copy.read().join(lake.silver.read(copy.partitions()), list(KEY), "left_anti"))
+            files.write_text(lake.spark, f"{leftover.path}/{_RECOVERED}")
+            log.warning("Silver is whole again after a stopped compaction; %s is no longer needed", leftover.path)
+
+
+def _rewrite(lake: Lake, wanted: dict[str, int]) -> None:
+    with temporary_folder(lake.spark, "copy", lake.compaction_folder, keep_on_error=True) as folder:
+        copy = replace(lake.silver, path=folder)
+        copy.replace(_lay_out(lake.silver.read(wanted), wanted), clustered=True)
         _confirm(lake.silver, copy, list(wanted))
+        files.write_text(lake.spark, f"{folder}/{_CONFIRMED}")
         lake.silver.replace(_lay_out(copy.read(), wanted), clustered=True)
-        copy.replace_all(copy.empty())
-        rewritten.update(wanted)
-    return sorted(rewritten)
 
 
 def _wanted_files(table: Table, target_bytes: int) -> dict[str, int]:
@@ -67,7 +93,6 @@ def _confirm(table: Table, copy: Table, event_dates: list[str]) -> None:
         table.spark, lambda: _checksums(table.read(event_dates)), lambda: _checksums(copy.read())
     )
     if original != copied:
-        copy.replace_all(copy.empty())
         differing = sorted({event_date for event_date, *_ in original ^ copied})
         raise CompactionError(f"the compacted rows differ on {', '.join(differing)}")
 
@@ -75,9 +100,3 @@ def _confirm(table: Table, copy: Table, event_dates: list[str]) -> None:
 def _checksums(rows: DataFrame) -> set[tuple]:
     checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
     return set(rows.groupBy(F.col("event_date").cast("string")).agg(F.count("*"), checksum).collect())
-
-
-def _recover(table: Table, copy: Table) -> None:
-    if event_dates := copy.partitions():
-        table.append(copy.read().join(table.read(event_dates), list(KEY), "left_anti"))
-        copy.replace_all(copy.empty())

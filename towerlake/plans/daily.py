@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from towerlake.functions.dates import read_run_date
 from towerlake.plans import bronze, gold, silver
 from towerlake.run_dates import between, to_date
-from towerlake.sources.journal import Progress, State
+from towerlake.sources.journal import SUCCESSES, Progress, State, Task
 from towerlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -82,8 +82,7 @@ def run_layer(lake: Lake, layer: str, run_dates: Collection[str]) -> dict[str, S
 
 def require_success(states: dict[str, State]) -> None:
     """Raise ``RunFailed`` for the runs that did not get through the layers they were sent to."""
-    good = (State.LANDED, State.ACCEPTED, State.PUBLISHED)
-    if failed := {run_date: state for run_date, state in states.items() if state not in good}:
+    if failed := {run_date: state for run_date, state in states.items() if state not in SUCCESSES}:
         raise RunFailed(failed)
 
 
@@ -121,14 +120,21 @@ def _advance(lake: Lake, states: dict[str, State | None], stop_after: str) -> di
 
 
 def _attempt(lake: Lake, layer: str, run_dates: Collection[str], retries: int) -> dict[str, State]:
-    step = LAYERS[layer]
-    while True:
+    step, task = LAYERS[layer], Task[layer.upper()]
+    for retries_left in range(retries, -1, -1):
         try:
             return step(lake, run_dates)
         except Exception as error:
-            log.exception("The %s layer failed for %s; retries left: %d", layer, ", ".join(run_dates), retries)
-            if retries <= 0:
-                failures = (Progress(day, State.ERROR, error=f"{layer}: {error}") for day in run_dates)
-                return lake.journal.record(failures)
-        retries -= 1
-        time.sleep(lake.settings.retry_delay_seconds)
+            log.exception("The %s layer failed for %s; retries left: %d", layer, ", ".join(run_dates), retries_left)
+            _record_failure(lake, task, run_dates, error)
+        if retries_left:
+            time.sleep(lake.settings.retry_delay_seconds)
+    return dict.fromkeys(run_dates, State.ERROR)
+
+
+def _record_failure(lake: Lake, task: Task, run_dates: Collection[str], error: Exception) -> None:
+    """The outage that failed the layer may well reach the journal too, and must not cost the retries."""
+    try:
+        lake.journal.record(task, [Progress(day, State.ERROR, error=str(error)) for day in run_dates])
+    except Exception:
+        log.exception("The failure could not be written to the journal")

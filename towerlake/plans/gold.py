@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from towerlake.functions.dates import as_run_date, event_time_columns
 from towerlake.operators.metrics import daily_summary, hourly_metrics
 from towerlake.operators.versions import stored_versions
+from towerlake.plans import compaction
 from towerlake.plans.concurrency import together
 from towerlake.run_dates import to_event_date
-from towerlake.sources.journal import Progress, State
+from towerlake.schemas import DAILY_GRAIN
+from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.reports import reported_dates, write_reports
 
+# Published figures have two decimals, and the order of addition can move the last one.
+_ROUNDING = 0.015
+
 
 def publish(lake: Lake, run_dates: Collection[str]) -> dict[str, State]:
     """Publish both tables and both reports for uploads that silver has accepted.
@@ -25,11 +30,12 @@ def publish(lake: Lake, run_dates: Collection[str]) -> dict[str, State]:
     if lake.settings.late_rows_in_gold:
         refresh(lake, {*own_days, *lake.journal.event_dates(run_dates)}, report=own_days)
     else:
+        compaction.recover(lake)
         versions = stored_versions(lake.silver.read(own_days))
         own_rows = versions.where(F.col("_run_date") == as_run_date(F.col("event_date")))
         _replace_dates(lake, own_rows.withColumns(event_time_columns()), own_days)
         export_reports(lake, own_days)
-    return lake.journal.record(Progress(run_date, State.PUBLISHED) for run_date in run_dates)
+    return lake.journal.record(Task.GOLD, [Progress(run_date, State.PUBLISHED) for run_date in run_dates])
 
 
 def refresh(lake: Lake, event_dates: Collection[str], report: Collection[str] = ()) -> None:
@@ -37,6 +43,7 @@ def refresh(lake: Lake, event_dates: Collection[str], report: Collection[str] =
 
     Reports are exported for the dates in ``report``, and again wherever one would otherwise go stale.
     """
+    compaction.recover(lake)
     _replace_dates(lake, lake.silver.read(event_dates), event_dates)
     stale = set(event_dates).intersection(reported_dates(lake.spark, lake.reports_folder))
     export_reports(lake, sorted(stale.union(report)))
@@ -52,6 +59,22 @@ def export_reports(lake: Lake, event_dates: Collection[str]) -> None:
         )
 
 
+def stale_figures(lake: Lake, event_dates: Collection[str] | None = None) -> DataFrame:
+    """The daily figures, of these dates or all, that no longer follow from silver: ``published`` and ``current``.
+
+    Gold falls behind when late rows, replayed rows or streamed corrections reach a day already published.
+    """
+
+    def one_per_row(summary: DataFrame, value: str) -> DataFrame:
+        return summary.unpivot(list(DAILY_GRAIN), None, "figure", value)
+
+    published = one_per_row(lake.daily.read(event_dates), "published")
+    current = one_per_row(daily_summary(lake.silver.read(event_dates)), "current")
+    difference = F.abs(F.col("published") - F.col("current"))
+    compared = published.join(current, [*DAILY_GRAIN, "figure"], "full")
+    return compared.where(difference.isNull() | (difference > _ROUNDING))
+
+
 def _replace_dates(lake: Lake, measurements: DataFrame, event_dates: Collection[str]) -> None:
     together(
         lake.spark,

@@ -79,7 +79,7 @@ def quarantine_rejected_rows(spark: SparkSession, snapshot: str) -> DataFrame:
 def validation_event_log(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run all checks on every upload, log the results as JSON lines, and return this attempt's events."""
     lake = lake_reading(spark, snapshot, "bronze")
-    attempt = silver.log_checks(lake)
+    attempt = event_log.append_events(silver.dry_run(lake), lake.log_folder)
     events = event_log.events_in(event_log.read_lines(spark, lake.log_folder)).where(F.col("attempt") == attempt)
     counts = ("reason_rows", "rejected_rows", "duplicate_rows", "towers_in_multiple_regions", "anomalous_rows")
     return events.select(
@@ -213,6 +213,14 @@ def gold_refresh_after_corrections(spark: SparkSession, snapshot: str) -> DataFr
     return lake.daily.read().withColumn("refreshed", F.col("event_date").cast("string").isin(corrected))
 
 
+def stale_gold_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Publish gold, merge corrections into silver alone, and list the published figures that are now out of date."""
+    lake = lake_with_silver(spark, snapshot)
+    lake.daily.replace(daily_summary(lake.silver.read()))
+    repairs.merge_corrections(lake, read_table(spark, snapshot, "late_corrections"), delivery="backlog")
+    return gold.stale_figures(lake)
+
+
 def quarantine_replay(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replay repaired quarantine folders into silver, and account for every row."""
     lake = lake_with_silver(spark, snapshot)

@@ -9,10 +9,10 @@ from towerlake.functions.dates import event_time_columns, utc_date
 from towerlake.operators.gate import collapse_copies
 from towerlake.operators.row_rules import check_rows, is_valid, rejected_rows, trim_regions, valid_rows
 from towerlake.operators.versions import as_versions, check_corrections, newest_corrections
-from towerlake.plans import gold, silver
+from towerlake.plans import compaction, gold, silver
 from towerlake.plans.concurrency import together
 from towerlake.schemas import KEY
-from towerlake.sources.journal import Progress, State
+from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import checkpoint
 from towerlake.sources.tables import distinct_dates
@@ -53,8 +53,8 @@ def replay_quarantine(lake: Lake, run_dates: Collection[str]) -> tuple[DataFrame
     Stored rows are never overwritten, and only rows that are still bad stay in quarantine. Returns the fate
     of all rows, counted per run date, and the event dates of the valid ones, whose gold needs a refresh.
     """
-    checked = check_rows(lake.quarantine.read(run_dates).drop("_dq_reason"), lake.settings.thresholds)
-    checked = checkpoint(checked)
+    compaction.recover(lake)
+    checked = checkpoint(check_rows(lake.quarantine.read(run_dates).drop("_dq_reason"), lake.settings.thresholds))
     valid = trim_regions(valid_rows(checked)).withColumn("is_volume_anomaly", F.lit(False))
     event_dates = distinct_dates(valid.withColumns(event_time_columns()), "event_date")
 
@@ -80,7 +80,7 @@ def withdraw(lake: Lake, run_date: str) -> list[str]:
     if event_dates:
         silver.merge(lake, as_versions(lake.silver.empty()), event_dates, retract=[run_date])
         gold.refresh(lake, event_dates)
-        lake.journal.record([Progress(run_date, State.WITHDRAWN)])
+        lake.journal.record(Task.WITHDRAWAL, [Progress(run_date, State.WITHDRAWN)])
     return event_dates
 
 
@@ -94,7 +94,7 @@ def rebuild(lake: Lake) -> dict[str, State]:
     states = silver.build(lake, [day for day in landed if day not in withdrawn], from_scratch=True)
     gold.refresh(lake, {*lake.silver.partitions(), *lake.hourly.partitions(), *lake.daily.partitions()})
     accepted = (day for day, state in states.items() if state == State.ACCEPTED)
-    return states | lake.journal.record(Progress(day, State.PUBLISHED) for day in accepted)
+    return states | lake.journal.record(Task.GOLD, [Progress(day, State.PUBLISHED) for day in accepted])
 
 
 def _account(checked: DataFrame, recovered: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from towerlake.operators.events import check_events
 from towerlake.operators.gate import Judgement, collapse_copies, dataset_findings, judge
 from towerlake.operators.versions import as_versions, resolve, stored_versions
+from towerlake.plans import compaction
 from towerlake.plans.concurrency import together
 from towerlake.sources.event_log import append_events
-from towerlake.sources.journal import Progress, State
+from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import spill, temporary_folder
 
@@ -36,7 +37,7 @@ def build(lake: Lake, run_dates: Collection[str], *, from_scratch: bool = False)
             lambda: _load(lake, as_versions(collapsed), judgement.accepted, from_scratch),
             lambda: append_events(check_events(judgement, dataset_findings(collapsed)), lake.log_folder),
         )
-    return lake.journal.record(_progress(run_dates, judgement, kept_rows))
+    return lake.journal.record(Task.SILVER, _progress(run_dates, judgement, kept_rows))
 
 
 def judge_uploads(lake: Lake, run_dates: Collection[str] | None = None) -> Judgement:
@@ -44,11 +45,10 @@ def judge_uploads(lake: Lake, run_dates: Collection[str] | None = None) -> Judge
     return judge(lake.bronze.read(run_dates), lake.settings.feed, lake.settings.thresholds)
 
 
-def log_checks(lake: Lake, run_dates: Collection[str] | None = None) -> str:
-    """A dry run: log every check result but load nothing. Returns the id that the events carry."""
+def dry_run(lake: Lake, run_dates: Collection[str] | None = None) -> DataFrame:
+    """The events that loading these uploads would log, without loading or logging anything."""
     judgement = judge_uploads(lake, run_dates)
-    findings = dataset_findings(collapse_copies(judgement.admitted(), lake.settings.tie_break))
-    return append_events(check_events(judgement, findings), lake.log_folder)
+    return check_events(judgement, dataset_findings(collapse_copies(judgement.admitted())))
 
 
 def quarantine_rejects(lake: Lake, judgement: Judgement) -> None:
@@ -61,6 +61,7 @@ def merge(lake: Lake, incoming: DataFrame, event_dates: Collection[str], retract
 
     ``event_dates`` must include every date of ``incoming``. All other dates are neither read nor written.
     """
+    compaction.recover(lake)
     stored = stored_versions(lake.silver.read(event_dates))
     kept = stored.where(F.isnull("_run_date") | ~F.col("_run_date").isin(list(retract)))
     lake.silver.replace(resolve(kept.unionByName(incoming), lake.settings.tie_break), event_dates, clustered=True)
@@ -71,10 +72,11 @@ def _load(lake: Lake, incoming: DataFrame, run_dates: list[str], from_scratch: b
     reach = incoming.select("_run_date", "event_date").distinct().groupBy("_run_date")
     reached = reach.agg(F.collect_list(F.col("event_date").cast("string"))).collect()
     # Recorded before silver changes, so that any later attempt knows where this one may have left rows.
-    lake.journal.record(Progress(run_date, State.MERGING, event_dates=dates) for run_date, dates in reached)
+    lake.journal.record(Task.SILVER, [Progress(day, State.MERGING, event_dates=dates) for day, dates in reached])
     event_dates = lake.journal.event_dates(run_dates)
     if from_scratch:
-        lake.silver.replace_all(resolve(incoming, lake.settings.tie_break), clustered=True)
+        compaction.recover(lake)
+        lake.silver.replace(resolve(incoming, lake.settings.tie_break), lake.silver.partitions(), clustered=True)
     else:
         merge(lake, incoming, event_dates, retract=run_dates)
     return dict(stored_versions(lake.silver.read(event_dates)).groupBy("_run_date").count().collect())
@@ -82,10 +84,10 @@ def _load(lake: Lake, incoming: DataFrame, run_dates: list[str], from_scratch: b
 
 def _progress(run_dates: Collection[str], judgement: Judgement, kept_rows: dict[str, int]) -> list[Progress]:
     entries = {run_date: Progress(run_date, State.MISSING, landed_rows=0) for run_date in run_dates}
-    verdicts = judgement.verdicts.select("_run_date", "verdict", "total_rows", "rejected_rows")
-    for run_date, verdict, total, rejected in verdicts.collect():
+    verdicts = judgement.verdicts.select("_run_date", "verdict", "landed_rows", "rejected_rows")
+    for run_date, verdict, landed, rejected in verdicts.collect():
         kept = kept_rows.get(run_date, 0) if verdict == State.ACCEPTED else None
-        entries[run_date] = Progress(run_date, State(verdict), total, rejected, kept)
+        entries[run_date] = Progress(run_date, State(verdict), landed, rejected, kept)
     for entry in entries.values():
         if entry.state != State.ACCEPTED:
             log.error("The upload for %s stays out of silver: %s", entry.run_date, entry.state)

@@ -1,109 +1,125 @@
-"""The quality diagnostics, run on a snapshot."""
+"""The quality diagnostics, run on a snapshot or a working lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from towerlake.operators.gate import judge
+from towerlake.operators.gate import collapse_copies, dataset_findings, judge
 from towerlake.operators.row_rules import check_rows, rejected_rows, valid_rows
 from towerlake.quality import landing, towers, uploads, values
 from towerlake.schemas import KEY
-from towerlake.sources.snapshot import read_table
+from towerlake.sources.snapshot import Source, feed_of, read_table, thresholds_of
 
 
-def upload_file_checks(spark: SparkSession, snapshot: str) -> DataFrame:
+def upload_file_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Name, required columns and drift of every file in the landing folder."""
-    return landing.check_files(read_table(spark, snapshot, "upload_files"))
+    return landing.check_files(read_table(spark, source, "upload_files"), feed_of(source))
 
 
-def malformed_line_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+def malformed_line_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Raw lines with too few or too many fields, and repeated headers."""
-    listing, lines = (read_table(spark, snapshot, name) for name in ("upload_files", "upload_lines"))
+    listing, lines = (read_table(spark, source, name) for name in ("upload_files", "upload_lines"))
     return landing.malformed_lines(listing, lines)
 
 
-def row_checks(spark: SparkSession, snapshot: str) -> DataFrame:
+def row_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Every bronze row, typed, with all the rules it breaks."""
-    return _checked(spark, snapshot).select("_run_date", *KEY, "signal_strength", "data_volume_mb", "_dq_reason")
+    return _checked(spark, source).select("_run_date", *KEY, "signal_strength", "data_volume_mb", "_dq_reason")
 
 
-def rejected_fraction_gate(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Whether each upload has too many bad rows to be published, and why they are bad."""
-    return uploads.rejected_shares(_checked(spark, snapshot))
+def rejects_by_reason(spark: SparkSession, source: Source) -> DataFrame:
+    """Why each upload's bad rows are bad, and how much each cause weighs."""
+    return uploads.reason_shares(_checked(spark, source))
 
 
-def layer_row_counts(spark: SparkSession, snapshot: str) -> DataFrame:
+def rejected_fraction_gate(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each upload has too many bad rows to be published, and the leading cause."""
+    return uploads.rejected_shares(_checked(spark, source), thresholds_of(source))
+
+
+def upload_warning_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The duplicates, towers in several regions and outliers of each accepted upload, side by side."""
+    judgement = judge(_bronze(spark, source), feed_of(source), thresholds_of(source))
+    return dataset_findings(collapse_copies(judgement.admitted()))
+
+
+def layer_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Each upload's rows, reconciled from bronze to gold."""
-    bronze = read_table(spark, snapshot, "bronze_rows")
-    return uploads.reconcile_layers(check_rows(bronze), judge(bronze))
+    judgement = judge(_bronze(spark, source), feed_of(source), thresholds_of(source))
+    return uploads.reconcile_layers(_checked(spark, source), judgement)
 
 
-def upload_event_date_lineage(spark: SparkSession, snapshot: str) -> DataFrame:
+def upload_event_date_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """The event dates that each source file feeds."""
-    return uploads.event_date_lineage(_valid(spark, snapshot))
+    return uploads.event_date_lineage(_valid(spark, source))
 
 
-def region_volume_stats(spark: SparkSession, snapshot: str) -> DataFrame:
+def region_volume_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Mean and spread of the data volume per upload and region."""
-    return uploads.volume_statistics(_valid(spark, snapshot))
+    return uploads.volume_statistics(_bronze(spark, source), thresholds_of(source))
 
 
-def volume_anomalies(spark: SparkSession, snapshot: str) -> DataFrame:
+def volume_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Measurements whose volume is an outlier for their upload and region."""
-    return uploads.volume_outliers(_valid(spark, snapshot))
+    return uploads.volume_outliers(_bronze(spark, source), thresholds_of(source))
 
 
-def threshold_what_if(spark: SparkSession, snapshot: str) -> DataFrame:
+def threshold_what_if(spark: SparkSession, source: Source) -> DataFrame:
     """The gate's results under stricter, current and looser thresholds."""
-    return uploads.compare_thresholds(read_table(spark, snapshot, "bronze_rows"))
+    settings = uploads.WHAT_IF_SETTINGS | {"current": thresholds_of(source)}
+    return uploads.compare_thresholds(_bronze(spark, source), settings)
 
 
-def duplicate_key_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
     """Keys delivered more than once: harmless copies, conflicts and resends."""
-    return towers.repeated_keys(_valid(spark, snapshot))
+    return towers.repeated_keys(_valid(spark, source))
 
 
-def multi_region_towers(spark: SparkSession, snapshot: str) -> DataFrame:
+def multi_region_towers(spark: SparkSession, source: Source) -> DataFrame:
     """Towers that report from several regions in one upload."""
-    return towers.towers_in_several_regions(_valid(spark, snapshot))
+    return towers.towers_in_several_regions(_valid(spark, source))
 
 
-def tower_master_validation(spark: SparkSession, snapshot: str) -> DataFrame:
+def tower_master_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Unknown towers, silent towers and rows from another region than the registered one."""
-    return towers.compare_with_register(_valid(spark, snapshot), read_table(spark, snapshot, "tower_master"))
+    return towers.compare_with_register(_valid(spark, source), read_table(spark, source, "tower_master"))
 
 
-def rule_failures_by_tower(spark: SparkSession, snapshot: str) -> DataFrame:
+def rule_failures_by_tower(spark: SparkSession, source: Source) -> DataFrame:
     """Which towers break which rules, and how often."""
-    return towers.rule_failures(_checked(spark, snapshot))
+    return towers.rule_failures(_checked(spark, source))
 
 
-def approx_heavy_reporters(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_heavy_reporters(spark: SparkSession, source: Source) -> DataFrame:
     """Tower ids that flood an upload, such as a factory default that many units share."""
-    return towers.flooding_ids(read_table(spark, snapshot, "bronze_rows"))
+    return towers.flooding_ids(_bronze(spark, source))
 
 
-def bronze_column_profile(spark: SparkSession, snapshot: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """A profile of each raw column of each upload."""
-    return values.profile_columns(read_table(spark, snapshot, "bronze_rows"))
+    return values.profile_columns(_bronze(spark, source))
 
 
-def region_spelling_variants(spark: SparkSession, snapshot: str) -> DataFrame:
+def region_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Spellings that split one region into several."""
-    return values.spelling_variants(read_table(spark, snapshot, "bronze_rows"))
+    return values.spelling_variants(_bronze(spark, source))
 
 
-def signal_distribution_drift(spark: SparkSession, snapshot: str) -> DataFrame:
+def signal_distribution_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How far each upload's signal distribution is from its region's published history."""
-    return values.signal_drift(_valid(spark, snapshot), read_table(spark, snapshot, "silver_rows"))
+    return values.signal_drift(_valid(spark, source), read_table(spark, source, "silver_rows"))
 
 
-def quarantine_inspection_sample(spark: SparkSession, snapshot: str, seed: int = 0) -> DataFrame:
+def quarantine_inspection_sample(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """Twenty random rejected rows for each reason, for people to look at."""
-    return values.sample_rejects(rejected_rows(_checked(spark, snapshot)), seed=seed)
+    return values.sample_rejects(rejected_rows(_checked(spark, source)), seed=seed)
+
+
+def _bronze(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "bronze_rows")
 
 
-def _checked(spark: SparkSession, snapshot: str) -> DataFrame:
-    return check_rows(read_table(spark, snapshot, "bronze_rows"))
+def _checked(spark: SparkSession, source: Source) -> DataFrame:
+    return check_rows(_bronze(spark, source), thresholds_of(source))
 
 
-def _valid(spark: SparkSession, snapshot: str) -> DataFrame:
-    return valid_rows(_checked(spark, snapshot))
+def _valid(spark: SparkSession, source: Source) -> DataFrame:
+    return valid_rows(_checked(spark, source))

@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions.dates import as_run_date, event_time_columns, read_run_date
+from towerlake.functions.numbers import mean_and_spread, read_number, z_score
 from towerlake.operators.gate import Judgement, rejected_fraction, too_many_rejected, upload_totals
 from towerlake.operators.outliers import PEER_GROUP, is_outlier, score_volumes, volume_baselines
-from towerlake.operators.row_rules import broken_rules, trim_regions, type_rows, valid_rows
+from towerlake.operators.projection import evaluate_once
+from towerlake.operators.row_rules import broken_rules, check_rows, is_valid, trim_regions, type_rows, valid_rows
+from towerlake.operators.skew import attach
 from towerlake.schemas import HOURLY_GRAIN, KEY
 from towerlake.settings import Thresholds
 from towerlake.sources.scratch import checkpoint
@@ -25,6 +28,13 @@ def reason_counts(checked: DataFrame) -> DataFrame:
     return checked.groupBy("_run_date", "_dq_reason").agg(F.count("*").alias("row_count"))
 
 
+def reason_shares(checked: DataFrame) -> DataFrame:
+    """Each upload's rejects by their whole list of reasons, as a share of its rejects and of all its rows."""
+    upload, rows = Window.partitionBy("_run_date"), F.col("row_count")
+    counted = reason_counts(checked).withColumn("upload_share", rows / F.sum(rows).over(upload))
+    return counted.where(~is_valid()).withColumn("reject_share", rows / F.sum(rows).over(upload))
+
+
 def rejected_shares(checked: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Each upload's share of bad rows, whether that alone would stop it, and the leading cause."""
     status = F.when(too_many_rejected(thresholds.max_rejected_fraction), "FAIL")
@@ -89,46 +99,53 @@ def event_date_lineage(valid: DataFrame) -> DataFrame:
     return per_date.withColumn("upload_share", F.col("row_count") / upload_rows)
 
 
-def volume_statistics(valid: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def volume_statistics(bronze: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The baseline of the outlier check for each upload and region, and how many rows it flags."""
-    scored = score_volumes(valid, volume_baselines(valid))
-    return scored.groupBy(*PEER_GROUP).agg(
-        *(F.first(name).alias(name) for name in ("row_count", "mu", "sigma")),
-        F.count_if(is_outlier(thresholds.anomaly_zscore_threshold)).alias("anomalous_rows"),
-    )
+    baselines = checkpoint(volume_baselines(valid_rows(check_rows(bronze, thresholds))))
+    flagged = _outliers(bronze, baselines, thresholds).groupBy(*PEER_GROUP).agg(F.count("*").alias("anomalous_rows"))
+    return baselines.join(flagged, list(PEER_GROUP), "left").fillna({"anomalous_rows": 0})
 
 
-def volume_outliers(valid: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def volume_outliers(bronze: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The rows that the outlier check flags, with their signed z-scores."""
-    flagged = score_volumes(valid, volume_baselines(valid)).where(is_outlier(thresholds.anomaly_zscore_threshold))
-    return flagged.select("_run_date", *KEY, "data_volume_mb", "z_score")
+    baselines = volume_baselines(valid_rows(check_rows(bronze, thresholds)))
+    return _outliers(bronze, baselines, thresholds).select("_run_date", *KEY, "data_volume_mb", "z_score")
 
 
 def compare_thresholds(bronze: DataFrame, settings: Mapping[str, Thresholds] = WHAT_IF_SETTINGS) -> DataFrame:
-    """Judge every upload under each named setting. Rows are typed once for all settings."""
-    judged = [
-        F.struct(
-            F.lit(name).alias("setting"),
-            F.when(broken_rules(limits) == "", F.col("region")).alias("valid_in"),
-            F.lit(float(limits.max_rejected_fraction)).alias("rejected_limit"),
-            F.lit(float(limits.anomaly_zscore_threshold)).alias("z_limit"),
-        )
-        for name, limits in settings.items()
+    """Judge every upload under each named setting. All settings share two scans, side by side in columns."""
+    numbered = list(enumerate(settings.values()))
+    volumes = {f"volume_{n}": F.when(broken_rules(limits) == "", F.col("data_volume_mb")) for n, limits in numbered}
+    rows = evaluate_once(type_rows(bronze), **volumes).select(*PEER_GROUP, *volumes).fillna({"region": ""})
+
+    moments = [
+        moment.alias(f"{name}_{n}")
+        for n, _ in numbered
+        for name, moment in zip(("mu", "sigma"), mean_and_spread(F.col(f"volume_{n}")), strict=True)
     ]
-    rows = type_rows(bronze).select("_run_date", "data_volume_mb", F.inline(F.array(judged)))
-    upload, peers = ["setting", "_run_date"], ["setting", "_run_date", "valid_in"]
+    baselines = rows.groupBy(*PEER_GROUP).agg(F.count("*").alias("row_count"), *moments)
+
+    def outcome(setting: str, n: int, limits: Thresholds) -> Column:
+        rejected = F.count_if(F.isnull(f"volume_{n}"))
+        score = z_score(F.col(f"volume_{n}"), F.col(f"mu_{n}"), F.col(f"sigma_{n}"))
+        return F.struct(
+            F.lit(setting).alias("setting"),
+            "_run_date",
+            F.count("*").alias("total_rows"),
+            rejected.alias("rejected_rows"),
+            (rejected / F.count("*") <= limits.max_rejected_fraction).alias("gate_passed"),
+            F.count_if(F.abs(score) > limits.anomaly_zscore_threshold).alias("anomalous_rows"),
+        )
 
-    baselines = checkpoint(volume_baselines(rows, [*peers, "rejected_limit"]))
-    totals = baselines.groupBy(*upload, "rejected_limit").agg(
-        F.sum("row_count").alias("total_rows"),
-        F.sum(F.when(F.isnull("valid_in"), F.col("row_count")).otherwise(0)).alias("rejected_rows"),
-    )
-    flagged = score_volumes(rows.drop("rejected_limit"), baselines, peers).where(is_outlier(F.col("z_limit")))
-    anomalies = flagged.groupBy(*upload).agg(F.count("*").alias("anomalous_rows"))
-    return totals.join(anomalies, upload, "left").select(
-        *upload,
-        "total_rows",
-        "rejected_rows",
-        (~too_many_rejected(F.col("rejected_limit"))).alias("gate_passed"),
-        F.coalesce("anomalous_rows", F.lit(0)).alias("anomalous_rows"),
+    outcomes = F.array([outcome(setting, n, limits) for n, (setting, limits) in enumerate(settings.items())])
+    uploads = attach(rows, baselines, PEER_GROUP).groupBy("_run_date").agg(outcomes.alias("outcomes"))
+    return uploads.select(F.inline("outcomes"))
+
+
+def _outliers(bronze: DataFrame, baselines: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The valid rows beyond the threshold. Only the few whose volume stands out have their other fields read."""
+    volumes = evaluate_once(
+        bronze.withColumn("volume_text", F.col("data_volume_mb")), data_volume_mb=read_number(F.col("data_volume_mb"))
     )
+    suspects = score_volumes(volumes, baselines).where(is_outlier(thresholds.anomaly_zscore_threshold))
+    return valid_rows(check_rows(suspects.withColumn("data_volume_mb", F.col("volume_text")), thresholds))

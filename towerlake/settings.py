@@ -48,7 +48,7 @@ class Feed:
 
 @dataclass(frozen=True)
 class Paths:
-    """Folders of a lake, on any file system that Hadoop can reach."""
+    """Folders of a lake, on any file system that Hadoop can reach. ``register`` is the list of towers, as Parquet."""
 
     landing: str
     bronze: str
@@ -58,6 +58,7 @@ class Paths:
     logs: str
     state: str
     streams: str
+    register: str
 
     @classmethod
     def under(cls, root: str, **elsewhere: str) -> Paths:
@@ -93,6 +94,8 @@ class Settings:
     def __post_init__(self) -> None:
         if sorted(self.tie_break) != sorted(Settings.tie_break):
             raise ValueError(f"tie_break must be an ordering of {', '.join(Settings.tie_break)}")
+        if self.retries < 0 or self.retry_delay_seconds < 0:
+            raise ValueError("retries and retry_delay_seconds must not be negative")
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

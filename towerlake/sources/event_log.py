@@ -79,10 +79,20 @@ def append_events(events: DataFrame, folder: str) -> str:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every log below a folder, as ``log_file`` and ``line_text``."""
+    """Every line of every log below a folder. ``line_id`` rises in the order of the ``log_file``."""
     paths = [folder] if files.exists(spark, folder) else []
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("log_file"), F.col("value").alias("line_text"))
+    lines = _named(spark.read.text(paths, recursiveFileLookup=True))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
+def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines below a folder as a stream. Each attempt logs to new files, so none is read twice."""
+    files.make_folder(spark, folder)
+    return _named(spark.readStream.text(folder, recursiveFileLookup=True))
+
+
+def _named(text: DataFrame) -> DataFrame:
+    return text.select(F.col("_metadata.file_path").alias("log_file"), F.col("value").alias("line_text"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """File metadata through Hadoop, so that the same code serves local disks, HDFS and object stores."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +20,15 @@ class Entry:
     size: int
     is_folder: bool
 
+    @property
+    def is_hidden(self) -> bool:
+        """Spark's readers pass over it, as they do over commit markers and work in progress."""
+        return self.name.startswith(("_", "."))
+
     @property
     def holds_data(self) -> bool:
-        """A file that Spark would read rows from: not empty, not hidden and not a commit marker."""
-        return not self.is_folder and self.size > 0 and not self.name.startswith(("_", "."))
+        """A file that Spark would read rows from."""
+        return not self.is_folder and self.size > 0 and not self.is_hidden
 
 
 def locate(spark: SparkSession, path: str):
@@ -35,13 +43,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def entries(spark: SparkSession, folder: str):
-    """Yield what lies directly in a folder; nothing if it is absent."""
-    system, location = locate(spark, folder)
-    if system.exists(location):
-        for status in system.listStatus(location):
-            path = status.getPath().toString()
-            yield Entry(path.rpartition("/")[2], path, status.getLen(), status.isDirectory())
+def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """What lies directly in a folder; nothing if it is absent."""
+    for status in _statuses(spark, folder):
+        path = status.getPath().toString()
+        yield Entry(path.rpartition("/")[2], path, status.getLen(), status.isDirectory())
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Just the names of a folder's entries."""
+    return [status.getPath().getName() for status in _statuses(spark, folder)]
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file or folder last changed."""
+    system, location = locate(spark, path)
+    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
+def literally(path: str) -> str:
+    """Escape a path so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def first_data_file(spark: SparkSession, path: str) -> Entry | None:
@@ -89,6 +111,11 @@ def put(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _statuses(spark: SparkSession, folder: str):
+    system, location = locate(spark, folder)
+    return system.listStatus(location) if system.exists(location) else ()
+
+
 def _java(spark: SparkSession, class_name: str):
     """Look a class up by its full name, which takes one call to the JVM instead of one per package."""
     return getattr(spark._jvm, class_name)

@@ -9,16 +9,18 @@ from datetime import UTC, datetime
 from enum import StrEnum
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from towerlake.functions.dates import read_run_date
 from towerlake.sources import files
 from towerlake.sources.tables import distinct_dates
 
 _SCHEMA = pa.schema(
     {
         "run_date": pa.string(),
+        "task": pa.string(),
         "state": pa.string(),
         "recorded_at": pa.timestamp("us", "UTC"),
         "landed_rows": pa.int64(),
@@ -46,6 +48,19 @@ class State(StrEnum):
     WITHDRAWN = "withdrawn"
 
 
+# The states in which a layer has done its part.
+SUCCESSES = (State.LANDED, State.ACCEPTED, State.PUBLISHED)
+
+
+class Task(StrEnum):
+    """The steps that write to the journal, under the names that a scheduler knows them by."""
+
+    BRONZE = "ingest_bronze"
+    SILVER = "build_silver"
+    GOLD = "build_gold"
+    WITHDRAWAL = "withdraw"
+
+
 @dataclass(frozen=True)
 class Progress:
     """One journal entry, with the counts that the step knows."""
@@ -66,20 +81,34 @@ class Journal:
     spark: SparkSession
     path: str
 
-    def record(self, entries: Iterable[Progress]) -> dict[str, State]:
+    def record(self, task: Task, entries: Iterable[Progress]) -> dict[str, State]:
         """Append entries in one file, so that all or none are stored, and return the new states."""
         now = datetime.now(UTC)
-        rows = [asdict(entry) | {"recorded_at": now} for entry in entries]
+        rows = [asdict(entry) | {"task": task, "recorded_at": now} for entry in entries]
         if rows:
             self._frame(rows).coalesce(1).write.mode("append").parquet(self.path)
         return {row["run_date"]: row["state"] for row in rows}
 
-    def read(self, run_dates: Iterable[str]) -> DataFrame:
-        """Every entry for these run dates."""
+    def read(self, run_dates: Iterable[str] | None = None) -> DataFrame:
+        """Every entry, or those for the given run dates."""
         if not files.exists(self.spark, self.path):
             return self._frame([])
         entries = self.spark.read.schema(from_arrow_schema(_SCHEMA)).parquet(self.path)
-        return entries.where(F.col("run_date").isin(list(run_dates)))
+        return entries if run_dates is None else entries.where(F.col("run_date").isin(list(run_dates)))
+
+    def task_runs(self) -> DataFrame:
+        """One row per try of a layer, the way a scheduler lists them. Only the end of a try is recorded."""
+        tries = self.read().where(~F.col("state").isin(State.MERGING.value, State.WITHDRAWN.value))
+        succeeded = F.col("state").isin([state.value for state in SUCCESSES])
+        return tries.select(
+            F.xxhash64("run_date", "task", "recorded_at").alias("task_run_id"),
+            read_run_date(F.col("run_date")).alias("run_date"),
+            F.col("task").alias("task_name"),
+            F.row_number().over(Window.partitionBy("run_date", "task").orderBy("recorded_at")).alias("try_number"),
+            F.when(succeeded, "success").otherwise("failed").alias("outcome"),
+            F.col("recorded_at").alias("started_at"),
+            F.col("recorded_at").alias("ended_at"),
+        )
 
     def states(self, run_dates: Iterable[str]) -> dict[str, State]:
         """The last state that each run date reached. An error leaves a run where it was."""

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,10 @@ from towerlake.sources import files
 
 # Spark gives up on a line with more fields than this; its default is too low for a garbled line.
 _MAX_FIELDS = 1_000_000
+# No text holds this run of control characters, so as a separator it leaves each line in one piece.
+_NO_SEPARATOR = "\x1c\x1d\x1e\x1f"
+
+_LISTING = pa.schema({"file_name": pa.string(), "arrived_at": pa.timestamp("us", "UTC"), "header_line": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -56,13 +61,37 @@ class Landing:
         """
         alike = defaultdict(list)
         for upload in uploads:
-            alike[upload.header, upload.entry.is_folder].append(upload.entry.path)
+            alike[upload.header, upload.entry.is_folder].append(files.literally(upload.entry.path))
         scans = (self._scan(paths, header, in_parts) for (header, in_parts), paths in alike.items())
         return reduce(DataFrame.unionByName, scans)
 
+    def listing(self) -> DataFrame:
+        """``file_name``, ``arrived_at`` and ``header_line`` of everything delivered, whatever its name."""
+        delivered = self._delivered()
+        columns = [
+            [entry.name for entry in delivered],
+            [files.modified_at(self.spark, entry.path) for entry in delivered],
+            [self._header(entry) for entry in delivered],
+        ]
+        return self.spark.createDataFrame(pa.table(columns, schema=_LISTING))
+
+    def lines(self) -> DataFrame:
+        """``line_id``, ``file_name`` and ``line_text`` of the non-blank lines below those files' headers."""
+        delivered = self._delivered()
+
+        def scan(in_parts: bool) -> DataFrame:
+            paths = [files.literally(entry.path) for entry in delivered if entry.is_folder == in_parts]
+            lines = self.spark.read.csv(paths, "line_text string", sep=_NO_SEPARATOR, quote="", header=True)
+            return lines.select(_upload_name(in_parts).alias("file_name"), "line_text")
+
+        return scan(False).union(scan(True)).select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+    def _delivered(self) -> list[files.Entry]:
+        return [entry for entry in files.entries(self.spark, self.path) if not entry.is_hidden]
+
     def _daily_entries(self) -> dict[str, files.Entry]:
         found = {}
-        for entry in files.entries(self.spark, self.path):
+        for entry in self._delivered():
             match = re.fullmatch(self.feed.name_regex, entry.name)
             if match and is_run_date(match[1]):
                 found[match[1]] = entry
@@ -88,21 +117,18 @@ class Landing:
             maxColumns=_MAX_FIELDS,
         )
         extra_map = F.create_map([item for name, field in extra.items() for item in (F.lit(name), field)])
+        upload = _upload_name(in_parts)
+        date_position = self.feed.file_pattern.index("{date}") + 1
         return lines.select(
             *(F.col(name) if name in names else F.lit(None).cast("string").alias(name) for name in FEED_COLUMNS),
-            *self._lineage(in_parts),
+            upload.alias("_source_file"),
+            F.substring(upload, date_position, 8).alias("_run_date"),
             F.lit(header).alias("_header"),
             extra_map.cast("map<string,string>").alias("_extra"),
         )
 
-    def _lineage(self, in_parts: bool) -> tuple[Column, Column]:
-        path = F.col("_metadata.file_path")
-        name = F.substring_index(F.substring_index(path, "/", -2 if in_parts else -1), "/", 1)
-        prefix, _ = self.feed.file_pattern.split("{date}")
-        name = F.when(name.contains("%"), decode_path(name)).otherwise(name)
-        return name.alias("_source_file"), F.substring(name, len(prefix) + 1, 8).alias("_run_date")
-
 
-def decode_path(path: Column) -> Column:
-    """Undo the percent-encoding of a file URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def _upload_name(in_parts: bool) -> Column:
+    """The name of the file being read, or of its folder. In a file's URI a plus sign stands for itself."""
+    name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2 if in_parts else -1), "/", 1)
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

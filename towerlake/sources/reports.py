@@ -15,8 +15,7 @@ from towerlake.sources.tables import EXACT_CSV, Table
 
 def reported_dates(spark: SparkSession, folder: str) -> list[str]:
     """The event dates for which reports have been exported."""
-    names = (entry.name for entry in files.entries(spark, folder))
-    return sorted(to_event_date(name) for name in names if is_run_date(name))
+    return sorted(to_event_date(name) for name in files.names(spark, folder) if is_run_date(name))
 
 
 def write_reports(gold: Table, event_dates: Collection[str], folder: str) -> None:

@@ -42,14 +42,19 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+def temporary_folder(
+    spark: SparkSession, purpose: str, parent: str | None = None, *, keep_on_error: bool = False
+) -> Iterator[str]:
     """A new folder that is removed again when the block ends."""
     path = new_folder(spark, purpose, parent)
+    keep = keep_on_error
     try:
         yield path
+        keep = False
     finally:
-        system, location = files.locate(spark, path)
-        system.delete(location, True)
+        if not keep:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
 
 
 def spill(frame: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Snapshots: a folder of Parquet tables that captures a deployment at one moment.
 
-Analyses read a snapshot in place. Jobs that write are rehearsed in a new lake restored from it, so the
-snapshot itself never changes. The README lists the tables.
+Analyses read a snapshot in place, or the same tables from a working lake. Jobs that write are rehearsed in
+a new lake restored from the snapshot, which itself never changes. The README lists the tables.
 """
 
 import math
@@ -12,21 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.operators.skew import attach
-from towerlake.settings import Paths, Settings
+from towerlake.settings import Feed, Paths, Settings, Thresholds
 from towerlake.sources import files
+from towerlake.sources.event_log import read_lines
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import new_folder, temporary_folder
 from towerlake.sources.tables import Table
 
+Source = str | Lake
+
 PART_BYTES = 32 * 2**20
 
 _LAYOUT = pa.schema({"file_name": pa.string(), "number": pa.int32(), "parts": pa.int32(), "row_count": pa.int64()})
 _HEADERS = pa.schema({"number": pa.int32(), "part": pa.int32(), "line_text": pa.string()})
 
 
-def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
-    """One table of a snapshot."""
-    return spark.read.parquet(f"{snapshot}/{name}.parquet")
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table of a snapshot, or its present counterpart in a lake."""
+    if not isinstance(source, Lake):
+        return spark.read.parquet(f"{source}/{name}.parquet")
+    readers = {
+        "upload_files": source.landing.listing,
+        "upload_lines": source.landing.lines,
+        "bronze_rows": source.bronze.read,
+        "silver_rows": source.silver.read,
+        "tower_master": lambda: spark.read.parquet(source.settings.paths.register),
+        "validation_log": lambda: read_lines(spark, source.log_folder),
+        "task_runs": source.journal.task_runs,
+    }
+    return readers[name]()
+
+
+def feed_of(source: Source) -> Feed:
+    """A lake's own description of the feed. A snapshot has no settings, so it gets the default one."""
+    return source.settings.feed if isinstance(source, Lake) else Feed()
+
+
+def thresholds_of(source: Source) -> Thresholds:
+    """A lake's own thresholds, or the default ones for a snapshot."""
+    return source.settings.thresholds if isinstance(source, Lake) else Thresholds()
 
 
 def empty_lake(spark: SparkSession, **settings) -> Lake:
@@ -73,19 +97,16 @@ def restore_uploads(spark: SparkSession, snapshot: str, folder: str) -> None:
 
 
 def restore_logs(spark: SparkSession, snapshot: str, folder: str) -> None:
-    """Turn the captured validation log back into JSON-lines files."""
-    lines = read_table(spark, snapshot, "validation_log").withColumnRenamed("log_file", "file_name")
-    listing = lines.select("file_name", F.lit(None).cast("string").alias("header_line")).distinct()
-    restore_files(listing, lines, folder, headed=False)
+    """Turn the captured validation log back into JSON-lines files. A run logs a few lines whatever its size."""
+    lines = read_table(spark, snapshot, "validation_log").repartition(spark.sparkContext.defaultParallelism, "log_file")
+    lines.sortWithinPartitions("log_file", "line_id").drop("line_id").write.partitionBy("log_file").text(folder)
 
 
-def restore_files(
-    listing: DataFrame, lines: DataFrame, folder: str, *, headed: bool = True, part_bytes: int = PART_BYTES
-) -> None:
+def restore_files(listing: DataFrame, lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
     """Write a text file for each listed ``file_name``: its ``header_line``, then its lines by ``line_id``.
 
-    A headed file without a header has no bytes. A file above ``part_bytes`` becomes a folder of parts, each
-    with the header, so that no task has to write a large upload alone.
+    A file without a header has no bytes. A file above ``part_bytes`` becomes a folder of parts, each with
+    the header, so that no task has to write a large upload alone.
     """
     spark = listing.sparkSession
     sizes = lines.groupBy("file_name").agg(
@@ -99,7 +120,7 @@ def restore_files(
         raise ValueError(f"not plain file names: {unsafe}")
     files.make_folder(spark, folder)
     with temporary_folder(spark, "_restore", parent=folder) as staging:
-        filled = [file for file in layout if not headed or file["header_line"] is not None]
+        filled = [file for file in layout if file["header_line"] is not None]
         _write_parts(lines, filled, f"{staging}/parts")
         for file in layout:
             _assemble(spark, f"{staging}/parts/number={file['number']}", f"{folder}/{file['file_name']}")
@@ -114,7 +135,6 @@ def _write_parts(lines: DataFrame, layout: list[dict], folder: str) -> None:
     headers = [
         {"number": file["number"], "part": part, "line_text": file["header_line"]}
         for file in layout
-        if file["header_line"] is not None
         for part in range(file["parts"])
     ]
     placed = attach(lines, spark.createDataFrame(pa.Table.from_pylist(layout, _LAYOUT)), ["file_name"])

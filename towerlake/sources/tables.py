@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,9 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), *, clustered: bool = False) -> None:
         """Overwrite the partitions that ``rows`` fall in, and those of ``partitions`` even if none do.
 
-        Spark swaps the files in after every task has finished, so ``rows`` may read the same partitions.
-        ``clustered`` saves the shuffle for rows that already lie together by partition.
+        Nothing else in the table's folder is touched. Spark swaps the files in after every task has
+        finished, so ``rows`` may read the same partitions. ``clustered`` saves the shuffle for rows that
+        already lie together by partition.
         """
         folders = self._folders()
         old_files = {
@@ -86,18 +88,14 @@ class Table:
             if old_file and files.exists(self.spark, old_file.path):
                 self._overwrite_with_nothing(value)
 
-    def replace_all(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Overwrite the whole table with rows that do not come from it."""
-        self._writer(rows, clustered).save(self.path, mode="overwrite", partitionOverwriteMode="static")
-
     @property
     def _options(self) -> dict[str, str]:
         return EXACT_CSV if self.file_format == "csv" else {}
 
     def _folders(self) -> dict[str, str]:
         prefix = f"{self.partition_by[0]}="
-        names = (entry.name for entry in files.entries(self.spark, self.path))
-        return {name.removeprefix(prefix): f"{self.path}/{name}" for name in names if name.startswith(prefix)}
+        names = (name for name in files.names(self.spark, self.path) if name.startswith(prefix))
+        return {unquote(name.removeprefix(prefix)): f"{self.path}/{name}" for name in names}
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

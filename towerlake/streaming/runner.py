@@ -56,8 +56,9 @@ def replay(
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the streams have ended. If one fails, the others are stopped too."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
