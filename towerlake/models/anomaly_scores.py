@@ -8,7 +8,7 @@ a strong tower gone weak, a busy one gone quiet, or daytime traffic at night.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from towerlake.functions.dates import event_time_columns
@@ -36,13 +36,11 @@ class NormalBehaviour:
 
 
 def learn_behaviour(silver: DataFrame) -> NormalBehaviour:
-    """Fit the model to the rows of silver that are not flagged."""
+    """Fit the model to the rows of silver that are not flagged. Without any, all scores will be null."""
     rows = _with_features(silver.where(~F.col("is_volume_anomaly")))
     moments = [F.struct(F.avg(name).alias("mean"), F.var_pop(name).alias("variance")).alias(name) for name in _FEATURES]
     hours = {row.event_hour: row for row in rows.rollup("event_hour").agg(*moments).collect()}
-    if not hours:
-        raise ValueError("silver has no unflagged rows to learn from")
-    overall = hours[None]
+    overall = hours.get(None) or dict.fromkeys(_FEATURES, Row(mean=None, variance=0.0))
     means = {name: [hours.get(hour, overall)[name].mean for hour in range(24)] for name in _FEATURES}
 
     signal, volume = (F.col(name) - _hourly(means[name]) for name in _FEATURES)
@@ -67,17 +65,18 @@ def score(valid: DataFrame, model: NormalBehaviour) -> DataFrame:
     signal, volume = ((F.col(name) - expected[name]) / F.col(f"{name}_spread") for name in _FEATURES)
     correlation = F.col("correlation")
     distance = F.hypot(signal, (volume - correlation * signal) / F.sqrt(1 - correlation * correlation))
+    by_signal = F.abs(signal) > F.abs(volume)
     return attach(rows, profiles, _PROFILE).select(
         "_run_date",
         *KEY,
         "signal_strength",
         "data_volume_mb",
         expected["signal"].alias("expected_signal_strength"),
-        F.greatest(F.expm1(expected["volume"]), F.lit(0.0)).alias("expected_volume_mb"),
+        F.when(expected["volume"] < 0, 0.0).otherwise(F.expm1(expected["volume"])).alias("expected_volume_mb"),
         "history_rows",
         distance.alias("anomaly_score"),
         (distance > SUSPECT_DISTANCE).alias("is_suspect"),
-        F.when(F.abs(signal) > F.abs(volume), "signal").otherwise("volume").alias("main_cause"),
+        F.when(by_signal, "signal").when(~by_signal, "volume").alias("main_cause"),
     )
 
 
@@ -93,7 +92,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _hourly(means: list[float]) -> Column:
-    return F.get(F.lit(means), F.col("event_hour"))
+    return F.get(F.lit(means), F.col("event_hour")).cast("double")
 
 
 def _profiles(sums: DataFrame, network_variances: dict[str, float]) -> DataFrame:

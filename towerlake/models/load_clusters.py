@@ -24,7 +24,8 @@ def load_shares(silver: DataFrame) -> DataFrame:
 def cluster_towers(silver: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Add a k-means ``cluster_id`` to the load shares of every tower that has traffic."""
     towers = checkpoint(load_shares(silver))
-    if towers.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if towers.select(*SHARES).distinct().count() < 2:
         return towers.withColumn("cluster_id", F.lit(0))
     points = towers.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-7, predictionCol="cluster_id").fit(points)

@@ -25,7 +25,9 @@ def land(lake: Lake, run_dates: Collection[str]) -> dict[str, State]:
     states |= dict.fromkeys(landed, State.LANDED)
     for run_date in sorted(states.keys() - landed.keys()):
         log.error("The upload for %s is %s", run_date, states[run_date])
-    return lake.journal.record(Task.BRONZE, [Progress(day, state, landed.get(day, 0)) for day, state in states.items()])
+    written = {upload.run_date: upload.entry.modified_at for upload in uploads}
+    entries = [Progress(day, state, landed.get(day, 0), delivered_at=written.get(day)) for day, state in states.items()]
+    return lake.journal.record(Task.BRONZE, entries)
 
 
 def _write(lake: Lake, uploads: list[Upload]) -> dict[str, int]:

@@ -30,8 +30,9 @@ class CompactionError(Exception):
 def file_counts(table: Table) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` for each event date, from the listing alone."""
     paths = [table.path] if files.exists(table.spark, table.path) else []
-    listing = table.spark.read.load(paths, "binaryFile", f"{files.LISTING_SCHEMA}, event_date date")
-    return listing.groupBy("event_date").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    listing = table.spark.read.load(paths, "binaryFile", files.LISTING_SCHEMA, recursiveFileLookup=True)
+    event_date = F.regexp_extract("path", r"/event_date=([^/]+)/[^/]+\z", 1).try_cast("date").alias("event_date")
+    return listing.groupBy(event_date).agg(F.count("*").alias("files"), F.sum("length").alias("bytes")).dropna()
 
 
 def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:

@@ -60,6 +60,18 @@ def resume(lake: Lake, run_dates: Collection[str], stop_after: str = "gold") ->
     return _advance(lake, dict.fromkeys(run_dates) | lake.journal.states(run_dates), stop_after)
 
 
+def catch_up(lake: Lake, arrived: Collection[str] = ()) -> dict[str, State]:
+    """Run the uploads that have ``arrived`` or been replaced since their last run, and finish stopped runs.
+
+    An upload that has been dealt with and has not changed is left alone, so a withdrawn one stays out.
+    """
+    seen = lake.journal.deliveries()
+    from_the_start = {*arrived}.difference(seen).union(lake.landing.changed_since(seen))
+    states = lake.journal.states(seen)
+    stopped = {day: state for day, state in states.items() if _NEXT_LAYER.get(state) in ("silver", "gold")}
+    return _advance(lake, stopped | dict.fromkeys(sorted(from_the_start)), "gold")
+
+
 def backfill(lake: Lake, first: str, last: str) -> dict[str, State]:
     """Run every calendar date from ``first`` to ``last``, whether or not it has an upload."""
     return run_days(lake, between(first, last))

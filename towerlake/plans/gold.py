@@ -21,21 +21,23 @@ _ROUNDING = 0.015
 
 
 def publish(lake: Lake, run_dates: Collection[str]) -> dict[str, State]:
-    """Publish both tables and both reports for uploads that silver has accepted.
+    """Publish both tables and both reports for those runs that silver has accepted. Others stay as they are.
 
     The setting ``late_rows_in_gold`` decides whether only each upload's own day is published, or every date
     that the uploads have touched.
     """
-    own_days = [to_event_date(run_date) for run_date in run_dates]
+    states = dict.fromkeys(run_dates, State.MISSING) | lake.journal.states(run_dates)
+    ready = [run_date for run_date, state in states.items() if state in (State.ACCEPTED, State.PUBLISHED)]
+    own_days = [to_event_date(run_date) for run_date in ready]
     if lake.settings.late_rows_in_gold:
-        refresh(lake, {*own_days, *lake.journal.event_dates(run_dates)}, report=own_days)
+        refresh(lake, {*own_days, *lake.journal.event_dates(ready)}, report=own_days)
     else:
         compaction.recover(lake)
         versions = stored_versions(lake.silver.read(own_days))
         own_rows = versions.where(F.col("_run_date") == as_run_date(F.col("event_date")))
         _replace_dates(lake, own_rows.withColumns(event_time_columns()), own_days)
         export_reports(lake, own_days)
-    return lake.journal.record(Task.GOLD, [Progress(run_date, State.PUBLISHED) for run_date in run_dates])
+    return states | lake.journal.record(Task.GOLD, [Progress(run_date, State.PUBLISHED) for run_date in ready])
 
 
 def refresh(lake: Lake, event_dates: Collection[str], report: Collection[str] = ()) -> None:

@@ -56,7 +56,9 @@ def replay_quarantine(lake: Lake, run_dates: Collection[str]) -> tuple[DataFrame
     compaction.recover(lake)
     checked = checkpoint(check_rows(lake.quarantine.read(run_dates).drop("_dq_reason"), lake.settings.thresholds))
     valid = trim_regions(valid_rows(checked)).withColumn("is_volume_anomaly", F.lit(False))
-    event_dates = distinct_dates(valid.withColumns(event_time_columns()), "event_date")
+    reached = silver.dates_reached(as_versions(valid))
+    lake.journal.record(Task.REPLAY, [Progress(day, event_dates=dates) for day, dates in reached.items()])
+    event_dates = sorted(set().union(*reached.values()))
 
     stored = lake.silver.read(event_dates).select(*KEY, F.lit(True).alias("is_stored"))
     is_latest = F.col("_run_date") == F.max("_run_date").over(Window.partitionBy(*KEY))

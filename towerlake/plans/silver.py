@@ -67,10 +67,15 @@ def merge(lake: Lake, incoming: DataFrame, event_dates: Collection[str], retract
     lake.silver.replace(resolve(kept.unionByName(incoming), lake.settings.tie_break), event_dates, clustered=True)
 
 
+def dates_reached(versions: DataFrame) -> dict[str, list[str]]:
+    """The event dates on which each run date has rows."""
+    pairs = versions.select("_run_date", "event_date").distinct()
+    return dict(pairs.groupBy("_run_date").agg(F.collect_list(F.col("event_date").cast("string"))).collect())
+
+
 def _load(lake: Lake, incoming: DataFrame, run_dates: list[str], from_scratch: bool) -> dict[str, int]:
     """Store the versions of accepted uploads and count the keys that silver then holds for each."""
-    reach = incoming.select("_run_date", "event_date").distinct().groupBy("_run_date")
-    reached = reach.agg(F.collect_list(F.col("event_date").cast("string"))).collect()
+    reached = dates_reached(incoming).items()
     # Recorded before silver changes, so that any later attempt knows where this one may have left rows.
     lake.journal.record(Task.SILVER, [Progress(day, State.MERGING, event_dates=dates) for day, dates in reached])
     event_dates = lake.journal.event_dates(run_dates)

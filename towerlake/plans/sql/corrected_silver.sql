@@ -4,7 +4,8 @@ WITH winners AS (
     FROM late_corrections
     WHERE tower_id IS NOT NULL AND trim(region, ' ') <> ''
       AND unix_timestamp BETWEEN -62135596800 AND 253402300799
-      AND signal_strength BETWEEN -120 AND -30 AND isfinite(data_volume_mb) AND data_volume_mb >= 0
+      AND isfinite(signal_strength) AND signal_strength BETWEEN -120 AND -30
+      AND isfinite(data_volume_mb) AND data_volume_mb >= 0
     QUALIFY row_number() OVER (
         PARTITION BY tower_id, trim(region, ' '), unix_timestamp ORDER BY received_at DESC, correction_id DESC
     ) = 1

@@ -19,6 +19,7 @@ class Entry:
     path: str
     size: int
     is_folder: bool
+    modified_at: datetime
 
     @property
     def is_hidden(self) -> bool:
@@ -47,7 +48,8 @@ def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
     """What lies directly in a folder; nothing if it is absent."""
     for status in _statuses(spark, folder):
         path = status.getPath().toString()
-        yield Entry(path.rpartition("/")[2], path, status.getLen(), status.isDirectory())
+        modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        yield Entry(path.rpartition("/")[2], path, status.getLen(), status.isDirectory(), modified_at)
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:
@@ -55,12 +57,6 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in _statuses(spark, folder)]
 
 
-def modified_at(spark: SparkSession, path: str) -> datetime:
-    """When a file or folder last changed."""
-    system, location = locate(spark, path)
-    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
-
-
 def literally(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

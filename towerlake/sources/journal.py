@@ -23,6 +23,7 @@ _SCHEMA = pa.schema(
         "task": pa.string(),
         "state": pa.string(),
         "recorded_at": pa.timestamp("us", "UTC"),
+        "delivered_at": pa.timestamp("us", "UTC"),
         "landed_rows": pa.int64(),
         "rejected_rows": pa.int64(),
         "kept_rows": pa.int64(),
@@ -58,19 +59,21 @@ class Task(StrEnum):
     BRONZE = "ingest_bronze"
     SILVER = "build_silver"
     GOLD = "build_gold"
+    REPLAY = "replay_quarantine"
     WITHDRAWAL = "withdraw"
 
 
 @dataclass(frozen=True)
 class Progress:
-    """One journal entry, with the counts that the step knows."""
+    """One journal entry, with what the step knows. Without a ``state`` it leaves the run where it was."""
 
     run_date: str
-    state: State
+    state: State | None = None
     landed_rows: int | None = None
     rejected_rows: int | None = None
     kept_rows: int | None = None
     event_dates: list[str] | None = None
+    delivered_at: datetime | None = None
     error: str | None = None
 
 
@@ -116,6 +119,12 @@ class Journal:
         latest = reached.groupBy("run_date").agg(F.max_by("state", "recorded_at"))
         return {run_date: State(state) for run_date, state in latest.collect()}
 
+    def deliveries(self) -> dict[str, datetime]:
+        """For each run date whose upload has been looked at, when that version of the file was written."""
+        seen = self.read().where(F.isnotnull("delivered_at"))
+        latest = seen.groupBy("run_date").agg(F.max_by("delivered_at", "recorded_at").alias("delivered_at"))
+        return {entry["run_date"]: entry["delivered_at"] for entry in latest.toArrow().to_pylist()}
+
     def event_dates(self, run_dates: Iterable[str]) -> list[str]:
         """The event dates on which any delivery for these run dates has ever had rows."""
         return distinct_dates(self.read(run_dates).select(F.explode("event_dates").alias("date")), "date")

@@ -7,8 +7,9 @@ start with the same header.
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
@@ -54,6 +55,11 @@ class Landing:
         found = self._daily_entries()
         return [Upload(day, found[day], self._header(found[day])) for day in sorted(found.keys() & run_dates)]
 
+    def changed_since(self, deliveries: Mapping[str, datetime]) -> list[str]:
+        """Those of the run dates whose upload is no longer the one written at the given time."""
+        found = self._daily_entries()
+        return sorted(day for day in found.keys() & deliveries.keys() if found[day].modified_at != deliveries[day])
+
     def read(self, uploads: Iterable[Upload]) -> DataFrame:
         """The data lines of uploads that have a header, as bronze rows without ``_ingested_at``.
 
@@ -70,7 +76,7 @@ class Landing:
         delivered = self._delivered()
         columns = [
             [entry.name for entry in delivered],
-            [files.modified_at(self.spark, entry.path) for entry in delivered],
+            [entry.modified_at for entry in delivered],
             [self._header(entry) for entry in delivered],
         ]
         return self.spark.createDataFrame(pa.table(columns, schema=_LISTING))

@@ -18,17 +18,19 @@ def ingest_on_arrival(lake: Lake, interval: str | None = None) -> StreamingQuery
 
     The gate needs an upload as a whole, so the stream carries only file names. Empty, misnamed and refused
     uploads do not stop it; a breakdown does, so that the batch is repeated. Spark reports each path once, so
-    a file sent again under the same name needs a run of its own.
+    files sent again under the same name are looked for at the start and with every new arrival.
     """
     lake = Lake(lake.spark, replace(lake.settings, late_rows_in_gold=True))
-    label = F.regexp_extract("path", rf"/{lake.settings.feed.name_regex}(?:/[^/]+)?\z", 1).alias("run_date")
+    spark, landing = lake.spark, lake.landing
+    label = F.regexp_extract("path", rf"/{landing.feed.name_regex}(?:/[^/]+)?\z", 1).alias("run_date")
 
     def run_arrived(arrivals: DataFrame, _batch_id: int) -> None:
         named = distinct_dates(arrivals.select(label), "run_date")
-        daily.require_no_error(daily.run_days(lake, sorted(set(named).intersection(lake.landing.run_dates()))))
+        daily.require_no_error(daily.catch_up(lake, set(named).intersection(landing.run_dates())))
 
-    files.make_folder(lake.spark, lake.landing.path)
-    listing = lake.spark.readStream.load(lake.landing.path, "binaryFile", files.LISTING_SCHEMA, recursiveFileLookup=True)
+    files.make_folder(spark, landing.path)
+    daily.require_no_error(daily.catch_up(lake))
+    listing = spark.readStream.load(landing.path, "binaryFile", files.LISTING_SCHEMA, recursiveFileLookup=True)
     return start(listing.select("path").writeStream.foreachBatch(run_arrived), lake, "uploads", interval)
 
 
