@@ -1,10 +1,12 @@
 """Short ways to build rows, uploads and lakes, and to look at what is stored."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake import Lake, Paths, Settings
@@ -109,3 +111,18 @@ def contents(lake: Lake) -> dict[str, list[tuple]]:
 
 def data_files(table: Table, value: str = "*") -> set[Path]:
     return set(Path(table.path).glob(f"{table.partition_by[0]}={value}/*.{table.file_format}"))
+
+
+@contextmanager
+def stopping_halfway(table: Table) -> Iterator[None]:
+    """Expect the block to die while overwriting the table, when the old rows are gone and only one new row is in."""
+    overwrite = Table._overwrite
+
+    def die(target: Table, rows: DataFrame, partitions: Iterable[str], clustered: bool) -> None:
+        overwrite(target, rows.limit(1) if target == table else rows, partitions, clustered)
+        if target == table:
+            raise OSError("made to stop halfway")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="halfway"):
+        patch.setattr(Table, "_overwrite", die)
+        yield

@@ -2,12 +2,11 @@
 
 import pytest
 
-from tests.builders import MAY_1, MAY_2, SILVER, data_files, frame, measurement, rows_of
+from tests.builders import MAY_1, MAY_2, SILVER, data_files, frame, measurement, rows_of, stopping_halfway
 from tests.comparison import assert_same_table, run_sql
 from towerlake import Lake
 from towerlake.plans import compaction, queries
 from towerlake.sources.snapshot import store_as_loaded
-from towerlake.sources.tables import Table
 
 ROWS = [measurement(n, time=MAY_1 + n, volume=n / 7, file=f"{n % 8}.csv") for n in range(400)]
 
@@ -44,18 +43,12 @@ def test_a_copy_that_differs_leaves_silver_alone(scattered, monkeypatch):
     assert data_files(scattered.silver) == before
 
 
-def test_a_stop_while_files_are_swapped_loses_no_row(scattered, monkeypatch):
-    before, replace = rows_of(scattered.silver.read()), Table.replace
-
-    def stop_halfway(table, rows, *args, **options):
-        if table != scattered.silver:
-            return replace(table, rows, *args, **options)
-        replace(table, rows.limit(10), *args, **options)
-        raise OSError("made to stop halfway")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="halfway"):
-        patch.setattr(Table, "replace", stop_halfway)
+def test_a_stop_while_files_are_swapped_loses_no_row(scattered):
+    before = rows_of(scattered.silver.read())
+    with stopping_halfway(scattered.silver):
         compaction.compact_silver(scattered)
+    assert scattered.silver.read().count() == 2
+
     compaction.compact_silver(scattered)
 
     assert rows_of(scattered.silver.read()) == before

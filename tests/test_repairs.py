@@ -18,6 +18,7 @@ from tests.builders import (
     measurement,
     raw,
     rows_of,
+    stopping_halfway,
 )
 from towerlake import Lake
 from towerlake.plans import gold, repairs, silver
@@ -43,6 +44,18 @@ def test_an_older_correction_never_overwrites_a_newer_one(spark, stocked):
     assert data_files(stocked.silver, "2024-05-02") == second_day
 
 
+def test_a_merge_that_stops_while_files_are_swapped_loses_no_row(spark, stocked):
+    both_days = frame(spark, [correction(1, tower=2), correction(2, tower=2, time=MAY_2)], CORRECTIONS)
+    with stopping_halfway(stocked.silver):
+        repairs.merge_corrections(stocked, both_days, "a")
+    assert stocked.silver.read().count() == 1
+
+    for tower in (3, 4):
+        repairs.merge_corrections(stocked, frame(spark, [correction(tower, tower=tower)], CORRECTIONS), "b")
+
+    assert rows_of(stocked.silver.read(), "tower_id") == [(1,), (1,), (2,), (2,), (3,), (4,)]
+
+
 def test_loading_an_upload_touches_only_its_dates_and_keeps_corrections(spark, stocked):
     repairs.merge_corrections(stocked, frame(spark, [correction(1)], CORRECTIONS), "a")
     second_day = data_files(stocked.silver, "2024-05-02")

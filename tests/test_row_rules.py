@@ -70,4 +70,5 @@ def test_numbers_are_read_as_a_strict_parser_reads_them(spark, texts):
         return float(text) if readable and math.isfinite(float(text)) else None
 
     checked = check_rows(frame(spark, [raw(tower=text, volume=text, region=text) for text in texts], RAW))
-    assert rows_of(checked, "region", "tower_id", "data_volume_mb") == [(t, integer(t), number(t)) for t in sorted(texts)]
+    expected = [(text, integer(text), number(text)) for text in sorted(texts)]
+    assert rows_of(checked, "region", "tower_id", "data_volume_mb") == expected

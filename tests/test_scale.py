@@ -12,6 +12,7 @@ from towerlake.analytics import queries as analytics
 from towerlake.operators import skew
 from towerlake.operators.gate import collapse_copies, judge
 from towerlake.operators.metrics import hourly_metrics
+from towerlake.plans import queries as plans
 from towerlake.quality import queries as quality
 from towerlake.sources.snapshot import read_table
 
@@ -24,6 +25,7 @@ def plan_of(rows: DataFrame, capsys) -> str:
 @pytest.mark.parametrize(
     "query",
     [
+        plans.late_corrections_merge,
         quality.volume_anomalies,
         quality.upload_warning_counts,
         quality.threshold_what_if,
@@ -31,6 +33,7 @@ def plan_of(rows: DataFrame, capsys) -> str:
         quality.malformed_line_audit,
         analytics.degraded_signal_episodes,
         analytics.tower_baseline_anomalies,
+        analytics.tower_daily_completeness,
     ],
 )
 def test_results_hold_when_summaries_are_too_large_to_broadcast(spark, hostile_snapshot, monkeypatch, query):

@@ -1,13 +1,15 @@
 """When and from where each tower reports.
 
 One id can send a large part of all rows, so no window here runs over all measurements of a tower. Work is
-done within a tower's days or shorter slots, and only their summaries are lined up per tower.
+done within a tower's days or shorter slots, and only their summaries are lined up per tower. Silver has one
+row per tower, region and second, which bounds a tower's day however large the table grows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.functions.dates import DAY_SECONDS
+from towerlake.operators.skew import attach
 from towerlake.sources.scratch import checkpoint
 
 DEFAULT_INTERVAL_SECONDS = 900
@@ -39,21 +41,36 @@ def reporting_gaps(silver: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def daily_completeness(silver: DataFrame, register: DataFrame) -> DataFrame:
-    """The share of its reporting slots that each registered tower filled on each date that silver has."""
+    """The share of its reporting slots that each registered tower filled on each date that silver has.
+
+    Filled slots are set as bits in 64-bit words, so a tower's day is shuffled as a row or two.
+    """
+    towers = register.select("tower_id", _interval().alias("interval"))
+    reporting = towers.join(silver.groupBy("tower_id").agg(F.count("*").alias("row_count")), "tower_id")
+    day = ["tower_id", "event_date", "interval"]
+    slot = (F.pmod("unix_timestamp", F.lit(DAY_SECONDS)) / F.col("interval")).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+    words = (
+        attach(silver, reporting, ["tower_id"])
+        .groupBy(*day, F.shiftright(slot, 6).alias("word"))
+        .agg(F.bit_count(F.bit_or(bit)).alias("slots"), F.count("*").alias("rows"))
+    )
+
     dates = silver.select("event_date").distinct().agg(F.collect_list("event_date")).scalar()
-    towers = register.select("tower_id", _interval().alias("interval"), dates.alias("dates"))
-    expected = towers.select("tower_id", "interval", F.explode("dates").alias("event_date"))
-    slot = F.floor(F.pmod("unix_timestamp", F.lit(DAY_SECONDS)) / F.col("interval"))
-    days = (
-        expected.join(silver, ["tower_id", "event_date"], "left")
-        .groupBy("tower_id", "event_date", F.ceil(DAY_SECONDS / F.col("interval")).cast("int").alias("expected_slots"))
+    expected = towers.withColumn("dates", dates).select("tower_id", "interval", F.explode("dates").alias("event_date"))
+    expected_slots, reported_slots = F.ceil(DAY_SECONDS / F.col("interval")), F.sum("slots")
+    return (
+        words.unionByName(expected, allowMissingColumns=True)
+        .fillna({"slots": 0, "rows": 0})
+        .groupBy(*day)
         .agg(
-            F.count_distinct(slot).cast("int").alias("reported_slots"),
-            F.count("unix_timestamp").alias("measurement_count"),
+            expected_slots.cast("int").alias("expected_slots"),
+            reported_slots.cast("int").alias("reported_slots"),
+            (reported_slots / expected_slots).alias("completeness"),
+            F.sum("rows").alias("measurement_count"),
         )
+        .drop("interval")
     )
-    completeness = (F.col("reported_slots") / F.col("expected_slots")).alias("completeness")
-    return days.select("tower_id", "event_date", "expected_slots", "reported_slots", completeness, "measurement_count")
 
 
 def region_history(silver: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """UTC calendar arithmetic on epoch seconds, and run dates written as YYYYMMDD."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,11 @@ def as_run_date(date: Column) -> Column:
     return F.replace(date.cast("string"), F.lit("-"), F.lit(""))
 
 
+def run_date_extreme(pick: Callable[[Column], Column], name: str = "_run_date") -> Column:
+    """Aggregate: the run date that ``F.min`` or ``F.max`` picks. As text it would force a sort of all rows."""
+    return F.lpad(pick(F.col(name).cast("int")).cast("string"), 8, "0")
+
+
 def read_instant(text: Column) -> Column:
     """An ISO 8601 time with an offset as a timestamp; null for other text."""
     shape = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"

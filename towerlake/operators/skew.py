@@ -27,9 +27,7 @@ def choose_join(summary: DataFrame, keys: Sequence[str], weight: str = "row_coun
     and just the rows of the light groups are shuffled.
     """
     keys = list(keys)
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in summary.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(16 * len(summary.columns)))
-    size, total_weight = summary.agg(F.sum(row_bytes), F.sum(weight)).first()
+    size, total_weight = summary.agg(_bytes(summary), F.sum(weight)).first()
 
     def broadcast_all(rows: DataFrame, groups: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(groups), keys)
@@ -40,7 +38,12 @@ def choose_join(summary: DataFrame, keys: Sequence[str], weight: str = "row_coun
         light = rows.join(hot, keys, "left_anti").join(groups.where(~is_hot).hint("merge"), keys)
         return rows.join(hot, keys).unionByName(light)
 
-    return broadcast_all if size is None or size <= BROADCAST_BYTES else broadcast_hot
+    return broadcast_all if size <= BROADCAST_BYTES else broadcast_hot
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame without nested columns against ``BROADCAST_BYTES``."""
+    return frame.agg(_bytes(frame)).first()[0] <= BROADCAST_BYTES
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence, limit: int, rank: str) -> DataFrame:
@@ -73,3 +76,9 @@ def running_counts(levels: DataFrame, keys: Sequence[str], level: str, count: st
         .withColumn("at_or_below", F.col("in_lower_bands") + within_band)
         .drop("band", "in_lower_bands")
     )
+
+
+def _bytes(frame: DataFrame) -> Column:
+    """Aggregate: a generous estimate of the frame's size in memory."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
+    return F.coalesce(F.sum(sum(texts, F.lit(16 * len(frame.columns)))), F.lit(0))

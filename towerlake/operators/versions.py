@@ -7,7 +7,7 @@ date, come last. Silver shows the winner and keeps the best version of each othe
 without going back to bronze.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +65,19 @@ def resolve(versions: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     return winners.withColumns({"is_volume_anomaly": flag, **times}).select(SILVER.names)
 
 
+def upsert(silver: DataFrame, incoming: DataFrame, retract: Collection[str], tie_break: Sequence[str]) -> DataFrame:
+    """Silver rows with the ``incoming`` versions added, and the stored ones of the runs in ``retract`` taken out."""
+    kept = stored_versions(silver).where(F.isnull("_run_date") | ~F.col("_run_date").isin(list(retract)))
+    return resolve(kept.unionByName(incoming), tie_break)
+
+
+def has_version_from(run_dates: Collection[str]) -> Column:
+    """A silver row shows, or overrules, a version from one of these runs; never null."""
+    runs = list(run_dates)
+    overrules = F.arrays_overlap("_superseded._run_date", F.lit(runs).cast("array<string>"))
+    return F.coalesce(F.col("_run_date").isin(runs) | overrules, F.lit(False))
+
+
 def check_corrections(corrections: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Hold corrections, which arrive typed, to the row rules; ``_dq_reason`` names those broken."""
     return corrections.withColumn("_dq_reason", broken_rules(thresholds, delivered_tower="tower_id"))

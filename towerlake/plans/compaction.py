@@ -1,8 +1,6 @@
 """Merging the small files that loads, late rows and replays leave in silver."""
 
-import logging
 import math
-from dataclasses import replace
 from itertools import accumulate
 
 import pyarrow as pa
@@ -13,15 +11,10 @@ from towerlake.plans.concurrency import together
 from towerlake.schemas import KEY
 from towerlake.sources import files
 from towerlake.sources.lake import Lake
-from towerlake.sources.scratch import temporary_folder
 from towerlake.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 TARGET_FILE_BYTES = 128 * 2**20
 
-_CONFIRMED, _RECOVERED = "_CONFIRMED", "_RECOVERED"
-
 
 class CompactionError(Exception):
     """The compacted copy differs from silver, which has been left as it was."""
@@ -42,35 +35,23 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> list[st
     silver has been replaced from it, so a stop in between loses nothing. As merged files compress better,
     partitions are revisited until another run would find no work.
     """
-    recover(lake)
+    lake.silver.recover()
     rewritten: dict[str, int] = {}
     while True:
         scattered = _wanted_files(lake.silver, target_bytes)
         wanted = {date: count for date, count in scattered.items() if count < rewritten.get(date, math.inf)}
         if not wanted:
             return sorted(rewritten)
-        _rewrite(lake, wanted)
+        _rewrite(lake.silver, wanted)
         rewritten |= wanted
 
 
-def recover(lake: Lake) -> None:
-    """Put back any row that a compaction took away when it stopped. Jobs call this before they rely on silver."""
-    for leftover in files.entries(lake.spark, lake.compaction_folder):
-        marks = files.names(lake.spark, leftover.path)
-        if _CONFIRMED in marks and _RECOVERED not in marks:
-            copy = replace(lake.silver, path=leftover.path)
-            lake.silver.append(copy.read().join(lake.silver.read(copy.partitions()), list(KEY), "left_anti"))
-            files.write_text(lake.spark, f"{leftover.path}/{_RECOVERED}")
-            log.warning("Silver is whole again after a stopped compaction; %s is no longer needed", leftover.path)
-
+def _rewrite(table: Table, wanted: dict[str, int]) -> None:
+    def confirm_and_lay_out(copy: DataFrame) -> DataFrame:
+        _confirm(table.read(wanted), copy)
+        return _lay_out(copy, wanted)
 
-def _rewrite(lake: Lake, wanted: dict[str, int]) -> None:
-    with temporary_folder(lake.spark, "copy", lake.compaction_folder, keep_on_error=True) as folder:
-        copy = replace(lake.silver, path=folder)
-        copy.replace(_lay_out(lake.silver.read(wanted), wanted), clustered=True)
-        _confirm(lake.silver, copy, list(wanted))
-        files.write_text(lake.spark, f"{folder}/{_CONFIRMED}")
-        lake.silver.replace(_lay_out(copy.read(), wanted), clustered=True)
+    table.rewrite(wanted, lambda rows: _lay_out(rows, wanted), clustered=True, finish=confirm_and_lay_out)
 
 
 def _wanted_files(table: Table, target_bytes: int) -> dict[str, int]:
@@ -89,10 +70,8 @@ def _lay_out(rows: DataFrame, wanted: dict[str, int]) -> DataFrame:
     return rows.join(per_date, "event_date").repartitionById(tasks, task)
 
 
-def _confirm(table: Table, copy: Table, event_dates: list[str]) -> None:
-    original, copied = together(
-        table.spark, lambda: _checksums(table.read(event_dates)), lambda: _checksums(copy.read())
-    )
+def _confirm(rows: DataFrame, copy: DataFrame) -> None:
+    original, copied = together(rows.sparkSession, lambda: _checksums(rows), lambda: _checksums(copy))
     if original != copied:
         differing = sorted({event_date for event_date, *_ in original ^ copied})
         raise CompactionError(f"the compacted rows differ on {', '.join(differing)}")

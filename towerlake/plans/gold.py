@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from towerlake.functions.dates import as_run_date, event_time_columns
 from towerlake.operators.metrics import daily_summary, hourly_metrics
 from towerlake.operators.versions import stored_versions
-from towerlake.plans import compaction
 from towerlake.plans.concurrency import together
 from towerlake.run_dates import to_event_date
 from towerlake.schemas import DAILY_GRAIN
@@ -32,7 +31,7 @@ def publish(lake: Lake, run_dates: Collection[str]) -> dict[str, State]:
     if lake.settings.late_rows_in_gold:
         refresh(lake, {*own_days, *lake.journal.event_dates(ready)}, report=own_days)
     else:
-        compaction.recover(lake)
+        lake.silver.recover()
         versions = stored_versions(lake.silver.read(own_days))
         own_rows = versions.where(F.col("_run_date") == as_run_date(F.col("event_date")))
         _replace_dates(lake, own_rows.withColumns(event_time_columns()), own_days)
@@ -45,7 +44,7 @@ def refresh(lake: Lake, event_dates: Collection[str], report: Collection[str] =
 
     Reports are exported for the dates in ``report``, and again wherever one would otherwise go stale.
     """
-    compaction.recover(lake)
+    lake.silver.recover()
     _replace_dates(lake, lake.silver.read(event_dates), event_dates)
     stale = set(event_dates).intersection(reported_dates(lake.spark, lake.reports_folder))
     export_reports(lake, sorted(stale.union(report)))

@@ -5,11 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.functions.dates import event_time_columns, utc_date
+from towerlake.functions.dates import event_time_columns
 from towerlake.operators.gate import collapse_copies
 from towerlake.operators.row_rules import check_rows, is_valid, rejected_rows, trim_regions, valid_rows
 from towerlake.operators.versions import as_versions, check_corrections, newest_corrections
-from towerlake.plans import compaction, gold, silver
+from towerlake.plans import gold, silver
 from towerlake.plans.concurrency import together
 from towerlake.schemas import KEY
 from towerlake.sources.journal import Progress, State, Task
@@ -26,12 +26,12 @@ def merge_corrections(lake: Lake, corrections: DataFrame, delivery: str) -> list
     """
     checked = check_corrections(corrections, lake.settings.thresholds)
     unusable = checked.where(~is_valid()).withColumn("delivery", F.lit(delivery))
-    dated = checked.where(is_valid()).select(utc_date(F.col("unix_timestamp")).alias("event_date"))
-    event_dates = distinct_dates(dated, "event_date")
+    newest = checkpoint(newest_corrections(checked))
+    event_dates = distinct_dates(newest, "event_date")
     together(
         lake.spark,
         lambda: lake.rejected_corrections.replace(unusable, [delivery]),
-        lambda: silver.merge(lake, newest_corrections(checked), event_dates),
+        lambda: silver.patch(lake, newest, event_dates),
     )
     return event_dates
 
@@ -53,7 +53,8 @@ def replay_quarantine(lake: Lake, run_dates: Collection[str]) -> tuple[DataFrame
     Stored rows are never overwritten, and only rows that are still bad stay in quarantine. Returns the fate
     of all rows, counted per run date, and the event dates of the valid ones, whose gold needs a refresh.
     """
-    compaction.recover(lake)
+    lake.silver.recover()
+    lake.quarantine.recover()
     checked = checkpoint(check_rows(lake.quarantine.read(run_dates).drop("_dq_reason"), lake.settings.thresholds))
     valid = trim_regions(valid_rows(checked)).withColumn("is_volume_anomaly", F.lit(False))
     reached = silver.dates_reached(as_versions(valid))
@@ -69,7 +70,7 @@ def replay_quarantine(lake: Lake, run_dates: Collection[str]) -> tuple[DataFrame
         .withColumn("is_new", ~F.col("is_stored") & is_latest)
     )
     lake.silver.append(recovered.where("is_new").withColumns(event_time_columns()))
-    lake.quarantine.replace(rejected_rows(checked), run_dates)
+    lake.quarantine.rewrite(run_dates, lambda _: rejected_rows(checked))
     return _account(checked, recovered), event_dates
 
 
@@ -80,7 +81,7 @@ def withdraw(lake: Lake, run_date: str) -> list[str]:
     """
     event_dates = lake.journal.event_dates([run_date])
     if event_dates:
-        silver.merge(lake, as_versions(lake.silver.empty()), event_dates, retract=[run_date])
+        silver.patch(lake, as_versions(lake.silver.empty()), event_dates, retract=[run_date])
         gold.refresh(lake, event_dates)
         lake.journal.record(Task.WITHDRAWAL, [Progress(run_date, State.WITHDRAWN)])
     return event_dates

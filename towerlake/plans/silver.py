@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from towerlake.operators.events import check_events
 from towerlake.operators.gate import Judgement, collapse_copies, dataset_findings, judge
-from towerlake.operators.versions import as_versions, resolve, stored_versions
-from towerlake.plans import compaction
+from towerlake.operators.skew import fits_broadcast
+from towerlake.operators.versions import as_versions, has_version_from, resolve, stored_versions, upsert
 from towerlake.plans.concurrency import together
+from towerlake.schemas import KEY
 from towerlake.sources.event_log import append_events
 from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
@@ -61,10 +62,28 @@ def merge(lake: Lake, incoming: DataFrame, event_dates: Collection[str], retract
 
     ``event_dates`` must include every date of ``incoming``. All other dates are neither read nor written.
     """
-    compaction.recover(lake)
-    stored = stored_versions(lake.silver.read(event_dates))
-    kept = stored.where(F.isnull("_run_date") | ~F.col("_run_date").isin(list(retract)))
-    lake.silver.replace(resolve(kept.unionByName(incoming), lake.settings.tie_break), event_dates, clustered=True)
+    tie_break = lake.settings.tie_break
+    lake.silver.recover()
+    if set(event_dates).isdisjoint(lake.silver.partitions()):
+        lake.silver.replace(resolve(incoming, tie_break), clustered=True)
+    else:
+        lake.silver.rewrite(event_dates, lambda stored: upsert(stored, incoming, retract, tie_break), clustered=True)
+
+
+def patch(lake: Lake, incoming: DataFrame, event_dates: Collection[str], retract: Collection[str] = ()) -> None:
+    """A ``merge`` of one version per key. If they are few enough to broadcast, unaffected rows skip the shuffle."""
+    keys = incoming.select(*KEY)
+    if not fits_broadcast(keys):
+        merge(lake, incoming, event_dates, retract)
+        return
+
+    def change(stored: DataFrame) -> DataFrame:
+        marked = stored.join(F.broadcast(keys.withColumn("is_incoming", F.lit(True))), list(KEY), "left")
+        affected = F.isnotnull("is_incoming") | has_version_from(retract)
+        changed = upsert(marked.where(affected), incoming, retract, lake.settings.tie_break)
+        return marked.where(~affected).drop("is_incoming").unionByName(changed)
+
+    lake.silver.rewrite(event_dates, change, clustered=True)
 
 
 def dates_reached(versions: DataFrame) -> dict[str, list[str]]:
@@ -80,7 +99,6 @@ def _load(lake: Lake, incoming: DataFrame, run_dates: list[str], from_scratch: b
     lake.journal.record(Task.SILVER, [Progress(day, State.MERGING, event_dates=dates) for day, dates in reached])
     event_dates = lake.journal.event_dates(run_dates)
     if from_scratch:
-        compaction.recover(lake)
         lake.silver.replace(resolve(incoming, lake.settings.tie_break), lake.silver.partitions(), clustered=True)
     else:
         merge(lake, incoming, event_dates, retract=run_dates)

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerlake.functions.dates import run_date_extreme
 from towerlake.operators.row_rules import is_valid, trim_regions
 from towerlake.operators.skew import attach
 from towerlake.schemas import KEY
@@ -23,8 +24,8 @@ def repeated_keys(valid: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("signal_strength", "data_volume_mb").alias("versions"),
             F.count_distinct("_run_date").alias("uploads"),
-            F.min("_run_date").alias("first_run_date"),
-            F.max("_run_date").alias("last_run_date"),
+            run_date_extreme(F.min).alias("first_run_date"),
+            run_date_extreme(F.max).alias("last_run_date"),
             F.min("data_volume_mb").alias("min_volume_mb"),
             F.max("data_volume_mb").alias("max_volume_mb"),
         )
@@ -84,7 +85,7 @@ def rule_failures(checked: DataFrame) -> DataFrame:
         F.max("all_rows").alias("tower_rows"),
         (F.sum("count") / F.max("all_rows")).alias("failure_rate"),
         F.count_distinct("failed_in").alias("uploads_affected"),
-        F.max("failed_in").alias("last_run_date"),
+        run_date_extreme(F.max, "failed_in").alias("last_run_date"),
     )
 
 

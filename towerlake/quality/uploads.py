@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.functions.dates import as_run_date, event_time_columns, read_run_date
+from towerlake.functions.dates import as_run_date, event_time_columns, read_run_date, run_date_extreme
 from towerlake.functions.numbers import mean_and_spread, read_number, z_score
 from towerlake.operators.gate import Judgement, rejected_fraction, too_many_rejected, upload_totals
 from towerlake.operators.outliers import PEER_GROUP, is_outlier, score_volumes, volume_baselines
@@ -59,11 +59,10 @@ def reconcile_layers(checked: DataFrame, judgement: Judgement) -> DataFrame:
     counts = reason_counts(stopped_early)
     totals = upload_totals(counts.unionByName(judgement.tally.select(counts.columns)))
 
-    # As a number the run date fits a hash aggregate, where text would need a sort.
     keys = trim_regions(valid_rows(judgement.checked)).groupBy(*KEY)
-    owned = keys.agg(F.max(F.col("_run_date").cast("int")).alias("owner")).withColumns(event_time_columns())
-    cells = checkpoint(owned.groupBy("owner", *HOURLY_GRAIN).agg(F.count("*").alias("keys")))
-    kept = cells.groupBy(F.format_string("%08d", "owner").alias("_run_date")).agg(F.sum("keys").alias("kept_rows"))
+    owned = keys.agg(run_date_extreme(F.max).alias("_run_date")).withColumns(event_time_columns())
+    cells = checkpoint(owned.groupBy("_run_date", *HOURLY_GRAIN).agg(F.count("*").alias("keys")))
+    kept = cells.groupBy("_run_date").agg(F.sum("keys").alias("kept_rows"))
     published = cells.groupBy(as_run_date(F.col("event_date")).alias("_run_date")).agg(
         F.count_distinct("event_hour", "region").alias("hourly_rows"), F.count_distinct("region").alias("daily_rows")
     )

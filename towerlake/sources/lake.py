@@ -30,5 +30,4 @@ class Lake:
         self.daily = Table(spark, f"{paths.gold}/region_daily_summary", schemas.DAILY, BY_EVENT_DATE, summary=True)
         self.reports_folder = f"{paths.gold}/reports"
         self.log_folder = f"{paths.logs}/validation"
-        self.compaction_folder = f"{paths.state}/compaction"
         self.journal = Journal(spark, f"{paths.state}/journal")

@@ -50,6 +50,10 @@ class Landing:
         """The dates that have an upload. Files with any other name are ignored."""
         return sorted(self._daily_entries())
 
+    def placeholders(self) -> list[str]:
+        """The dates whose upload is a file without any bytes."""
+        return sorted(day for day, entry in self._daily_entries().items() if not (entry.is_folder or entry.size))
+
     def uploads(self, run_dates: Iterable[str]) -> list[Upload]:
         """The uploads that exist for these dates."""
         found = self._daily_entries()

@@ -43,16 +43,16 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
 
 @contextmanager
 def temporary_folder(
-    spark: SparkSession, purpose: str, parent: str | None = None, *, keep_on_error: bool = False
+    spark: SparkSession, purpose: str, parent: str | None = None, *, keep_if_marked: str | None = None
 ) -> Iterator[str]:
-    """A new folder that is removed again when the block ends."""
+    """A new folder that is removed when the block ends, unless it fails after writing the named marker there."""
     path = new_folder(spark, purpose, parent)
-    keep = keep_on_error
+    completed = False
     try:
         yield path
-        keep = False
+        completed = True
     finally:
-        if not keep:
+        if completed or not (keep_if_marked and files.exists(spark, f"{path}/{keep_if_marked}")):
             system, location = files.locate(spark, path)
             system.delete(location, True)
 

@@ -1,7 +1,9 @@
 """A partitioned folder of Parquet or CSV files, read with a declared schema and replaced by partition."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import dataclasses
+import json
+import logging
+from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from towerlake.sources import files
+from towerlake.sources.scratch import temporary_folder
+
+log = logging.getLogger(__name__)
+
+Transformation = Callable[[DataFrame], DataFrame]
 
 # With these options any text survives writing and reading, and timestamps keep their microseconds.
 EXACT_CSV = {
@@ -21,6 +28,9 @@ EXACT_CSV = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# The files that describe a staged rewrite: what it covers, that it is complete, and that it has been applied.
+_PARTITIONS, _READY, _APPLIED = "_PARTITIONS", "_READY", "_APPLIED"
+
 
 def distinct_dates(frame: DataFrame, column: str) -> list[str]:
     """The dates in a column, sorted and written as in partition names. The calendar bounds their number."""
@@ -28,7 +38,7 @@ def distinct_dates(frame: DataFrame, column: str) -> list[str]:
     return sorted(date for (date,) in dates.collect() if date is not None)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """Stored rows, in one folder per value of the first of ``partition_by``.
 
@@ -70,23 +80,52 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
+        self.recover()
         self._writer(rows, clustered=False).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), *, clustered: bool = False) -> None:
         """Overwrite the partitions that ``rows`` fall in, and those of ``partitions`` even if none do.
 
-        Nothing else in the table's folder is touched. Spark swaps the files in after every task has
-        finished, so ``rows`` may read the same partitions. ``clustered`` saves the shuffle for rows that
-        already lie together by partition.
+        Nothing else in the table's folder is touched. This is for rows that a retry can compute again from
+        elsewhere. ``clustered`` saves the shuffle for rows that already lie together by partition.
         """
-        folders = self._folders()
-        old_files = {
-            value: files.first_data_file(self.spark, folders[value]) for value in folders.keys() & partitions
-        }
-        self._writer(rows, clustered).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        for value, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file.path):
-                self._overwrite_with_nothing(value)
+        self.recover()
+        self._overwrite(rows, partitions, clustered)
+
+    def rewrite(
+        self,
+        partitions: Iterable[str],
+        change: Transformation,
+        *,
+        clustered: bool = False,
+        finish: Transformation = lambda staged: staged,
+    ) -> None:
+        """Replace partitions by what ``change`` makes of their rows, so that a stop at any point loses nothing.
+
+        Spark drops a partition's old files before it moves the new ones in. The result is therefore staged
+        first and kept until the table has it. ``finish`` may rearrange the staged rows, or raise to refuse them.
+        """
+        self.recover()
+        partitions = sorted(partitions)
+        with temporary_folder(self.spark, "staged", self._rewrites, keep_if_marked=_READY) as folder:
+            staged = dataclasses.replace(self, path=folder)
+            staged._writer(change(self.read(partitions)), clustered).save(folder, mode="append")
+            rows = finish(staged.read())
+            files.write_text(self.spark, f"{folder}/{_PARTITIONS}", json.dumps(partitions))
+            files.write_text(self.spark, f"{folder}/{_READY}")
+            self._apply(folder, rows)
+
+    def recover(self) -> None:
+        """Complete a rewrite that stopped halfway. Every write starts with this."""
+        for folder in (entry.path for entry in files.entries(self.spark, self._rewrites)):
+            marks = files.names(self.spark, folder)
+            if _READY in marks and _APPLIED not in marks:
+                self._apply(folder, dataclasses.replace(self, path=folder).read())
+                log.warning("Completed a stopped rewrite of %s; %s is no longer needed", self.name, folder)
+
+    @property
+    def _rewrites(self) -> str:
+        return f"{self.path}/_rewrites"
 
     @property
     def _options(self) -> dict[str, str]:
@@ -121,6 +160,19 @@ class Table:
             rows = rows.hint("rebalance", self.partition_by[0])
         return rows.write.format(self.file_format).options(**self._options).partitionBy(*self.partition_by)
 
+    def _apply(self, folder: str, rows: DataFrame) -> None:
+        partitions = json.loads(files.first_line(self.spark, f"{folder}/{_PARTITIONS}"))
+        self._overwrite(rows, partitions, clustered=True)
+        files.write_text(self.spark, f"{folder}/{_APPLIED}")
+
+    def _overwrite(self, rows: DataFrame, partitions: Iterable[str], clustered: bool) -> None:
+        folders = self._folders()
+        old_files = {value: files.first_data_file(self.spark, folders[value]) for value in folders.keys() & partitions}
+        self._writer(rows, clustered).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        for value, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file.path):
+                self._overwrite_with_nothing(value)
+
     def _overwrite_with_nothing(self, value: str) -> None:
         """A dynamic overwrite skips a partition that gets no rows; a static one drops it."""
         column = self.partition_by[0]

@@ -41,4 +41,4 @@ def update_hours(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     hours = reached.collect()
     event_dates, changed = {date for date, _ in hours}, hour.isin([number for _, number in hours])
     recomputed = history.read(event_dates).where(changed).groupBy(*HOURLY_GRAIN).agg(*figures_from_subtotals())
-    table.replace(table.read(event_dates).where(~changed).unionByName(recomputed.select(HOURLY.names)))
+    table.rewrite(event_dates, lambda stored: stored.where(~changed).unionByName(recomputed.select(HOURLY.names)))

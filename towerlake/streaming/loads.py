@@ -25,8 +25,9 @@ def ingest_on_arrival(lake: Lake, interval: str | None = None) -> StreamingQuery
     label = F.regexp_extract("path", rf"/{landing.feed.name_regex}(?:/[^/]+)?\z", 1).alias("run_date")
 
     def run_arrived(arrivals: DataFrame, _batch_id: int) -> None:
-        named = distinct_dates(arrivals.select(label), "run_date")
-        daily.require_no_error(daily.catch_up(lake, set(named).intersection(landing.run_dates())))
+        # Spark counts a zero-byte file as seen without listing it. Once in the journal, it is noticed when filled.
+        named = {*distinct_dates(arrivals.select(label), "run_date"), *landing.placeholders()}
+        daily.require_no_error(daily.catch_up(lake, named.intersection(landing.run_dates())))
 
     files.make_folder(spark, landing.path)
     daily.require_no_error(daily.catch_up(lake))

@@ -1,11 +1,11 @@
 """Row rules on a stream of raw rows. No check of whole uploads applies here."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from towerlake.functions.dates import event_time_columns
 from towerlake.operators.row_rules import check_rows, rejected_rows, trim_regions, valid_rows
+from towerlake.operators.skew import top_per_group
 from towerlake.schemas import CLEAN_ROWS, KEY, QUARANTINE
 from towerlake.sources import files
 from towerlake.sources.lake import Lake
@@ -49,11 +49,12 @@ def deduplicate(raw: DataFrame, lake: Lake, interval: str | None = None) -> Stre
 def append_new_keys(lake: Lake, clean: DataFrame) -> None:
     """Append one row for each key that the table lacks. The table is its own record of what has been seen."""
     table = unique_measurements(lake)
-    rest = F.struct("_run_date", *(name for name in clean.columns if name not in (*KEY, "_run_date")))
     with temporary_folder(lake.spark, "keys") as folder:
-        firsts = spill(clean.groupBy(*KEY).agg(F.min(rest).alias("first")).select(*KEY, "first.*"), f"{folder}/rows")
-        known = table.read(distinct_dates(firsts, "event_date"))
-        table.append(firsts.join(known, list(KEY), "left_anti"))
+        # With all text among the grouping keys, copies collapse in a hash table rather than in a sort.
+        per_file = spill(clean.dropDuplicates([*KEY, "_run_date", "_source_file"]), f"{folder}/rows")
+        known = table.read(distinct_dates(per_file, "event_date"))
+        unseen = per_file.join(known.hint("merge"), list(KEY), "left_anti")
+        table.append(top_per_group(unseen, KEY, ["_run_date"], 1, "place"))
 
 
 def _clean(raw: DataFrame, lake: Lake) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from towerlake.functions.dates import FIRST_SECOND, utc_date
-from towerlake.sources import files
 from towerlake.sources.lake import Lake
 from towerlake.sources.tables import Table
 from towerlake.streaming.runner import start, stream_table
@@ -16,7 +15,7 @@ SILENCE = timedelta(hours=6)
 
 _SESSIONS = (
     "tower_id long, started_at timestamp_ltz, last_seen_at timestamp_ltz, "
-    "measurement_count long, volume_mb double, last_seen_date date"
+    "measurement_count long, volume_mb double, batch long, last_seen_date date"
 )
 
 
@@ -30,7 +29,7 @@ def track_sessions(
 
 def read_sessions(lake: Lake, silence: timedelta = SILENCE) -> DataFrame:
     """The stored sessions. One ``is_open`` while it could still continue, as of the newest row of any tower."""
-    sessions = _session_table(lake).read().drop("last_seen_date")
+    sessions = _session_table(lake).read().drop("batch", "last_seen_date")
     newest = sessions.agg(F.max("last_seen_at")).scalar()
     silent_for = F.unix_seconds(newest) - F.unix_seconds("last_seen_at")
     return sessions.withColumn("is_open", silent_for <= silence.total_seconds())
@@ -39,21 +38,22 @@ def read_sessions(lake: Lake, silence: timedelta = SILENCE) -> DataFrame:
 def update_sessions(lake: Lake, batch: DataFrame, batch_id: int, silence: timedelta = SILENCE) -> None:
     """Unite a batch with the sessions it can reach; those that ended long before it are not even read.
 
-    Counts would double if a batch were applied twice. The result is therefore written aside and marked
-    first, and a repeated batch that finds its mark only copies that result into place again.
+    Counts would double if a batch were applied twice, so sessions carry the id of the last batch that wrote them.
     """
-    spark, table, limit = lake.spark, _session_table(lake), silence.total_seconds()
+    table, limit = _session_table(lake), silence.total_seconds()
     earliest = F.min(F.greatest(F.unix_seconds("event_ts") - limit, F.lit(FIRST_SECOND)))
     since = batch.agg(utc_date(earliest).cast("string")).first()[0]
     if since is None:
         return
+
+    def add_batch(stored: DataFrame) -> DataFrame:
+        spells = stored.drop("batch", "last_seen_date").unionByName(_spells(batch, limit))
+        return _unite(spells, limit).withColumn("batch", F.lit(batch_id))
+
+    table.recover()
     reachable = [date for date in table.partitions() if date >= since]
-    pending = f"{lake.settings.paths.state}/pending_sessions"
-    if not files.exists(spark, mark := f"{pending}/_batch-{batch_id}"):
-        stored = table.read(reachable).drop("last_seen_date")
-        _unite(stored.unionByName(_spells(batch, limit)), limit).write.parquet(pending, mode="overwrite")
-        files.write_text(spark, mark)
-    table.replace(spark.read.schema(table.schema).parquet(pending), reachable)
+    if table.read(reachable).where(F.col("batch") == batch_id).isEmpty():
+        table.rewrite(reachable, add_batch)
 
 
 def _session_table(lake: Lake) -> Table:
