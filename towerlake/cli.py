@@ -44,7 +44,8 @@ SHOWN_ROWS = 100
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
     options = _parser().parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s [%(levelname)s] %(message)s")
+    logging.basicConfig(format="%(asctime)s [%(levelname)s] %(message)s")
+    logging.getLogger("towerlake").setLevel(logging.INFO)
     settings = Settings.from_toml(options.settings) if options.settings else Settings(Paths.under(options.root))
     if options.landing:
         settings = replace(settings, paths=replace(settings.paths, landing=options.landing))

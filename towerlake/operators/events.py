@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.functions.uploads import header_status
-from towerlake.operators.gate import Judgement, rejected_fraction
+from towerlake.operators.gate import Judgement, rejected_fraction, settle
 from towerlake.operators.row_rules import is_valid
 from towerlake.sources.journal import State
-from towerlake.sources.scratch import checkpoint
 
 
 def check_events(judgement: Judgement, findings: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def check_events(judgement: Judgement, findings: DataFrame) -> DataFrame:
     An upload has no events after its first FAIL, because the later checks never saw it.
     """
     uploads, limits = judgement.verdicts, judgement.thresholds
-    findings = checkpoint(findings)
+    findings = settle(findings)
     header = header_status(F.col("missing"), F.col("extra"))
     in_order = [
         _event(uploads, "file_naming", F.when(F.col("well_named"), "PASS").otherwise("FAIL"), "file"),

@@ -45,7 +45,7 @@ class Judgement:
 
 def judge(bronze: DataFrame, feed: Feed = Feed(), thresholds: Thresholds = Thresholds()) -> Judgement:
     """Decide which uploads may be published. Rows are only examined once name and header have passed."""
-    file_checks = checkpoint(_check_files(bronze, feed))
+    file_checks = settle(_check_files(bronze, feed))
     absent = {name: F.lit(None).cast("string") for name in FEED_COLUMNS if name not in bronze.columns}
     checked = check_rows(bronze.withColumns(absent), thresholds)
 
@@ -53,12 +53,17 @@ def judge(bronze: DataFrame, feed: Feed = Feed(), thresholds: Thresholds = Thres
     tally = checkpoint(_tally(checked.where(F.col("_run_date").isin(readable))))
     share_verdict = F.when(too_many_rejected(thresholds.max_rejected_fraction), State.GATE_FAILED.value)
     verdict = F.coalesce("verdict", share_verdict, F.lit(State.ACCEPTED.value))
-    verdicts = checkpoint(file_checks.join(upload_totals(tally), "_run_date", "left").withColumn("verdict", verdict))
+    verdicts = settle(file_checks.join(upload_totals(tally), "_run_date", "left").withColumn("verdict", verdict))
 
     accepted = _run_dates(verdicts.where(F.col("verdict") == State.ACCEPTED.value))
     return Judgement(thresholds, verdicts, tally, accepted, checked.where(F.col("_run_date").isin(accepted)))
 
 
+def settle(per_upload: DataFrame) -> DataFrame:
+    """Turn a frame with one row per run date into a literal table, which later steps read without a job."""
+    return per_upload.sparkSession.createDataFrame(per_upload.toArrow())
+
+
 def upload_totals(tally: DataFrame) -> DataFrame:
     """From row counts per upload and reason: ``total_rows``, ``rejected_rows`` and the ``top_reason``."""
     most_frequent = F.min(F.when(~is_valid(), F.struct(-F.col("row_count"), "_dq_reason")))

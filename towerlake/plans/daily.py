@@ -134,6 +134,7 @@ def _advance(lake: Lake, states: dict[str, State | None], stop_after: str) -> di
 def _attempt(lake: Lake, layer: str, run_dates: Collection[str], retries: int) -> dict[str, State]:
     step, task = LAYERS[layer], Task[layer.upper()]
     for retries_left in range(retries, -1, -1):
+        log.info("Starting the %s layer for %s", layer, ", ".join(run_dates))
         try:
             return step(lake, run_dates)
         except Exception as error:
