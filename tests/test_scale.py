@@ -1,6 +1,7 @@
 """Behaviour that matters only on large or skewed data, and the shape of the plans."""
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from towerlake.operators import skew
 from towerlake.operators.gate import collapse_copies, judge
 from towerlake.operators.metrics import hourly_metrics
 from towerlake.plans import queries as plans
+from towerlake.plans.concurrency import together
 from towerlake.quality import queries as quality
 from towerlake.sources.snapshot import read_table
 
@@ -77,3 +79,14 @@ def test_gold_reads_only_its_own_date_and_columns(spark, lake, capsys):
     figures = hourly_metrics(lake.silver.read(["2024-05-02"]))
     assert ["event_date=2024-05-02" in path for path in figures.inputFiles()] == [True]
     assert "_superseded" not in plan_of(figures, capsys)
+
+
+def test_steps_that_run_together_keep_their_own_job_properties(spark):
+    context, both_have_set = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def describe(text: str) -> str:
+        context.setLocalProperty("step", text)
+        both_have_set.wait()
+        return context.getLocalProperty("step")
+
+    assert together(spark, lambda: describe("first"), lambda: describe("second")) == ["first", "second"]

@@ -20,7 +20,7 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight: str
 
 
 def choose_join(summary: DataFrame, keys: Sequence[str], weight: str = "row_count") -> Join:
-    """Measure a checkpointed summary without nested columns, and return a safe way to join it onto rows.
+    """Measure an already computed summary without nested columns, and return a safe way to join it onto rows.
 
     A small summary is broadcast and the rows stay where they are. Of a larger one only the groups with more
     than 1 / ``HOT_GROUPS`` of the weight are broadcast, of which there cannot be more than ``HOT_GROUPS``,

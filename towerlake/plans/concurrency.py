@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps at once and return their results. An error is raised only after all have ended."""
-    inherit_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inherit_job_properties(step)) for step in steps]
+        # Each call copies the job properties. Threads that shared a copy would overwrite each other's.
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

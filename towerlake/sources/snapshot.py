@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlake.operators.skew import attach
+from towerlake.operators.skew import choose_join
 from towerlake.settings import Feed, Paths, Settings, Thresholds
 from towerlake.sources import files
 from towerlake.sources.event_log import read_lines
@@ -137,7 +137,8 @@ def _write_parts(lines: DataFrame, layout: list[dict], folder: str) -> None:
         for file in layout
         for part in range(file["parts"])
     ]
-    placed = attach(lines, spark.createDataFrame(pa.Table.from_pylist(layout, _LAYOUT)), ["file_name"])
+    numbering = spark.createDataFrame(pa.Table.from_pylist(layout, _LAYOUT))
+    placed = choose_join(numbering, ["file_name"])(lines, numbering)
     (
         placed.select("number", F.pmod(F.hash("line_id"), "parts").alias("part"), "line_id", "line_text")
         .unionByName(spark.createDataFrame(pa.Table.from_pylist(headers, _HEADERS)), allowMissingColumns=True)
