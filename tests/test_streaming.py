@@ -50,6 +50,13 @@ def test_uploads_are_run_once_as_they_arrive_and_late_rows_update_gold(lake):
     assert [count for _, count in rows_of(lake.daily.read(), "event_date", "measurement_count")] == [3, 1]
 
 
+def test_an_upload_in_parts_is_judged_as_a_whole(lake):
+    for part, lines in enumerate([good_lines(9), ["x"]]):
+        deliver_text(lake, f"{file_name('20240501')}/part-{part}", "\n".join([HEADER, *lines]))
+    loads.ingest_on_arrival(lake).awaitTermination()
+    assert (lake.silver.read().count(), lake.quarantine.read().count()) == (9, 1)
+
+
 def test_hours_and_sessions_do_not_depend_on_the_order_of_arrival(spark, lake, hostile_snapshot):
     silver = read_table(spark, hostile_snapshot, "silver_rows")
     replay(silver, F.hash("tower_id", "unix_timestamp"), lake, [hourly.track_hourly_metrics, sessions.track_sessions])
