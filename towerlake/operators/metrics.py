@@ -10,14 +10,28 @@ WEAK_SIGNAL_DBM = -85.0
 
 
 def hourly_metrics(silver: DataFrame) -> DataFrame:
-    """Traffic, mean signal, measurements and active towers for each region and hour with rows."""
-    return silver.groupBy(*HOURLY_GRAIN).agg(*_figures())
+    """Traffic, mean signal, measurements and active towers for each region and hour with rows.
+
+    A plain distinct count would shuffle a row per tower and hour, which is about every second measurement.
+    With its hours set as bits, a tower's whole day is one row.
+    """
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.col("event_hour"))
+    tower_days = silver.groupBy(*DAILY_GRAIN, "tower_id").agg(F.bit_or(hour_bit).alias("hours"))
+    active = (
+        tower_days.withColumn("event_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .groupBy(*HOURLY_GRAIN)
+        .agg(F.sum(F.bit_get("hours", "event_hour")).alias("active_towers"))
+    )
+    return silver.groupBy(*HOURLY_GRAIN).agg(*_figures()).join(active, list(HOURLY_GRAIN), "left")
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:
     """The same per region and day, with the number of outliers. Means and towers cannot come from hours."""
-    anomalies = F.count_if("is_volume_anomaly").alias("anomalous_measurements")
-    return silver.groupBy(*DAILY_GRAIN).agg(*_figures(), anomalies)
+    return silver.groupBy(*DAILY_GRAIN).agg(
+        *_figures(),
+        F.count_distinct("tower_id").alias("active_towers"),
+        F.count_if("is_volume_anomaly").alias("anomalous_measurements"),
+    )
 
 
 def subtotals() -> list[Column]:
@@ -46,5 +60,4 @@ def _figures() -> list[Column]:
         F.round(F.sum("data_volume_mb"), 2).alias("total_data_volume_mb"),
         rounded_mean("signal_strength").alias("avg_signal_strength"),
         F.count("*").alias("measurement_count"),
-        F.count_distinct("tower_id").alias("active_towers"),
     ]

@@ -42,16 +42,17 @@ def resolve(versions: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     """Turn versions into silver rows, one per key.
 
     Copies must have been collapsed, so that a key has only a few versions per origin. The one shuffle is by
-    ranges of time: it stays even when one date is huge, and leaves the rows ready to be written by date.
+    ranges of date and key, which stay even when one date or tower is huge. It also leaves a tower's day
+    together in one file, so that later aggregates per tower shrink before they shuffle.
     """
-    key_by_time = ("event_date", "unix_timestamp", "tower_id", "region")
+    layout = ("event_date", "region", "tower_id", "unix_timestamp")
     is_correction = F.col("_correction_id").isNotNull()
     precedence = [F.when(is_correction, F.col("_ingested_at")), "_correction_id", "_run_date", *tie_break]
-    ranked = Window.partitionBy(*key_by_time).orderBy(*map(F.desc_nulls_last, precedence))
+    ranked = Window.partitionBy(*layout).orderBy(*map(F.desc_nulls_last, precedence))
     origin = F.when(is_correction, "correction").otherwise(F.coalesce("_run_date", F.lit("adopted")))
 
     best_per_origin = (
-        versions.repartitionByRange(*key_by_time)
+        versions.repartitionByRange(*layout)
         .withColumn("outranked_by", F.lag(origin).over(ranked))
         .where(~F.col("outranked_by").eqNullSafe(origin))
     )

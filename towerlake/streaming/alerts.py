@@ -27,12 +27,12 @@ def alert_table(lake: Lake) -> Table:
 def track_alerts(lines: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep one alert per failed check and run, and close it when a later attempt gets through.
 
-    Broken lines are skipped. Only failures and completed runs, a few a day, enter the state that
-    recognises lines shipped twice.
+    Broken lines are skipped, and lines shipped twice count once. Only failures and completed runs, a few a
+    day, are remembered.
     """
     failed = (F.col("status") == "FAIL").alias("failed")
     events = events_in(lines).select("run_date", "check_name", failed, "logged_at")
-    milestones = events.where(F.col("failed") | (F.col("check_name") == FINAL_CHECK)).dropDuplicates()
+    milestones = events.where(F.col("failed") | (F.col("check_name") == FINAL_CHECK))
     writer = milestones.writeStream.foreachBatch(lambda batch, batch_id: update_alerts(lake, batch, batch_id))
     return start(writer, lake, "alerts", interval)
 
