@@ -1,18 +1,19 @@
 """When and from where each tower reports.
 
 One id can send a large part of all rows, so no window here runs over all measurements of a tower. Work is
-done within a tower's days or shorter slots, and only their summaries are lined up per tower. Silver has one
-row per tower, region and second, which bounds a tower's day however large the table grows.
+done within a tower's days or shorter slots, and only their summaries are lined up per tower.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.functions.dates import DAY_SECONDS
+from towerlake.functions.dates import DAY_SECONDS, HOUR_SECONDS
 from towerlake.operators.skew import attach
 from towerlake.sources.scratch import checkpoint
 
 DEFAULT_INTERVAL_SECONDS = 900
+# An id with this share of all rows is worked on hour by hour. At most a hundred can have it.
+FLOODING_SHARE = 0.01
 
 
 def reporting_gaps(silver: DataFrame, register: DataFrame) -> DataFrame:
@@ -76,56 +77,58 @@ def daily_completeness(silver: DataFrame, register: DataFrame) -> DataFrame:
 def region_history(silver: DataFrame) -> DataFrame:
     """Each tower's stays in a region as validity periods. A real move is one long stay; flapping is many.
 
-    Stays are found day by day. A summary of each day then tells how many stays came before it, and whether
-    its first piece carries on the last one of the day before.
+    Stays are found within slots: days, or hours for an id that floods the table. A summary of each slot then
+    tells how many stays came before it, and whether its first piece carries on the last one of the slot before.
     """
-    pieces = checkpoint(_stays_within_days(silver))
-    days = pieces.where(F.col("piece") == 1)
-    timeline = Window.partitionBy("tower_id").orderBy("event_date")
+    (flooding,) = silver.freqItems(["tower_id"], FLOODING_SHARE).first()
+    slot_seconds = F.when(F.col("tower_id").isin(flooding), HOUR_SECONDS).otherwise(DAY_SECONDS)
+    pieces = checkpoint(_stays_within_slots(silver.withColumn("slot", F.floor(F.col("unix_timestamp") / slot_seconds))))
+    slots = pieces.where(F.col("piece") == 1)
+    timeline = Window.partitionBy("tower_id").orderBy("slot")
     carries_on = F.lag("last_region").over(timeline).eqNullSafe(F.col("region")).cast("int")
-    seams = days.select(
+    seams = slots.select(
         "tower_id",
-        "event_date",
-        F.lead("valid_from").over(timeline).alias("next_day_from"),
+        "slot",
+        F.lead("valid_from").over(timeline).alias("next_slot_from"),
         (F.col("pieces") - carries_on).alias("new_stays"),
     ).withColumn("stays_so_far", F.sum("new_stays").over(timeline))
 
     stay_number = (F.col("stays_so_far") - F.col("pieces") + F.col("piece")).alias("stay_number")
     return (
-        pieces.join(seams, ["tower_id", "event_date"])
+        pieces.join(seams, ["tower_id", "slot"])
         .groupBy("tower_id", stay_number, "region")
         .agg(
             F.min("valid_from").alias("valid_from"),
-            F.max_by(F.coalesce("valid_to", "next_day_from"), "event_date").alias("valid_to"),
+            F.max_by(F.coalesce("valid_to", "next_slot_from"), "slot").alias("valid_to"),
             F.sum("rows").alias("measurement_count"),
         )
     )
 
 
-def _stays_within_days(silver: DataFrame) -> DataFrame:
-    """A row for each run of one region within a tower's day: ``piece`` number so-and-so of ``pieces``."""
-    day = Window.partitionBy("tower_id", "event_date").orderBy("unix_timestamp", "region")
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = silver.select(
+def _stays_within_slots(slotted: DataFrame) -> DataFrame:
+    """A row for each run of one region within a tower's slot: ``piece`` number so-and-so of ``pieces``."""
+    slot = Window.partitionBy("tower_id", "slot").orderBy("unix_timestamp", "region")
+    whole_slot = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = slotted.select(
         "tower_id",
-        "event_date",
+        "slot",
         "unix_timestamp",
         "region",
-        F.lag("region").over(day).alias("previous_region"),
-        F.row_number().over(day).alias("position"),
-        F.count("*").over(whole_day).alias("day_rows"),
+        F.lag("region").over(slot).alias("previous_region"),
+        F.row_number().over(slot).alias("position"),
+        F.count("*").over(whole_slot).alias("slot_rows"),
     )
-    next_position = F.coalesce(F.lead("position").over(day), F.col("day_rows") + 1)
+    next_position = F.coalesce(F.lead("position").over(slot), F.col("slot_rows") + 1)
     return rows.where(~F.col("previous_region").eqNullSafe(F.col("region"))).select(
         "tower_id",
-        "event_date",
+        "slot",
         "region",
         F.timestamp_seconds("unix_timestamp").alias("valid_from"),
-        F.timestamp_seconds(F.lead("unix_timestamp").over(day)).alias("valid_to"),
+        F.timestamp_seconds(F.lead("unix_timestamp").over(slot)).alias("valid_to"),
         (next_position - F.col("position")).alias("rows"),
-        F.row_number().over(day).alias("piece"),
-        F.count("*").over(whole_day).alias("pieces"),
-        F.last("region").over(whole_day).alias("last_region"),
+        F.row_number().over(slot).alias("piece"),
+        F.count("*").over(whole_slot).alias("pieces"),
+        F.last("region").over(whole_slot).alias("last_region"),
     )
 
 
