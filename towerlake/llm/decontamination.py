@@ -130,7 +130,8 @@ def _search(items: pa.Table, window: int, shard_bytes: int, batches) -> Iterator
         documents = in_document[ranges(bounds[phrase_of_window], reach)] % shard.num_rows
         item_ids = _item_lists(windows.item_ids, np.repeat(windows.items[occurring], reach), documents, shard.num_rows)
         spans = _span_lists(words, owners, hits, windows.lengths[phrases][phrase_of_hit])
-        yield pa.record_batch({"doc_id": shard["doc_id"], "n_words": words.counts, "item_ids": item_ids, "spans": spans})
+        columns = {"doc_id": shard["doc_id"], "n_words": words.counts, "item_ids": item_ids, "spans": spans}
+        yield pa.record_batch(columns)
 
 
 def _item_lists(item_ids: pa.Array, items: np.ndarray, documents: np.ndarray, rows: int) -> pa.Array:
@@ -146,17 +147,11 @@ def _span_lists(words: Words, owners: np.ndarray, hits: np.ndarray, lengths: np.
     opens = np.ones(len(hits), bool)
     opens[1:] = (hits[1:] > reached[:-1]) | (owners[hits[1:]] != owners[hits[:-1]])
     first, end = hits[opens], reached[np.roll(opens, -1)]
-    documents = owners[first]
-    continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
-
-    def code_points(byte_offsets: np.ndarray) -> np.ndarray:
-        return byte_offsets - np.searchsorted(continuations, byte_offsets)
-
-    word_zero, point_zero = words.bounds[documents], code_points(words.text_starts[documents])
-    start, stop = code_points(words.starts[first]), code_points(words.ends[end - 1])
-    fields = [first - word_zero, end - word_zero, start - point_zero, stop - point_zero]
-    spans = pa.StructArray.from_arrays(fields, _SPAN_FIELDS)
-    return list_array(spans, np.searchsorted(documents, np.arange(len(words.bounds))))
+    rows = owners[first]
+    in_words = [first - words.bounds[rows], end - words.bounds[rows]]
+    in_text = [words.code_points(rows, words.starts[first]), words.code_points(rows, words.ends[end - 1])]
+    spans = pa.StructArray.from_arrays(in_words + in_text, _SPAN_FIELDS)
+    return list_array(spans, np.searchsorted(rows, np.arange(len(words.bounds))))
 
 
 def _merge_spans(ordered: Column) -> Column:

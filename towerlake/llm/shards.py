@@ -56,8 +56,12 @@ def list_array(values, offsets: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a shard in order. Those of document ``i`` are ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """The words of a shard in order. Those of document ``i`` are ``bounds[i]`` up to ``bounds[i + 1]``.
 
+    ``source`` holds the texts with spaces around them, and ``data`` the same with a space for every separator.
+    """
+
+    source: bytes
     data: np.ndarray
     text_starts: np.ndarray
     starts: np.ndarray
@@ -66,15 +70,16 @@ class Words:
 
     @classmethod
     def split(cls, strings: pa.Array, separators: bytes) -> "Words":
-        """Lower A-Z and split ``AT_SPACES`` or ``AT_PUNCTUATION``."""
+        """Split where a translation table, such as ``AT_SPACES``, gives a space."""
         raw, offsets = flat_bytes(strings)
         pieces = (raw[start:end] for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()))
-        data = np.frombuffer(b" ".join([b"", *pieces, b" " * 8]).translate(separators), np.uint8)
+        source = b" ".join([b"", *pieces, b" " * 8])
+        data = np.frombuffer(source.translate(separators), np.uint8)
         inside = data != 0x20
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
         text_starts = offsets + np.arange(1, len(offsets) + 1)
-        return cls(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
+        return cls(source, data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
 
     @property
     def counts(self) -> np.ndarray:
@@ -85,23 +90,33 @@ class Words:
         """For each word, the row of its document."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def code_points(self, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Turn positions in ``data`` into counts of code points from the start of the given rows' texts."""
+        continuations = np.flatnonzero(np.frombuffer(self.source, np.uint8) & 0xC0 == 0x80)
+        origins = self.text_starts[rows]
+        return positions - origins - (continuations.searchsorted(positions) - continuations.searchsorted(origins))
+
     def spelled(self) -> pa.Array:
         """Each word's bytes."""
         return binary_array(self.data[self.data != 0x20], offsets_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        lengths = self.ends - self.starts
-        hashes = scramble(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
-        longer = np.arange(len(lengths))
-        for done in range(8, _SHORT_WORD_BYTES, 8):
-            longer = longer[lengths[longer] > done]
-            piece = eights[self.starts[longer] + done] & _LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
-            hashes[longer] = scramble(scramble(hashes[longer]) ^ piece)
-        for word in longer[lengths[longer] > _SHORT_WORD_BYTES]:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        """A 64-bit hash of each word."""
+        return hash_slices(self.data, self.starts, self.ends - self.starts)
+
+
+def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash many slices of ``data`` together, eight bytes at a time. Seven spare bytes must follow the last."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    longer = np.arange(len(lengths))
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        longer = longer[lengths[longer] > done]
+        piece = eights[starts[longer] + done] & _LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
+        hashes[longer] = scramble(scramble(hashes[longer]) ^ piece)
+    for long in longer[lengths[longer] > _SHORT_WORD_BYTES]:
+        hashes[long] = xxhash.xxh3_64_intdigest(data[starts[long] : starts[long] + lengths[long]])
+    return hashes
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
