@@ -6,9 +6,41 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings``, ea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlake.llm import bpe, decontamination, fuzzy_lines, lsh_forest
+from towerlake.llm import (
+    bpe,
+    decontamination,
+    fuzzy_lines,
+    language_models,
+    licences,
+    lsh_forest,
+    secret_scan,
+    top_k,
+    toxicity,
+)
 from towerlake.llm.frames import read_table
 
+TOXIC_FROM = 0.3
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, by the rules and by formats learned from what the rules find."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.infer_formats(secret_scan.label_tokens(docs)))
+    rules = [kind for kind, *_ in secret_scan.RULES]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in rules),
+        _sha256(listed(of(*rules))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
 
 def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
@@ -16,11 +48,47 @@ def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return fuzzy_lines.dedup_lines(docs)
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier learned from the folder's labels, with a quarter of them held out."""
+    labels = read_table(spark, folder, "labels").where(~_in_fold(2, of=4))
+    return toxicity.fit(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out of training."""
+    scored = toxicity_model(spark, folder).score(read_table(spark, folder, "documents"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _in_fold(2, of=4).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one to keep."""
     return lsh_forest.near_duplicate_components(read_table(spark, folder, "documents"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under PPM and under word unigrams, both learned from nine tenths of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=10)
+    baseline = language_models.unigram_scores(docs, ~held_out).withColumnRenamed("score", "base_score")
+    return baseline.join(language_models.ppm_scores(docs, ~held_out), "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, and the strictest use that they allow."""
+    return licences.find_licences(read_table(spark, folder, "documents")).select(
+        "doc_id", *(F.array_join(name, ",").alias(name) for name in ("sentences", "licences")), "usage"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a passage of the benchmark, and from which items."""
     docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
@@ -44,5 +112,16 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the greatest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split of the documents that any other tool can reproduce from their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)
