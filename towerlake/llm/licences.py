@@ -105,7 +105,8 @@ USAGES = ("restricted", "copyleft", "permissive", "reserved")
 LEGAL_WORDS = ("licen", "rights", "permission", "redistribution", "software", "domain", " under")
 
 _UNKNOWN = "unknown"
-_SENTENCE_END = r"(?<![ ][vV]\.)(?<=[.!?])\s|(?<=[mM]et:)\s|\n[\s#*/]*?\n"
+# On lower-cased text. "v." abbreviates "version"; "are met:" opens a list of clauses; an SPDX tag ends with its line.
+_SENTENCE_END = r"(?<! v\.)(?<=[.!?])\s|(?<=met:)\s|\n[\s#*/]*?\n|\n(?<=-identifier:.{1,80}\n)"
 
 
 def find_licences(
