@@ -3,12 +3,14 @@
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 from math import log, sqrt
 
 import numpy as np
 
 _END = 256
 _SYMBOLS = 257
+_FEW_STRINGS = 32
 
 
 @dataclass(eq=False, slots=True)
@@ -61,14 +63,23 @@ class Automaton:
         return cls(targets, np.log2(counts / counts.sum(axis=1, keepdims=True)))
 
     def log2_likelihoods(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Run the strings ``data[start : start + length]`` through the automaton side by side."""
+        """Run the strings ``data[start : start + length]`` through the automaton side by side.
+
+        Once only a few long ones are left, array steps cost more than they save, and each finishes by itself.
+        """
         states, total = np.zeros(len(starts), np.int32), np.zeros(len(starts))
-        running = np.arange(len(starts))
-        for step in range(lengths.max(initial=0)):
-            running = running[lengths[running] > step]
+        running, step = np.flatnonzero(lengths), 0
+        while len(running) > _FEW_STRINGS:
             cell = states[running], data[starts[running] + step]
             total[running] += self.bits[cell]
             states[running] = self.targets[cell]
+            step += 1
+            running = running[lengths[running] > step]
+        for long in running:
+            rest = data[starts[long] + step : starts[long] + lengths[long]]
+            path = np.fromiter(accumulate(rest.tobytes(), self.targets.item, initial=states[long]), np.int32)
+            total[long] += self.bits[path[:-1], rest].sum()
+            states[long] = path[-1]
         return total + self.bits[states, _END]
 
 
