@@ -27,8 +27,7 @@ def altered_from(silver: DataFrame, first_date: date, column: str, value: float)
     return silver.withColumn(column, F.when(F.col("event_date") >= first_date, value).otherwise(F.col(column)))
 
 
-@pytest.mark.parametrize("max_levels", [clipping.MAX_LEVELS_PER_TASK, 40])
-def test_clipping_equals_removing_outliers_one_pass_after_another(spark, hostile_snapshot, max_levels):
+def test_clipping_equals_removing_outliers_one_pass_after_another(spark, hostile_snapshot):
     expected = {}
     for group, volumes in silver_of(hostile_snapshot).groupby(["event_date", "region"]).data_volume_mb:
         left, passes = volumes, 0
@@ -37,7 +36,7 @@ def test_clipping_equals_removing_outliers_one_pass_after_another(spark, hostile
         spread = left.std() if len(left) > 1 else None
         expected[group] = (len(volumes), len(volumes) - len(left), passes, left.mean(), spread)
 
-    clipped = rows_of(clipping.clip_volumes(read_table(spark, hostile_snapshot, "silver_rows"), max_levels=max_levels))
+    clipped = rows_of(clipping.clip_volumes(read_table(spark, hostile_snapshot, "silver_rows")))
 
     assert max(passes for _, _, passes, _, _ in expected.values()) > 3
     assert [row[:2] for row in clipped] == sorted(expected)
@@ -45,6 +44,22 @@ def test_clipping_equals_removing_outliers_one_pass_after_another(spark, hostile
         assert row[2:] == pytest.approx(expected[row[:2]])
 
 
+def test_volumes_exactly_three_deviations_out_stay(spark):
+    groups = {f"{mean}/{gap}": [mean] * 17 + [mean - gap, mean + gap] for mean in (101, 7_777) for gap in range(1, 40)}
+    groups["beyond"] = [101] * 18 + [98, 104]
+    rows = [measurement(n, name, volume=tenths / 10) for name in groups for n, tenths in enumerate(groups[name])]
+    clipped = clipping.clip_volumes(frame(spark, rows, SILVER))
+    assert rows_of(clipped.where("removed_rows > 0"), "region", "removed_rows", "rounds") == [("beyond", 2, 1)]
+
+
+def test_the_forecast_learns_from_thin_days_too(spark):
+    full_days = [measurement(tower, time=MAY_1 + day * DAY) for day in range(7) for tower in range(20)]
+    thin_days = [measurement(region="Birch", time=MAY_1 + day * DAY, volume=500.0) for day in (7, 8, 9)]
+    week = forecast.backtest(frame(spark, full_days + thin_days, SILVER), date(2024, 5, 11))
+    at_midnight = week.where("event_hour = 0").select("region", "forecast_volume_mb")
+    assert rows_of(at_midnight.distinct()) == [("Alder", 200.0), ("Birch", 500.0)]
+
+
 def test_tower_offsets_solve_the_least_squares_problem(spark, either_snapshot):
     silver = silver_of(either_snapshot)
     cells = [silver.event_date, silver.region]

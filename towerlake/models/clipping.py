@@ -2,102 +2,75 @@
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.functions.numbers import finite, mean_and_spread
+from towerlake.functions.numbers import finite
 from towerlake.operators.skew import choose_join
 from towerlake.schemas import DAILY_GRAIN
 from towerlake.sources.scratch import checkpoint
 
-MAX_LEVELS_PER_TASK = 1_000_000
+# Doubles hold decimal volumes only nearly. A volume within this share of the limit lies on it, and so stays.
+_ON_THE_LIMIT = 1e-9
 
-_RESULT = (
-    "event_date date, region string, measurement_count long, removed_rows long, rounds int, "
-    "clean_mean_mb double, clean_sigma_mb double"
-)
 
-
-def clip_volumes(silver: DataFrame, threshold: float = 3.0, max_levels: int = MAX_LEVELS_PER_TASK) -> DataFrame:
+def clip_volumes(silver: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Per region and day, remove volumes beyond ``threshold`` standard deviations until none is left.
 
-    Volumes have few decimals, so however many rows a group has, its counts per volume usually fit one task
-    and settle there. A group with more than about ``max_levels`` different volumes stays spread over the
-    cluster and takes one scan for each repetition. Neither way limits the number of repetitions.
+    The rows are counted per volume once. Each repetition, and there is no limit to them, is an aggregate over those
+    counts for the groups that have not settled, so no group has to fit a task.
     """
-    sizes = checkpoint(
-        silver.groupBy(*DAILY_GRAIN).agg(
-            F.count("*").alias("row_count"), F.approx_count_distinct("data_volume_mb", 0.15).alias("levels")
+    volume = F.col("data_volume_mb")
+    levels = checkpoint(silver.groupBy(*DAILY_GRAIN, volume).count())
+    pending = checkpoint(
+        levels.groupBy(*DAILY_GRAIN).agg(
+            F.sum("count").alias("measurement_count"),
+            F.lit(0).alias("rounds"),
+            F.max_by(volume, F.struct("count", F.xxhash64(volume))).alias("commonest"),
+            F.min(volume).alias("lower"),
+            F.max(volume).alias("upper"),
         )
     )
-    join = choose_join(sizes, DAILY_GRAIN)
-    fits = F.col("levels") <= max_levels
-    settled = [_clip_counts(join(silver, sizes.where(fits)), threshold)]
-
-    unbounded = {"lower": F.lit(float("-inf")), "upper": F.lit(float("inf")), "rounds": F.lit(0)}
-    pending = sizes.where(~fits).withColumns(unbounded)
-    while not pending.isEmpty():
-        done, pending = _clip_once(join(silver, pending), threshold)
-        settled.append(done)
-    return reduce(DataFrame.unionByName, settled)
+    join, settled = choose_join(pending, DAILY_GRAIN, "measurement_count"), []
+    while not settled or not pending.isEmpty():
+        measured = checkpoint(_measure(join(levels, pending), threshold))
+        settled.append(measured.where(~F.col("narrows")).drop("narrows", "lower", "upper"))
+        pending = measured.where("narrows").withColumn("rounds", F.col("rounds") + 1).select(pending.columns)
+    figures = ("measurement_count", "removed_rows", "rounds", "clean_mean_mb", "clean_sigma_mb")
+    return reduce(DataFrame.union, settled).select(*DAILY_GRAIN, *figures)
 
 
-def _clip_counts(rows: DataFrame, threshold: float) -> DataFrame:
-    def settle(key: tuple[pa.Scalar, ...], counts: pa.Table) -> pa.Table:
-        levels, weights = counts["data_volume_mb"].to_numpy(), counts["count"].to_numpy()
-        total, repetitions = weights.sum(), 0
-        while True:
-            size = weights.sum()
-            mean = np.average(levels, weights=weights) if len(levels) > 1 else levels[0]
-            sigma = np.sqrt(np.sum(weights * (levels - mean) ** 2) / max(size - 1, 1))
-            outlying = np.abs(levels - mean) > threshold * sigma
-            if sigma == 0 or not outlying.any():
-                break
-            levels, weights, repetitions = levels[~outlying], weights[~outlying], repetitions + 1
-        return pa.table(
-            {
-                "event_date": [key[0]],
-                "region": [key[1]],
-                "measurement_count": [total],
-                "removed_rows": [total - size],
-                "rounds": pa.array([repetitions], pa.int32()),
-                "clean_mean_mb": [mean],
-                "clean_sigma_mb": pa.array([sigma if size > 1 else None], pa.float64()),
-            }
-        )
-
-    counts = rows.groupBy(*DAILY_GRAIN, "data_volume_mb").count()
-    return counts.groupBy(*DAILY_GRAIN).applyInArrow(settle, _RESULT)
+def _measure(levels: DataFrame, threshold: float) -> DataFrame:
+    """The figures of what lies within each group's bounds, the bounds that follow, and whether that ``narrows`` them.
 
-
-def _clip_once(rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Measure what lies within each group's bounds; return the settled groups and the others' new bounds."""
-    volume = F.col("data_volume_mb")
-    mean, sigma = mean_and_spread(volume)
-    reach = F.when(finite(sigma) > 0, threshold * sigma).otherwise(float("inf"))
-    measured = checkpoint(
-        rows.where(volume.between(F.col("lower"), F.col("upper")))
-        .groupBy(*DAILY_GRAIN, "row_count", "rounds")
-        .agg(
-            (F.col("row_count") - F.count("*")).alias("removed_rows"),
-            mean.alias("clean_mean_mb"),
-            sigma.alias("clean_sigma_mb"),
-            F.greatest(F.min(volume), finite(mean - reach)).alias("lower"),
-            F.least(F.max(volume), finite(mean + reach)).alias("upper"),
-            F.min(volume).alias("lowest"),
-            F.max(volume).alias("highest"),
-        )
+    Sums are taken from the commonest volume, which lies near the mean, so that they hardly cancel.
+    """
+    volume, count = F.col("data_volume_mb"), F.col("count")
+    origin = F.least(F.greatest("commonest", "lower"), F.col("upper"))
+    above = volume - origin
+    within = levels.where(volume.between(F.col("lower"), F.col("upper")))
+    sums = within.groupBy(*DAILY_GRAIN, "measurement_count", "rounds", origin.alias("commonest")).agg(
+        F.sum(count).alias("rows"),
+        (F.sum(count * above) / F.sum(count)).alias("offset"),
+        F.sum(count * above * above).alias("squares"),
+        F.min(volume).alias("lowest"),
+        F.max(volume).alias("highest"),
     )
-    narrows = (F.col("lower") > F.col("lowest")) | (F.col("upper") < F.col("highest"))
-    done = measured.where(~narrows).select(
+    rows, offset, lowest, highest = (F.col(name) for name in ("rows", "offset", "lowest", "highest"))
+    mean = F.when(lowest < highest, F.col("commonest") + offset).otherwise(lowest)
+    variance = F.greatest(F.col("squares") - rows * offset * offset, F.lit(0.0)) / (rows - 1)
+    sigma = F.when(lowest < highest, F.sqrt(variance)).when(rows > 1, 0.0)
+    reach = F.when(finite(sigma) > 0, threshold * sigma * (1 + _ON_THE_LIMIT))
+    lower, upper = F.greatest(lowest, finite(mean - reach)), F.least(highest, finite(mean + reach))
+    return sums.select(
         *DAILY_GRAIN,
-        F.col("row_count").alias("measurement_count"),
-        "removed_rows",
+        "measurement_count",
         "rounds",
-        "clean_mean_mb",
-        "clean_sigma_mb",
+        "commonest",
+        (F.col("measurement_count") - rows).alias("removed_rows"),
+        mean.alias("clean_mean_mb"),
+        sigma.alias("clean_sigma_mb"),
+        lower.alias("lower"),
+        upper.alias("upper"),
+        ((lower > lowest) | (upper < highest)).alias("narrows"),
     )
-    narrowed = measured.where(narrows).withColumn("rounds", F.col("rounds") + 1)
-    return done, narrowed.select(*DAILY_GRAIN, "row_count", "rounds", "lower", "upper")

@@ -5,17 +5,13 @@ Both parts are medians, which spikes and throttled days do not move and which mi
 
 from dataclasses import dataclass
 from datetime import date
-from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.schemas import HOURLY_GRAIN
+from towerlake.schemas import DAILY_GRAIN, HOURLY_GRAIN
 from towerlake.sources.scratch import checkpoint
 
-# A date with less than this share of the usual rows holds only strays, and teaches nothing.
-FULL_DAY_SHARE = 0.5
-
 
 @dataclass(frozen=True)
 class TrafficPattern:
@@ -38,25 +34,16 @@ def hourly_volumes(silver: DataFrame) -> DataFrame:
 
 
 def learn_pattern(hourly: DataFrame) -> TrafficPattern:
-    """Fit the pattern to ``hourly_volumes``. A silent hour of a full day counts as no traffic."""
-    days = hourly.groupBy("event_date").agg(F.sum("volume").alias("volume"), F.sum("rows").alias("rows")).collect()
-    usual_rows = median([day.rows for day in days] or [0])
-    full_days = [day for day in days if day.rows >= FULL_DAY_SHARE * usual_rows and day.volume > 0]
-    usual_volume = median([day.volume for day in full_days] or [1.0])
-    factors = [
-        median([day.volume / usual_volume for day in full_days if day.event_date.weekday() == weekday] or [1.0])
-        for weekday in range(7)
-    ]
-
-    on_full_day = F.col("event_date").cast("string").isin([str(day.event_date) for day in full_days])
-    observed = F.collect_list(F.when(on_full_day, F.col("volume") / _weekday_factor(factors)))
-    # Listed from the largest down, the positions that are missing at the end are the silent days.
-    middle = (F.get(F.sort_array(observed, asc=False), (len(full_days) - shift) // 2) for shift in (0, 1))
-    typical = sum(F.coalesce(value, F.lit(0.0)) for value in middle) / 2
-
-    every_hour = F.explode(F.sequence(F.lit(0), F.lit(23)))
-    grid = hourly.select("region").distinct().withColumn("event_hour", every_hour)
-    cells = grid.join(hourly, ["region", "event_hour"], "left").groupBy("region", "event_hour")
+    """Fit the pattern to all of ``hourly_volumes``.
+
+    Each day weighs as much as it has rows, so one that holds only strays counts, but for little. A silent hour of a
+    day on which the region reported counts as no traffic.
+    """
+    factors = _weekday_factors(hourly)
+    reported = hourly.groupBy(*DAILY_GRAIN).agg(F.sum("rows").alias("weight"))
+    grid = reported.withColumn("event_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    typical = F.percentile(F.coalesce("volume", F.lit(0.0)) / _weekday_factor(factors), 0.5, F.col("weight"))
+    cells = grid.join(hourly, list(HOURLY_GRAIN), "left").groupBy("region", "event_hour")
     return TrafficPattern(cells.agg(typical.alias("typical_mb")), factors)
 
 
@@ -75,5 +62,17 @@ def backtest(silver: DataFrame, first_date: date, days: int = 7) -> DataFrame:
     )
 
 
+def _weekday_factors(hourly: DataFrame) -> list[float]:
+    """Each weekday's volume over the usual one. Half a usual day is added to each, so that thin days cannot set it."""
+    days = hourly.groupBy("event_date").agg(F.sum("volume").alias("volume"), F.sum("rows").alias("rows"))
+    median = F.percentile("volume", 0.5, F.col("rows"))
+    usual_volume, usual_rows = days.agg(median, F.percentile("rows", 0.5, F.col("rows"))).first()
+    if not usual_volume:
+        return [1.0] * 7
+    usual = hourly.sparkSession.range(7).select("id", F.lit(usual_volume), F.lit(int(usual_rows) // 2))
+    weekdays = days.select(F.weekday("event_date").alias("weekday"), "volume", "rows").union(usual)
+    return [volume / usual_volume or 1.0 for _, volume in sorted(weekdays.groupBy("weekday").agg(median).collect())]
+
+
 def _weekday_factor(factors: list[float]) -> Column:
     return F.get(F.lit(factors), F.weekday("event_date"))

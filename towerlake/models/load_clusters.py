@@ -1,5 +1,7 @@
 """Grouping towers by when in the day they carry their traffic."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,6 +9,9 @@ from pyspark.sql import functions as F
 
 from towerlake.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 300
 SHARES = ("night_share", "morning_share", "afternoon_share", "evening_share")
 
 
@@ -28,5 +33,7 @@ def cluster_towers(silver: DataFrame, clusters: int = 4, seed: int = 0) -> DataF
     if towers.select(*SHARES).distinct().count() < 2:
         return towers.withColumn("cluster_id", F.lit(0))
     points = towers.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-7, predictionCol="cluster_id").fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-7, predictionCol="cluster_id").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The tower clusters had not settled after %d iterations", MAX_ITERATIONS)
     return model.transform(points).drop("features")
