@@ -18,27 +18,22 @@ FLOODING_SHARE = 0.01
 
 def reporting_gaps(silver: DataFrame, register: DataFrame) -> DataFrame:
     """Stretches between two reports of a tower that are at least twice its expected interval."""
-    shortest = register.agg(F.least(F.min(_interval()), F.lit(DEFAULT_INTERVAL_SECONDS))).first()[0]
-    # No gap fits inside a slot this short, so only its first and last report matter.
-    slot = F.floor(F.col("unix_timestamp") / (2 * shortest))
-    slots = silver.groupBy("tower_id", slot).agg(
-        F.min("unix_timestamp").alias("first"), F.max("unix_timestamp").alias("last")
-    )
+    sizes = silver.groupBy("tower_id").agg(F.count("*").alias("row_count"))
+    towers = sizes.join(register, "tower_id", "left").select(*sizes.columns, _interval().alias("interval_s"))
+    # No gap fits inside a slot of twice the tower's interval, so only a slot's first and last report matter.
+    slot = F.floor(F.col("unix_timestamp") / (2.0 * F.col("interval_s")))
+    slots = attach(silver, towers, ["tower_id"]).groupBy("tower_id", "interval_s", slot)
+    ends = slots.agg(F.min("unix_timestamp").alias("first"), F.max("unix_timestamp").alias("last"))
     previous = F.lag("last").over(Window.partitionBy("tower_id").orderBy("first"))
-    steps = slots.withColumn("previous", previous).withColumn("gap_seconds", F.col("first") - F.col("previous"))
-    return (
-        steps.where(F.col("gap_seconds") >= 2 * shortest)
-        .join(register.select("tower_id", "report_interval_s"), "tower_id", "left")
-        .select(
-            "tower_id",
-            F.timestamp_seconds("previous").alias("last_seen_at"),
-            F.timestamp_seconds("first").alias("next_seen_at"),
-            _interval().alias("interval_s"),
-            "gap_seconds",
-            (F.floor(F.col("gap_seconds") / _interval()) - 1).alias("missed_reports"),
-        )
-        .where(F.col("missed_reports") > 0)
-    )
+    steps = ends.withColumn("previous", previous).withColumn("gap_seconds", F.col("first") - F.col("previous"))
+    return steps.select(
+        "tower_id",
+        F.timestamp_seconds("previous").alias("last_seen_at"),
+        F.timestamp_seconds("first").alias("next_seen_at"),
+        "interval_s",
+        "gap_seconds",
+        (F.floor(F.col("gap_seconds") / F.col("interval_s")) - 1).alias("missed_reports"),
+    ).where(F.col("missed_reports") > 0)
 
 
 def daily_completeness(silver: DataFrame, register: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The monitoring reports, run on a snapshot or a working lake."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.monitoring import timeliness, trends
@@ -8,10 +10,10 @@ from towerlake.sources.event_log import events_in
 from towerlake.sources.snapshot import Source, empty_lake, feed_of, read_table, restore_logs
 
 
-def upload_arrival_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each expected upload is missing, empty, on time or late."""
+def upload_arrival_audit(spark: SparkSession, source: Source, through: date | None = None) -> DataFrame:
+    """Whether each expected upload is missing, empty, on time or late, up to the last one or to ``through``."""
     listing, lines = (read_table(spark, source, name) for name in ("upload_files", "upload_lines"))
-    return timeliness.audit_arrivals(listing, lines, feed_of(source))
+    return timeliness.audit_arrivals(listing, lines, feed_of(source), through=through)
 
 
 def gold_publish_sla(spark: SparkSession, source: Source, grace_hours: int = timeliness.GRACE_HOURS) -> DataFrame:

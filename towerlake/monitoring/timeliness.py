@@ -1,5 +1,7 @@
 """Whether uploads arrive, and gold is published, when the operations team expects them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,16 @@ GRACE_HOURS = 4
 
 
 def audit_arrivals(
-    listing: DataFrame, lines: DataFrame, feed: Feed = Feed(), grace_hours: int = GRACE_HOURS
+    listing: DataFrame,
+    lines: DataFrame,
+    feed: Feed = Feed(),
+    grace_hours: int = GRACE_HOURS,
+    through: date | None = None,
 ) -> DataFrame:
-    """For every day from the first upload to the last: missing, empty, on time, delayed or overdue."""
+    """For every day from the first upload to the last: missing, empty, on time, delayed or overdue.
+
+    With ``through``, uploads are expected up to that date, so a feed that has stopped shows as missing.
+    """
     sizes = lines.where(~is_blank(F.col("line_text"))).groupBy("file_name").agg(F.count("*").alias("data_lines"))
     uploads = (
         listing.withColumn("run_date", date_in_name(F.col("file_name"), feed))
@@ -34,7 +43,8 @@ def audit_arrivals(
         .otherwise("overdue")
     )
     waited = seconds_after(arrived_at, start).alias("wait_seconds")
-    return fill_calendar(uploads, "run_date").select(run_date, status.alias("status"), arrived_at, waited, "data_lines")
+    expected = fill_calendar(uploads, "run_date", through=F.lit(through))
+    return expected.select(run_date, status.alias("status"), arrived_at, waited, "data_lines")
 
 
 def publication_times(task_runs: DataFrame, grace_hours: int = GRACE_HOURS) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.sources.scratch import checkpoint
 
 
-def fill_calendar(series: DataFrame, date: str, per: Sequence[str] = ()) -> DataFrame:
-    """Give each group a row for every date from the frame's first to its last, with nulls where it had none."""
+def fill_calendar(
+    series: DataFrame, date: str, per: Sequence[str] = (), through: Column | None = None
+) -> DataFrame:
+    """Give each group a row for every date from the frame's first to its last, with nulls where it had none.
+
+    The calendar goes on to the constant ``through`` if that is later.
+    """
     series = checkpoint(series)
-    calendar = series.agg(F.sequence(F.min(F.unix_date(date)), F.max(F.unix_date(date))).alias("days"))
+    last = F.max(date) if through is None else F.greatest(F.max(date), through)
+    calendar = series.agg(F.sequence(F.unix_date(F.min(date)), F.unix_date(last)).alias("days"))
     if per:
         calendar = series.select(*per).distinct().withColumn("days", calendar.scalar())
     grid = calendar.select(*per, F.explode("days").alias(date)).withColumn(date, F.date_from_unix_date(date))
