@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -113,6 +114,11 @@ def data_files(table: Table, value: str = "*") -> set[Path]:
     return set(Path(table.path).glob(f"{table.partition_by[0]}={value}/*.{table.file_format}"))
 
 
+def rows_in_files(table: Table) -> int:
+    """How many rows the table's own files hold, whatever a staged rewrite would add."""
+    return sum(pq.read_metadata(path).num_rows for path in data_files(table))
+
+
 @contextmanager
 def stopping_halfway(table: Table) -> Iterator[None]:
     """Expect the block to die while overwriting the table, when the old rows are gone and only one new row is in."""

@@ -33,14 +33,21 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def snapshot() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_snapshot() -> str:
+def snapshot(data_folder) -> str:
+    return f"{data_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def larger_snapshot(data_folder) -> str:
     """Enough towers to judge estimates and models by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -163,7 +163,7 @@ def _uploads(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
         listing.append((name, instant(MARCH_18 + (position + 2) * DAY + (6 + 2 * position) * HOUR), header))
         columns = (header or HEADER).replace('"', "").split(",")
         run_date = max(name[16:24], "20240319")
-        texts = ["", "  ", header or HEADER, "1,Alder", f"1,Alder,{MARCH_18},-70,1,,,,,,,,,surplus"]
+        texts = ["", "  ", "\t", header or HEADER, "1,Alder", f"1,Alder,{MARCH_18},-70,1,,,,,,,,,surplus"]
         for row in _upload_rows(dice, run_date, 0.5 if run_date == "20240327" else 0.05, []):
             fields = [row[column] if column in FEED_COLUMNS else dice.choice(["", "a", " b"]) for column in columns]
             texts.append(",".join(_quoted((field or "").replace('"', "'"), dice) for field in fields))

@@ -1,11 +1,12 @@
 """The command line, and the analyses on a working lake."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from tests.builders import CORRECTIONS, MAY_2, correction, deliver, frame, good_lines, new_lake, rows_of
-from towerlake import Lake, cli
+from tests.builders import CORRECTIONS, MAY_2, RAW, correction, deliver, frame, good_lines, new_lake, raw, rows_of
+from towerlake import Lake, cli, run_dates
 
 
 def command(lake: Lake, *arguments: str) -> int:
@@ -36,7 +37,11 @@ def working(spark, tmp_path_factory) -> Lake:
     [
         ("status 20240501 --until 20240503", ["published", "missing", "gate_failed"]),
         ("resume 20240501", ["published", "hourly", "Alder"]),
-        ("check 20240503", ["rejected_fraction", "FAIL"]),
+        ("check 20240501", ["volume_anomaly_zscore", "PASS"]),
+        ("notices", ["network_metrics_20240503.csv has 1 of 1 rows rejected, over the limit of 10%"]),
+        ("history", ["Recorded: 2024-05-01"]),
+        ("history --as-of 20240501 2024-05-01T00:00Z", ["active_towers"]),
+        ("analyse upload_arrival_audit --through 2024-05-05", ["2024-05-05|missing"]),
         ("refresh 20240501", ["Republished: nothing"]),
         ("replay 20240501", ["still_rejected"]),
         ("compact", ["Compacted"]),
@@ -63,13 +68,31 @@ def test_every_analysis_runs_on_a_working_lake(spark, working, empty_snapshot, t
     assert spark.read.parquet(output).dtypes == cli.ANALYSES[name](spark, empty_snapshot).dtypes
 
 
+def test_checking_prints_every_event_and_fails_with_a_check(spark, lake, capsys):
+    days = run_dates.between("20240501", "20240520")
+    lake.bronze.append(frame(spark, [*(raw(run_date=day) for day in days), raw("x", run_date=days[-1])], RAW))
+    assert command(lake, "check", days[0], "--until", days[-1]) == 1
+    shown = capsys.readouterr().out
+    assert shown.count("|PASS") > 100 and "|FAIL" in shown
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["busiest_regions_7d", "degraded_signal_hours", "signal_heatmap", "report_preview", "gold_operations_briefing"],
+)
+def test_the_operations_questions_read_only_gold(spark, working, name):
+    read = cli.ANALYSES[name](spark, working).inputFiles()
+    assert read and all("/gold/" in path for path in read)
+
+
 def test_watching_correcting_and_withdrawing(spark, lake, tmp_path, capsys):
     deliver(lake, "20240502", good_lines(2, MAY_2))
     deliver(lake, "20240503", ["x"])
     frame(spark, [correction(1)], CORRECTIONS).write.parquet(str(tmp_path / "corrections"))
 
     assert command(lake, "watch") == 0
-    assert "rejected_fraction" in capsys.readouterr().out
+    alerts = capsys.readouterr().out
+    assert "rejected_fraction" in alerts and re.search(r"\|2024-05-04\|.*missing", alerts)
     assert command(lake, "correct", str(tmp_path / "corrections"), "--delivery", "first") == 0
     assert rows_of(lake.daily.read(), "total_data_volume_mb") == [(20.0,), (99.0,)]
     assert command(lake, "withdraw", "20240502") == 0

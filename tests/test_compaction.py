@@ -1,8 +1,21 @@
 """Merging silver's small files."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import MAY_1, MAY_2, SILVER, data_files, frame, measurement, rows_of, stopping_halfway
+from tests.builders import (
+    MAY_1,
+    MAY_2,
+    SILVER,
+    data_files,
+    frame,
+    measurement,
+    rows_in_files,
+    rows_of,
+    stopping_halfway,
+)
 from tests.comparison import assert_same_table, run_sql
 from towerlake import Lake
 from towerlake.plans import compaction, queries
@@ -35,6 +48,16 @@ def test_a_partition_above_the_target_keeps_several_files(scattered):
     assert compaction.compact_silver(scattered, target_bytes=15_000) == []
 
 
+def test_a_towers_day_stays_in_one_file_or_two_at_a_boundary(spark, lake):
+    rows = [measurement(n % 50, time=MAY_1 + n, volume=n / 7, file=f"{n % 12}.csv") for n in range(2_000)]
+    store_as_loaded(frame(spark, rows, SILVER), lake.silver)
+    compaction.compact_silver(lake, target_bytes=30_000)
+
+    in_files = [set(pq.ParquetFile(path).read()["tower_id"].to_pylist()) for path in data_files(lake.silver)]
+    files_per_tower = Counter(sum(tower in towers for towers in in_files) for tower in range(50))
+    assert len(in_files) > 1 and files_per_tower.keys() <= {1, 2} and files_per_tower[1] >= 45
+
+
 def test_a_copy_that_differs_leaves_silver_alone(scattered, monkeypatch):
     before = data_files(scattered.silver)
     monkeypatch.setattr(compaction, "_lay_out", lambda rows, _wanted: rows.where("tower_id <> 5"))
@@ -47,7 +70,8 @@ def test_a_stop_while_files_are_swapped_loses_no_row(scattered):
     before = rows_of(scattered.silver.read())
     with stopping_halfway(scattered.silver):
         compaction.compact_silver(scattered)
-    assert scattered.silver.read().count() == 2
+    assert rows_in_files(scattered.silver) == 2
+    assert rows_of(scattered.silver.read()) == before
 
     compaction.compact_silver(scattered)
 

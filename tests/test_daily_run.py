@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import HOUR, MAY_1, MAY_2, contents, data_files, deliver, good_lines, line, new_lake, rows_of
+from tests.builders import HOUR, MAY_1, MAY_2, MAY_3, contents, data_files, deliver, good_lines, line, new_lake, rows_of
 from towerlake import Lake
-from towerlake.plans import daily
+from towerlake.plans import daily, gold
 from towerlake.sources.tables import Table
 
 # Both uploads have the first second of May 2nd for tower 1, and each has a row of the other's day.
@@ -35,7 +35,7 @@ def logged(lake: Lake, run_date: str) -> list[dict]:
 @pytest.fixture(scope="module")
 def uninterrupted(spark, tmp_path_factory) -> Lake:
     lake = supplied(new_lake(spark, tmp_path_factory.mktemp("uninterrupted")))
-    daily.require_success(daily.run_days(lake, list(UPLOADS)))
+    daily.require_success(lake, daily.run_days(lake, list(UPLOADS)))
     return lake
 
 
@@ -110,17 +110,21 @@ def test_gold_alone_does_not_publish_an_upload_that_silver_has_not_accepted(lake
 
 
 def test_half_written_layers_are_replaced_on_retry(lake, uninterrupted, monkeypatch):
-    replace, broken = Table.replace, set()
+    broken = set()
 
-    def stop_halfway_once(table, rows, *args, **options):
-        if table.name in broken:
-            return replace(table, rows, *args, **options)
-        broken.add(table.name)
-        replace(table, rows.limit(1), *args, **options)
-        raise OSError("made to stop halfway")
+    def stopping_halfway_once(write):
+        def stop(table, rows, *args, **options):
+            if table.name in broken:
+                return write(table, rows, *args, **options)
+            broken.add(table.name)
+            write(table, rows.limit(1), *args, **options)
+            raise OSError("made to stop halfway")
 
-    monkeypatch.setattr(Table, "replace", stop_halfway_once)
-    daily.require_success(daily.run_days(supplied(lake), list(UPLOADS)))
+        return stop
+
+    for name in ("replace", "append"):
+        monkeypatch.setattr(Table, name, stopping_halfway_once(getattr(Table, name)))
+    daily.require_success(lake, daily.run_days(supplied(lake), list(UPLOADS)))
 
     assert len(broken) == 5
     assert contents(lake) == contents(uninterrupted)
@@ -140,7 +144,7 @@ def test_a_layer_is_tried_three_times_and_can_be_resumed_later(spark, lake, unin
         ("ingest_bronze", 1, "success"),
     ]
 
-    daily.require_success(daily.resume(Lake(spark, lake.settings), list(UPLOADS)))
+    daily.require_success(lake, daily.resume(Lake(spark, lake.settings), list(UPLOADS)))
 
     assert landed < data_files(lake.bronze)
     assert contents(lake) == contents(uninterrupted)
@@ -152,3 +156,59 @@ def test_one_unreadable_day_does_not_hold_back_the_others(spark, tmp_path):
     # A made-up corrupt file.
     Path(lake.bronze.path, "_run_date=20240501", "part-broken.parquet").write_text("not Parquet at all")
     assert daily.resume(lake, list(UPLOADS)) == {"20240501": "error", "20240502": "published"}
+
+
+def test_a_refusal_says_why_and_leaves_one_notice_until_the_upload_gets_through(lake):
+    deliver(lake, "20240501", [*good_lines(9), "\t", "\t"])
+    deliver(lake, "20240502", ["1,2,3"], header="tower_id,timestamp,signal_strength")
+    deliver(lake, "20240503", [])
+    states = daily.backfill(lake, "20240501", "20240504")
+    messages = [
+        "network_metrics_20240501.csv has 2 of 11 rows rejected, over the limit of 10%",
+        "network_metrics_20240502.csv is missing required columns: region,data_volume_mb",
+        "network_metrics_20240503.csv is empty",
+    ]
+
+    with pytest.raises(daily.RunFailed, match="network_metrics_20240504.csv has not arrived") as failure:
+        daily.require_success(lake, states)
+    assert all(message in str(failure.value) for message in messages)
+    assert rows_of(lake.notices.read(), "message") == [(message,) for message in messages]
+
+    deliver(lake, "20240501", good_lines(9))
+    daily.run_days(lake, states, stop_after="silver")
+    assert rows_of(lake.notices.read(), "message") == [(message,) for message in messages[1:]]
+
+
+def test_a_notice_that_cannot_be_stored_does_not_hide_the_refusal(lake):
+    deliver(lake, "20240501", [])
+    Path(lake.notices.path).parent.mkdir(parents=True)
+    Path(lake.notices.path).write_text("a file where the folder should be")
+    with pytest.raises(daily.RunFailed, match="network_metrics_20240501.csv is empty"):
+        daily.run_day(lake, "20240501")
+
+
+def test_late_rows_rewrite_a_date_only_if_they_change_a_stored_row(lake, monkeypatch):
+    daily.run_days(supplied(lake), list(UPLOADS), stop_after="silver")
+    first_day, rewrite, rewritten = data_files(lake.silver, "2024-05-01"), Table.rewrite, []
+
+    def note_dates(table, partitions, *args, **options):
+        rewritten.extend(partitions)
+        rewrite(table, partitions, *args, **options)
+
+    monkeypatch.setattr(Table, "rewrite", note_dates)
+    deliver(lake, "20240503", [line(time=MAY_3), line(9, time=MAY_1), line(time=MAY_2, volume=6)])
+    daily.run_days(lake, ["20240503"], stop_after="silver")
+
+    assert rewritten == ["2024-05-02"]
+    assert first_day < data_files(lake.silver, "2024-05-01")
+    assert rows_of(lake.silver.read().where("tower_id IN (1, 9)"), "unix_timestamp", "data_volume_mb") == [
+        (MAY_1, 10.0),
+        (MAY_2, 6.0),
+        (MAY_3, 10.0),
+    ]
+
+
+def test_the_audit_finds_nothing_after_a_clean_run_unless_asked_about_late_rows(uninterrupted):
+    assert gold.stale_figures(uninterrupted).isEmpty()
+    behind = gold.stale_figures(uninterrupted, all_rows=True).where("figure = 'measurement_count'")
+    assert rows_of(behind, "region", "published", "current") == [("Alder", 10, 11)]

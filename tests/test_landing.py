@@ -36,6 +36,20 @@ def test_lines_land_as_delivered(lake):
     assert lake.bronze.read().select("_source_file", "_ingested_at").distinct().count() == 1
 
 
+def test_lines_of_control_characters_and_of_any_width_land(lake):
+    wide = "," * 1_200_000
+    deliver(lake, "20240501", ["\t", " \x01", f"1,Alder{wide}", f'2,"say ""hi"", then"{wide}', '3,"open,4'])
+    bronze.land(lake, ["20240501"])
+    assert rows_of(lake.bronze.read(), "tower_id", "region") == [
+        ("\t", None),
+        (" \x01", None),
+        ("1", "Alder"),
+        ("2", 'say "hi", then'),
+        ("3", '"open'),
+    ]
+    assert lake.landing.lines().count() == 5
+
+
 def test_a_redelivery_replaces_only_its_own_day_and_an_empty_one_nothing(lake):
     days = ["20240501", "20240502", "20240503"]
     for day in days:
@@ -76,7 +90,8 @@ def test_a_large_upload_is_restored_and_read_in_parts(spark, lake):
     restore_files(listing, lines, lake.landing.path, part_bytes=400)
     bronze.land(lake, ["20240501"])
 
-    assert len(list(Path(lake.landing.path, name).glob("part-*"))) > 1
+    parts = [path.read_text().splitlines() for path in sorted(Path(lake.landing.path, name).glob("part-*"))]
+    assert len(parts) > 1 and [text for _header, *part in parts for text in part] == texts
     assert [",".join(row) for row in rows_of(lake.bronze.read(), *FEED_COLUMNS)] == texts
     assert rows_of(lake.landing.listing(), "file_name", "header_line") == rows_of(listing)
     assert rows_of(lake.landing.lines(), "file_name", "line_text") == rows_of(lines, "file_name", "line_text")

@@ -1,5 +1,6 @@
 """Corrections, replays, withdrawals and rebuilds."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -14,14 +15,19 @@ from tests.builders import (
     contents,
     correction,
     data_files,
+    deliver,
     frame,
+    good_lines,
+    line,
     measurement,
+    new_lake,
     raw,
+    rows_in_files,
     rows_of,
     stopping_halfway,
 )
 from towerlake import Lake
-from towerlake.plans import gold, repairs, silver
+from towerlake.plans import daily, gold, repairs, silver
 
 
 @pytest.fixture
@@ -45,10 +51,11 @@ def test_an_older_correction_never_overwrites_a_newer_one(spark, stocked):
 
 
 def test_a_merge_that_stops_while_files_are_swapped_loses_no_row(spark, stocked):
-    both_days = frame(spark, [correction(1, tower=2), correction(2, tower=2, time=MAY_2)], CORRECTIONS)
+    changes = [correction(time + tower, tower=tower, time=time) for tower in (1, 2) for time in (MAY_1, MAY_2)]
+    both_days = frame(spark, changes, CORRECTIONS)
     with stopping_halfway(stocked.silver):
         repairs.merge_corrections(stocked, both_days, "a")
-    assert stocked.silver.read().count() == 1
+    assert (rows_in_files(stocked.silver), stocked.silver.read().count()) == (1, 4)
 
     for tower in (3, 4):
         repairs.merge_corrections(stocked, frame(spark, [correction(tower, tower=tower)], CORRECTIONS), "b")
@@ -94,7 +101,7 @@ def test_a_replay_accounts_for_every_row_and_a_second_one_inserts_nothing(spark,
     assert rows_of(stocked.quarantine.read(), "tower_id", "_dq_reason") == [("3", "data_volume_negative")]
 
 
-def test_withdrawing_brings_back_superseded_rows_and_outlasts_a_rebuild(spark, lake):
+def test_withdrawing_brings_back_superseded_rows_and_outlasts_a_missing_run_and_a_rebuild(spark, lake):
     bad = [raw(volume=1, run_date="20240502"), raw(time=MAY_2, run_date="20240502")]
     lake.bronze.append(frame(spark, [raw(), *bad, raw(time=MAY_3, run_date="20240503")], RAW))
     repairs.rebuild(lake)
@@ -109,6 +116,7 @@ def test_withdrawing_brings_back_superseded_rows_and_outlasts_a_rebuild(spark, l
     assert all(path.exists() for path in untouched)
 
     withdrawn = contents(lake)
+    assert daily.run_days(lake, ["20240502"]) == {"20240502": "missing"}
     repairs.rebuild(lake)
     assert contents(lake) == withdrawn
 
@@ -126,3 +134,55 @@ def test_a_rebuild_leaves_no_stale_partition(spark, stocked):
     assert repairs.rebuild(stocked) == {"20240501": "published"}
     assert rows_of(stocked.silver.read(), "tower_id") == [(4,)]
     assert stocked.hourly.partitions() == stocked.daily.partitions() == ["2024-05-01"]
+
+
+def test_repairs_outlast_a_rerun_and_a_rebuild_in_silver_and_in_gold(spark, lake):
+    deliver(lake, "20240501", [*good_lines(10), line(7, volume="seven")])
+    daily.run_day(lake, "20240501")
+    lake.quarantine.replace(frame(spark, [raw(7, volume=7)], RAW))
+    repairs.replay_quarantine(lake, ["20240501"])
+    repairs.apply_corrections(lake, frame(spark, [correction(1, tower=100)], CORRECTIONS), "a")
+
+    for redo in (lambda: daily.run_day(lake, "20240501"), lambda: repairs.rebuild(lake)):
+        redo()
+        assert rows_of(lake.daily.read(), "measurement_count", "total_data_volume_mb") == [(11, 90 + 99 + 7)]
+        assert gold.stale_figures(lake).isEmpty()
+
+
+def test_a_replayed_row_stands_in_for_a_withdrawn_one_and_returns_with_its_own_upload(spark, lake):
+    lake.bronze.append(frame(spark, [raw(volume=5, run_date="20240502")], RAW))
+    silver.build(lake, ["20240502"])
+    lake.quarantine.append(frame(spark, [raw(volume=6), raw(2, volume=7, run_date="20240502")], RAW))
+    repairs.replay_quarantine(lake, ["20240501", "20240502"])
+
+    repairs.withdraw(lake, "20240502")
+    assert rows_of(lake.silver.read(), "tower_id", "data_volume_mb") == [(1, 6.0)]
+    silver.build(lake, ["20240502"])
+    assert rows_of(lake.silver.read(), "tower_id", "data_volume_mb") == [(1, 5.0), (2, 7.0)]
+
+
+def test_nothing_is_written_when_bronze_is_absent_or_empty(spark, stocked, tmp_path):
+    def with_bronze_at(folder: str) -> Lake:
+        paths = replace(stocked.settings.paths, bronze=f"{tmp_path}/{folder}")
+        return Lake(spark, replace(stocked.settings, paths=paths))
+
+    (tmp_path / "hollow").mkdir()
+    before = set(tmp_path.rglob("*"))
+    for job, folder in [(repairs.rebuild, "mistyped"), (repairs.reprocess, "mistyped"), (repairs.rebuild, "hollow")]:
+        with pytest.raises(repairs.BronzeUnavailable, match=folder):
+            job(with_bronze_at(folder))
+    assert set(tmp_path.rglob("*")) == before
+
+
+@pytest.mark.parametrize("late_rows_in_gold", [False, True])
+def test_gold_after_a_withdrawal_is_that_of_a_lake_without_the_upload(spark, tmp_path, late_rows_in_gold):
+    lake = new_lake(spark, tmp_path, late_rows_in_gold=late_rows_in_gold)
+    rows = [raw(1), raw(2, run_date="20240502"), raw(3, run_date="20240503"), raw(4, time=MAY_3, run_date="20240503")]
+    lake.bronze.append(frame(spark, rows, RAW))
+    gold.publish(lake, silver.build(lake, ["20240501", "20240502"]))
+    without_it = contents(lake)
+
+    gold.publish(lake, silver.build(lake, ["20240503"]))
+    repairs.withdraw(lake, "20240503")
+
+    assert contents(lake) == without_it

@@ -11,8 +11,8 @@ from tests.builders import MAY_2, SILVER, frame, measurement, rows_of
 from tests.comparison import assert_matches_definition
 from towerlake.analytics import queries as analytics
 from towerlake.operators import skew
-from towerlake.operators.gate import collapse_copies, judge
-from towerlake.operators.metrics import hourly_metrics
+from towerlake.operators.gate import collapse_copies, judge, separate_copies
+from towerlake.operators.metrics import hourly_metrics, hours_and_days
 from towerlake.plans import queries as plans
 from towerlake.plans.concurrency import together
 from towerlake.quality import queries as quality
@@ -28,6 +28,7 @@ def plan_of(rows: DataFrame, capsys) -> str:
     "query",
     [
         plans.late_corrections_merge,
+        plans.silver_incremental_merge,
         quality.volume_anomalies,
         quality.upload_warning_counts,
         quality.threshold_what_if,
@@ -81,6 +82,16 @@ def test_gold_reads_only_its_own_date_and_columns(spark, lake, capsys):
     assert "_superseded" not in plan_of(figures, capsys)
 
 
+def test_both_gold_tables_come_from_one_scan(spark, snapshot, capsys):
+    plan = plan_of(hours_and_days(read_table(spark, snapshot, "silver_rows")), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan", plan, re.MULTILINE)) == 1
+
+
+def test_rows_with_a_key_of_their_own_are_neither_sorted_nor_shuffled_to_find_copies(spark, snapshot, capsys):
+    single, _ = separate_copies(judge(read_table(spark, snapshot, "bronze_rows")).admitted())
+    assert not re.search(r"^\(\d+\) (Exchange|Sort)", plan_of(single, capsys), re.MULTILINE)
+
+
 def test_steps_that_run_together_keep_their_own_job_properties(spark):
     context, both_have_set = spark.sparkContext, threading.Barrier(2, timeout=60)
 

@@ -1,13 +1,18 @@
 """Streams under restarts, repeated batches and rows in any order. The broken log lines are made up for the tests."""
 
 import json
+import os
+from contextlib import nullcontext
+from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import (
+    DAY,
     HEADER,
     HOUR,
     MAY_1,
@@ -28,14 +33,21 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_definition, run_sql
 from towerlake.definitions import definition
+from towerlake.operators import skew
+from towerlake.plans import daily
 from towerlake.sources.event_log import follow_lines
 from towerlake.sources.snapshot import read_table
 from towerlake.sources.tables import Table
-from towerlake.streaming import alerts, hourly, loads, queries, rows, sessions
+from towerlake.streaming import alerts, deadlines, hourly, loads, queries, rows, sessions
 from towerlake.streaming.runner import replay
 
 
-def test_uploads_are_run_once_as_they_arrive_and_late_rows_update_gold(lake):
+def make_old(path: Path) -> None:
+    month_ago = path.stat().st_mtime - 30 * DAY
+    os.utime(path, (month_ago, month_ago))
+
+
+def test_uploads_of_any_age_are_run_once_as_they_arrive_and_late_rows_update_gold(lake):
     deliver(lake, "20240501", good_lines(2))
     deliver_text(lake, file_name("20240502"), "")
     deliver_text(lake, "notes.csv", f"{HEADER}\n{line()}")
@@ -44,19 +56,52 @@ def test_uploads_are_run_once_as_they_arrive_and_late_rows_update_gold(lake):
 
     deliver(lake, "20240502", [line(time=MAY_1), line(time=MAY_2)])
     deliver(lake, "20240503", ["x"])
+    deliver(lake, "20240401", [line(5, time=MAY_2)])
+    make_old(Path(lake.landing.path, file_name("20240401")))
     loads.ingest_on_arrival(lake).awaitTermination()
 
     assert first_day < data_files(lake.bronze)
-    assert [count for _, count in rows_of(lake.daily.read(), "event_date", "measurement_count")] == [3, 1]
+    assert [count for _, count in rows_of(lake.daily.read(), "event_date", "measurement_count")] == [3, 2]
+    assert rows_of(lake.notices.read(), "cause") == [("gate_failed",), ("misnamed",)]
 
 
-def test_an_upload_in_parts_is_judged_as_a_whole(lake):
+def test_an_upload_in_parts_is_judged_as_a_whole_and_only_once_it_is_marked(lake):
     for part, lines in enumerate([good_lines(9), ["x"]]):
         deliver_text(lake, f"{file_name('20240501')}/part-{part}", "\n".join([HEADER, *lines]))
+        loads.ingest_on_arrival(lake).awaitTermination()
+        assert lake.bronze.partitions() == []
+    deliver_text(lake, f"{file_name('20240501')}/_SUCCESS", "")
     loads.ingest_on_arrival(lake).awaitTermination()
     assert (lake.silver.read().count(), lake.quarantine.read().count()) == (9, 1)
 
 
+def test_a_watcher_that_keeps_breaking_down_goes_on_once_it_can(lake, monkeypatch):
+    outcomes = [OSError("made to fail"), {}, OSError("made to fail"), OSError("made to fail"), {}, {}]
+    for outcome in outcomes:
+        monkeypatch.setattr(daily, "catch_up", catch_up := Mock(side_effect=[outcome, {}]))
+        with pytest.raises(StreamingQueryException, match="made to fail") if outcome else nullcontext():
+            loads.ingest_on_arrival(lake).awaitTermination()
+        assert catch_up.called
+
+
+def test_an_alert_opens_while_nothing_arrives_and_closes_when_the_file_comes(spark, lake, tmp_path):
+    inbox, listing = tmp_path / "inbox", "file_name string, arrived_at timestamp, header_line string"
+    inbox.mkdir()
+
+    def at(hour: float, *arrivals: tuple[float, str | None]) -> list[tuple]:
+        came = [(file_name("20240501"), instant(MAY_2 + when * HOUR), header) for when, header in arrivals]
+        if came:
+            spark.createDataFrame(came, listing).write.parquet(str(inbox), "append")
+        stream, now = spark.readStream.schema(listing).parquet(str(inbox)), instant(MAY_2 + hour * HOUR)
+        deadlines.track_deadlines(stream, lake, date(2024, 5, 1), lambda: now).awaitTermination()
+        return rows_of(deadlines.overdue_table(lake).read(), "status", "overdue_seconds")
+
+    assert at(10) == []
+    assert at(10.5) == [("missing", HOUR / 2)]
+    assert at(12, (11, None), (13, HEADER)) == [("zero_bytes", 2 * HOUR)]
+    assert at(35) == [("missing", HOUR), ("resolved", 3 * HOUR)]
+
+
 def test_hours_and_sessions_do_not_depend_on_the_order_of_arrival(spark, lake, hostile_snapshot):
     silver = read_table(spark, hostile_snapshot, "silver_rows")
     replay(silver, F.hash("tower_id", "unix_timestamp"), lake, [hourly.track_hourly_metrics, sessions.track_sessions])
@@ -64,7 +109,9 @@ def test_hours_and_sessions_do_not_depend_on_the_order_of_arrival(spark, lake, h
     assert_matches_definition(sessions.read_sessions(lake), "stream_tower_sessions", hostile_snapshot)
 
 
-def test_a_repeated_batch_counts_once_in_its_hour(spark, lake):
+@pytest.mark.parametrize("batches_per_fold", [32, 1])
+def test_a_repeated_batch_counts_once_in_its_hour(spark, lake, monkeypatch, batches_per_fold):
+    monkeypatch.setattr(hourly, "BATCHES_PER_FOLD", batches_per_fold)
     first, late = (frame(spark, [measurement(time=MAY_1 + second)], SILVER) for second in (0, 1))
     for batch, batch_id in [(first, 0), (late, 1), (late, 1)]:
         hourly.update_hours(lake, batch, batch_id)
@@ -84,6 +131,24 @@ def test_a_late_row_unites_two_sessions_and_counts_once_when_repeated(spark, lak
     assert rows_of(sessions.read_sessions(lake)) == [united]
 
 
+def test_a_row_with_a_reset_clock_leaves_other_sessions_files_alone(spark, lake):
+    sessions.update_sessions(lake, frame(spark, [measurement(), measurement(time=MAY_2)], SILVER), 0)
+    before = set(Path(lake.settings.paths.streams).glob("tower_sessions/last_seen_date=*/*.parquet"))
+    sessions.update_sessions(lake, frame(spark, [measurement(time=5), measurement(2, time=5)], SILVER), 1)
+    assert len(before) == 2 and all(path.exists() for path in before)
+    assert sessions.read_sessions(lake).count() == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes, expected", [(48, [1]), (32, [1, 1]), (16, [1, 1, 3])])
+def test_only_stored_keys_near_the_batch_reach_the_join(spark, lake, monkeypatch, broadcast_bytes, expected):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    table = rows.unique_measurements(lake)
+    stored = [measurement(1), measurement(1, time=MAY_1 + 9), measurement(3), measurement(1, time=MAY_1 + HOUR)]
+    table.append(frame(spark, stored, SILVER))
+    batch = frame(spark, [measurement(1), measurement(1, time=MAY_1 + 1), measurement(2)], SILVER)
+    assert [tower for (tower,) in rows_of(rows.stored_matches(table, batch), "tower_id")] == expected
+
+
 def test_each_valid_key_is_emitted_once_with_the_values_of_one_row(spark, hostile_snapshot):
     valid = run_sql(
         hostile_snapshot,
@@ -119,6 +184,8 @@ def test_an_alert_closes_when_a_rerun_gets_through_and_opens_again(spark, lake):
         event = {"ts": f"2024-05-02T{hour:02d}:00:00+00:00", "run_date": "20240501", "check": check, "status": status}
         lines = follow_lines(spark, lake.log_folder)
         Path(lake.log_folder, f"{hour}.jsonl").write_text(f'{json.dumps(event)}\n{{"ts": \n{json.dumps(event)}\n')
+        if hour == 8:
+            make_old(Path(lake.log_folder, f"{hour}.jsonl"))
         alerts.track_alerts(lines, lake).awaitTermination()
         return rows_of(alerts.alert_table(lake).read(), "failures", "resolved_at")
 

@@ -4,14 +4,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from towerlake.analytics import changes, dashboard, reporting, signal, traffic
+from towerlake.analytics import briefing, changes, dashboard, reporting, signal, traffic
 from towerlake.operators.metrics import daily_summary, hourly_metrics
-from towerlake.sources.snapshot import Source, empty_lake, read_table
+from towerlake.plans import gold
+from towerlake.sources.lake import Lake
+from towerlake.sources.snapshot import Source, empty_lake, lake_reading, read_table
 
 
 def busiest_regions_7d(spark: SparkSession, source: Source, today: date = date(2024, 3, 3)) -> DataFrame:
     """Regions ranked by their traffic since a week before ``today``."""
-    return traffic.busiest_regions(daily_summary(_silver(spark, source)), today)
+    return traffic.busiest_regions(_daily(spark, source), today)
+
+
+def gold_operations_briefing(
+    spark: SparkSession, source: Source, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """Busiest regions and degraded hours for each published day. A snapshot has no gold, so it is published first."""
+    lake = source
+    if not isinstance(lake, Lake):
+        lake = lake_reading(spark, source, "silver")
+        gold.refresh(lake, lake.silver.partitions())
+    return briefing.briefing(lake.hourly.read(), lake.daily.read(), first, last)
 
 
 def busiest_towers(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,12 +49,12 @@ def anomaly_volume_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 def degraded_signal_hours(spark: SparkSession, source: Source) -> DataFrame:
     """The hours in which a region's mean signal was below -85 dBm, weakest first."""
-    return signal.degraded_hours(hourly_metrics(_silver(spark, source)))
+    return signal.degraded_hours(_hourly(spark, source))
 
 
 def signal_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """Mean signal by hour of the day, for each region and date."""
-    return signal.heatmap(hourly_metrics(_silver(spark, source)))
+    return signal.heatmap(_hourly(spark, source))
 
 
 def degraded_signal_episodes(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,8 +74,7 @@ def signal_percentiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def report_preview(spark: SparkSession, source: Source) -> DataFrame:
     """The first lines of each day's two reports."""
-    silver = _silver(spark, source)
-    return dashboard.preview(hourly_metrics(silver), daily_summary(silver))
+    return dashboard.preview(_hourly(spark, source), _daily(spark, source))
 
 
 def dashboard_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -109,3 +121,12 @@ def tower_signal_shift(spark: SparkSession, source: Source) -> DataFrame:
 
 def _silver(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "silver_rows")
+
+
+def _hourly(spark: SparkSession, source: Source) -> DataFrame:
+    """A lake's published table. A snapshot has no gold, so its figures are computed from silver."""
+    return source.hourly.read() if isinstance(source, Lake) else hourly_metrics(_silver(spark, source))
+
+
+def _daily(spark: SparkSession, source: Source) -> DataFrame:
+    return source.daily.read() if isinstance(source, Lake) else daily_summary(_silver(spark, source))

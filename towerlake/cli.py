@@ -1,6 +1,6 @@
 """The command line: one subcommand for each job that a scheduler or an operator starts.
 
-The exit status is 1 if a run did not get through, so that the scheduler can raise its alarm.
+The exit status is 1 if a run did not get through or a check failed, so that the scheduler can raise its alarm.
 """
 
 import argparse
@@ -18,15 +18,16 @@ from towerlake.analytics.dashboard import preview
 from towerlake.models import queries as models
 from towerlake.monitoring import queries as monitoring
 from towerlake.monitoring.event_table import load_events
-from towerlake.plans import compaction, daily, gold, repairs, silver
+from towerlake.plans import compaction, daily, gold, history, repairs, silver
 from towerlake.quality import queries as quality
 from towerlake.session import start_session
 from towerlake.settings import Paths, Settings
 from towerlake.sources import catalog, event_log
 from towerlake.sources.journal import State
 from towerlake.sources.lake import Lake
+from towerlake.sources.scratch import checkpoint
 from towerlake.sources.tables import distinct_dates
-from towerlake.streaming import alerts, loads
+from towerlake.streaming import alerts, deadlines, loads
 from towerlake.streaming.runner import await_all
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and name[0] != "_" and "source" in inspect.signature(query).parameters
 }
-SHOWN_ROWS = 100
+PREVIEW_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -50,11 +51,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     if options.landing:
         settings = replace(settings, paths=replace(settings.paths, landing=options.landing))
     try:
-        options.action(Lake(start_session(), settings), options)
+        return options.action(Lake(start_session(), settings), options) or 0
     except daily.RunFailed as failure:
         log.error("Not every run got through: %s", failure)
-        return 1
-    return 0
+    except repairs.BronzeUnavailable as failure:
+        log.error("Nothing was changed: %s", failure)
+    return 1
 
 
 def _run(lake: Lake, options: argparse.Namespace) -> None:
@@ -69,9 +71,11 @@ def _resume(lake: Lake, options: argparse.Namespace) -> None:
     _conclude(lake, daily.resume(lake, _days(options)))
 
 
-def _check(lake: Lake, options: argparse.Namespace) -> None:
-    """Run the quality checks on landed uploads without loading them."""
-    _show(silver.dry_run(lake, _days(options)).orderBy("_run_date", "position").drop("position"))
+def _check(lake: Lake, options: argparse.Namespace) -> int:
+    """Run the quality checks on landed uploads without loading them, and fail if any does."""
+    events = checkpoint(silver.dry_run(lake, _days(options)))
+    _show(events.orderBy("_run_date", "position").drop("position"))
+    return 0 if events.where(events.status == "FAIL").isEmpty() else 1
 
 
 def _status(lake: Lake, options: argparse.Namespace) -> None:
@@ -80,10 +84,30 @@ def _status(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _rebuild(lake: Lake, _options: argparse.Namespace) -> None:
-    """Recompute silver and gold from bronze."""
+    """Discard silver and gold, and recompute them from bronze and the recorded repairs."""
     _show(daily.outcomes(lake, repairs.rebuild(lake)).orderBy("run_date"))
 
 
+def _reprocess(lake: Lake, _options: argparse.Namespace) -> None:
+    """Take all of bronze through the gate again, keeping repairs and earlier loads."""
+    _show(daily.outcomes(lake, repairs.reprocess(lake)).orderBy("run_date"))
+
+
+def _notices(lake: Lake, _options: argparse.Namespace) -> None:
+    """Show why uploads were refused."""
+    _show(lake.notices.read().orderBy("file_name").select("cause", "message"))
+
+
+def _history(lake: Lake, options: argparse.Namespace) -> None:
+    """Add new loads to the history of the daily report, or show a day's report as it stood at an earlier time."""
+    if options.as_of:
+        day, instant = options.as_of
+        report = history.report_as_of(lake, datetime.fromisoformat(instant))
+        _show(report.where(report.event_date == run_dates.to_date(day)).orderBy("region"))
+    else:
+        _announce("Recorded", history.record_new_loads(lake))
+
+
 def _withdraw(lake: Lake, options: argparse.Namespace) -> None:
     """Take an upload out of silver and gold."""
     _announce("Republished", repairs.withdraw(lake, options.date))
@@ -102,9 +126,9 @@ def _replay(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _refresh(lake: Lake, options: argparse.Namespace) -> None:
-    """Republish those of the days whose gold figures have fallen behind silver."""
+    """Republish those of the days whose gold figures have fallen behind silver, late rows included."""
     event_dates = [run_dates.to_event_date(day) for day in _days(options)]
-    stale = distinct_dates(gold.stale_figures(lake, event_dates), "event_date")
+    stale = distinct_dates(gold.stale_figures(lake, event_dates, all_rows=True), "event_date")
     gold.refresh(lake, stale)
     _announce("Republished", stale)
 
@@ -126,26 +150,30 @@ def _load_events(lake: Lake, _options: argparse.Namespace) -> None:
 
 
 def _watch(lake: Lake, options: argparse.Namespace) -> None:
-    """Run uploads as they arrive, and keep the alert table current."""
+    """Run uploads as they arrive, and keep the alerts on failed checks and overdue uploads current."""
     uploads = loads.ingest_on_arrival(lake, options.interval)
     if not options.interval:
         uploads.awaitTermination()
-    lines = event_log.follow_lines(lake.spark, lake.log_folder)
-    await_all([uploads, alerts.track_alerts(lines, lake, options.interval)])
-    _show(alerts.alert_table(lake).read().where("resolved_at IS NULL").drop("run_month").orderBy("run_date"))
+    first = options.expect_from or min([*lake.journal.deliveries(), *lake.landing.run_dates()], default=None)
+    first_date = run_dates.to_date(first) if first else datetime.now(UTC).date()
+    failures = alerts.track_alerts(event_log.follow_lines(lake.spark, lake.log_folder), lake, options.interval)
+    await_all([uploads, failures, deadlines.watch_deadlines(lake, first_date, options.interval)])
+    for table in (alerts.alert_table(lake), deadlines.overdue_table(lake)):
+        _show(table.read().where("resolved_at IS NULL").drop("resolved_at", "run_month").orderBy("run_date"))
 
 
 def _analyse(lake: Lake, options: argparse.Namespace) -> None:
     """Run a quality, monitoring, traffic or signal analysis on the lake."""
     query = ANALYSES[options.name]
     # The models hold out the last week.
-    dates = {"today": options.today, "first_date": options.today - timedelta(days=7)}
+    dates = {"today": options.today, "first_date": options.today - timedelta(days=7), "through": options.through}
     wanted = inspect.signature(query).parameters
     result = query(lake.spark, lake, **{name: value for name, value in dates.items() if name in wanted})
     if options.output:
         result.write.parquet(options.output)
     else:
-        _show(result)
+        result.show(PREVIEW_ROWS, truncate=60)
+        print(f"At most {PREVIEW_ROWS} rows are shown; --output writes them all.")
 
 
 def _days(options: argparse.Namespace) -> list[str]:
@@ -158,11 +186,13 @@ def _conclude(lake: Lake, states: dict[str, State]) -> None:
     if published := [day for day, state in states.items() if state == State.PUBLISHED]:
         newest = [run_dates.to_event_date(max(published))]
         _show(preview(lake.hourly.read(newest), lake.daily.read(newest)).orderBy("report", "line_number"))
-    daily.require_success(states)
+    daily.require_success(lake, states)
 
 
 def _show(frame: DataFrame) -> None:
-    frame.show(SHOWN_ROWS, truncate=60)
+    """Print a frame of a few rows per run date in full."""
+    rows = checkpoint(frame)
+    rows.show(rows.count(), truncate=False)
 
 
 def _announce(verb: str, items: Sequence[str]) -> None:
@@ -198,6 +228,10 @@ def _parser() -> argparse.ArgumentParser:
     command("replay", _replay, dated=True)
     command("refresh", _refresh, dated=True)
     command("rebuild", _rebuild)
+    command("reprocess", _reprocess)
+    command("notices", _notices)
+    versions = command("history", _history)
+    versions.add_argument("--as-of", nargs=2, metavar=("DATE", "TIME"), help="YYYYMMDD and ISO time")
     command("withdraw", _withdraw).add_argument("date", type=_run_date, help="run date as YYYYMMDD")
     correct = command("correct", _correct)
     correct.add_argument("path")
@@ -205,9 +239,12 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact).add_argument("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
     command("register", _register).add_argument("database")
     command("load-events", _load_events)
-    command("watch", _watch).add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
+    watch = command("watch", _watch)
+    watch.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
+    watch.add_argument("--expect-from", type=_run_date, help="first day that needs an upload; else the first with one")
     analyse = command("analyse", _analyse)
     analyse.add_argument("name", choices=ANALYSES, metavar="name", help=", ".join(ANALYSES))
     analyse.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    analyse.add_argument("--through", type=date.fromisoformat, help="last day for which an upload is expected")
     analyse.add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     return parser

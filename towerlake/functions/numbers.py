@@ -40,6 +40,11 @@ def rounded_quotient(total_millionths: Column, count: Column) -> Column:
     return F.round(F.try_divide(total_millionths, count * 1e4)) / 100
 
 
+def rounded_total(total: Column) -> Column:
+    """A sum of measures to 2 decimals. The noise of adding doubles goes first, so that exact halves round up."""
+    return F.round(F.round(total, 6), 2)
+
+
 def rounded_mean(name: str) -> Column:
     """Aggregate: the mean to 2 decimals. Exactly -85.005 gives -85.01, however the rows are ordered."""
     return rounded_quotient(F.sum(millionths(F.col(name))), F.count(name))

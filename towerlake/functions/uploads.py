@@ -28,6 +28,19 @@ def count_fields(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
+def split_fields(line: Column, count: int) -> Column:
+    """A line's fields, still in their quotes. Whatever follows the first ``count`` is of no use to the caller."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", count + 1))
+
+
+def field_value(field: Column) -> Column:
+    """A field without its enclosing quotes, within which two quotes stand for one; null if nothing is left."""
+    is_quoted = field.startswith('"') & field.endswith('"') & (F.octet_length(field) > 1)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+
+
 def column_names(header: Column) -> Column:
     """The names in a header line, without enclosing quotes and otherwise untouched."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(r',("[^"]*+"(?=,|\z)|[^,]*+)'))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from towerlake.functions.uploads import column_names, extra_columns, is_well_named, missing_columns
 from towerlake.operators.outliers import flag_volumes, volume_baselines
 from towerlake.operators.row_rules import check_rows, is_valid, rejected_rows, valid_rows
+from towerlake.operators.skew import split_by
 from towerlake.schemas import FEED_COLUMNS, KEY
 from towerlake.settings import Feed, Settings, Thresholds
 from towerlake.sources.journal import State
@@ -40,7 +41,8 @@ class Judgement:
     def admitted(self) -> DataFrame:
         """The valid rows of accepted uploads, with volume outliers flagged."""
         baselines = self.tally.where(is_valid())
-        return flag_volumes(valid_rows(self.checked), baselines, self.thresholds.anomaly_zscore_threshold)
+        rows = valid_rows(self.checked).drop("_header", "_extra")
+        return flag_volumes(rows, baselines, self.thresholds.anomaly_zscore_threshold)
 
 
 def judge(bronze: DataFrame, feed: Feed = Feed(), thresholds: Thresholds = Thresholds()) -> Judgement:
@@ -84,20 +86,32 @@ def too_many_rejected(limit: float) -> Column:
     return rejected_fraction() > limit
 
 
-def collapse_copies(admitted: DataFrame, tie_break: Sequence[str] = Settings.tie_break) -> DataFrame:
-    """One row per upload and key as delivered, counting its ``copies`` and ``flagged_copies``.
+def count_copies(admitted: DataFrame, *more: Column) -> DataFrame:
+    """One row per upload and key as delivered, with its ``copies``, ``flagged_copies`` and ``more`` aggregates.
 
     Being an aggregate, it shrinks a key that floods an upload to one row per task before the shuffle.
     """
-    return (
-        admitted.groupBy(*KEY, "_run_date")
-        .agg(
-            F.max(F.struct(*tie_break)).alias("best"),
-            F.count("*").alias("copies"),
-            F.count_if("is_volume_anomaly").alias("flagged_copies"),
-        )
-        .select(*KEY, "_run_date", "best.*", "copies", "flagged_copies")
-    )
+    counts = F.count("*").alias("copies"), F.count_if("is_volume_anomaly").alias("flagged_copies")
+    return admitted.groupBy(*KEY, "_run_date").agg(*counts, *more)
+
+
+def collapse_copies(admitted: DataFrame, tie_break: Sequence[str] = Settings.tie_break) -> DataFrame:
+    """``count_copies``, with the values of the best copy."""
+    counted = count_copies(admitted, F.max(F.struct(*tie_break)).alias("best"))
+    return counted.select(*KEY, "_run_date", "best.*", "copies", "flagged_copies")
+
+
+def separate_copies(admitted: DataFrame, tie_break: Sequence[str] = Settings.tie_break) -> tuple[DataFrame, DataFrame]:
+    """The rows whose trimmed key occurs only once, and the others, both in the form of ``collapse_copies``.
+
+    Few keys repeat. They are found by counting key hashes, so that only their rows are sorted and shuffled.
+    """
+    hashed = admitted.withColumn("key_hash", F.xxhash64("tower_id", F.trim("region"), "unix_timestamp"))
+    repeats = checkpoint(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
+    repeated, single = split_by(hashed, repeats, ["key_hash"], "count")
+    collapsed = checkpoint(collapse_copies(repeated, tie_break))
+    counted = single.withColumns({"copies": F.lit(1), "flagged_copies": F.col("is_volume_anomaly").cast("long")})
+    return counted.select(collapsed.columns), collapsed
 
 
 def dataset_findings(collapsed: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """The figures that gold publishes. Flagged and late rows count like all others."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.functions.numbers import millionths, rounded_mean, rounded_quotient
+from towerlake.functions.numbers import millionths, rounded_mean, rounded_quotient, rounded_total
 from towerlake.schemas import DAILY_GRAIN, HOURLY_GRAIN
 
 WEAK_SIGNAL_DBM = -85.0
@@ -15,8 +17,7 @@ def hourly_metrics(silver: DataFrame) -> DataFrame:
     A plain distinct count would shuffle a row per tower and hour, which is about every second measurement.
     With its hours set as bits, a tower's whole day is one row.
     """
-    hour_bit = F.call_function("shiftleft", F.lit(1), F.col("event_hour"))
-    tower_days = silver.groupBy(*DAILY_GRAIN, "tower_id").agg(F.bit_or(hour_bit).alias("hours"))
+    tower_days = silver.groupBy(*DAILY_GRAIN, "tower_id").agg(F.bit_or(_hour_bit()).alias("hours"))
     active = (
         tower_days.withColumn("event_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .groupBy(*HOURLY_GRAIN)
@@ -34,6 +35,23 @@ def daily_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def hours_and_days(silver: DataFrame) -> DataFrame:
+    """The rows of both tables from a single scan. Those of the daily table have no ``event_hour``.
+
+    The scan is reduced to a subtotal per hour and to a set of hours per tower, which then count towards each of
+    their hours and towards the whole day.
+    """
+    grains = [list(HOURLY_GRAIN), [*DAILY_GRAIN, "tower_id"]]
+    grouped = silver.withColumn("hours", _hour_bit()).groupingSets(grains, *HOURLY_GRAIN, "tower_id")
+    parts = grouped.agg(*subtotals(), F.bit_or("hours").alias("hours"))
+
+    hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.bit_get("hours", hour) == 1)
+    periods = parts.withColumn("event_hour", F.explode(F.array_append(hours, F.lit(None).cast("int"))))
+    is_tower = F.isnotnull("tower_id")
+    figures = published_figures(lambda name: F.sum(F.when(~is_tower, F.col(name))), F.count_if(is_tower))
+    return periods.groupBy(*HOURLY_GRAIN).agg(*figures)
+
+
 def subtotals() -> list[Column]:
     """Aggregates over measurements that can be added up later."""
     return [
@@ -46,18 +64,27 @@ def subtotals() -> list[Column]:
 
 def figures_from_subtotals() -> list[Column]:
     """The published figures, aggregated from ``subtotals`` that were taken per ``tower_id``."""
+    return published_figures(F.sum, F.count_distinct("tower_id"))
+
+
+def published_figures(total: Callable[[str], Column], towers: Column) -> list[Column]:
+    """The published figures, given a way to ``total`` each of the ``subtotals`` and a count of towers."""
     return [
-        F.round(F.sum("volume"), 2).alias("total_data_volume_mb"),
-        rounded_quotient(F.sum("signal_millionths"), F.sum("measurements")).alias("avg_signal_strength"),
-        F.sum("measurements").alias("measurement_count"),
-        F.count_distinct("tower_id").alias("active_towers"),
-        F.sum("anomalies").alias("anomalous_measurements"),
+        rounded_total(total("volume")).alias("total_data_volume_mb"),
+        rounded_quotient(total("signal_millionths"), total("measurements")).alias("avg_signal_strength"),
+        total("measurements").alias("measurement_count"),
+        towers.alias("active_towers"),
+        total("anomalies").alias("anomalous_measurements"),
     ]
 
 
+def _hour_bit() -> Column:
+    return F.call_function("shiftleft", F.lit(1), F.col("event_hour"))
+
+
 def _figures() -> list[Column]:
     return [
-        F.round(F.sum("data_volume_mb"), 2).alias("total_data_volume_mb"),
+        rounded_total(F.sum("data_volume_mb")).alias("total_data_volume_mb"),
         rounded_mean("signal_strength").alias("avg_signal_strength"),
         F.count("*").alias("measurement_count"),
     ]

@@ -41,6 +41,30 @@ def choose_join(summary: DataFrame, keys: Sequence[str], weight: str = "row_coun
     return broadcast_all if size <= BROADCAST_BYTES else broadcast_hot
 
 
+def split_by(rows: DataFrame, groups: DataFrame, keys: Sequence[str], weight: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that belong to one of some already computed ``groups``, and all others, joined as in ``choose_join``."""
+    keys = list(keys)
+    size, total_weight = groups.agg(_bytes(groups.select(keys)), F.sum(weight)).first()
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(groups), keys, "left_semi"), rows.join(F.broadcast(groups), keys, "left_anti")
+    hot, light = F.broadcast(groups.where(F.col(weight) > total_weight / HOT_GROUPS)), groups.hint("merge")
+    rest = rows.join(hot, keys, "left_anti")
+    inside = rows.join(hot, keys, "left_semi").unionByName(rest.join(light, keys, "left_semi"))
+    return inside, rest.join(light, keys, "left_anti")
+
+
+def narrow(rows: DataFrame, wanted: DataFrame, *traits: Column) -> DataFrame:
+    """Cut ``rows`` down, without a shuffle, to those that share a trait with a row of ``wanted``.
+
+    The traits go from fine to coarse. The first whose values in ``wanted`` are few enough to broadcast is used.
+    """
+    for trait in traits:
+        values = checkpoint(wanted.select(trait.alias("wanted_trait")).distinct())
+        if fits_broadcast(values):
+            return rows.join(F.broadcast(values), trait == F.col("wanted_trait"), "left_semi")
+    return rows
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame without nested columns against ``BROADCAST_BYTES``."""
     return frame.agg(_bytes(frame)).first()[0] <= BROADCAST_BYTES

@@ -1,23 +1,27 @@
 """Deciding which version of a measurement silver shows.
 
-A key can be delivered by several uploads and corrected afterwards. The newest correction outranks every
-upload, a later upload outranks an earlier one, and rows adopted from an older table, which have no run
-date, come last. Silver shows the winner and keeps the best version of each other origin in
-``_superseded``. Loads therefore give the same table in any order, and an upload can be taken out again
-without going back to bronze.
+A key can be delivered by several uploads, recovered from quarantine and corrected afterwards. The newest
+correction comes first; then uploads, the later before the earlier; then rows adopted from an older table, which
+have no run date; and last the replayed rows. Silver shows the winner and keeps the best version of each other origin
+in ``_superseded``. Loads and repairs therefore give the same table in any order, and an upload can be taken out
+again without going back to bronze.
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.functions.dates import event_time_columns, utc_date
+from towerlake.functions.dates import as_run_date, event_time_columns, utc_date
+from towerlake.operators.projection import evaluate_once
 from towerlake.operators.row_rules import broken_rules, is_valid, trim_regions
 from towerlake.schemas import KEY, SILVER, VERSION
 from towerlake.settings import Thresholds
 
 CORRECTION_SOURCE = "late_corrections"
+# The order of rows in silver's files. A tower's day lies together, so aggregates per tower shrink before they shuffle.
+LAYOUT = ("event_date", "region", "tower_id", "unix_timestamp")
 
 
 def as_versions(rows: DataFrame) -> DataFrame:
@@ -34,49 +38,80 @@ def as_versions(rows: DataFrame) -> DataFrame:
 
 def stored_versions(silver: DataFrame) -> DataFrame:
     """Every version that silver holds, shown or superseded, as a row of its own."""
-    superseded = silver.select(*KEY, "event_date", F.inline("_superseded"))
-    return silver.select(*KEY, "event_date", *VERSION.names).unionByName(superseded)
+    return silver.select(*KEY, "event_date", F.inline(_all_versions()))
 
 
-def resolve(versions: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-    """Turn versions into silver rows, one per key.
-
-    Copies must have been collapsed, so that a key has only a few versions per origin. The one shuffle is by
-    ranges of date and key, which stay even when one date or tower is huge. It also leaves a tower's day
-    together in one file, so that later aggregates per tower shrink before they shuffle.
-    """
-    layout = ("event_date", "region", "tower_id", "unix_timestamp")
-    is_correction = F.col("_correction_id").isNotNull()
-    precedence = [F.when(is_correction, F.col("_ingested_at")), "_correction_id", "_run_date", *tie_break]
-    ranked = Window.partitionBy(*layout).orderBy(*map(F.desc_nulls_last, precedence))
-    origin = F.when(is_correction, "correction").otherwise(F.coalesce("_run_date", F.lit("adopted")))
-
-    best_per_origin = (
-        versions.repartitionByRange(*layout)
-        .withColumn("outranked_by", F.lag(origin).over(ranked))
-        .where(~F.col("outranked_by").eqNullSafe(origin))
-    )
-    weaker = F.collect_list(F.struct(*VERSION.names)).over(ranked.rowsBetween(1, Window.unboundedFollowing))
-    winners = best_per_origin.withColumn("_superseded", weaker).where(F.isnull("outranked_by"))
+def own_upload_rows(silver: DataFrame) -> DataFrame:
+    """The measurements as each date's own upload delivered them, whatever has overruled them since."""
+
+    def is_own(version) -> Column:
+        return (version["_run_date"] == as_run_date(F.col("event_date"))) & version["_replayed"].isNull()
+
+    overruled = F.get(F.filter("_superseded", is_own), 0)
+    measures = ("signal_strength", "data_volume_mb", "is_volume_anomaly")
+    own = {name: F.when(is_own(silver), F.col(name)).otherwise(overruled[name]) for name in measures}
+    return evaluate_once(silver, **own).where(F.isnotnull("data_volume_mb"))
 
+
+def as_silver(versions: DataFrame) -> DataFrame:
+    """Silver rows from the winning version of each key, with the ``_superseded`` ones if there are any."""
+    if "_superseded" not in versions.columns:
+        versions = versions.withColumn("_superseded", F.array().cast(SILVER["_superseded"].dataType))
     # A correction has no upload to be compared with, so it keeps the flag of the row it corrects.
     inherited_flag = F.coalesce(F.get("_superseded", 0)["is_volume_anomaly"], F.lit(False))
-    flag = F.when(is_correction, inherited_flag).otherwise(F.col("is_volume_anomaly"))
+    flag = F.when(F.isnotnull("_correction_id"), inherited_flag).otherwise(F.col("is_volume_anomaly"))
     times = {name: column for name, column in event_time_columns().items() if name != "event_date"}
-    return winners.withColumns({"is_volume_anomaly": flag, **times}).select(SILVER.names)
+    return versions.withColumns({"is_volume_anomaly": flag, **times}).select(SILVER.names)
+
+
+def resolve(versions: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+    """Turn versions into silver rows, one per key. Copies must have been collapsed to a few per origin."""
+    is_correction = F.isnotnull("_correction_id")
+    newest_correction = [F.when(is_correction, F.col("_ingested_at")), "_correction_id"]
+    precedence = [*newest_correction, F.isnull("_replayed"), "_run_date", *tie_break]
+    ranked = Window.partitionBy(*LAYOUT).orderBy(*map(F.desc_nulls_last, precedence))
+    upload = F.concat_ws(" ", F.when(F.col("_replayed"), "replayed"), F.coalesce("_run_date", F.lit("adopted")))
+    origin = F.when(is_correction, "correction").otherwise(upload)
+
+    ranking = versions.withColumn("outranked_by", F.lag(origin).over(ranked))
+    best_per_origin = ranking.where(~F.col("outranked_by").eqNullSafe(origin))
+    weaker = F.collect_list(F.struct(*VERSION.names)).over(ranked.rowsBetween(1, Window.unboundedFollowing))
+    return as_silver(best_per_origin.withColumn("_superseded", weaker).where(F.isnull("outranked_by")))
 
 
-def upsert(silver: DataFrame, incoming: DataFrame, retract: Collection[str], tie_break: Sequence[str]) -> DataFrame:
-    """Silver rows with the ``incoming`` versions added, and the stored ones of the runs in ``retract`` taken out."""
-    kept = stored_versions(silver).where(F.isnull("_run_date") | ~F.col("_run_date").isin(list(retract)))
-    return resolve(kept.unionByName(incoming), tie_break)
+def lay_out(rows: DataFrame) -> DataFrame:
+    """Shuffle rows by ranges of ``LAYOUT``, which stay even when one date or tower is huge."""
+    return rows.repartitionByRange(*LAYOUT).sortWithinPartitions(*LAYOUT)
 
 
-def has_version_from(run_dates: Collection[str]) -> Column:
-    """A silver row shows, or overrules, a version from one of these runs; never null."""
-    runs = list(run_dates)
-    overrules = F.arrays_overlap("_superseded._run_date", F.lit(runs).cast("array<string>"))
-    return F.coalesce(F.col("_run_date").isin(runs) | overrules, F.lit(False))
+@dataclass(frozen=True)
+class Retraction:
+    """The stored versions to take out: those that these runs loaded, and if asked those replayed for them too."""
+
+    run_dates: Collection[str] = ()
+    with_replayed: bool = False
+
+    def covers(self, version: Column | DataFrame) -> Column:
+        """The version is one of them; never null."""
+        of_runs = F.coalesce(version["_run_date"].isin(list(self.run_dates)), F.lit(False))
+        return of_runs if self.with_replayed else of_runs & version["_replayed"].isNull()
+
+    def touches_row(self) -> Column:
+        """A silver row shows, or overrules, one of them."""
+        return F.exists(_all_versions(), self.covers) if self.run_dates else F.lit(False)
+
+
+def upsert(silver: DataFrame, incoming: DataFrame, retraction: Retraction, tie_break: Sequence[str]) -> DataFrame:
+    """Silver rows without the retracted versions and merged with the ``incoming`` rows, in one shuffle by ranges."""
+    stored = stored_versions(silver)
+    versions = stored.where(~retraction.covers(stored)).unionByName(stored_versions(incoming))
+    return resolve(versions.repartitionByRange(*LAYOUT), tie_break)
+
+
+def is_replayed() -> Column:
+    """A silver row was recovered from quarantine, whether or not it has been corrected since; never null."""
+    corrected = F.when(F.isnotnull("_correction_id"), F.get("_superseded", 0)["_replayed"])
+    return F.coalesce("_replayed", corrected, F.lit(False))
 
 
 def check_corrections(corrections: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -96,5 +131,10 @@ def newest_corrections(checked: DataFrame) -> DataFrame:
     return as_versions(per_key.select(*KEY, "newest.*", F.lit(CORRECTION_SOURCE).alias("_source_file")))
 
 
+def _all_versions() -> Column:
+    shown = F.struct(*VERSION.names)
+    return F.coalesce(F.array_prepend("_superseded", shown), F.array(shown))
+
+
 def _null(field) -> Column:
     return F.lit(None).cast(field.dataType).alias(field.name)

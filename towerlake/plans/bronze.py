@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
+from towerlake.plans import notices
+from towerlake.run_dates import to_date
 from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.landing import Upload
@@ -20,14 +22,20 @@ def land(lake: Lake, run_dates: Collection[str]) -> dict[str, State]:
     """
     uploads = lake.landing.uploads(run_dates)
     landed = _write(lake, [upload for upload in uploads if upload.header is not None])
-    states = dict.fromkeys(run_dates, State.MISSING)
-    states |= {upload.run_date: State.EMPTY for upload in uploads}
-    states |= dict.fromkeys(landed, State.LANDED)
-    for run_date in sorted(states.keys() - landed.keys()):
-        log.error("The upload for %s is %s", run_date, states[run_date])
-    written = {upload.run_date: upload.entry.modified_at for upload in uploads}
-    entries = [Progress(day, state, landed.get(day, 0), delivered_at=written.get(day)) for day, state in states.items()]
-    return lake.journal.record(Task.BRONZE, entries)
+    name = lake.settings.feed.file_name
+    entries = {day: Progress(day, State.MISSING, 0, error=f"{name(day)} has not arrived") for day in run_dates}
+    refusals = []
+    for upload in uploads:
+        day, written = upload.run_date, upload.entry.modified_at
+        if day in landed:
+            entries[day] = Progress(day, State.LANDED, landed[day], delivered_at=written)
+        else:
+            refusals.append(notices.Refusal(name(day), State.EMPTY, to_date(day)))
+            entries[day] = Progress(day, State.EMPTY, 0, delivered_at=written, error=refusals[-1].message)
+    for day in sorted(entries.keys() - landed.keys()):
+        log.error("Nothing was landed: %s", entries[day].error)
+    notices.post(lake, refusals)
+    return lake.journal.record(Task.BRONZE, entries.values())
 
 
 def _write(lake: Lake, uploads: list[Upload]) -> dict[str, int]:

@@ -1,14 +1,14 @@
 """Merging the small files that loads, late rows and replays leave in silver."""
 
 import math
-from itertools import accumulate
+from dataclasses import replace
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from towerlake.operators.versions import LAYOUT
 from towerlake.plans.concurrency import together
-from towerlake.schemas import KEY
 from towerlake.sources import files
 from towerlake.sources.lake import Lake
 from towerlake.sources.tables import Table
@@ -42,16 +42,15 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> list[st
         wanted = {date: count for date, count in scattered.items() if count < rewritten.get(date, math.inf)}
         if not wanted:
             return sorted(rewritten)
-        _rewrite(lake.silver, wanted)
+        # With one row group each, the files of the copy reach silver unsplit, without a second shuffle.
+        _rewrite(replace(lake.silver, row_group_bytes=max(2 * target_bytes, lake.silver.row_group_bytes)), wanted)
         rewritten |= wanted
 
 
 def _rewrite(table: Table, wanted: dict[str, int]) -> None:
-    def confirm_and_lay_out(copy: DataFrame) -> DataFrame:
-        _confirm(table.read(wanted), copy)
-        return _lay_out(copy, wanted)
-
-    table.rewrite(wanted, lambda rows: _lay_out(rows, wanted), clustered=True, finish=confirm_and_lay_out)
+    table.rewrite(
+        wanted, lambda rows: _lay_out(rows, wanted), clustered=True, confirm=partial(_confirm, table.read(wanted))
+    )
 
 
 def _wanted_files(table: Table, target_bytes: int) -> dict[str, int]:
@@ -62,12 +61,12 @@ def _wanted_files(table: Table, target_bytes: int) -> dict[str, int]:
 
 
 def _lay_out(rows: DataFrame, wanted: dict[str, int]) -> DataFrame:
-    """Deal each date's rows out to as many tasks as it should have files."""
-    *first_tasks, tasks = accumulate(wanted.values(), initial=0)
-    plan = pa.table({"event_date": list(wanted), "first_task": first_tasks, "files": list(wanted.values())})
-    per_date = rows.sparkSession.createDataFrame(plan).withColumn("event_date", F.col("event_date").cast("date"))
-    task = (F.col("first_task") + F.pmod(F.xxhash64(*KEY), "files")).cast("int")
-    return rows.join(per_date, "event_date").repartitionById(tasks, task)
+    """Sort the rows in silver's order. A date that fits one file gets a task; the others are cut into ranges."""
+    whole = [date for date, count in wanted.items() if count == 1]
+    position = F.array_position(F.lit(whole).cast("array<date>"), F.col("event_date"))
+    small = rows.where(position > 0).repartitionById(len(whole) or 1, (position - 1).cast("int"))
+    large = rows.where(position == 0).repartitionByRange(sum(wanted.values()) - len(whole) or 1, *LAYOUT)
+    return small.union(large).sortWithinPartitions(*LAYOUT)
 
 
 def _confirm(rows: DataFrame, copy: DataFrame) -> None:

@@ -35,10 +35,11 @@ _NEXT_LAYER = {
 
 
 class RunFailed(Exception):
-    """Some runs ended without getting through; ``states`` tells how each of them ended."""
+    """Some runs ended without getting through; ``states`` tells how each of them ended, and the message why."""
 
-    def __init__(self, states: dict[str, State]) -> None:
-        super().__init__(", ".join(f"{run_date}: {state}" for run_date, state in sorted(states.items())))
+    def __init__(self, states: dict[str, State], reasons: dict[str, str]) -> None:
+        described = (f"{day}: {state} ({reasons.get(day, 'see the log')})" for day, state in sorted(states.items()))
+        super().__init__("; ".join(described))
         self.states = states
 
 
@@ -47,7 +48,7 @@ def run_day(lake: Lake, run_date: str) -> None:
 
     Raises ``RunFailed`` if the upload is missing or empty, fails the gate, or a layer keeps failing.
     """
-    require_success(run_days(lake, [run_date]))
+    require_success(lake, run_days(lake, [run_date]))
 
 
 def run_days(lake: Lake, run_dates: Collection[str], stop_after: str = "gold") -> dict[str, State]:
@@ -60,16 +61,15 @@ def resume(lake: Lake, run_dates: Collection[str], stop_after: str = "gold") ->
     return _advance(lake, dict.fromkeys(run_dates) | lake.journal.states(run_dates), stop_after)
 
 
-def catch_up(lake: Lake, arrived: Collection[str] = ()) -> dict[str, State]:
-    """Run the uploads that have ``arrived`` or been replaced since their last run, and finish stopped runs.
+def catch_up(lake: Lake) -> dict[str, State]:
+    """Run the uploads that are new or have been replaced since their last run, and finish stopped runs.
 
     An upload that has been dealt with and has not changed is left alone, so a withdrawn one stays out.
     """
     seen = lake.journal.deliveries()
-    from_the_start = {*arrived}.difference(seen).union(lake.landing.changed_since(seen))
     states = lake.journal.states(seen)
     stopped = {day: state for day, state in states.items() if _NEXT_LAYER.get(state) in ("silver", "gold")}
-    return _advance(lake, stopped | dict.fromkeys(sorted(from_the_start)), "gold")
+    return _advance(lake, stopped | dict.fromkeys(lake.landing.new_or_changed(seen)), "gold")
 
 
 def backfill(lake: Lake, first: str, last: str) -> dict[str, State]:
@@ -92,15 +92,15 @@ def run_layer(lake: Lake, layer: str, run_dates: Collection[str]) -> dict[str, S
     return states
 
 
-def require_success(states: dict[str, State]) -> None:
+def require_success(lake: Lake, states: dict[str, State]) -> None:
     """Raise ``RunFailed`` for the runs that did not get through the layers they were sent to."""
     if failed := {run_date: state for run_date, state in states.items() if state not in SUCCESSES}:
-        raise RunFailed(failed)
+        raise RunFailed(failed, lake.journal.errors(failed))
 
 
-def require_no_error(states: dict[str, State]) -> None:
+def require_no_error(lake: Lake, states: dict[str, State]) -> None:
     """Raise ``RunFailed`` for the runs that broke down, as opposed to those whose upload was turned away."""
-    require_success({run_date: state for run_date, state in states.items() if state == State.ERROR})
+    require_success(lake, {run_date: state for run_date, state in states.items() if state == State.ERROR})
 
 
 def outcomes(lake: Lake, run_dates: Collection[str]) -> DataFrame:

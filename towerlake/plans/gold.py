@@ -1,19 +1,24 @@
-"""Publishing the hourly and daily tables, and their CSV reports."""
+"""Publishing the hourly and daily tables, and their CSV reports.
+
+Each date has one scope. At first its figures cover that day's own upload, so they do not move once sent out. A
+repair or a refresh widens the date to all its rows in silver, for good. The journal records this, and reruns,
+withdrawals and the audit all follow it.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.functions.dates import as_run_date, event_time_columns
-from towerlake.operators.metrics import daily_summary, hourly_metrics
-from towerlake.operators.versions import stored_versions
+from towerlake.operators.metrics import daily_summary, hours_and_days
+from towerlake.operators.versions import own_upload_rows
 from towerlake.plans.concurrency import together
 from towerlake.run_dates import to_event_date
 from towerlake.schemas import DAILY_GRAIN
 from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.reports import reported_dates, write_reports
+from towerlake.sources.scratch import checkpoint
 
 # Published figures have two decimals, and the order of addition can move the last one.
 _ROUNDING = 0.015
@@ -22,32 +27,30 @@ _ROUNDING = 0.015
 def publish(lake: Lake, run_dates: Collection[str]) -> dict[str, State]:
     """Publish both tables and both reports for those runs that silver has accepted. Others stay as they are.
 
-    The setting ``late_rows_in_gold`` decides whether only each upload's own day is published, or every date
-    that the uploads have touched.
+    With the setting ``late_rows_in_gold``, every date that the uploads have touched is widened first.
     """
     states = dict.fromkeys(run_dates, State.MISSING) | lake.journal.states(run_dates)
     ready = [run_date for run_date, state in states.items() if state in (State.ACCEPTED, State.PUBLISHED)]
-    own_days = [to_event_date(run_date) for run_date in ready]
     if lake.settings.late_rows_in_gold:
-        refresh(lake, {*own_days, *lake.journal.event_dates(ready)}, report=own_days)
-    else:
-        lake.silver.recover()
-        versions = stored_versions(lake.silver.read(own_days))
-        own_rows = versions.where(F.col("_run_date") == as_run_date(F.col("event_date")))
-        _replace_dates(lake, own_rows.withColumns(event_time_columns()), own_days)
-        export_reports(lake, own_days)
+        lake.journal.widen(lake.journal.event_dates(ready))
+    follow_uploads(lake, ready, report=[to_event_date(run_date) for run_date in ready])
     return states | lake.journal.record(Task.GOLD, [Progress(run_date, State.PUBLISHED) for run_date in ready])
 
 
+def follow_uploads(lake: Lake, run_dates: Collection[str], report: Collection[str] = ()) -> None:
+    """Recompute the dates whose scope takes in rows of these uploads: their own days, and widened ones."""
+    widened = lake.journal.widened_dates()
+    in_scope = widened.union(map(to_event_date, run_dates))
+    _recompute(lake, in_scope.intersection(lake.journal.event_dates(run_dates)), widened, report)
+
+
 def refresh(lake: Lake, event_dates: Collection[str], report: Collection[str] = ()) -> None:
-    """Recompute these dates of both tables from all their silver rows, dropping dates left without any.
+    """Widen these dates and recompute them in both tables, dropping dates left without rows.
 
     Reports are exported for the dates in ``report``, and again wherever one would otherwise go stale.
     """
-    lake.silver.recover()
-    _replace_dates(lake, lake.silver.read(event_dates), event_dates)
-    stale = set(event_dates).intersection(reported_dates(lake.spark, lake.reports_folder))
-    export_reports(lake, sorted(stale.union(report)))
+    lake.journal.widen(event_dates)
+    _recompute(lake, set(event_dates), set(event_dates), report)
 
 
 def export_reports(lake: Lake, event_dates: Collection[str]) -> None:
@@ -60,25 +63,36 @@ def export_reports(lake: Lake, event_dates: Collection[str]) -> None:
         )
 
 
-def stale_figures(lake: Lake, event_dates: Collection[str] | None = None) -> DataFrame:
+def stale_figures(lake: Lake, event_dates: Collection[str] | None = None, *, all_rows: bool = False) -> DataFrame:
     """The daily figures, of these dates or all, that no longer follow from silver: ``published`` and ``current``.
 
-    Gold falls behind when late rows, replayed rows or streamed corrections reach a day already published.
+    Gold falls behind when replayed rows or streamed corrections reach silver alone. Each date is judged by its
+    scope; with ``all_rows``, by what a refresh would publish, which takes in late rows too.
     """
+    dates = {*lake.silver.partitions(), *lake.daily.partitions()} if event_dates is None else set(event_dates)
+    in_scope = _rows_in_scope(lake, dates, dates if all_rows else lake.journal.widened_dates())
 
     def one_per_row(summary: DataFrame, value: str) -> DataFrame:
         return summary.unpivot(list(DAILY_GRAIN), None, "figure", value)
 
     published = one_per_row(lake.daily.read(event_dates), "published")
-    current = one_per_row(daily_summary(lake.silver.read(event_dates)), "current")
+    current = one_per_row(daily_summary(in_scope), "current")
     difference = F.abs(F.col("published") - F.col("current"))
     compared = published.join(current, [*DAILY_GRAIN, "figure"], "full")
     return compared.where(difference.isNull() | (difference > _ROUNDING))
 
 
-def _replace_dates(lake: Lake, measurements: DataFrame, event_dates: Collection[str]) -> None:
+def _rows_in_scope(lake: Lake, event_dates: set[str], widened: set[str]) -> DataFrame:
+    own = own_upload_rows(lake.silver.read(event_dates - widened))
+    return lake.silver.read(event_dates & widened).unionByName(own)
+
+
+def _recompute(lake: Lake, event_dates: set[str], widened: set[str], report: Collection[str]) -> None:
+    figures = checkpoint(hours_and_days(_rows_in_scope(lake, event_dates, widened)))
     together(
         lake.spark,
-        lambda: lake.hourly.replace(hourly_metrics(measurements), event_dates),
-        lambda: lake.daily.replace(daily_summary(measurements), event_dates),
+        lambda: lake.hourly.replace(figures.where(F.isnotnull("event_hour")), event_dates),
+        lambda: lake.daily.replace(figures.where(F.isnull("event_hour")), event_dates),
     )
+    stale = event_dates.intersection(reported_dates(lake.spark, lake.reports_folder))
+    export_reports(lake, sorted(stale.union(report)))

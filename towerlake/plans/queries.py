@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from towerlake.functions.dates import as_run_date
 from towerlake.operators.metrics import daily_summary, hourly_metrics, subtotals
-from towerlake.plans import bronze, daily, gold, repairs, silver
+from towerlake.operators.versions import is_replayed
+from towerlake.plans import bronze, daily, gold, history, notices, repairs, silver
 from towerlake.plans.compaction import compact_silver, file_counts
 from towerlake.plans.concurrency import together
 from towerlake.quality.landing import drifted_columns
@@ -25,6 +26,7 @@ from towerlake.sources.snapshot import (
     read_table,
     store_as_loaded,
 )
+from towerlake.sources.tables import distinct_dates
 
 _MEASURES = ("signal_strength", "data_volume_mb")
 
@@ -96,7 +98,7 @@ def silver_build(spark: SparkSession, snapshot: str) -> DataFrame:
     """Take all bronze uploads through the gate, and return the typed, flagged and deduplicated table."""
     lake = lake_reading(spark, snapshot, "bronze")
     silver.build(lake, lake.bronze.partitions())
-    rows = lake.silver.read().drop("_run_date", "_correction_id", "_superseded")
+    rows = lake.silver.read().drop("_run_date", "_correction_id", "_replayed", "_superseded")
     return rows.withColumn("tower_id", F.col("tower_id").cast("int"))
 
 
@@ -140,7 +142,7 @@ def report_export(spark: SparkSession, snapshot: str) -> DataFrame:
 def raw_to_gold_daily_run(spark: SparkSession, snapshot: str) -> DataFrame:
     """Do the daily run for every upload, from CSV file to report, and return all daily reports."""
     lake = lake_with_uploads(spark, snapshot)
-    daily.require_no_error(daily.run_days(lake, lake.landing.run_dates()))
+    daily.require_no_error(lake, daily.run_days(lake, lake.landing.run_dates()))
     return read_reports(lake.daily, lake.reports_folder).select(lake.daily.schema.names)
 
 
@@ -149,7 +151,7 @@ def backfill_run_outcomes(spark: SparkSession, snapshot: str) -> DataFrame:
     lake = lake_with_uploads(spark, snapshot)
     delivered = lake.landing.run_dates()
     states = daily.backfill(lake, delivered[0], delivered[-1]) if delivered else {}
-    daily.require_no_error(states)
+    daily.require_no_error(lake, states)
     return daily.outcomes(lake, states)
 
 
@@ -161,7 +163,7 @@ def resume_stopped_run(spark: SparkSession, snapshot: str) -> DataFrame:
     settings = lake_with_uploads(spark, snapshot).settings
     for stop_after in daily.LAYERS:
         lake = Lake(spark, settings)
-        daily.require_no_error(daily.resume(lake, lake.landing.run_dates(), stop_after))
+        daily.require_no_error(lake, daily.resume(lake, lake.landing.run_dates(), stop_after))
     return lake.hourly.read()
 
 
@@ -216,7 +218,7 @@ def gold_refresh_after_corrections(spark: SparkSession, snapshot: str) -> DataFr
 def stale_gold_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     """Publish gold, merge corrections into silver alone, and list the published figures that are now out of date."""
     lake = lake_with_silver(spark, snapshot)
-    lake.daily.replace(daily_summary(lake.silver.read()))
+    gold.refresh(lake, lake.silver.partitions())
     repairs.merge_corrections(lake, read_table(spark, snapshot, "late_corrections"), delivery="backlog")
     return gold.stale_figures(lake)
 
@@ -229,6 +231,42 @@ def quarantine_replay(spark: SparkSession, snapshot: str) -> DataFrame:
     return account
 
 
+def reprocess_keeping_repairs(spark: SparkSession, snapshot: str, withdrawn: str = "20240305") -> DataFrame:
+    """Load, replay, correct and withdraw, then reprocess bronze; return the daily table with its repaired rows."""
+    lake = lake_reading(spark, snapshot, "bronze", late_rows_in_gold=True)
+    lake.silver.append(read_table(spark, snapshot, "silver_rows"))
+    gold.refresh(lake, lake.silver.partitions())
+    gold.publish(lake, silver.build(lake, lake.bronze.partitions()))
+    repaired = read_table(spark, snapshot, "repaired_rows")
+    lake.quarantine.replace(repaired)
+    _, replayed_dates = repairs.replay_quarantine(lake, distinct_dates(repaired, "_run_date"))
+    gold.refresh(lake, replayed_dates)
+    repairs.apply_corrections(lake, read_table(spark, snapshot, "late_corrections"), "backlog")
+    repairs.withdraw(lake, withdrawn)
+
+    restarted = Lake(spark, lake.settings)
+    repairs.reprocess(restarted)
+    counts = F.count_if(is_replayed()).alias("replayed_rows"), F.count("_correction_id").alias("corrected_rows")
+    return restarted.daily.read().join(restarted.silver.read().groupBy(*DAILY_GRAIN).agg(*counts), list(DAILY_GRAIN))
+
+
+def daily_report_time_travel(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Record the versions of the daily report up to the latest load, add that load, and return the history."""
+    lake = lake_reading(spark, snapshot, "silver")
+    latest = lake.silver.read().agg(F.unix_micros(F.max("_ingested_at"))).first()[0]
+    history.record_loads(lake, F.unix_micros("_ingested_at") < F.lit(latest))
+    history.record_new_loads(lake)
+    return lake.daily_history.read()
+
+
+def refused_upload_notices(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Put every file of the landing folder before the gate, and return the notice stored for each refused one."""
+    lake = lake_with_uploads(spark, snapshot)
+    notices.post_misnamed(lake)
+    daily.require_no_error(lake, daily.run_days(lake, lake.landing.run_dates(), stop_after="silver"))
+    return lake.notices.read().drop("notice_id")
+
+
 def silver_compaction(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store silver with separate files for each upload, compact it, and describe each date afterwards."""
     lake = empty_lake(spark)

@@ -1,23 +1,32 @@
-"""Putting published data right: corrections, replayed rows, withdrawals and full rebuilds."""
+"""Putting published data right: corrections, replayed rows, withdrawals, reprocessing and full rebuilds.
+
+Corrections and replayed rows are not in bronze, so they are recorded in a table of their own before they reach
+silver. Withdrawals are recorded in the journal. No later load or rebuild undoes any of them.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from towerlake.functions.dates import event_time_columns
 from towerlake.operators.gate import collapse_copies
 from towerlake.operators.row_rules import check_rows, is_valid, rejected_rows, trim_regions, valid_rows
-from towerlake.operators.versions import as_versions, check_corrections, newest_corrections
+from towerlake.operators.skew import narrow
+from towerlake.operators.versions import Retraction, as_silver, as_versions, check_corrections, newest_corrections
 from towerlake.plans import gold, silver
 from towerlake.plans.concurrency import together
 from towerlake.schemas import KEY
+from towerlake.sources import files
 from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import checkpoint
 from towerlake.sources.tables import distinct_dates
 
 
+class BronzeUnavailable(Exception):
+    """Bronze is not where the settings say. Nothing has been written."""
+
+
 def merge_corrections(lake: Lake, corrections: DataFrame, delivery: str) -> list[str]:
     """Upsert corrections into silver and return the event dates they fall on.
 
@@ -31,8 +40,9 @@ def merge_corrections(lake: Lake, corrections: DataFrame, delivery: str) -> list
     together(
         lake.spark,
         lambda: lake.rejected_corrections.replace(unusable, [delivery]),
-        lambda: silver.patch(lake, newest, event_dates),
+        lambda: _record(lake, newest, event_dates),
     )
+    silver.merge(lake, as_silver(newest), event_dates)
     return event_dates
 
 
@@ -50,26 +60,29 @@ def apply_corrections(lake: Lake, corrections: DataFrame, delivery: str) -> list
 def replay_quarantine(lake: Lake, run_dates: Collection[str]) -> tuple[DataFrame, list[str]]:
     """Check quarantined rows again after they were repaired, and add the recovered ones to silver.
 
-    Stored rows are never overwritten, and only rows that are still bad stay in quarantine. Returns the fate
-    of all rows, counted per run date, and the event dates of the valid ones, whose gold needs a refresh.
+    A recovered row never overwrites a loaded one, but stands in if that is withdrawn. Only rows that are still bad
+    stay in quarantine. Returns the fate of all rows, counted per run date, and the event dates of the valid ones,
+    whose gold needs a refresh.
     """
-    lake.silver.recover()
-    lake.quarantine.recover()
     checked = checkpoint(check_rows(lake.quarantine.read(run_dates).drop("_dq_reason"), lake.settings.thresholds))
-    valid = trim_regions(valid_rows(checked)).withColumn("is_volume_anomaly", F.lit(False))
-    reached = silver.dates_reached(as_versions(valid))
+    as_stored = {"tower_id": F.col("tower_id").cast("long"), "is_volume_anomaly": F.lit(False)}
+    valid = trim_regions(valid_rows(checked)).withColumns(as_stored)
+    pairs = as_versions(valid).select("_run_date", F.col("event_date").cast("string")).distinct()
+    reached = dict(pairs.groupBy("_run_date").agg(F.collect_list("event_date")).collect())
     lake.journal.record(Task.REPLAY, [Progress(day, event_dates=dates) for day, dates in reached.items()])
     event_dates = sorted(set().union(*reached.values()))
 
-    stored = lake.silver.read(event_dates).select(*KEY, F.lit(True).alias("is_stored"))
+    stored = narrow(lake.silver.read(event_dates), valid, F.xxhash64(*KEY)).select(*KEY, F.lit(True).alias("is_stored"))
     is_latest = F.col("_run_date") == F.max("_run_date").over(Window.partitionBy(*KEY))
     recovered = checkpoint(
-        collapse_copies(valid.withColumn("tower_id", F.col("tower_id").cast("long")), lake.settings.tie_break)
+        collapse_copies(valid, lake.settings.tie_break)
         .join(stored, list(KEY), "left")
         .fillna({"is_stored": False})
         .withColumn("is_new", ~F.col("is_stored") & is_latest)
     )
-    lake.silver.append(recovered.where("is_new").withColumns(event_time_columns()))
+    versions = as_versions(recovered.withColumn("_replayed", F.lit(True)))
+    _record(lake, versions, event_dates)
+    silver.merge_repairs(lake, versions)
     lake.quarantine.rewrite(run_dates, lambda _: rejected_rows(checked))
     return _account(checked, recovered), event_dates
 
@@ -81,21 +94,55 @@ def withdraw(lake: Lake, run_date: str) -> list[str]:
     """
     event_dates = lake.journal.event_dates([run_date])
     if event_dates:
-        silver.patch(lake, as_versions(lake.silver.empty()), event_dates, retract=[run_date])
-        gold.refresh(lake, event_dates)
         lake.journal.record(Task.WITHDRAWAL, [Progress(run_date, State.WITHDRAWN)])
+        silver.merge(lake, lake.silver.empty(), event_dates, Retraction([run_date], with_replayed=True))
+        gold.follow_uploads(lake, [run_date])
     return event_dates
 
 
+def reprocess(lake: Lake) -> dict[str, State]:
+    """Take every upload in bronze through the gate again, and republish its dates from all their rows.
+
+    Withdrawn uploads stay out. Repairs stay, and so do earlier loads whose uploads bronze does not hold.
+    Raises ``BronzeUnavailable`` if bronze is absent.
+    """
+    states = silver.build(lake, _landed(lake) - _withdrawn(lake))
+    gold.refresh(lake, lake.journal.event_dates(states))
+    return _published(lake, states)
+
+
 def rebuild(lake: Lake) -> dict[str, State]:
-    """Recompute silver and gold from bronze alone, leaving no stale partition.
+    """Discard silver and gold, and recompute them from bronze and the recorded repairs, leaving no stale partition.
 
-    Withdrawn uploads stay out. Corrections and replayed rows are not in bronze and have to be applied again.
+    Withdrawn uploads stay out. Raises ``BronzeUnavailable`` if bronze is absent, or empty while silver is not.
     """
-    landed = lake.bronze.partitions()
-    withdrawn = {day for day, state in lake.journal.states(landed).items() if state == State.WITHDRAWN}
-    states = silver.build(lake, [day for day in landed if day not in withdrawn], from_scratch=True)
+    landed, withdrawn = _landed(lake), _withdrawn(lake)
+    if not landed and lake.silver.partitions():
+        raise BronzeUnavailable(f"{lake.bronze.path} holds no upload, so a rebuild would erase silver")
+    states = silver.build(lake, landed - withdrawn, from_scratch=True)
+    recorded = lake.repairs.read()
+    silver.merge_repairs(lake, recorded.where(~Retraction(withdrawn, with_replayed=True).covers(recorded)))
     gold.refresh(lake, {*lake.silver.partitions(), *lake.hourly.partitions(), *lake.daily.partitions()})
+    return _published(lake, states)
+
+
+def _record(lake: Lake, versions: DataFrame, event_dates: list[str]) -> None:
+    """Keep those repairs that are not on record yet, and have gold cover all rows of their dates."""
+    lake.journal.widen(event_dates)
+    lake.repairs.append(versions.subtract(lake.repairs.read(event_dates)))
+
+
+def _landed(lake: Lake) -> set[str]:
+    if not files.exists(lake.spark, lake.bronze.path):
+        raise BronzeUnavailable(f"there is no bronze table at {lake.bronze.path}")
+    return set(lake.bronze.partitions())
+
+
+def _withdrawn(lake: Lake) -> set[str]:
+    return {day for day, state in lake.journal.states().items() if state == State.WITHDRAWN}
+
+
+def _published(lake: Lake, states: dict[str, State]) -> dict[str, State]:
     accepted = (day for day, state in states.items() if state == State.ACCEPTED)
     return states | lake.journal.record(Task.GOLD, [Progress(day, State.PUBLISHED) for day in accepted])
 

@@ -3,19 +3,22 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from towerlake.operators.events import check_events
-from towerlake.operators.gate import Judgement, collapse_copies, dataset_findings, judge
+from towerlake.operators.gate import Judgement, count_copies, dataset_findings, judge, separate_copies
 from towerlake.operators.skew import fits_broadcast
-from towerlake.operators.versions import as_versions, has_version_from, resolve, stored_versions, upsert
+from towerlake.operators.versions import Retraction, as_silver, as_versions, lay_out, resolve, upsert
+from towerlake.plans import notices
 from towerlake.plans.concurrency import together
+from towerlake.run_dates import to_date
 from towerlake.schemas import KEY
 from towerlake.sources.event_log import append_events
 from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
-from towerlake.sources.scratch import spill, temporary_folder
+from towerlake.sources.scratch import checkpoint, spill, temporary_folder
+from towerlake.sources.tables import distinct_dates
 
 log = logging.getLogger(__name__)
 
@@ -23,22 +26,34 @@ log = logging.getLogger(__name__)
 def build(lake: Lake, run_dates: Collection[str], *, from_scratch: bool = False) -> dict[str, State]:
     """Check the uploads, log the results, quarantine bad rows and merge the good ones into silver.
 
-    An accepted upload replaces whatever was loaded for its run date before, and erases no other rows.
-    An upload that fails leaves only its log events. ``from_scratch`` discards all earlier silver rows.
+    An accepted upload replaces whatever was loaded for its run date before, and erases no other rows, nor any
+    repair. An upload that fails leaves only its log events and a notice. ``from_scratch`` discards all earlier
+    silver rows.
     """
     judgement = judge_uploads(lake, run_dates)
+    verdicts = judgement.verdicts.collect()
+    refusals = {each["_run_date"]: _refusal(lake, each) for each in verdicts if each.verdict != State.ACCEPTED}
     with temporary_folder(lake.spark, "silver") as folder:
-        collapsed, _ = together(
+        (single, repeated), *_ = together(
             lake.spark,
-            lambda: spill(collapse_copies(judgement.admitted(), lake.settings.tie_break), f"{folder}/rows"),
+            lambda: separate_copies(spill(judgement.admitted(), f"{folder}/rows"), lake.settings.tie_break),
             lambda: quarantine_rejects(lake, judgement),
+            lambda: notices.post(lake, refusals.values(), judgement.accepted),
         )
         kept_rows, _ = together(
             lake.spark,
-            lambda: _load(lake, as_versions(collapsed), judgement.accepted, from_scratch),
-            lambda: append_events(check_events(judgement, dataset_findings(collapsed)), lake.log_folder),
+            lambda: _load(lake, as_versions(single), as_versions(repeated), judgement.accepted, from_scratch),
+            lambda: append_events(check_events(judgement, dataset_findings(single.union(repeated))), lake.log_folder),
         )
-    return lake.journal.record(Task.SILVER, _progress(run_dates, judgement, kept_rows))
+
+    entries = {day: Progress(day, State.MISSING, 0, error=f"bronze has no rows for {day}") for day in run_dates}
+    for each in verdicts:
+        day = each["_run_date"]
+        kept, error = (None, refusals[day].message) if day in refusals else (kept_rows.get(day, 0), None)
+        entries[day] = Progress(day, State(each.verdict), each.landed_rows, each.rejected_rows, kept, error=error)
+    for day in sorted(entries.keys() - judgement.accepted):
+        log.error("The upload for %s stays out of silver: %s", day, entries[day].error)
+    return lake.journal.record(Task.SILVER, entries.values())
 
 
 def judge_uploads(lake: Lake, run_dates: Collection[str] | None = None) -> Judgement:
@@ -49,7 +64,7 @@ def judge_uploads(lake: Lake, run_dates: Collection[str] | None = None) -> Judge
 def dry_run(lake: Lake, run_dates: Collection[str] | None = None) -> DataFrame:
     """The events that loading these uploads would log, without loading or logging anything."""
     judgement = judge_uploads(lake, run_dates)
-    return check_events(judgement, dataset_findings(collapse_copies(judgement.admitted())))
+    return check_events(judgement, dataset_findings(count_copies(judgement.admitted())))
 
 
 def quarantine_rejects(lake: Lake, judgement: Judgement) -> None:
@@ -57,61 +72,68 @@ def quarantine_rejects(lake: Lake, judgement: Judgement) -> None:
     lake.quarantine.replace(judgement.rejected(), judgement.accepted)
 
 
-def merge(lake: Lake, incoming: DataFrame, event_dates: Collection[str], retract: Collection[str] = ()) -> None:
-    """Rewrite these dates of silver with the ``incoming`` versions and without those of the runs in ``retract``.
+def merge(lake: Lake, incoming: DataFrame, event_dates: Collection[str], retraction: Retraction = Retraction()) -> None:
+    """Add the ``incoming`` silver rows to the table, after taking out the retracted versions.
 
-    ``event_dates`` must include every date of ``incoming``. All other dates are neither read nor written.
+    ``event_dates`` must include every date of both. A date is rewritten only if one of its stored rows changes;
+    on all other dates the rows go into new files beside the old ones. While the keys that arrive on stored dates
+    are few enough to broadcast, no unaffected row is shuffled.
     """
-    tie_break = lake.settings.tie_break
-    lake.silver.recover()
-    if set(event_dates).isdisjoint(lake.silver.partitions()):
-        lake.silver.replace(resolve(incoming, tie_break), clustered=True)
-    else:
-        lake.silver.rewrite(event_dates, lambda stored: upsert(stored, incoming, retract, tie_break), clustered=True)
-
-
-def patch(lake: Lake, incoming: DataFrame, event_dates: Collection[str], retract: Collection[str] = ()) -> None:
-    """A ``merge`` of one version per key. If they are few enough to broadcast, unaffected rows skip the shuffle."""
-    keys = incoming.select(*KEY)
-    if not fits_broadcast(keys):
-        merge(lake, incoming, event_dates, retract)
-        return
-
-    def change(stored: DataFrame) -> DataFrame:
-        marked = stored.join(F.broadcast(keys.withColumn("is_incoming", F.lit(True))), list(KEY), "left")
-        affected = F.isnotnull("is_incoming") | has_version_from(retract)
-        changed = upsert(marked.where(affected), incoming, retract, lake.settings.tie_break)
-        return marked.where(~affected).drop("is_incoming").unionByName(changed)
-
-    lake.silver.rewrite(event_dates, change, clustered=True)
-
-
-def dates_reached(versions: DataFrame) -> dict[str, list[str]]:
-    """The event dates on which each run date has rows."""
-    pairs = versions.select("_run_date", "event_date").distinct()
-    return dict(pairs.groupBy("_run_date").agg(F.collect_list(F.col("event_date").cast("string"))).collect())
-
-
-def _load(lake: Lake, incoming: DataFrame, run_dates: list[str], from_scratch: bool) -> dict[str, int]:
-    """Store the versions of accepted uploads and count the keys that silver then holds for each."""
-    reached = dates_reached(incoming).items()
+    table, tie_break = lake.silver, lake.settings.tie_break
+    table.recover()
+    changing = []
+    if stored_dates := set(event_dates).intersection(table.partitions()):
+        keys = incoming.where(table.within(stored_dates)).select(*KEY, F.lit(True).alias("arrives"))
+        few = fits_broadcast(keys)
+        affected = F.isnotnull("arrives") | retraction.touches_row()
+
+        def marked(stored: DataFrame) -> DataFrame:
+            return stored.join(F.broadcast(keys) if few else keys, list(KEY), "left")
+
+        def change(stored: DataFrame) -> DataFrame:
+            arriving = incoming.where(table.within(changing))
+            if not few:
+                return upsert(stored, arriving, retraction, tie_break)
+            changed = upsert(marked(stored).where(affected), arriving, retraction, tie_break)
+            return marked(stored).where(~affected).drop("arrives").unionByName(changed)
+
+        if changing := distinct_dates(marked(table.read(stored_dates)).where(affected), "event_date"):
+            table.rewrite(changing, change, clustered=True)
+    if set(event_dates).difference(changing):
+        table.append(lay_out(incoming.where(~table.within(changing))), clustered=True)
+
+
+def merge_repairs(lake: Lake, versions: DataFrame) -> None:
+    """Merge corrections or replayed rows that the lake has on record. Those already in silver change nothing."""
+    if event_dates := distinct_dates(versions, "event_date"):
+        merge(lake, checkpoint(resolve(versions, lake.settings.tie_break)), event_dates)
+
+
+def _load(lake: Lake, single: DataFrame, repeated: DataFrame, run_dates: list[str], anew: bool) -> dict[str, int]:
+    """Store the versions of accepted uploads, and return the number of different keys in each upload."""
+    place = ["_run_date", "event_date"]
+    keys = single.select(place).union(repeated.select(*place, *KEY).distinct().select(place))
+    per_date = keys.groupBy(place).count().groupBy("_run_date")
+    uploads = per_date.agg(F.collect_list(F.col("event_date").cast("string")), F.sum("count")).collect()
     # Recorded before silver changes, so that any later attempt knows where this one may have left rows.
-    lake.journal.record(Task.SILVER, [Progress(day, State.MERGING, event_dates=dates) for day, dates in reached])
-    event_dates = lake.journal.event_dates(run_dates)
-    if from_scratch:
-        lake.silver.replace(resolve(incoming, lake.settings.tie_break), lake.silver.partitions(), clustered=True)
+    lake.journal.record(Task.SILVER, [Progress(day, State.MERGING, event_dates=dates) for day, dates, _ in uploads])
+
+    incoming = as_silver(single).unionByName(checkpoint(resolve(repeated, lake.settings.tie_break)))
+    if anew:
+        lake.silver.replace(lay_out(incoming), lake.silver.partitions(), clustered=True)
     else:
-        merge(lake, incoming, event_dates, retract=run_dates)
-    return dict(stored_versions(lake.silver.read(event_dates)).groupBy("_run_date").count().collect())
-
-
-def _progress(run_dates: Collection[str], judgement: Judgement, kept_rows: dict[str, int]) -> list[Progress]:
-    entries = {run_date: Progress(run_date, State.MISSING, landed_rows=0) for run_date in run_dates}
-    verdicts = judgement.verdicts.select("_run_date", "verdict", "landed_rows", "rejected_rows")
-    for run_date, verdict, landed, rejected in verdicts.collect():
-        kept = kept_rows.get(run_date, 0) if verdict == State.ACCEPTED else None
-        entries[run_date] = Progress(run_date, State(verdict), landed, rejected, kept)
-    for entry in entries.values():
-        if entry.state != State.ACCEPTED:
-            log.error("The upload for %s stays out of silver: %s", entry.run_date, entry.state)
-    return list(entries.values())
+        event_dates = lake.journal.event_dates(run_dates)
+        merge(lake, incoming, event_dates, Retraction(run_dates))
+        if lake.repairs.partitions() and (reinstated := lake.journal.ever_withdrawn(run_dates)):
+            merge_repairs(lake, lake.repairs.read(event_dates).where(F.col("_run_date").isin(reinstated)))
+    return {day: count for day, _, count in uploads}
+
+
+def _refusal(lake: Lake, verdict: Row) -> notices.Refusal:
+    if verdict.verdict == State.NAME_FAILED:
+        return notices.Refusal(verdict.file, notices.MISNAMED)
+    upload = verdict.file, verdict.verdict, to_date(verdict["_run_date"])
+    if verdict.verdict == State.SCHEMA_FAILED:
+        return notices.Refusal(*upload, missing_columns=",".join(verdict.missing))
+    limit = lake.settings.thresholds.max_rejected_fraction
+    return notices.Refusal(*upload, total_rows=verdict.total_rows, rejected_rows=verdict.rejected_rows, threshold=limit)

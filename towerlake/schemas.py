@@ -12,6 +12,11 @@ def _column(name: str, data_type: T.DataType, comment: str) -> T.StructField:
     return T.StructField(name, data_type, metadata={"comment": comment})
 
 
+def without_comments(schema: T.StructType) -> T.StructType:
+    """The schema for data files, each of which would otherwise repeat the comments in its footer."""
+    return T.StructType([T.StructField(field.name, field.dataType) for field in schema])
+
+
 _SOURCE_FILE = _column("_source_file", T.StringType(), "Upload that delivered the row")
 _INGESTED_AT = _column("_ingested_at", T.TimestampType(), "When the row was landed")
 _RUN_DATE = _column("_run_date", T.StringType(), "Date in the name of the upload, as YYYYMMDD")
@@ -25,6 +30,7 @@ _FLAG = _column("is_volume_anomaly", T.BooleanType(), "The volume is an outlier
 _EVENT_DATE = _column("event_date", T.DateType(), "UTC date of the measurement")
 _EVENT_HOUR = _column("event_hour", T.IntegerType(), "UTC hour of the measurement, 0 to 23")
 _CORRECTION = _column("_correction_id", T.LongType(), "Correction that supplied the measures, if any")
+_REPLAYED = _column("_replayed", T.BooleanType(), "True if the row was recovered from quarantine")
 
 _RAW = [_column(name, T.StringType(), f"The {name} field as delivered") for name in FEED_COLUMNS]
 _LINEAGE = [_SOURCE_FILE, _INGESTED_AT, _RUN_DATE]
@@ -49,7 +55,9 @@ QUARANTINE = T.StructType([*_RAW, *_LINEAGE, _DQ_REASON])
 
 CLEAN_ROWS = T.StructType([*_MEASUREMENT, _EVENT_DATE, _EVENT_HOUR, *_LINEAGE])
 
-VERSION = T.StructType([_SIGNAL, _VOLUME, _FLAG, *_LINEAGE, _CORRECTION])
+VERSION = T.StructType([_SIGNAL, _VOLUME, _FLAG, *_LINEAGE, _CORRECTION, _REPLAYED])
+
+REPAIRS = T.StructType([_TOWER, _REGION, _SECONDS, _EVENT_DATE, *VERSION])
 
 SILVER = T.StructType(
     [
@@ -60,7 +68,8 @@ SILVER = T.StructType(
         _EVENT_HOUR,
         *_LINEAGE,
         _CORRECTION,
-        _column("_superseded", T.ArrayType(VERSION), "Versions this row overrules, strongest first"),
+        _REPLAYED,
+        _column("_superseded", T.ArrayType(without_comments(VERSION)), "Versions this row overrules, strongest first"),
     ]
 )
 
@@ -84,3 +93,28 @@ DAILY = T.StructType(
         _column("anomalous_measurements", T.LongType(), "Number of measurements with an outlying volume"),
     ]
 )
+
+DAILY_HISTORY = T.StructType(
+    [
+        _EVENT_DATE,
+        _REGION,
+        _column("version_number", T.IntegerType(), "Counts from 1 for each date and region"),
+        _column("valid_from", T.TimestampType(), "Time of the load that brought this version"),
+        _column("valid_to", T.TimestampType(), "Start of the next version; null for the current one"),
+        *(field for field in DAILY if field.name not in DAILY_GRAIN),
+    ]
+)
+
+NOTICES = T.StructType(
+    [
+        _column("file_name", T.StringType(), "The refused upload"),
+        _column("run_date", T.DateType(), "Date in its name; null if it is misnamed"),
+        _column("cause", T.StringType(), "misnamed, empty, schema_failed or gate_failed"),
+        _column("missing_columns", T.StringType(), "Required columns that its header lacks, comma-separated"),
+        _column("total_rows", T.LongType(), "Its rows, if too many were rejected"),
+        _column("rejected_rows", T.LongType(), "Those of them that break a rule"),
+        _column("threshold", T.DoubleType(), "The share of rejected rows that was allowed"),
+        _column("message", T.StringType(), "The error that its run fails with"),
+        _column("notice_id", T.StringType(), "Digest of the file name"),
+    ]
+)

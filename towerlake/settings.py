@@ -39,6 +39,10 @@ class Feed:
         if self.file_pattern.count("{date}") != 1:
             raise ValueError("file_pattern must contain {date} exactly once")
 
+    def file_name(self, run_date: str) -> str:
+        """The name of a date's upload."""
+        return self.file_pattern.replace("{date}", run_date)
+
     @property
     def name_regex(self) -> str:
         """An unanchored pattern, valid in Python and in Spark, whose only group is the date."""
@@ -73,8 +77,8 @@ class Settings:
     ``tie_break`` picks among an upload's rows with the same key: the greatest value wins, column by column.
 
     ``late_rows_in_gold`` chooses what a daily run publishes. When false, a day's figures cover that day's
-    own upload, so they do not move once sent out. When true, every date the upload touches is recomputed
-    from all of silver.
+    own upload, so they do not move once sent out, unless a repair or refresh has reached the day. When true, every
+    date the upload touches is recomputed from all of silver.
     """
 
     paths: Paths

@@ -11,7 +11,7 @@ from towerlake.sources import files
 from towerlake.sources.lake import Lake
 from towerlake.sources.tables import Table
 
-_BOOKKEEPING = {"_header", "_extra", "_run_date", "_correction_id", "_superseded"}
+_BOOKKEEPING = {"_header", "_extra", "_run_date", "_correction_id", "_replayed", "_superseded"}
 
 
 def register_tables(lake: Lake, database: str) -> list[str]:

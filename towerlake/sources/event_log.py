@@ -88,7 +88,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines below a folder as a stream. Each attempt logs to new files, so none is read twice."""
     files.make_folder(spark, folder)
-    return _named(spark.readStream.text(folder, recursiveFileLookup=True))
+    return _named(spark.readStream.options(**files.EVERY_FILE).text(folder))
 
 
 def _named(text: DataFrame) -> DataFrame:

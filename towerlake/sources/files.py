@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # Spark's binaryFile source lists files as rows, and opens none as long as the content is not selected.
 LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
+# By default a file stream passes over files that are a week older than the newest it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The journal: an append-only record of how far each run date has come.
 
-It is what lets a stopped run be resumed, and it remembers which event dates each upload has reached.
+It is what lets a stopped run be resumed. It also remembers which event dates each upload has reached, and on
+which dates gold covers all rows rather than the day's own upload.
 """
 
 from collections.abc import Iterable
@@ -61,13 +62,14 @@ class Task(StrEnum):
     GOLD = "build_gold"
     REPLAY = "replay_quarantine"
     WITHDRAWAL = "withdraw"
+    WIDENING = "widen_gold"
 
 
 @dataclass(frozen=True)
 class Progress:
     """One journal entry, with what the step knows. Without a ``state`` it leaves the run where it was."""
 
-    run_date: str
+    run_date: str | None
     state: State | None = None
     landed_rows: int | None = None
     rejected_rows: int | None = None
@@ -113,12 +115,37 @@ class Journal:
             F.col("recorded_at").alias("ended_at"),
         )
 
-    def states(self, run_dates: Iterable[str]) -> dict[str, State]:
-        """The last state that each run date reached. An error leaves a run where it was."""
-        reached = self.read(run_dates).where(F.col("state") != State.ERROR.value)
-        latest = reached.groupBy("run_date").agg(F.max_by("state", "recorded_at"))
+    def states(self, run_dates: Iterable[str] | None = None) -> dict[str, State]:
+        """The last state that each run date reached. An error leaves a run where it was.
+
+        A withdrawal stands until the upload is landed or merged again, however many attempts fail meanwhile.
+        """
+        state, withdrawn = F.col("state"), State.WITHDRAWN.value
+        decides = state.isin(withdrawn, State.LANDED.value, State.MERGING.value)
+        stands = F.max_by(state, F.when(decides, F.col("recorded_at"))) == withdrawn
+        reached = self.read(run_dates).where(state != State.ERROR.value).groupBy("run_date")
+        latest = reached.agg(F.when(stands, withdrawn).otherwise(F.max_by(state, "recorded_at")))
         return {run_date: State(state) for run_date, state in latest.collect()}
 
+    def ever_withdrawn(self, run_dates: Iterable[str]) -> list[str]:
+        """Those of the run dates that have been withdrawn at some time, even if they have been loaded since."""
+        return distinct_dates(self.read(run_dates).where(F.col("state") == State.WITHDRAWN.value), "run_date")
+
+    def errors(self, run_dates: Iterable[str]) -> dict[str, str]:
+        """What went wrong in the last step of those run dates whose last step failed."""
+        latest = self.read(run_dates).groupBy("run_date").agg(F.max_by("error", "recorded_at"))
+        return {run_date: error for run_date, error in latest.collect() if error}
+
+    def widened_dates(self) -> set[str]:
+        """The event dates whose gold figures cover all rows of silver."""
+        entries = self.read().where(F.col("task") == Task.WIDENING.value)
+        return {date for (dates,) in entries.select("event_dates").collect() for date in dates}
+
+    def widen(self, event_dates: Iterable[str]) -> None:
+        """From now on, gold covers all rows of these dates."""
+        if new := sorted(set(event_dates) - self.widened_dates()):
+            self.record(Task.WIDENING, [Progress(None, event_dates=new)])
+
     def deliveries(self) -> dict[str, datetime]:
         """For each run date whose upload has been looked at, when that version of the file was written."""
         seen = self.read().where(F.isnotnull("delivered_at"))

@@ -25,9 +25,14 @@ class Lake:
         self.rejected_corrections = Table(
             spark, f"{paths.quarantine}/corrections", schemas.REJECTED_CORRECTIONS, ("delivery",)
         )
+        self.notices = Table(spark, f"{paths.logs}/notices", schemas.NOTICES, ("notice_id",), summary=True)
+        self.repairs = Table(spark, f"{paths.state}/repairs", schemas.REPAIRS, BY_EVENT_DATE)
         self.silver = Table(spark, paths.silver, schemas.SILVER, BY_EVENT_DATE)
         self.hourly = Table(spark, f"{paths.gold}/region_hourly_metrics", schemas.HOURLY, BY_EVENT_DATE, summary=True)
         self.daily = Table(spark, f"{paths.gold}/region_daily_summary", schemas.DAILY, BY_EVENT_DATE, summary=True)
+        self.daily_history = Table(
+            spark, f"{paths.gold}/region_daily_history", schemas.DAILY_HISTORY, BY_EVENT_DATE, summary=True
+        )
         self.reports_folder = f"{paths.gold}/reports"
         self.log_folder = f"{paths.logs}/validation"
         self.journal = Journal(spark, f"{paths.state}/journal")

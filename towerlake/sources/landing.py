@@ -1,14 +1,14 @@
 """The landing folder: finding the daily uploads and reading them as text.
 
 An upload is a headed CSV file. A large one may instead be a folder of that name, holding parts that all
-start with the same header.
+start with the same header. Such a folder has arrived only once its sender has added a ``_SUCCESS`` file.
 """
 
 import csv
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -16,15 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from towerlake.functions.uploads import field_value, is_blank, split_fields
+from towerlake.operators.projection import evaluate_once
 from towerlake.run_dates import is_run_date
 from towerlake.schemas import FEED_COLUMNS
 from towerlake.settings import Feed
 from towerlake.sources import files
 
-# Spark gives up on a line with more fields than this; its default is too low for a garbled line.
-_MAX_FIELDS = 1_000_000
-# No text holds this run of control characters, so as a separator it leaves each line in one piece.
-_NO_SEPARATOR = "\x1c\x1d\x1e\x1f"
+COMPLETE = "_SUCCESS"
 
 _LISTING = pa.schema({"file_name": pa.string(), "arrived_at": pa.timestamp("us", "UTC"), "header_line": pa.string()})
 
@@ -50,30 +49,23 @@ class Landing:
         """The dates that have an upload. Files with any other name are ignored."""
         return sorted(self._daily_entries())
 
-    def placeholders(self) -> list[str]:
-        """The dates whose upload is a file without any bytes."""
-        return sorted(day for day, entry in self._daily_entries().items() if not (entry.is_folder or entry.size))
+    def misnamed(self) -> list[str]:
+        """The names in the folder that are not those of a day's upload."""
+        return sorted(name for name in files.names(self.spark, self.path) if not self._run_date(name))
 
     def uploads(self, run_dates: Iterable[str]) -> list[Upload]:
         """The uploads that exist for these dates."""
         found = self._daily_entries()
         return [Upload(day, found[day], self._header(found[day])) for day in sorted(found.keys() & run_dates)]
 
-    def changed_since(self, deliveries: Mapping[str, datetime]) -> list[str]:
-        """Those of the run dates whose upload is no longer the one written at the given time."""
-        found = self._daily_entries()
-        return sorted(day for day in found.keys() & deliveries.keys() if found[day].modified_at != deliveries[day])
+    def new_or_changed(self, deliveries: Mapping[str, datetime]) -> list[str]:
+        """The run dates whose upload is not among ``deliveries``, or no longer the one written at that time."""
+        return sorted(day for day, entry in self._daily_entries().items() if entry.modified_at != deliveries.get(day))
 
     def read(self, uploads: Iterable[Upload]) -> DataFrame:
-        """The data lines of uploads that have a header, as bronze rows without ``_ingested_at``.
-
-        Spark assigns CSV fields by position, so uploads share a scan only if they share a header.
-        """
-        alike = defaultdict(list)
-        for upload in uploads:
-            alike[upload.header, upload.entry.is_folder].append(files.literally(upload.entry.path))
-        scans = (self._scan(paths, header, in_parts) for (header, in_parts), paths in alike.items())
-        return reduce(DataFrame.unionByName, scans)
+        """The data lines of uploads that have a header, as bronze rows without ``_ingested_at``."""
+        scans = self._scans((upload.entry, upload.header) for upload in uploads)
+        return reduce(DataFrame.unionByName, (self._parse(lines, header) for lines, header in scans))
 
     def listing(self) -> DataFrame:
         """``file_name``, ``arrived_at`` and ``header_line`` of everything delivered, whatever its name."""
@@ -87,54 +79,72 @@ class Landing:
 
     def lines(self) -> DataFrame:
         """``line_id``, ``file_name`` and ``line_text`` of the non-blank lines below those files' headers."""
-        delivered = self._delivered()
-
-        def scan(in_parts: bool) -> DataFrame:
-            paths = [files.literally(entry.path) for entry in delivered if entry.is_folder == in_parts]
-            lines = self.spark.read.csv(paths, "line_text string", sep=_NO_SEPARATOR, quote="", header=True)
-            return lines.select(_upload_name(in_parts).alias("file_name"), "line_text")
-
-        return scan(False).union(scan(True)).select(F.monotonically_increasing_id().alias("line_id"), "*")
+        scans = self._scans((entry, self._header(entry)) for entry in self._delivered())
+        nothing = self.spark.createDataFrame([], "file_name string, line_text string").limit(0)
+        lines = reduce(DataFrame.union, (lines for lines, _ in scans), nothing)
+        return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
     def _delivered(self) -> list[files.Entry]:
-        return [entry for entry in files.entries(self.spark, self.path) if not entry.is_hidden]
+        """The files, and the complete folders with the time of their marker."""
+        delivered = []
+        for entry in files.entries(self.spark, self.path):
+            if not entry.is_hidden:
+                markers = files.entries(self.spark, f"{entry.path}/{COMPLETE}") if entry.is_folder else [entry]
+                delivered += [replace(entry, modified_at=marker.modified_at) for marker in markers]
+        return delivered
 
     def _daily_entries(self) -> dict[str, files.Entry]:
-        found = {}
-        for entry in self._delivered():
-            match = re.fullmatch(self.feed.name_regex, entry.name)
-            if match and is_run_date(match[1]):
-                found[match[1]] = entry
-        return found
+        return {day: entry for entry in self._delivered() if (day := self._run_date(entry.name))}
+
+    def _run_date(self, name: str) -> str | None:
+        match = re.fullmatch(self.feed.name_regex, name)
+        return match[1] if match and is_run_date(match[1]) else None
 
     def _header(self, entry: files.Entry) -> str | None:
         data_file = files.first_data_file(self.spark, entry.path)
         return files.first_line(self.spark, data_file.path) if data_file else None
 
-    def _scan(self, paths: list[str], header: str, in_parts: bool) -> DataFrame:
-        names = next(csv.reader([header])) or [""]
-        # Drifted names may repeat, differ only in case or be no identifiers, so they are read by position.
-        fields = [
-            name if name in FEED_COLUMNS and names.index(name) == position else f"_field{position}"
-            for position, name in enumerate(names)
-        ]
-        extra = {name: fields[names.index(name)] for name in names if name not in FEED_COLUMNS}
-        lines = self.spark.read.csv(
-            paths,
-            schema=", ".join(f"`{field}` string" for field in fields),
-            header=bool(header.strip()),
-            escape='"',
-            maxColumns=_MAX_FIELDS,
+    def _scans(self, headed: Iterable[tuple[files.Entry, str | None]]) -> list[tuple[DataFrame, str]]:
+        """The data lines of the entries, in one scan for each header."""
+        alike = defaultdict(list)
+        for entry, header in headed:
+            if header is not None:
+                alike[header, entry.is_folder].append(files.literally(entry.path))
+        return [(self._data_lines(paths, header, in_parts), header) for (header, in_parts), paths in alike.items()]
+
+    def _data_lines(self, paths: list[str], header: str, in_parts: bool) -> DataFrame:
+        """``file_name`` and ``line_text`` of every line but the blank ones and each file's first.
+
+        Spark's CSV reader would also skip lines of tabs or control characters, and fail on very wide ones. A text
+        scan does not number its lines, so those equal to the header are counted, and all but one per file return.
+        """
+        text = F.col("line_text")
+        lines = self.spark.read.text(paths).select(
+            _upload_name(in_parts).alias("file_name"),
+            F.make_valid_utf8("value").alias("line_text"),
+            "_metadata.file_path",
+            "_metadata.file_block_start",
         )
-        extra_map = F.create_map([item for name, field in extra.items() for item in (F.lit(name), field)])
-        upload = _upload_name(in_parts)
-        date_position = self.feed.file_pattern.index("{date}") + 1
-        return lines.select(
-            *(F.col(name) if name in names else F.lit(None).cast("string").alias(name) for name in FEED_COLUMNS),
-            upload.alias("_source_file"),
-            F.substring(upload, date_position, 8).alias("_run_date"),
+        filled = lines.where(~is_blank(text))
+        surplus = (F.col("count") - (F.col("file_block_start") == 0).cast("int")).cast("int")
+        headers = filled.where(text == header).groupBy(lines.columns).count()
+        repeats = headers.select("file_name", F.explode(F.array_repeat(text, surplus)))
+        return filled.where(text != header).select("file_name", text).union(repeats)
+
+    def _parse(self, lines: DataFrame, header: str) -> DataFrame:
+        names = next(csv.reader([header])) or [""]
+
+        def value(name: str) -> Column:
+            return field_value(F.get("fields", names.index(name))) if name in names else F.lit(None).cast("string")
+
+        drifted = (name for name in dict.fromkeys(names) if name not in FEED_COLUMNS)
+        extra = F.create_map([item for name in drifted for item in (F.lit(name), value(name))])
+        return evaluate_once(lines, fields=split_fields(F.col("line_text"), len(names))).select(
+            *(value(name).alias(name) for name in FEED_COLUMNS),
+            F.col("file_name").alias("_source_file"),
+            F.substring("file_name", self.feed.file_pattern.index("{date}") + 1, 8).alias("_run_date"),
             F.lit(header).alias("_header"),
-            extra_map.cast("map<string,string>").alias("_extra"),
+            extra.cast("map<string,string>").alias("_extra"),
         )
 
 

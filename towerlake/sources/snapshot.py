@@ -4,11 +4,9 @@ Analyses read a snapshot in place, or the same tables from a working lake. Jobs
 a new lake restored from the snapshot, which itself never changes. The README lists the tables.
 """
 
-import math
 from dataclasses import replace
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from towerlake.operators.skew import choose_join
@@ -16,15 +14,14 @@ from towerlake.settings import Feed, Paths, Settings, Thresholds
 from towerlake.sources import files
 from towerlake.sources.event_log import read_lines
 from towerlake.sources.lake import Lake
-from towerlake.sources.scratch import new_folder, temporary_folder
+from towerlake.sources.landing import COMPLETE
+from towerlake.sources.scratch import checkpoint, new_folder, temporary_folder
 from towerlake.sources.tables import Table
 
 Source = str | Lake
 
 PART_BYTES = 32 * 2**20
-
-_LAYOUT = pa.schema({"file_name": pa.string(), "number": pa.int32(), "parts": pa.int32(), "row_count": pa.int64()})
-_HEADERS = pa.schema({"number": pa.int32(), "part": pa.int32(), "line_text": pa.string()})
+_ROWS_PER_TASK = 5_000_000
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -80,15 +77,11 @@ def lake_with_uploads(spark: SparkSession, snapshot: str) -> Lake:
 
 def store_as_loaded(rows: DataFrame, silver: Table) -> None:
     """Store silver rows the way appending loads leave them: each upload has its own files on every date."""
-    spark = silver.spark
-    with temporary_folder(spark, "_restore", parent=silver.path) as staging:
-        by_upload = rows.withColumn("upload", F.xxhash64("_source_file")).hint("rebalance", "event_date", "upload")
-        by_upload.write.partitionBy("event_date", "upload").parquet(f"{staging}/rows")
-        for day in files.entries(spark, f"{staging}/rows"):
-            for upload in files.entries(spark, day.path) if day.is_folder else ():
-                for part in files.entries(spark, upload.path):
-                    prefix = upload.name.replace("=", "")
-                    files.put(spark, part.path, f"{silver.path}/{day.name}/{prefix}-{part.name}")
+    sizes = rows.groupBy("_source_file").agg(F.count("*").alias("row_count"))
+    uploads = checkpoint(_allot_tasks(sizes, "_source_file", F.col("row_count") / _ROWS_PER_TASK))
+    task = F.col("first_task") + F.pmod(F.xxhash64("tower_id", "unix_timestamp"), "tasks")
+    placed = choose_join(uploads, ["_source_file"])(rows, uploads)
+    silver.append(placed.repartitionById(uploads.agg(F.sum("tasks")).first()[0] or 1, task.cast("int")), clustered=True)
 
 
 def restore_uploads(spark: SparkSession, snapshot: str, folder: str) -> None:
@@ -105,58 +98,52 @@ def restore_logs(spark: SparkSession, snapshot: str, folder: str) -> None:
 def restore_files(listing: DataFrame, lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
     """Write a text file for each listed ``file_name``: its ``header_line``, then its lines by ``line_id``.
 
-    A file without a header has no bytes. A file above ``part_bytes`` becomes a folder of parts, each with
-    the header, so that no task has to write a large upload alone.
+    A file without a header has no bytes. A file above ``part_bytes`` is delivered the way a sender delivers a large
+    upload: as a marked folder of consecutive parts, each with the header, so that no task writes it alone.
     """
     spark = listing.sparkSession
     sizes = lines.groupBy("file_name").agg(
-        F.count("*").alias("row_count"), F.sum(F.octet_length("line_text") + 1).alias("size")
+        F.count("*").alias("row_count"),
+        F.sum(F.octet_length("line_text") + 1).alias("size"),
+        F.min("line_id").cast("double").alias("first_line"),
+        F.max("line_id").cast("double").alias("last_line"),
     )
-    layout = [
-        row.asDict() | {"number": number, "parts": math.ceil((row.size or 1) / part_bytes)}
-        for number, row in enumerate(listing.join(sizes, "file_name", "left").collect())
-    ]
-    if unsafe := [file["file_name"] for file in layout if not _is_plain_name(file["file_name"])]:
+    described = listing.select("file_name", "header_line").join(sizes, "file_name", "left").fillna({"size": 1})
+    layout = _allot_tasks(described, "file_name", F.col("size") / part_bytes).toArrow()
+    if unsafe := [name for name in layout["file_name"].to_pylist() if name in ("", ".", "..") or "/" in name]:
         raise ValueError(f"not plain file names: {unsafe}")
     files.make_folder(spark, folder)
     with temporary_folder(spark, "_restore", parent=folder) as staging:
-        filled = [file for file in layout if file["header_line"] is not None]
-        _write_parts(lines, filled, f"{staging}/parts")
-        for file in layout:
-            _assemble(spark, f"{staging}/parts/number={file['number']}", f"{folder}/{file['file_name']}")
-
-
-def _is_plain_name(name: str) -> bool:
-    return name not in ("", ".", "..") and "/" not in name
-
-
-def _write_parts(lines: DataFrame, layout: list[dict], folder: str) -> None:
-    spark = lines.sparkSession
-    headers = [
-        {"number": file["number"], "part": part, "line_text": file["header_line"]}
-        for file in layout
-        for part in range(file["parts"])
-    ]
-    numbering = spark.createDataFrame(pa.Table.from_pylist(layout, _LAYOUT))
-    placed = choose_join(numbering, ["file_name"])(lines, numbering)
+        filled = spark.createDataFrame(layout).where(F.isnotnull("header_line"))
+        _write_parts(lines, filled, sum(layout["tasks"].to_pylist()) or 1, f"{staging}/parts")
+        for file in layout.to_pylist():
+            staged, target = f"{staging}/parts/first_task={file['first_task']}", f"{folder}/{file['file_name']}"
+            if file["header_line"] is None:
+                files.write_text(spark, target)
+            elif file["tasks"] == 1:
+                files.put(spark, files.first_data_file(spark, staged).path, target)
+            else:
+                files.put(spark, staged, target)
+                files.write_text(spark, f"{target}/{COMPLETE}")
+
+
+def _allot_tasks(per_file: DataFrame, name: str, load: Column) -> DataFrame:
+    """Give each file as many ``tasks`` of its own as its load calls for, numbered from ``first_task``."""
+    allotted = per_file.withColumn("tasks", F.ceil(load))
+    return allotted.withColumn("first_task", F.sum("tasks").over(Window.orderBy(name)) - F.col("tasks"))
+
+
+def _write_parts(lines: DataFrame, layout: DataFrame, tasks: int, folder: str) -> None:
+    progress = F.try_divide(F.col("line_id") - F.col("first_line"), F.col("last_line") - F.col("first_line"))
+    part = F.least(F.floor(progress * F.col("tasks")), F.col("tasks") - 1).alias("part")
+    placed = choose_join(layout, ["file_name"])(lines, layout).select("first_task", part, "line_id", "line_text")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
     (
-        placed.select("number", F.pmod(F.hash("line_id"), "parts").alias("part"), "line_id", "line_text")
-        .unionByName(spark.createDataFrame(pa.Table.from_pylist(headers, _HEADERS)), allowMissingColumns=True)
-        .repartition(sum(file["parts"] for file in layout) or 1, "number", "part")
-        .sortWithinPartitions("number", "part", F.asc_nulls_first("line_id"))
-        .drop("line_id")
+        placed.union(layout.select("first_task", every_part, F.lit(None), "header_line"))
+        .repartitionById(tasks, (F.col("first_task") + F.col("part")).cast("int"))
+        .sortWithinPartitions("first_task", F.asc_nulls_first("line_id"))
+        .select("first_task", "line_text")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("number", "part")
+        .partitionBy("first_task")
         .text(folder)
     )
-
-
-def _assemble(spark: SparkSession, staged: str, target: str) -> None:
-    parts = [files.first_data_file(spark, entry.path) for entry in files.entries(spark, staged)]
-    if not parts:
-        files.write_text(spark, target)
-    elif len(parts) == 1:
-        files.put(spark, parts[0].path, target)
-    else:
-        for number, part in enumerate(parts):
-            files.put(spark, part.path, f"{target}/part-{number:05d}")

@@ -4,12 +4,14 @@ import dataclasses
 import json
 import logging
 from collections.abc import Callable, Iterable
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from towerlake.schemas import without_comments
 from towerlake.sources import files
 from towerlake.sources.scratch import temporary_folder
 
@@ -45,6 +47,7 @@ class Table:
     Partition values are passed as text. Columns that files or written frames lack are null, so the schema
     can grow without rewriting old partitions. An unpartitioned file or folder can be read, but not written.
     A ``summary`` table has partitions whose size does not grow with the feed, each kept in a single file.
+    Readers split a Parquet file only between row groups, so one below ``row_group_bytes`` stays in one piece.
     """
 
     spark: SparkSession
@@ -53,6 +56,7 @@ class Table:
     partition_by: tuple[str, ...]
     file_format: str = "parquet"
     summary: bool = False
+    row_group_bytes: int = dataclasses.field(default=128 * 2**20, compare=False)
 
     @property
     def name(self) -> str:
@@ -60,28 +64,40 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The partition values present."""
-        return sorted(self._folders()) or distinct_dates(self.read(), self.partition_by[0])
+        stored = self._folders().keys()
+        for staged in self._stopped_rewrites():
+            stored = stored - set(staged._covered()) | staged._folders().keys()
+        return sorted(stored) or (distinct_dates(self.read(), self.partition_by[0]) if self._is_flat() else [])
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all partitions, or of the given ones without even listing the others."""
-        folders = self._folders()
-        if folders:
-            wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-            return self._scan([folders[value] for value in sorted(wanted)])
-        rows = self._scan([self.path] if files.first_data_file(self.spark, self.path) else [])
-        if partitions is None:
-            return rows
+        """The rows of all partitions, or of the given ones without even listing the others.
+
+        Where a rewrite has stopped halfway, its staged copy is read in place of the partitions that it covers.
+        """
+        folders, stopped = self._folders(), self._stopped_rewrites()
+        partitions = None if partitions is None else list(partitions)
+        if not folders and not stopped:
+            rows = self._scan([self.path] if self._is_flat() else [])
+            return rows if partitions is None else rows.where(self.within(partitions))
+        wanted = folders.keys() if partitions is None else folders.keys() & partitions
+        for staged in stopped:
+            wanted -= {*staged._covered(), *staged._folders()}
+        rows = self._scan([folders[value] for value in sorted(wanted)])
+        return reduce(DataFrame.union, (staged.read(partitions) for staged in stopped), rows)
+
+    def within(self, partitions: Iterable[str]) -> Column:
+        """A row belongs to one of these partitions."""
         column = self.schema[self.partition_by[0]]
-        return rows.where(F.col(column.name).isin([F.lit(text).cast(column.dataType) for text in partitions]))
+        return F.col(column.name).isin([F.lit(text).cast(column.dataType) for text in partitions])
 
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""
         return self._conform(self.spark.range(0).select().limit(0))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows in new files."""
         self.recover()
-        self._writer(rows, clustered=False).mode("append").save(self.path)
+        self._writer(rows, clustered).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), *, clustered: bool = False) -> None:
         """Overwrite the partitions that ``rows`` fall in, and those of ``partitions`` even if none do.
@@ -98,30 +114,42 @@ class Table:
         change: Transformation,
         *,
         clustered: bool = False,
-        finish: Transformation = lambda staged: staged,
+        confirm: Callable[[DataFrame], None] = lambda staged: None,
     ) -> None:
         """Replace partitions by what ``change`` makes of their rows, so that a stop at any point loses nothing.
 
         Spark drops a partition's old files before it moves the new ones in. The result is therefore staged
-        first and kept until the table has it. ``finish`` may rearrange the staged rows, or raise to refuse them.
+        first and kept until the table has it. ``confirm`` sees the staged rows, and may raise to refuse them.
         """
         self.recover()
         partitions = sorted(partitions)
         with temporary_folder(self.spark, "staged", self._rewrites, keep_if_marked=_READY) as folder:
             staged = dataclasses.replace(self, path=folder)
             staged._writer(change(self.read(partitions)), clustered).save(folder, mode="append")
-            rows = finish(staged.read())
+            rows = staged.read()
+            confirm(rows)
             files.write_text(self.spark, f"{folder}/{_PARTITIONS}", json.dumps(partitions))
             files.write_text(self.spark, f"{folder}/{_READY}")
-            self._apply(folder, rows)
+            self._apply(staged, rows)
 
     def recover(self) -> None:
         """Complete a rewrite that stopped halfway. Every write starts with this."""
-        for folder in (entry.path for entry in files.entries(self.spark, self._rewrites)):
-            marks = files.names(self.spark, folder)
-            if _READY in marks and _APPLIED not in marks:
-                self._apply(folder, dataclasses.replace(self, path=folder).read())
-                log.warning("Completed a stopped rewrite of %s; %s is no longer needed", self.name, folder)
+        for staged in self._stopped_rewrites():
+            self._apply(staged, staged.read())
+            log.warning("Completed a stopped rewrite of %s; %s is no longer needed", self.name, staged.path)
+
+    def _stopped_rewrites(self) -> list["Table"]:
+        """The staged copies that are complete but have not been applied."""
+        marks = {entry.path: files.names(self.spark, entry.path) for entry in files.entries(self.spark, self._rewrites)}
+        stopped = (folder for folder, names in marks.items() if _READY in names and _APPLIED not in names)
+        return [dataclasses.replace(self, path=folder) for folder in stopped]
+
+    def _covered(self) -> list[str]:
+        """The partitions that this staged copy replaces, even where it has no rows."""
+        return json.loads(files.first_line(self.spark, f"{self.path}/{_PARTITIONS}"))
+
+    def _is_flat(self) -> bool:
+        return files.first_data_file(self.spark, self.path) is not None
 
     @property
     def _rewrites(self) -> str:
@@ -140,14 +168,15 @@ class Table:
         if not paths:
             return self.empty()
         options = self._options if paths == [self.path] else self._options | {"basePath": self.path}
-        return self.spark.read.load(paths, self.file_format, self.schema, **options).select(self.schema.names)
+        rows = self.spark.read.load(paths, self.file_format, without_comments(self.schema), **options)
+        return rows.select(self.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         return rows.select(
             [
                 (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in self.schema
+                for field in without_comments(self.schema)
             ]
         )
 
@@ -158,12 +187,12 @@ class Table:
         elif not clustered:
             # Unlike a repartition, a rebalance splits a huge partition over many tasks.
             rows = rows.hint("rebalance", self.partition_by[0])
-        return rows.write.format(self.file_format).options(**self._options).partitionBy(*self.partition_by)
+        writer = rows.write.format(self.file_format).option("parquet.block.size", self.row_group_bytes)
+        return writer.options(**self._options).partitionBy(*self.partition_by)
 
-    def _apply(self, folder: str, rows: DataFrame) -> None:
-        partitions = json.loads(files.first_line(self.spark, f"{folder}/{_PARTITIONS}"))
-        self._overwrite(rows, partitions, clustered=True)
-        files.write_text(self.spark, f"{folder}/{_APPLIED}")
+    def _apply(self, staged: "Table", rows: DataFrame) -> None:
+        self._overwrite(rows, staged._covered(), clustered=True)
+        files.write_text(self.spark, f"{staged.path}/{_APPLIED}")
 
     def _overwrite(self, rows: DataFrame, partitions: Iterable[str], clustered: bool) -> None:
         folders = self._folders()

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from towerlake.sources.event_log import events_in
 from towerlake.sources.lake import Lake
+from towerlake.sources.scratch import checkpoint
 from towerlake.sources.tables import Table, distinct_dates
 from towerlake.streaming.runner import start, stream_table
 
 # The last check of a run; logging it means that every gate was passed.
 FINAL_CHECK = "volume_anomaly_zscore"
 
-_MILESTONES = "run_month date, batch long, run_date date, check_name string, failed boolean, logged_at timestamp_ltz"
+_MILESTONES = "run_date date, check_name string, failed boolean, logged_at timestamp_ltz, run_month date"
 _ALERTS = (
     "run_date date, check_name string, failures long, first_failed_at timestamp_ltz, "
     "last_failed_at timestamp_ltz, resolved_at timestamp_ltz, run_month date"
@@ -33,15 +34,17 @@ def track_alerts(lines: DataFrame, lake: Lake, interval: str | None = None) -> S
     failed = (F.col("status") == "FAIL").alias("failed")
     events = events_in(lines).select("run_date", "check_name", failed, "logged_at")
     milestones = events.where(F.col("failed") | (F.col("check_name") == FINAL_CHECK))
-    writer = milestones.writeStream.foreachBatch(lambda batch, batch_id: update_alerts(lake, batch, batch_id))
+    writer = milestones.writeStream.foreachBatch(lambda batch, _: update_alerts(lake, batch))
     return start(writer, lake, "alerts", interval)
 
 
-def update_alerts(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    """File the batch's failures and completions under its id, and derive their months' alerts anew."""
-    history = stream_table(lake, "run_milestones", _MILESTONES, "run_month", "batch", summary=True)
-    history.replace(batch.withColumns({"run_month": F.trunc("run_date", "month"), "batch": F.lit(batch_id)}))
-    milestones = history.read(distinct_dates(history.read().where(F.col("batch") == batch_id), "run_month"))
+def update_alerts(lake: Lake, batch: DataFrame) -> None:
+    """Fold the batch's failures and completions into their months' files, and derive those months' alerts anew."""
+    history = stream_table(lake, "run_milestones", _MILESTONES, "run_month", summary=True)
+    batch = checkpoint(batch.withColumn("run_month", F.trunc("run_date", "month")))
+    months = distinct_dates(batch, "run_month")
+    history.rewrite(months, lambda known: known.unionByName(batch).distinct())
+    milestones = history.read(months)
 
     failing = milestones.where("failed").groupBy("run_month", "run_date", "check_name")
     failures = failing.agg(

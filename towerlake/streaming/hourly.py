@@ -10,6 +10,9 @@ from towerlake.sources.lake import Lake
 from towerlake.sources.tables import Table
 from towerlake.streaming.runner import start, stream_table
 
+BATCHES_PER_FOLD = 32
+
+_TOWER_HOUR = [*HOURLY_GRAIN, "tower_id"]
 _SUBTOTALS = (
     "event_date date, batch long, event_hour int, region string, tower_id long, "
     "volume double, signal_millionths double, measurements long, anomalies long"
@@ -30,15 +33,27 @@ def track_hourly_metrics(silver: DataFrame, lake: Lake, interval: str | None = N
 def update_hours(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Store the batch's subtotals per hour and tower, and recompute its hours from those of all batches.
 
-    Subtotals are filed under the batch id, so a repeated batch overwrites its own.
+    Subtotals carry the batch id, so a repeated batch adds only those that it had not stored yet. Now and then those
+    of earlier batches are folded together, so that a date keeps few files and about one row per hour and tower.
     """
-    table = live_hourly_metrics(lake)
-    history = stream_table(lake, "tower_hours", _SUBTOTALS, "event_date", "batch")
-    history.replace(batch.groupBy(*HOURLY_GRAIN, "tower_id").agg(*subtotals()).withColumn("batch", F.lit(batch_id)))
-
+    table, history = live_hourly_metrics(lake), stream_table(lake, "tower_hours", _SUBTOTALS, "event_date")
     hour = F.unix_date("event_date") * 24 + F.col("event_hour")
     reached = batch.select("event_date", "event_hour").distinct().select(F.col("event_date").cast("string"), hour)
     hours = reached.collect()
     event_dates, changed = {date for date, _ in hours}, hour.isin([number for _, number in hours])
+
+    stored_before = history.read(event_dates).where(F.col("batch") == batch_id)
+    added = batch.groupBy(*_TOWER_HOUR).agg(*subtotals()).join(stored_before, _TOWER_HOUR, "left_anti")
+    history.append(added.withColumn("batch", F.lit(batch_id)))
+    if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+        history.rewrite(event_dates, lambda stored: _fold(stored, batch_id))
+
     recomputed = history.read(event_dates).where(changed).groupBy(*HOURLY_GRAIN).agg(*figures_from_subtotals())
     table.rewrite(event_dates, lambda stored: stored.where(~changed).unionByName(recomputed.select(HOURLY.names)))
+
+
+def _fold(history: DataFrame, batch_id: int) -> DataFrame:
+    """Add up the subtotals of all batches but the current one, which alone can still be repeated."""
+    current = F.when(F.col("batch") == batch_id, F.col("batch")).alias("batch")
+    sums = (F.sum(name).alias(name) for name in history.columns if name not in (*_TOWER_HOUR, "batch"))
+    return history.groupBy(*_TOWER_HOUR, current).agg(*sums)

@@ -3,36 +3,27 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from towerlake.plans import daily, repairs
-from towerlake.sources import files
+from towerlake.plans import daily, notices, repairs
 from towerlake.sources.lake import Lake
-from towerlake.sources.tables import distinct_dates
-from towerlake.streaming.runner import start
+from towerlake.streaming.runner import start, ticks
 
 
 def ingest_on_arrival(lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Watch the landing folder and take each new upload through to gold, late rows included.
+    """Watch the landing folder and take each new or re-sent upload through to gold, late rows included.
 
-    The gate needs an upload as a whole, so the stream carries only file names. Empty, misnamed and refused
-    uploads do not stop it; a breakdown does, so that the batch is repeated. Spark reports each path once, so
-    files sent again under the same name are looked for at the start and with every new arrival.
+    Every batch compares the folder with the journal. Spark's file source would not do: it reports a name only once,
+    and never sees a folder's completion marker. Empty, misnamed and refused uploads get a notice and do not stop
+    the stream; a breakdown does, so that the batch is repeated.
     """
     lake = Lake(lake.spark, replace(lake.settings, late_rows_in_gold=True))
-    spark, landing = lake.spark, lake.landing
-    label = F.regexp_extract("path", rf"/{landing.feed.name_regex}(?:/[^/]+)?\z", 1).alias("run_date")
-
-    def run_arrived(arrivals: DataFrame, _batch_id: int) -> None:
-        # Spark counts a zero-byte file as seen without listing it. Once in the journal, it is noticed when filled.
-        named = {*distinct_dates(arrivals.select(label), "run_date"), *landing.placeholders()}
-        daily.require_no_error(daily.catch_up(lake, named.intersection(landing.run_dates())))
-
-    files.make_folder(spark, landing.path)
-    daily.require_no_error(daily.catch_up(lake))
-    listing = spark.readStream.load(landing.path, "binaryFile", files.LISTING_SCHEMA, recursiveFileLookup=True)
-    return start(listing.select("path").writeStream.foreachBatch(run_arrived), lake, "uploads", interval)
+
+    def run_arrived(_tick: DataFrame, _batch_id: int) -> None:
+        notices.post_misnamed(lake)
+        daily.require_no_error(lake, daily.catch_up(lake))
+
+    return start(ticks(lake.spark).writeStream.foreachBatch(run_arrived), lake, "landing", interval)
 
 
 def upsert_corrections(

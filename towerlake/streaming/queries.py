@@ -1,33 +1,52 @@
 """The streaming jobs, each fed a snapshot in several deliveries with a restart between them."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from towerlake.schemas import KEY
+from towerlake.functions.uploads import date_in_name
+from towerlake.plans import repairs
+from towerlake.schemas import DAILY_GRAIN, KEY
 from towerlake.sources import files
-from towerlake.sources.scratch import temporary_folder
+from towerlake.sources.lake import Lake
+from towerlake.sources.scratch import checkpoint, temporary_folder
 from towerlake.sources.snapshot import empty_lake, lake_with_silver, read_table, restore_uploads
-from towerlake.streaming import alerts, hourly, loads, rows, sessions
+from towerlake.streaming import alerts, deadlines, hourly, loads, rows, sessions
 from towerlake.streaming.runner import replay
 
 
 def stream_ingest_on_arrival(spark: SparkSession, snapshot: str) -> DataFrame:
     """Let the uploads reach a watched landing folder in two waves, and return the daily gold table."""
     lake = empty_lake(spark)
-    listing = read_table(spark, snapshot, "upload_files").orderBy("arrived_at", "file_name")
-    names = [file.file_name for file in listing.collect()]
-    with temporary_folder(spark, "outbox") as outbox:
-        restore_uploads(spark, snapshot, outbox)
-        for wave in (names[: len(names) // 2], names[len(names) // 2 :]):
-            for name in wave:
-                files.put(spark, f"{outbox}/{name}", f"{lake.landing.path}/{name}")
-            loads.ingest_on_arrival(lake).awaitTermination()
+    _deliver_in_waves(lake, snapshot)
     return lake.daily.read()
 
 
+def stream_redelivery_to_gold(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Publish bronze, then watch uploads arrive of which some replace a day; return gold with its earlier counts."""
+    lake = empty_lake(spark)
+    lake.bronze.append(read_table(spark, snapshot, "bronze_rows"))
+    repairs.rebuild(lake)
+    before = checkpoint(lake.daily.read().select(*DAILY_GRAIN, F.col("measurement_count").alias("previous_count")))
+    _deliver_in_waves(lake, snapshot)
+    return lake.daily.read().join(before, list(DAILY_GRAIN), "left").fillna({"previous_count": 0})
+
+
+def stream_overdue_upload_alerts(
+    spark: SparkSession,
+    snapshot: str,
+    first_date: date = date(2024, 4, 5),
+    now: datetime = datetime(2024, 4, 28, 12, tzinfo=UTC),
+) -> DataFrame:
+    """Follow the arrivals, and return an alert for each day since ``first_date`` that was overdue by ``now``."""
+    lake = empty_lake(spark)
+    job = partial(deadlines.track_deadlines, first_date=first_date, clock=lambda: now)
+    replay(read_table(spark, snapshot, "upload_files"), F.col("arrived_at"), lake, [job])
+    return deadlines.overdue_table(lake).read().drop("run_month")
+
+
 def stream_row_routing(spark: SparkSession, snapshot: str) -> DataFrame:
     """Send each raw row to the clean output or the quarantine, and count both by upload and reason."""
     lake = empty_lake(spark)
@@ -83,3 +102,24 @@ def stream_tower_sessions(spark: SparkSession, snapshot: str, silence: timedelta
     job = partial(sessions.track_sessions, silence=silence)
     replay(read_table(spark, snapshot, "silver_rows"), F.col("_ingested_at"), lake, [job])
     return sessions.read_sessions(lake, silence)
+
+
+def _deliver_in_waves(lake: Lake, snapshot: str) -> None:
+    """Move the uploads into a watched landing folder in two waves, with a restart between them.
+
+    The first wave catches the next day's upload while its sender has only just created the file.
+    """
+    spark = lake.spark
+    is_daily = date_in_name(F.col("file_name"), lake.settings.feed).isNotNull()
+    listing = read_table(spark, snapshot, "upload_files").orderBy("arrived_at", "file_name")
+    arrivals = listing.select("file_name", is_daily).collect()
+    first, second = arrivals[: len(arrivals) // 2], arrivals[len(arrivals) // 2 :]
+    with temporary_folder(spark, "outbox") as outbox:
+        restore_uploads(spark, snapshot, outbox)
+        single_files = {entry.name for entry in files.entries(spark, outbox) if entry.holds_data}
+        if begun := next((name for name, daily in second if daily and name in single_files), None):
+            files.write_text(spark, f"{lake.landing.path}/{begun}")
+        for wave in (first, second):
+            for name, _ in wave:
+                files.put(spark, f"{outbox}/{name}", f"{lake.landing.path}/{name}")
+            loads.ingest_on_arrival(lake).awaitTermination()

@@ -1,11 +1,12 @@
 """Row rules on a stream of raw rows. No check of whole uploads applies here."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from towerlake.functions.dates import event_time_columns
+from towerlake.functions.dates import HOUR_SECONDS, event_time_columns
 from towerlake.operators.row_rules import check_rows, rejected_rows, trim_regions, valid_rows
-from towerlake.operators.skew import top_per_group
+from towerlake.operators.skew import narrow, top_per_group
 from towerlake.schemas import CLEAN_ROWS, KEY, QUARANTINE
 from towerlake.sources import files
 from towerlake.sources.lake import Lake
@@ -52,11 +53,17 @@ def append_new_keys(lake: Lake, clean: DataFrame) -> None:
     with temporary_folder(lake.spark, "keys") as folder:
         # With all text among the grouping keys, copies collapse in a hash table rather than in a sort.
         per_file = spill(clean.dropDuplicates([*KEY, "_run_date", "_source_file"]), f"{folder}/rows")
-        known = table.read(distinct_dates(per_file, "event_date"))
-        unseen = per_file.join(known.hint("merge"), list(KEY), "left_anti")
+        unseen = per_file.join(stored_matches(table, per_file).hint("merge"), list(KEY), "left_anti")
         table.append(top_per_group(unseen, KEY, ["_run_date"], 1, "place"))
 
 
+def stored_matches(table: Table, batch: DataFrame) -> DataFrame:
+    """The stored rows with one of the batch's keys; for a huge batch, those in its towers' hours, or in its hours."""
+    hour = F.floor(F.col("unix_timestamp") / HOUR_SECONDS)
+    stored = table.read(distinct_dates(batch, "event_date"))
+    return narrow(stored, batch, F.xxhash64(*KEY), F.xxhash64("tower_id", hour), hour)
+
+
 def _clean(raw: DataFrame, lake: Lake) -> DataFrame:
     valid = trim_regions(valid_rows(check_rows(raw, lake.settings.thresholds)))
     return valid.withColumns(event_time_columns()).to(CLEAN_ROWS)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,6 +22,11 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None)
     return triggered.option("checkpointLocation", f"{lake.settings.paths.state}/checkpoints/{name}").start()
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row without columns at every trigger, for jobs that must act even when nothing has arrived."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
+
+
 def stream_table(lake: Lake, name: str, columns: str | StructType, *partition_by: str, summary: bool = False) -> Table:
     """A table in the lake's folder for stream results."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
@@ -46,11 +51,11 @@ def replay(
     with temporary_folder(spark, "replay") as folder:
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/outbox")
         files.make_folder(spark, f"{folder}/inbox")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+        stream = spark.readStream.schema(rows.schema).options(**files.EVERY_FILE).parquet(f"{folder}/inbox")
         for number in range(deliveries):
             if files.exists(spark, parcel := f"{folder}/outbox/delivery={number}"):
                 files.put(spark, parcel, f"{folder}/inbox/{number}")
-                await_all([job(stream, lake) for job in jobs])
+            await_all([job(stream, lake) for job in jobs])
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

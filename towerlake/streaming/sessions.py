@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from towerlake.functions.dates import FIRST_SECOND, utc_date
+from towerlake.operators.skew import fits_broadcast, narrow
 from towerlake.sources.lake import Lake
-from towerlake.sources.tables import Table
+from towerlake.sources.scratch import checkpoint
+from towerlake.sources.tables import Table, distinct_dates
 from towerlake.streaming.runner import start, stream_table
 
 SILENCE = timedelta(hours=6)
 
+_SESSION_KEY = ["tower_id", "started_at"]
 _SESSIONS = (
     "tower_id long, started_at timestamp_ltz, last_seen_at timestamp_ltz, "
     "measurement_count long, volume_mb double, batch long, last_seen_date date"
@@ -36,24 +39,36 @@ def read_sessions(lake: Lake, silence: timedelta = SILENCE) -> DataFrame:
 
 
 def update_sessions(lake: Lake, batch: DataFrame, batch_id: int, silence: timedelta = SILENCE) -> None:
-    """Unite a batch with the sessions it can reach; those that ended long before it are not even read.
+    """Unite a batch with the sessions that lie within ``silence`` of its rows, and rewrite only those sessions' dates.
 
     Counts would double if a batch were applied twice, so sessions carry the id of the last batch that wrote them.
     """
     table, limit = _session_table(lake), silence.total_seconds()
-    earliest = F.min(F.greatest(F.unix_seconds("event_ts") - limit, F.lit(FIRST_SECOND)))
-    since = batch.agg(utc_date(earliest).cast("string")).first()[0]
+    arrived = checkpoint(_unite(_spells(batch, limit), limit))
+    reach = arrived.select(
+        "tower_id",
+        F.greatest(F.unix_seconds("started_at") - limit, F.lit(FIRST_SECOND)).alias("earliest"),
+        (F.unix_seconds("last_seen_at") + limit).alias("latest"),
+    )
+    since = reach.agg(utc_date(F.min("earliest")).cast("string")).first()[0]
     if since is None:
         return
+    table.recover()
+    later = table.read(date for date in table.partitions() if date >= since)
+    if not later.where(F.col("batch") == batch_id).isEmpty():
+        return
 
-    def add_batch(stored: DataFrame) -> DataFrame:
-        spells = stored.drop("batch", "last_seen_date").unionByName(_spells(batch, limit))
-        return _unite(spells, limit).withColumn("batch", F.lit(batch_id))
+    in_reach = (F.unix_seconds("last_seen_at") >= F.col("earliest")) & (F.unix_seconds("started_at") <= F.col("latest"))
+    nearby = narrow(later, reach, F.col("tower_id")).join(reach, "tower_id").where(in_reach)
+    touched = checkpoint(nearby.select(arrived.columns).distinct())
+    united = checkpoint(_unite(touched.union(arrived), limit).withColumn("batch", F.lit(batch_id)))
 
-    table.recover()
-    reachable = [date for date in table.partitions() if date >= since]
-    if table.read(reachable).where(F.col("batch") == batch_id).isEmpty():
-        table.rewrite(reachable, add_batch)
+    def exchange(stored: DataFrame) -> DataFrame:
+        replaced = touched.select(*_SESSION_KEY)
+        replaced = F.broadcast(replaced) if fits_broadcast(replaced) else replaced
+        return stored.join(replaced, _SESSION_KEY, "left_anti").unionByName(united)
+
+    table.rewrite(distinct_dates(touched.unionByName(united.drop("batch")), "last_seen_date"), exchange)
 
 
 def _session_table(lake: Lake) -> Table:
