@@ -61,6 +61,6 @@ def test_a_batch_counts_once_however_often_it_is_tried(spark, ledger, monkeypatc
 
 
 def test_counts_are_the_lengths_of_the_encodings(spark):
-    docs, vocabulary = documents(spark, ODD_TEXTS), bpe.Vocabulary.load()
+    docs, vocabulary = documents(spark, [*ODD_TEXTS, "\n" * 1_200_000]), bpe.Vocabulary.load()
     lengths = {doc_id: len(ids) for doc_id, ids in by_id(bpe.encode(docs, vocabulary), "ids").items()}
     assert by_id(count_tokens(docs, vocabulary), "n_tokens") == lengths

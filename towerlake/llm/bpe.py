@@ -55,8 +55,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = 8 * 2**20
     turns the ids back into bytes, in a column of that name, to prove the round trip.
     """
     schema = "doc_id long, ids array<int>" + (", decoded binary" if decoded else "")
-    task = partial(_encode, vocabulary, _Merges.of(vocabulary), shard_bytes, decoded)
-    return frames.texts(docs).mapInArrow(task, schema)
+    return frames.texts(docs).mapInArrow(partial(_encode, Encoder(vocabulary), shard_bytes, decoded), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -73,6 +72,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return checked.mapInArrow(decode_batches, "doc_id long, decoded binary")
 
 
+class Encoder:
+    """What a task needs to encode one shard after another."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self._merges = vocabulary, _Merges.of(vocabulary)
+
+    def ids(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each of one or more texts."""
+        words, occurrences, bounds = _number_words(regex.compile(self.vocabulary.pattern).findall, texts)
+        by_word = _Replay(self._merges, words).run().take(occurrences)
+        return list_array(by_word.values, by_word.offsets.to_numpy()[bounds])
+
+
 @dataclass(frozen=True)
 class _Merges:
     """The token of each byte, and the rank of every pair of tokens whose bytes together are a token."""
@@ -168,13 +180,10 @@ class _Replay:
         return places[(order - np.maximum.accumulate(order * opens_run)) % 2 == 0]
 
 
-def _encode(vocabulary: Vocabulary, merges: _Merges, shard_bytes: int, decoded: bool, batches) -> Iterator:
-    split = regex.compile(vocabulary.pattern).findall
-    tokens = pa.array(vocabulary.tokens, pa.large_binary())
+def _encode(encoder: Encoder, shard_bytes: int, decoded: bool, batches) -> Iterator[pa.RecordBatch]:
+    tokens = pa.array(encoder.vocabulary.tokens, pa.large_binary())
     for shard in shards(batches, shard_bytes):
-        words, occurrences, bounds = _number_words(split, shard["text"])
-        by_word = _Replay(merges, words).run().take(occurrences)
-        columns = {"doc_id": shard["doc_id"], "ids": list_array(by_word.values, by_word.offsets.to_numpy()[bounds])}
+        columns = {"doc_id": shard["doc_id"], "ids": encoder.ids(shard["text"])}
         yield pa.record_batch(columns | {"decoded": _spell(tokens, columns["ids"])} if decoded else columns)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerlake.llm import frames
-from towerlake.llm.bpe import Vocabulary
+from towerlake.llm.bpe import Encoder, Vocabulary
 from towerlake.sources import files
 
 _KEY = ["doc_id", "tokenizer"]
@@ -22,16 +22,23 @@ _GROUP = ["source", "lang", "tokenizer"]
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 _ENTRIES = f"doc_id long, {_TOTALS}"
 _COMMITTED = "_COMMITTED"
+# tiktoken overflows its stack on a million white-space characters in a row. Our encoder gives the same ids.
+_SAFE_FOR_TIKTOKEN = 500_000
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row as a change for the ledger: ``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``."""
+    own = Encoder(vocabulary)
 
     def count(batches) -> Iterator[pa.RecordBatch]:
         ranks = vocabulary.ranks()
         encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+
+        def ids(text: str):
+            return encoding.encode_ordinary(text) if len(text) < _SAFE_FOR_TIKTOKEN else own.ids(pa.array([text]))[0]
+
         for batch in batches:
-            counts = pa.array((len(encoding.encode_ordinary(text.as_py())) for text in batch["text"]), pa.int64())
+            counts = pa.array((len(ids(text.as_py())) for text in batch["text"]), pa.int64())
             yield batch.drop_columns("text").append_column("n_tokens", counts)
 
     described = frames.texts(docs, F.col("source").cast("string"), F.col("lang").cast("string"))
