@@ -52,11 +52,13 @@ def find_contamination(
         return found if block == blocks - 1 else frames.store(found)
 
     found = reduce(DataFrame.union, map(search_block, range(blocks)))
-    merged = found.groupBy("doc_id").agg(
+    spans = F.flatten(F.collect_set("spans"))
+    gathered = found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_set("item_ids"))))).alias("item_ids"),
-        _merge_spans(F.sort_array(F.flatten(F.collect_set("spans")))).alias("spans"),
+        *(F.sort_array(spans[name]).alias(name) for name in _SPAN_FIELDS),
     )
+    merged = gathered.withColumn("spans", _merged_spans())
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
     return merged.select("doc_id", "n_words", hit.alias("n_hit"), "item_ids", "spans")
 
@@ -154,14 +156,19 @@ def _span_lists(words: Words, owners: np.ndarray, hits: np.ndarray, lengths: np.
     return list_array(spans, np.searchsorted(rows, np.arange(len(words.bounds))))
 
 
-def _merge_spans(ordered: Column) -> Column:
-    """Merge sorted spans that overlap or touch, as those found for different benchmark blocks can."""
+def _merged_spans() -> Column:
+    """Merge spans that overlap or touch, as those found for different benchmark blocks can.
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        longer = longer.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.first_word <= last.end_word, extended).otherwise(F.array_append(merged, span))
+    With each field in a sorted array of its own, a gap lies wherever a beginning exceeds the end before it.
+    """
+
+    def gap_before(position: Column) -> Column:
+        return F.coalesce(F.get("first_word", position) > F.get("end_word", position - 1), F.lit(True))
+
+    def beginnings(name: str) -> Column:
+        return F.filter(name, lambda _, position: gap_before(position))
+
+    def ends(name: str) -> Column:
+        return F.filter(name, lambda _, position: gap_before(position + 1))
 
-    return F.aggregate(ordered, F.array().cast(_SPANS), add)
+    return F.arrays_zip(beginnings("first_word"), ends("end_word"), beginnings("start"), ends("end")).cast(_SPANS)
