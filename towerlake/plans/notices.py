@@ -58,10 +58,10 @@ def post(lake: Lake, refusals: Collection[Refusal], accepted: Iterable[str] = ()
         log.exception("These notices could not be stored: %s", "; ".join(each.message for each in refusals))
 
 
-def post_misnamed(lake: Lake) -> None:
+def post_misnamed(lake: Lake, hidden_too: bool = False) -> None:
     """Add a notice for each file in the landing folder that no run will ever pick up, unless it has one."""
     posted = set(lake.notices.partitions())
-    post(lake, [Refusal(name, MISNAMED) for name in lake.landing.misnamed() if _id(name) not in posted])
+    post(lake, [Refusal(name, MISNAMED) for name in lake.landing.misnamed(hidden_too) if _id(name) not in posted])
 
 
 def _id(file_name: str) -> str:

@@ -262,7 +262,7 @@ def daily_report_time_travel(spark: SparkSession, snapshot: str) -> DataFrame:
 def refused_upload_notices(spark: SparkSession, snapshot: str) -> DataFrame:
     """Put every file of the landing folder before the gate, and return the notice stored for each refused one."""
     lake = lake_with_uploads(spark, snapshot)
-    notices.post_misnamed(lake)
+    notices.post_misnamed(lake, hidden_too=True)
     daily.require_no_error(lake, daily.run_days(lake, lake.landing.run_dates(), stop_after="silver"))
     return lake.notices.read().drop("notice_id")
 

@@ -49,9 +49,10 @@ class Landing:
         """The dates that have an upload. Files with any other name are ignored."""
         return sorted(self._daily_entries())
 
-    def misnamed(self) -> list[str]:
-        """The names in the folder that are not those of a day's upload."""
-        return sorted(name for name in files.names(self.spark, self.path) if not self._run_date(name))
+    def misnamed(self, hidden_too: bool = False) -> list[str]:
+        """The names in the folder that are not those of a day's upload. Hidden ones are usually work in progress."""
+        entries = (entry for entry in files.entries(self.spark, self.path) if hidden_too or not entry.is_hidden)
+        return sorted(entry.name for entry in entries if not self._run_date(entry.name))
 
     def uploads(self, run_dates: Iterable[str]) -> list[Upload]:
         """The uploads that exist for these dates."""
