@@ -1,5 +1,9 @@
 """DataFrame steps that the operators share: reading documents, storing steps and applying decisions."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from towerlake.operators import skew
 from towerlake.sources import scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,13 +34,33 @@ def store(frame: DataFrame) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES, "false")
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return scratch.spill(frame, f"{scratch.new_folder(spark, 'step')}/rows")
+        return scratch.spill(frame, f"{scratch.new_folder(spark, 'step', _workspace.get())}/rows")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on documents store its result, and remove the steps that it stored on the way."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+        with scratch.temporary_folder(docs.sparkSession, operator.__name__) as folder:
+            outer = _workspace.set(folder)
+            try:
+                result = operator(docs, *arguments, **options)
+            finally:
+                _workspace.reset(outer)
+            return store(result)
+
+    return run
+
+
 def lookup(stored: DataFrame) -> DataFrame:
-    """Mark a stored frame for broadcast if it measures small enough. A larger one is left to a shuffled join."""
+    """Mark a stored frame for broadcast if it measures small enough.
+
+    A larger one is left to a shuffled join. Since it is stored rather than aggregated in the same plan, adaptive
+    execution can then split the other side's hot keys over many tasks.
+    """
     size = F.lit(16 * len(stored.columns))
     for name, kind in stored.dtypes:
         if kind in ("string", "binary"):

@@ -56,6 +56,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     return remove_lines(docs, repeated_lines(docs, similarity))
 
 
+@frames.keeping_only_result
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of every occurrence but the first of each connected group of lines.
 

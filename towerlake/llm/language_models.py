@@ -23,6 +23,7 @@ _ALPHABET = 256
 _END_OF_TEXT = 0
 
 
+@frames.keeping_only_result
 def ppm_scores(docs: DataFrame, training: Column, order: int = 4, shared_keys: int = SHARED_KEYS) -> DataFrame:
     """Per ``doc_id``: ``n_bytes``, the log10 probability ``score`` of its text and end, and ``bits_per_byte``.
 
@@ -43,6 +44,7 @@ def ppm_scores(docs: DataFrame, training: Column, order: int = 4, shared_keys: i
     )
 
 
+@frames.keeping_only_result
 def unigram_scores(
     docs: DataFrame, training: Column, smoothing: float = 0.1, shared_keys: int = SHARED_KEYS
 ) -> DataFrame:

@@ -51,6 +51,7 @@ class Forest:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
 
+@frames.keeping_only_result
 def near_duplicate_components(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``kept``.
 
