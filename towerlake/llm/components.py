@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.llm.frames import store
+from towerlake.llm.frames import lookup, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     edges = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("component"))
     edges = store(edges.distinct())
-    while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
+    while (tangled := store(_tangled(edges))).count():
+        edges = store(_small_star(_large_star(edges, tangled)))
     return edges
 
 
@@ -35,32 +35,28 @@ def unsettled(members: DataFrame) -> DataFrame:
     """
     sizes = members.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
-        F.sum("count").alias("bucket_size"), F.max(F.struct("count", "component")).alias("largest")
+        F.sum("count").alias("bucket_size"),
+        (F.sum("count") - F.max("count")).alias("strays"),
+        F.max_by("component", "count").alias("largest"),
     )
-    mixed = buckets.withColumn("strays", F.col("bucket_size") - F.col("largest.count")).where(F.col("strays") > 0)
-    stray = F.col("component") != F.col("largest.component")
-    return members.join(mixed, "bucket").withColumn("stray", stray).drop("largest")
+    mixed, stray = buckets.where(F.col("strays") > 0), F.col("component") != F.col("largest")
+    return members.join(lookup(store(mixed)), "bucket").withColumn("stray", stray).drop("largest")
 
 
-def _lowest(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("component")).toDF(key, "lowest")
+def _tangled(edges: DataFrame) -> DataFrame:
+    """The nodes that have a lower neighbour and a further edge, with their ``lowest``. Without any, all are stars."""
+    nodes = edges.union(edges.select("component", F.lit(None))).groupBy("node")
+    return nodes.agg(F.when(F.count("*") > 1, F.min("component")).alias("lowest")).dropna()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tangled: DataFrame) -> DataFrame:
     """Point every edge at the lowest neighbour of its lower end."""
-    moved = edges.join(_lowest(edges, "component"), "component", "left")
+    moved = edges.join(tangled.toDF("component", "lowest"), "component", "left")
     return moved.select("node", F.coalesce("lowest", "component").alias("component"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and all its lower neighbours at the lowest of them."""
     moving = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    moved = edges.join(_lowest(edges, "node"), "node")
+    moved = edges.join(edges.groupBy("node").agg(F.min("component").alias("lowest")), "node")
     return moved.select(moving.alias("node"), F.col("lowest").alias("component")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node that has a lower neighbour has any other edge."""
-    ends = edges.select("node", F.lit(True).alias("upper")).union(edges.select("component", F.lit(False)))
-    nodes = ends.groupBy("node").agg((F.bool_or("upper") & (F.count("*") > 1)).alias("tangled"))
-    return nodes.where("tangled").count() == 0

@@ -121,11 +121,12 @@ def _candidates(placed: DataFrame, forest: Forest) -> DataFrame:
     votes = placed.dropna().groupBy("node", F.col("neighbour").alias("other")).agg(F.sum("depth").alias("depth"))
     nearest = top_per_group(votes, ["node"], [F.desc("depth"), "other"], forest.neighbours, "rank")
 
-    central = F.struct(F.sum("depth").alias("depth"), F.col("node"), F.max("n_shingles").alias("n_shingles"))
-    ranked = placed.join(placed.groupBy("node").agg(central.alias("hub")), "node")
-    regions = placed.join(ranked.groupBy("bucket").agg(F.max("hub").alias("hub")), "bucket")
-    sizes = F.col("n_shingles"), F.col("hub.n_shingles")
-    hubs = regions.where(forest.is_link(F.least(*sizes), *sizes)).groupBy("node").agg(F.max("hub")["node"])
+    depths = placed.groupBy("node").agg(F.sum("depth").alias("hub_depth"))
+    ranked = placed.join(depths, "node").select("bucket", F.struct("hub_depth", "node", "n_shingles").alias("hub"))
+    central = ranked.groupBy("bucket").agg(F.max("hub").alias("hub")).select("bucket", "hub.*")
+    regions = placed.join(lookup(store(central.toDF("bucket", "hub_depth", "hub", "hub_shingles"))), "bucket")
+    sizes = F.col("n_shingles"), F.col("hub_shingles")
+    hubs = regions.where(forest.is_link(F.least(*sizes), *sizes)).groupBy("node").agg(F.max_by("hub", "hub_depth"))
 
     pairs = nearest.select("node", "other").union(hubs).where(F.col("node") != F.col("other"))
     return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
