@@ -107,7 +107,7 @@ def _link(docs: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
 
     mixed = store(unsettled(with_component(placed.select("bucket", "node"), lookup(components))))
     linkable = _mostly_shared(sets.join(lookup(store(mixed.select("node").distinct())), "node"), forest)
-    still_mixed = store(unsettled(mixed.select("bucket", "node", "component").join(linkable, "node")))
+    still_mixed = unsettled(_merge_equal_regions(mixed.select("bucket", "node", "component").join(linkable, "node")))
     members = still_mixed.join(sets.join(linkable, "node"), "node")
     return connected_components(components.union(_settle(members, forest)))
 
@@ -145,6 +145,13 @@ def _mostly_shared(sets: DataFrame, forest: Forest) -> DataFrame:
     return lookup(store(sizes.where(forest.is_link(shared, F.col("size"), shared)).select("node")))
 
 
+def _merge_equal_regions(members: DataFrame) -> DataFrame:
+    """Name each region after its members, so that documents which meet in several trees are compared once."""
+    names = members.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("name"))
+    renamed = members.join(lookup(store(names)), "bucket").withColumn("bucket", F.col("name")).drop("name")
+    return store(renamed.distinct())
+
+
 def _settle(members: DataFrame, forest: Forest) -> DataFrame:
     """Links between components, from comparing blocks of a region's strays with blocks of all its members."""
 
