@@ -1,6 +1,6 @@
 """Connected components of a graph of links, in DataFrame operations only."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlake.llm.frames import lookup, store
@@ -26,14 +26,14 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def unsettled(members: DataFrame) -> DataFrame:
+def unsettled(members: DataFrame, weight: Column | int = 1) -> DataFrame:
     """The members of those buckets that still hold several components.
 
     ``members`` has the columns ``bucket`` and ``component``. The result adds ``bucket_size``, whether the member
     is a ``stray`` outside the bucket's largest component, and how many ``strays`` the bucket has. Only links that
-    involve a stray can still change the components.
+    involve a stray can still change the components. Each member counts with its ``weight``.
     """
-    sizes = members.groupBy("bucket", "component").count()
+    sizes = members.groupBy("bucket", "component").agg(F.sum(F.lit(weight)).alias("count"))
     buckets = sizes.groupBy("bucket").agg(
         F.sum("count").alias("bucket_size"),
         (F.sum("count") - F.max("count")).alias("strays"),

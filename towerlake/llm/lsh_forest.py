@@ -29,6 +29,7 @@ from towerlake.llm.shards import AT_SPACES, Words, distinct, list_array, offsets
 from towerlake.operators.skew import top_per_group
 
 _TAIL_DEPTH = 4
+_SHINGLES_PER_DOCUMENT = 2_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Forest:
     """Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard index of ``percent``.
 
     A pair of similarity s shares no region with probability (1 - s ** min_depth) ** trees. ``neighbours`` and
-    ``tile_documents`` only divide the work and do not change the result.
+    ``tile_documents`` only divide the work and do not change the result. In a tile, a long document counts as several.
     """
 
     shingle_words: int = 5
@@ -105,9 +106,10 @@ def _link(docs: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
     confirmed = pairs.where(forest.is_link(*(F.size(shingles).cast("long") for shingles in sizes)))
     components = connected_components(confirmed.select("node", "other"))
 
-    mixed = store(unsettled(with_component(placed.select("bucket", "node"), lookup(components))))
+    mixed = store(unsettled(with_component(placed.select("bucket", "node", "n_shingles"), lookup(components))))
     linkable = _mostly_shared(sets.join(lookup(store(mixed.select("node").distinct())), "node"), forest)
-    still_mixed = unsettled(_merge_equal_regions(mixed.select("bucket", "node", "component").join(linkable, "node")))
+    regions = _merge_equal_regions(mixed.select("bucket", "node", "n_shingles", "component").join(linkable, "node"))
+    still_mixed = unsettled(regions, weight=F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT))
     members = still_mixed.join(sets.join(linkable, "node"), "node")
     return connected_components(components.union(_settle(members, forest)))
 
