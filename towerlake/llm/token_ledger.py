@@ -93,7 +93,10 @@ class TokenLedger:
         winner = F.max(F.struct(F.col("n_tokens").isNull().alias("deleted"), "n_tokens", "source", "lang"))
         wanted = frames.store(typed.groupBy(*_KEY).agg(winner.alias("change")).select(*_KEY, "change.*"))
 
-        history = self._read(_ENTRIES, "entries", committed).join(frames.lookup(wanted.select(*_KEY)), _KEY)
+        # The range of ids reaches the scan, so a batch of new documents skips the old entries by their statistics.
+        in_range = F.col("doc_id").between(*wanted.agg(F.min("doc_id"), F.max("doc_id")).first())
+        earlier = self._read(_ENTRIES, "entries", committed).where(in_range)
+        history = earlier.join(frames.lookup(wanted.select(*_KEY)), _KEY)
         retracted = history.select("doc_id", *_GROUP, -F.col("n_docs"), -F.col("n_tokens"))
         added = wanted.where(~F.col("deleted")).select("doc_id", *_GROUP, F.lit(1).alias("n_docs"), "n_tokens")
         return _net(added.union(retracted), ["doc_id", *_GROUP])
