@@ -7,16 +7,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import MAY_2, SILVER, frame, measurement, rows_of
+from tests.builders import MAY_1, MAY_2, RAW, SILVER, frame, measurement, raw, rows_of
 from tests.comparison import assert_matches_definition
 from towerlake.analytics import queries as analytics
 from towerlake.operators import skew
 from towerlake.operators.gate import collapse_copies, judge, separate_copies
 from towerlake.operators.metrics import hourly_metrics, hours_and_days
 from towerlake.plans import queries as plans
+from towerlake.plans import silver
 from towerlake.plans.concurrency import together
 from towerlake.quality import queries as quality
 from towerlake.sources.snapshot import read_table
+from towerlake.sources.tables import Table
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -101,3 +103,23 @@ def test_steps_that_run_together_keep_their_own_job_properties(spark):
         return context.getLocalProperty("step")
 
     assert together(spark, lambda: describe("first"), lambda: describe("second")) == ["first", "second"]
+
+
+def test_a_large_day_is_written_once_beside_the_few_rows_that_its_date_already_has(spark, lake, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 320)
+    rewrite, staged = Table.rewrite, []
+
+    def count_staged(table, partitions, change, **options):
+        rewrite(table, partitions, change, confirm=lambda rows: staged.append(rows.count()), **options)
+
+    monkeypatch.setattr(Table, "rewrite", count_staged)
+    stored = [*(measurement(tower) for tower in range(50)), measurement(1, time=MAY_2), measurement(99, time=MAY_2)]
+    lake.silver.append(frame(spark, stored, SILVER))
+    upload = [raw(tower, time=MAY_2, volume=1, run_date="20240502") for tower in range(50)]
+    lake.bronze.append(frame(spark, [*upload, raw(77, run_date="20240502")], RAW))
+
+    silver.build(lake, ["20240502"])
+
+    assert staged == [2]
+    by_volume = lake.silver.read().groupBy("unix_timestamp", "data_volume_mb").count()
+    assert rows_of(by_volume) == [(MAY_1, 10.0, 51), (MAY_2, 1.0, 50), (MAY_2, 10.0, 1)]

@@ -100,6 +100,10 @@ class Retraction:
         """A silver row shows, or overrules, one of them."""
         return F.exists(_all_versions(), self.covers) if self.run_dates else F.lit(False)
 
+    def leaves_row(self) -> Column:
+        """A silver row has some other version."""
+        return ~F.forall(_all_versions(), self.covers) if self.run_dates else F.lit(True)
+
 
 def upsert(silver: DataFrame, incoming: DataFrame, retraction: Retraction, tie_break: Sequence[str]) -> DataFrame:
     """Silver rows without the retracted versions and merged with the ``incoming`` rows, in one shuffle by ranges."""

@@ -6,9 +6,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from towerlake.operators import skew
 from towerlake.operators.events import check_events
 from towerlake.operators.gate import Judgement, count_copies, dataset_findings, judge, separate_copies
-from towerlake.operators.skew import fits_broadcast
 from towerlake.operators.versions import Retraction, as_silver, as_versions, lay_out, resolve, upsert
 from towerlake.plans import notices
 from towerlake.plans.concurrency import together
@@ -18,10 +18,12 @@ from towerlake.sources.event_log import append_events
 from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import checkpoint, spill, temporary_folder
-from towerlake.sources.tables import distinct_dates
+from towerlake.sources.tables import Table, distinct_dates
 
 log = logging.getLogger(__name__)
 
+_BYTES_PER_KEY = 32
+
 
 def build(lake: Lake, run_dates: Collection[str], *, from_scratch: bool = False) -> dict[str, State]:
     """Check the uploads, log the results, quarantine bad rows and merge the good ones into silver.
@@ -75,32 +77,34 @@ def quarantine_rejects(lake: Lake, judgement: Judgement) -> None:
 def merge(lake: Lake, incoming: DataFrame, event_dates: Collection[str], retraction: Retraction = Retraction()) -> None:
     """Add the ``incoming`` silver rows to the table, after taking out the retracted versions.
 
-    ``event_dates`` must include every date of both. A date is rewritten only if one of its stored rows changes;
-    on all other dates the rows go into new files beside the old ones. While the keys that arrive on stored dates
-    are few enough to broadcast, no unaffected row is shuffled.
+    ``event_dates`` must include every date of both. Rows with new keys go into new files beside the old ones, and a
+    date is rewritten only for its stored rows that may change. While those are few enough to broadcast, no other
+    stored row is shuffled.
     """
     table, tie_break = lake.silver, lake.settings.tie_break
     table.recover()
-    changing = []
     if stored_dates := set(event_dates).intersection(table.partitions()):
-        keys = incoming.where(table.within(stored_dates)).select(*KEY, F.lit(True).alias("arrives"))
-        few = fits_broadcast(keys)
-        affected = F.isnotnull("arrives") | retraction.touches_row()
+        contested = checkpoint(_contested_keys(table, stored_dates, incoming, retraction))
+        retracted = table.read(stored_dates).where(retraction.touches_row())
+        changing = distinct_dates(contested.select("event_date").union(retracted.select("event_date")), "event_date")
+        few = changing and skew.fits_broadcast(contested)
 
-        def marked(stored: DataFrame) -> DataFrame:
-            return stored.join(F.broadcast(keys) if few else keys, list(KEY), "left")
+        def marked(rows: DataFrame) -> DataFrame:
+            if not few:
+                return rows.withColumn("contested", table.within(changing))
+            keyed = rows.withColumn("key_hash", F.xxhash64(*KEY))
+            marks = F.broadcast(contested.withColumn("contested", F.lit(True)))
+            return keyed.join(marks, contested.columns, "left").fillna({"contested": False})
 
         def change(stored: DataFrame) -> DataFrame:
-            arriving = incoming.where(table.within(changing))
-            if not few:
-                return upsert(stored, arriving, retraction, tie_break)
-            changed = upsert(marked(stored).where(affected), arriving, retraction, tie_break)
-            return marked(stored).where(~affected).drop("arrives").unionByName(changed)
+            affected = F.col("contested") | retraction.touches_row()
+            changed = upsert(marked(stored).where(affected), marked(incoming).where("contested"), retraction, tie_break)
+            return marked(stored).where(~affected).select(stored.columns).unionByName(changed)
 
-        if changing := distinct_dates(marked(table.read(stored_dates)).where(affected), "event_date"):
+        if changing:
             table.rewrite(changing, change, clustered=True)
-    if set(event_dates).difference(changing):
-        table.append(lay_out(incoming.where(~table.within(changing))), clustered=True)
+        incoming = marked(incoming).where(~F.col("contested")).select(incoming.columns)
+    table.append(lay_out(incoming), clustered=True)
 
 
 def merge_repairs(lake: Lake, versions: DataFrame) -> None:
@@ -129,6 +133,24 @@ def _load(lake: Lake, single: DataFrame, repeated: DataFrame, run_dates: list[st
     return {day: count for day, _, count in uploads}
 
 
+def _contested_keys(table: Table, dates: set[str], incoming: DataFrame, retraction: Retraction) -> DataFrame:
+    """``event_date`` and ``key_hash`` of the stored rows that outlast the retraction and may meet an incoming row.
+
+    Late rows are few, so their keys are looked up by broadcast. On a date that gets too many rows for that, usually
+    the upload's own day, the stored rows are the few, and all of them count.
+    """
+    key = [F.col("event_date"), F.xxhash64(*KEY).alias("key_hash")]
+    arriving = incoming.where(table.within(dates)).select(key)
+    sizes = arriving.groupBy("event_date").agg((F.count("*") * _BYTES_PER_KEY).alias("bytes"))
+    crowded = set(distinct_dates(sizes.where(F.col("bytes") > skew.BROADCAST_BYTES / len(dates)), "event_date"))
+
+    def stored(on: set[str]) -> DataFrame:
+        return table.read(on).where(retraction.leaves_row()).select(key)
+
+    late = F.broadcast(arriving.where(~table.within(crowded)))
+    return stored(dates - crowded).join(late, arriving.columns, "left_semi").union(stored(crowded)).distinct()
+
+
 def _refusal(lake: Lake, verdict: Row) -> notices.Refusal:
     if verdict.verdict == State.NAME_FAILED:
         return notices.Refusal(verdict.file, notices.MISNAMED)
