@@ -175,10 +175,10 @@ def _link_versions(docs: DataFrame, members: DataFrame, similarity: LineSimilari
         return both.where(distance >= 0).select("node", "other")
 
     pivots = members.groupBy("bucket").agg(F.min_by("node", F.struct(-F.col("uses"), "node")).alias("other"))
-    spokes = members.join(pivots, "bucket").where(F.col("node") != F.col("other"))
+    spokes = members.join(lookup(store(pivots)), "bucket").where(F.col("node") != F.col("other"))
     components = connected_components(similar(spokes))
 
-    mixed = store(unsettled(with_component(spokes.select("bucket", "node"), components)))
+    mixed = store(unsettled(with_component(spokes.select("bucket", "node"), lookup(components))))
     strays = mixed.where("stray").select("bucket", F.col("node").alias("other"), F.col("component").alias("apart"))
     open_pairs = mixed.join(strays, "bucket").where(F.col("component") != F.col("apart"))
     return connected_components(components.union(similar(open_pairs)))
