@@ -22,12 +22,12 @@ def simhash_blocks(words: tuple[str, ...]) -> tuple[int, ...]:
     """Five 16-bit blocks by counting votes one at a time. Spark's xxhash64 chains its arguments from seed 42."""
     voters = sorted(set(words))
     voters += voters[-1:] * (len(voters) % 2 == 0)
-    blocks = ()
+    fingerprint = b""
     for name in (b"simhash_0", b"simhash_1"):
         hashes = [xxhash.xxh64_intdigest(name, xxhash.xxh64_intdigest(word.encode(), 42)) for word in voters]
-        bits = sum(1 << bit for bit in range(48) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
-        blocks += struct.unpack("<3H", bits.to_bytes(6, "little"))
-    return blocks[:5]
+        bits = sum(1 << bit for bit in range(40) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
+        fingerprint += bits.to_bytes(5, "little")
+    return struct.unpack("<5H", fingerprint)
 
 
 def edit_distance(one: tuple, other: tuple) -> int:

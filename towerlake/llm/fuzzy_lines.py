@@ -20,9 +20,9 @@ from towerlake.llm import frames
 from towerlake.llm.components import connected_components, unsettled, with_component
 from towerlake.llm.frames import lookup, store
 
-_BLOCK_BITS, _BLOCKS_PER_HASH = 16, 3
-# The lowest bit of each block. One sum of words' bits under this mask counts the votes of three blocks at once.
-_LANES = sum(1 << _BLOCK_BITS * block for block in range(_BLOCKS_PER_HASH))
+# The lowest bit of five bytes. One sum of hashes under this mask counts the votes on five bits, and cannot overflow.
+_BYTES_PER_HASH = 5
+_LANES = sum(256**lane for lane in range(_BYTES_PER_HASH))
 _LINES_PER_DOCUMENT = 2**31
 
 
@@ -45,7 +45,7 @@ class LineSimilarity:
     @property
     def columns(self) -> list[str]:
         """The columns that hold a fingerprint."""
-        return [f"simhash_{number}" for number in range(-(-self.blocks // _BLOCKS_PER_HASH))]
+        return [f"simhash_{number}" for number in range(-(-2 * self.blocks // _BYTES_PER_HASH))]
 
     def allowed_edits(self, words: Column) -> Column:
         return F.floor(words.cast("long") * (100 - self.percent) / 100).cast("int")
@@ -134,15 +134,16 @@ def _fingerprints(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     votes = summed_up.toDF(*line, "voters").select(*line, F.explode(odd).alias("word")).where("word IS NOT NULL")
     hashed = votes.select(*line, *(F.xxhash64("word", F.lit(name)).alias(name) for name in similarity.columns))
 
-    # Raised by this much, a lane's highest bit is set exactly if more than half of the votes are ones.
-    bias = (2 ** (_BLOCK_BITS - 1) - 1 - F.shiftright(F.count("*"), 1)) * _LANES
+    # Raised by this much, a byte's highest bit is set if most votes are ones. A lead of over 256 votes, which takes
+    # thousands of words, wraps around, but does so alike for similar lines.
+    bias = (127 - F.shiftright(F.count("*"), 1)) * _LANES
 
     def majority(name: str, bit: int) -> Column:
         ones = F.sum(F.shiftright(name, bit).bitwiseAND(_LANES))
-        return F.shiftleft(F.shiftright(ones + bias, _BLOCK_BITS - 1).bitwiseAND(_LANES), bit)
+        return F.shiftleft(F.shiftright(ones + bias, 7).bitwiseAND(_LANES), bit)
 
     def simhash(name: str) -> Column:
-        return reduce(lambda bits, bit: bits.bitwiseOR(bit), (majority(name, bit) for bit in range(_BLOCK_BITS)))
+        return reduce(lambda bits, bit: bits.bitwiseOR(bit), (majority(name, bit) for bit in range(8)))
 
     fingerprints = hashed.groupBy(*line).agg(*(simhash(name).alias(name) for name in similarity.columns))
     return fingerprints.select(_place().alias("place"), "content", "n_words", *similarity.columns)
@@ -151,12 +152,13 @@ def _fingerprints(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _crowded_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``bucket``, ``node`` and ``uses`` of the distinct lines that share a choice of blocks with another."""
 
-    def block(number: int) -> Column:
-        column, lane = divmod(number, _BLOCKS_PER_HASH)
-        return F.shiftright(similarity.columns[column], lane * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
+    def byte(number: int) -> Column:
+        column, lane = divmod(number, _BYTES_PER_HASH)
+        return F.shiftright(similarity.columns[column], 8 * lane).bitwiseAND(255)
 
-    choices = combinations(range(similarity.blocks), similarity.key_blocks)
-    buckets = F.array(*(F.xxhash64(F.lit(table), *map(block, choice)) for table, choice in enumerate(choices)))
+    blocks = [byte(2 * block) * 256 + byte(2 * block + 1) for block in range(similarity.blocks)]
+    choices = combinations(blocks, similarity.key_blocks)
+    buckets = F.array(*(F.xxhash64(F.lit(table), *choice) for table, choice in enumerate(choices)))
     can_have_versions = similarity.allowed_edits(F.col("n_words") + 1) > 0
     members = lines.where(can_have_versions).select(F.explode(buckets).alias("bucket"), "node", "uses")
     crowded = store(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
