@@ -99,3 +99,11 @@ def test_extreme_ids_repeated_rows_and_emptied_documents_without_python(spark, m
     assert by_id(rest, "text") == {-(2**63): "Head\nbody one", 2**63 - 1: "new\r\n", None: "head", 6: None, 7: " "}
     assert rest.count() == 6
     assert not regex.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_very_long_lines_are_compared_whole(spark):
+    draw = random.Random(14)
+    huge, long = " ".join(draw.choices("abcdefg", k=300_000)), " ".join(draw.choices("tuvwxyz", k=2_000))
+    shifted, shuffled = long[600:], " ".join(draw.sample(long.split(), 2_000))
+    docs = documents(spark, [huge, f"{huge[20:]} a", long, shifted, shuffled])
+    assert by_id(fuzzy_lines.repeated_lines(docs), "line_no") == {1: 0, 3: 0}

@@ -24,6 +24,7 @@ from towerlake.llm.frames import lookup, store
 _BYTES_PER_HASH = 5
 _LANES = sum(256**lane for lane in range(_BYTES_PER_HASH))
 _LINES_PER_DOCUMENT = 2**31
+_PIECE_WORDS = 250
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
 
     Lines end at line feeds. They are compared as their lower-cased words, which are runs of letters, marks and
     digits. The first occurrence is the one with the smallest ``doc_id``, then ``line_no``. Lines without words are
-    never repeats, and a repeated row does not repeat its own lines.
+    never repeats, and a repeated row does not repeat its own lines. Lines of any length are compared whole.
+    Other columns are ignored, and null texts and empty tables have no lines.
     """
     occurrences = store(_fingerprints(docs, similarity))
     identity = ["content", "n_words", *similarity.columns]
@@ -172,9 +174,7 @@ def _link_versions(docs: DataFrame, members: DataFrame, similarity: LineSimilari
     def similar(pairs: DataFrame) -> DataFrame:
         once = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
         both = once.distinct().join(spelled, "node").join(spelled.toDF("other", "other_letters"), "other")
-        edits = similarity.allowed_edits(F.greatest(F.length("letters"), F.length("other_letters")))
-        distance = F.call_function("levenshtein", F.col("letters"), F.col("other_letters"), edits)
-        return both.where(distance >= 0).select("node", "other")
+        return both.where(_are_similar(F.col("letters"), F.col("other_letters"), similarity)).select("node", "other")
 
     pivots = members.groupBy("bucket").agg(F.min_by("node", F.struct(-F.col("uses"), "node")).alias("other"))
     spokes = members.join(lookup(store(pivots)), "bucket").where(F.col("node") != F.col("other"))
@@ -186,6 +186,21 @@ def _link_versions(docs: DataFrame, members: DataFrame, similarity: LineSimilari
     return connected_components(components.union(similar(open_pairs)))
 
 
+def _are_similar(one: Column, other: Column, similarity: LineSimilarity) -> Column:
+    """The edit distance takes quadratic time, so long lines are first compared piece by piece, which bounds it."""
+
+    def pieces(letters: Column) -> Column:
+        return F.regexp_extract_all(letters, F.lit(f".{{1,{_PIECE_WORDS}}}"), 0)
+
+    def distance(piece: Column, beside: Column) -> Column:
+        return F.coalesce(F.levenshtein(piece, beside), F.length(piece), F.length(beside))
+
+    words = F.greatest(F.length(one), F.length(other))
+    edits = similarity.allowed_edits(words)
+    at_most = F.aggregate(F.zip_with(pieces(one), pieces(other), distance), F.lit(0), lambda total, own: total + own)
+    return (words > 4 * _PIECE_WORDS) & (at_most <= edits) | (F.call_function("levenshtein", one, other, edits) >= 0)
+
+
 def _spell(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Write each word of the wanted lines as one of 2^20 ``letters``, so that ``levenshtein`` counts words."""
     lines = frames.texts(docs).join(_by_document(wanted), "doc_id").select("doc_id", "line_nos", _numbered_lines())
