@@ -58,12 +58,13 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, broadcast_bytes
     assert by_id(found, *COLUMNS) == brute_force(dict(enumerate(texts)))
 
 
-def test_exactly_three_quarters_link_and_other_columns_pass_through(spark):
+def test_exactly_three_quarters_link_and_one_row_stays_with_all_its_columns(spark):
     words = [f"w{number}" for number in range(12)]
     six_of_eight, eight, five_of_seven, seven = map(" ".join, (words[:10], words, "abcdefghi", "abcdefghijk"))
-    docs = documents(spark, [eight, six_of_eight, six_of_eight, five_of_seven, seven, None, ""], [-3, 1, 1, 2, 3, 4, 5])
+    texts = [*[eight, six_of_eight] * 2, five_of_seven, seven, None, ""]
+    docs = documents(spark, texts, [-3, 1, -3, 1, 2, 3, 4, 5])
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert (kept.columns, kept.count()) == (docs.columns, 5)
     assert by_id(kept, "node") == dict.fromkeys([-3, 2, 3, 4, 5], "theirs")
 
 

@@ -58,7 +58,8 @@ def near_duplicate_components(docs: DataFrame, forest: Forest = Forest()) -> Dat
 
     Words end at ASCII white space and are compared with A-Z lowered. A text of fewer words than a shingle has
     one shingle; a null or wordless text has none and is linked with nothing. Shingles are compared by 64-bit hashes.
-    Repeats of a row get the same answer.
+    Texts of any length count whole. Repeats of a row get the same answer, other columns are ignored, and no rows
+    give no rows.
     """
     docs = frames.texts(docs)
     schema = "node long, n_shingles long, digest binary, regions array<long>, tails array<long>"
@@ -81,8 +82,11 @@ def near_duplicate_components(docs: DataFrame, forest: Forest = Forest()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns."""
-    return frames.without(docs, near_duplicate_components(docs, forest).where(~F.col("kept")))
+    """One row for each component, with all its columns: the document with the smallest id, once."""
+    rows = near_duplicate_components(docs, forest).groupBy("doc_id").agg(F.count_if("kept").alias("kept"))
+    ids = lookup(store(rows.where(F.col("kept") > 1).select("doc_id")))
+    repeated = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi")
+    return frames.without(docs, rows.where(F.col("kept") != 1)).union(repeated.dropDuplicates(["doc_id"]))
 
 
 def _descend(signed: DataFrame, forest: Forest) -> DataFrame:
