@@ -51,8 +51,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = 8 * 2**20, decoded: bool = False) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row, equal to tiktoken's without special tokens.
 
-    A null or empty text has no ids, and a repeated row is encoded again. With ``decoded``, the same task also
-    turns the ids back into bytes, in a column of that name, to prove the round trip.
+    With ``decoded``, the same task also turns the ids back into bytes, in a column of that name, to prove the round
+    trip. A null or empty text has no ids, one longer than ``shard_bytes`` is still encoded whole, and a repeated row
+    is encoded again. Other columns are ignored, and no rows give no rows.
     """
     schema = "doc_id long, ids array<int>" + (", decoded binary" if decoded else "")
     return frames.texts(docs).mapInArrow(partial(_encode, Encoder(vocabulary), shard_bytes, decoded), schema)

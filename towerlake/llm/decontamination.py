@@ -39,7 +39,8 @@ def find_contamination(
 
     ``item_ids`` are distinct and sorted as strings. Null and wordless texts match nothing; an item without an id
     hits words but is not listed. The benchmark is measured and sent to the tasks in blocks of about
-    ``benchmark_block_bytes``, with one pass over the corpus for each.
+    ``benchmark_block_bytes``, with one pass over the corpus for each. A text longer than ``shard_bytes`` is still
+    indexed whole. Repeated rows give one row, other columns are ignored, and no documents give no rows.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset="text")
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1

@@ -2,7 +2,8 @@
 
 Both models count all training documents, however many. ``training`` is a condition on the columns of ``docs``;
 where it is null the document is scored but not learned from. Repeats of a row are each learned from, and are
-scored once.
+scored once. A null or empty text consists of its end alone, and a long one is scored whole. Other columns are ignored,
+and no rows give no rows.
 """
 
 from functools import partial

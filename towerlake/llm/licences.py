@@ -120,7 +120,8 @@ def find_licences(
     A sentence ends at a full stop, question or exclamation mark before white space, or at an empty line, so
     wrapped and commented notices are read across their lines. It is normalised to its lower-cased letters and digits.
     A sentence that speaks of a licence but is not known appears as ``unknown`` and interrupts a rule. Without any
-    licence, as in a null or empty text, the list is empty and the usage ``unstated``. Nothing is shuffled.
+    licence, as in a null or empty text, the list is empty and the usage ``unstated``. Nothing is shuffled,
+    so each row, repeated or not and however long, is read by itself. Other columns are ignored.
     """
 
     def is_legal(text: Column) -> Column:

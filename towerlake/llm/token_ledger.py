@@ -27,7 +27,10 @@ _SAFE_FOR_TIKTOKEN = 500_000
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row as a change for the ledger: ``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``."""
+    """Each row as a change for the ledger: ``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``.
+
+    A null or empty text has no tokens, and a text of any length is counted whole.
+    """
     own = Encoder(vocabulary)
 
     def count(batches) -> Iterator[pa.RecordBatch]:
@@ -62,7 +65,8 @@ class TokenLedger:
         ``changes`` has ``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``. A row inserts or revises
         that document's count under that tokenizer, and deletes it if ``n_tokens`` is null. Of several rows for one
         count in a batch, a deletion wins, then the greatest. Rows without ``doc_id`` or ``tokenizer`` are ignored, as
-        are deletions of what is not there. A null source or language is a group of its own.
+        are deletions of what is not there. A null source or language is a group of its own. Other columns are
+        ignored, and an empty batch is booked without changing any total.
         """
         committed = self.batches()
         if batch_id in committed:

@@ -30,7 +30,8 @@ def top_inner_products(
     Both tables have a ``vec_id`` and an ``embedding``, whose components x count as the integers floor(scale * x).
     Ties go to the smaller ``vec_id``, and a query never finds its own id. Rows take no part if the id, the vector
     or a component is null, or a component is not finite. Shorter vectors are padded with zeros, repeats of a row
-    count once, and a score beyond 64 bits counts as the nearest one within.
+    count once, and a score beyond 64 bits counts as the nearest one within. Other columns are ignored, and without
+    queries or candidates there are no rows.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     rows, columns = (max(1, -(-side.count() // block_rows)) for side in (queries, candidates))

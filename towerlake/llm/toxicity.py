@@ -68,7 +68,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row, ``doc_id`` and a ``score`` from 0 to 1. Null and empty texts get that of the bias alone."""
+        """For each row, ``doc_id`` and a ``score`` from 0 to 1. Null and empty texts get that of the bias alone.
+
+        Each row, repeated or not and however long, is scored by its text alone. No rows give no rows.
+        """
         task = partial(_score, self.features, self.weights, self.bias)
         return frames.texts(docs).mapInArrow(task, "doc_id long, score double")
 
