@@ -1,7 +1,10 @@
 """From raw documents to token ids: five stages, each working on what the one before it kept.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and the benchmark.
-All but the last return the columns of ``docs``.
+All but the last return the columns of ``docs``, including extra ones, whatever their names and values.
+
+Texts of any length are judged whole, ties go to the smallest ``doc_id``, and no rows give no rows. A repeated row
+comes out of near-deduplication once. Rows without a ``doc_id`` pass the filters unjudged, and are not encoded.
 """
 
 from pyspark.sql import DataFrame, SparkSession
