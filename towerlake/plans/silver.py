@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from towerlake.operators import skew
@@ -77,34 +77,13 @@ def quarantine_rejects(lake: Lake, judgement: Judgement) -> None:
 def merge(lake: Lake, incoming: DataFrame, event_dates: Collection[str], retraction: Retraction = Retraction()) -> None:
     """Add the ``incoming`` silver rows to the table, after taking out the retracted versions.
 
-    ``event_dates`` must include every date of both. Rows with new keys go into new files beside the old ones, and a
-    date is rewritten only for its stored rows that may change. While those are few enough to broadcast, no other
-    stored row is shuffled.
+    ``event_dates`` must include every date of both. A date is rewritten only if some of its stored rows may change.
+    All other rows are written once, into new files beside the old ones.
     """
-    table, tie_break = lake.silver, lake.settings.tie_break
-    table.recover()
-    if stored_dates := set(event_dates).intersection(table.partitions()):
-        contested = checkpoint(_contested_keys(table, stored_dates, incoming, retraction))
-        retracted = table.read(stored_dates).where(retraction.touches_row())
-        changing = distinct_dates(contested.select("event_date").union(retracted.select("event_date")), "event_date")
-        few = changing and skew.fits_broadcast(contested)
-
-        def marked(rows: DataFrame) -> DataFrame:
-            if not few:
-                return rows.withColumn("contested", table.within(changing))
-            keyed = rows.withColumn("key_hash", F.xxhash64(*KEY))
-            marks = F.broadcast(contested.withColumn("contested", F.lit(True)))
-            return keyed.join(marks, contested.columns, "left").fillna({"contested": False})
-
-        def change(stored: DataFrame) -> DataFrame:
-            affected = F.col("contested") | retraction.touches_row()
-            changed = upsert(marked(stored).where(affected), marked(incoming).where("contested"), retraction, tie_break)
-            return marked(stored).where(~affected).select(stored.columns).unionByName(changed)
-
-        if changing:
-            table.rewrite(changing, change, clustered=True)
-        incoming = marked(incoming).where(~F.col("contested")).select(incoming.columns)
-    table.append(lay_out(incoming), clustered=True)
+    lake.silver.recover()
+    if stored_dates := set(event_dates).intersection(lake.silver.partitions()):
+        incoming = _rewrite_changing_dates(lake, stored_dates, incoming, retraction)
+    lake.silver.append(lay_out(incoming), clustered=True)
 
 
 def merge_repairs(lake: Lake, versions: DataFrame) -> None:
@@ -133,22 +112,57 @@ def _load(lake: Lake, single: DataFrame, repeated: DataFrame, run_dates: list[st
     return {day: count for day, _, count in uploads}
 
 
-def _contested_keys(table: Table, dates: set[str], incoming: DataFrame, retraction: Retraction) -> DataFrame:
+def _rewrite_changing_dates(lake: Lake, dates: set[str], incoming: DataFrame, retraction: Retraction) -> DataFrame:
+    """Rewrite those of the stored dates on which a row may change, and return the incoming rows still to be written.
+
+    Such a date takes in all its incoming rows, unless it is crowded with them, as an upload's own day is. While the
+    contested keys are few enough to broadcast, no other stored row is shuffled.
+    """
+    table = lake.silver
+    arriving = incoming.where(table.within(dates)).groupBy("event_date").count()
+    too_many = F.col("count") * _BYTES_PER_KEY > skew.BROADCAST_BYTES / len(dates)
+    crowded = set(distinct_dates(arriving.where(too_many), "event_date"))
+    contested = checkpoint(_contested_keys(table, dates, crowded, incoming, retraction))
+    retracted = table.read(dates).where(retraction.touches_row())
+    changing = set(distinct_dates(contested.select("event_date").union(retracted.select("event_date")), "event_date"))
+    if not changing:
+        return incoming
+    few = skew.fits_broadcast(contested)
+
+    def split(rows: DataFrame, also: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows that have to be ranked anew, and the others."""
+        if few:
+            marks = F.broadcast(contested.withColumn("contested", F.lit(True)))
+            marked = rows.withColumn("key_hash", F.xxhash64(*KEY)).join(marks, contested.columns, "left")
+            ranked = F.isnotnull("contested") | also
+        else:
+            marked, ranked = rows, table.within(changing)
+        return marked.where(ranked).select(rows.columns), marked.where(~ranked).select(rows.columns)
+
+    merged, remaining = split(incoming, table.within(changing - crowded))
+
+    def change(stored: DataFrame) -> DataFrame:
+        affected, unaffected = split(stored, retraction.touches_row())
+        return unaffected.unionByName(upsert(affected, merged, retraction, lake.settings.tie_break))
+
+    table.rewrite(changing, change, clustered=True)
+    return remaining
+
+
+def _contested_keys(
+    table: Table, dates: set[str], crowded: set[str], incoming: DataFrame, retraction: Retraction
+) -> DataFrame:
     """``event_date`` and ``key_hash`` of the stored rows that outlast the retraction and may meet an incoming row.
 
-    Late rows are few, so their keys are looked up by broadcast. On a date that gets too many rows for that, usually
-    the upload's own day, the stored rows are the few, and all of them count.
+    The incoming keys are looked up by broadcast. On a crowded date they are too many, and every stored row counts.
     """
     key = [F.col("event_date"), F.xxhash64(*KEY).alias("key_hash")]
-    arriving = incoming.where(table.within(dates)).select(key)
-    sizes = arriving.groupBy("event_date").agg((F.count("*") * _BYTES_PER_KEY).alias("bytes"))
-    crowded = set(distinct_dates(sizes.where(F.col("bytes") > skew.BROADCAST_BYTES / len(dates)), "event_date"))
 
     def stored(on: set[str]) -> DataFrame:
         return table.read(on).where(retraction.leaves_row()).select(key)
 
-    late = F.broadcast(arriving.where(~table.within(crowded)))
-    return stored(dates - crowded).join(late, arriving.columns, "left_semi").union(stored(crowded)).distinct()
+    late = F.broadcast(incoming.where(table.within(dates - crowded)).select(key))
+    return stored(dates - crowded).join(late, late.columns, "left_semi").union(stored(crowded)).distinct()
 
 
 def _refusal(lake: Lake, verdict: Row) -> notices.Refusal:
