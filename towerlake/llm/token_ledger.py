@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from towerlake.llm import frames
 from towerlake.llm.bpe import Encoder, Vocabulary
 from towerlake.sources import files
+from towerlake.sources.scratch import new_folder, spill
 
 _KEY = ["doc_id", "tokenizer"]
 _GROUP = ["source", "lang", "tokenizer"]
@@ -53,7 +54,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class TokenLedger:
     """A folder with one subfolder per batch, which holds the batch's signed entries and the totals after it.
 
-    A batch counts only once its marker is written. One job at a time may commit.
+    Every attempt at a batch writes to a new folder, and counts only once the batch's marker names it. One job at a
+    time may commit.
     """
 
     spark: SparkSession
@@ -73,11 +75,11 @@ class TokenLedger:
             return False
         if batch_id < max(committed, default=0):
             raise ValueError(f"batch {batch_id} comes after batch {max(committed, default=0)}")
-        folder = self._folder(batch_id)
-        self._signed_entries(changes, committed).write.mode("overwrite").parquet(f"{folder}/entries")
-        entries = self._read(_ENTRIES, "entries", [batch_id]).drop("doc_id")
-        _net(self.totals().union(entries), _GROUP).write.mode("overwrite").parquet(f"{folder}/totals")
-        files.write_text(self.spark, f"{folder}/{_COMMITTED}")
+        attempt = new_folder(self.spark, "attempt", self._folder(batch_id))
+        entries = spill(self._signed_entries(changes, committed), f"{attempt}/entries")
+        _net(self.totals().union(entries.drop("doc_id")), _GROUP).write.parquet(f"{attempt}/totals")
+        files.write_text(self.spark, f"{attempt}/{_COMMITTED}", attempt.rpartition("/")[2])
+        files.put(self.spark, f"{attempt}/{_COMMITTED}", f"{self._folder(batch_id)}/{_COMMITTED}")
         return True
 
     def totals(self, as_of: int | None = None) -> DataFrame:
@@ -108,8 +110,9 @@ class TokenLedger:
     def _read(self, schema: str, part: str, batches: list[int]) -> DataFrame:
         if not batches:
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = (files.literally(f"{self._folder(batch)}/{part}") for batch in batches)
-        return self.spark.read.schema(schema).parquet(*folders)
+        folders = map(self._folder, batches)
+        attempts = (f"{folder}/{files.first_line(self.spark, f'{folder}/{_COMMITTED}')}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*(f"{attempt}/{part}" for attempt in attempts))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch-{batch_id}"
