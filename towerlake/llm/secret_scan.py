@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from towerlake.llm import frames
 from towerlake.llm.automata import Automaton
 from towerlake.llm.shards import Words, shards
-from towerlake.operators.skew import top_per_group
 
 # Kind, pattern and least length of each rule. The secret is the pattern's last group.
 RULES = (
@@ -89,9 +88,9 @@ def infer_formats(
     nulls are ignored. With ``published``, random strings in the ``PUBLISHED_FORMATS`` stand in for missing kinds.
     """
     usable = examples.select("kind", "value").dropna().where(F.octet_length("value").between(1, max_length))
-    sample = top_per_group(usable.distinct(), ["kind"], [F.xxhash64("value"), "value"], max_examples, "rank")
+    slots = usable.groupBy("kind", F.pmod(F.xxhash64("value"), F.lit(max_examples)))
     by_kind = defaultdict(list)
-    for kind, value, _ in sorted(sample.collect()):
+    for kind, _, value in sorted(slots.agg(F.min_by("value", F.xxhash64("value"))).collect()):
         by_kind[kind].append(value.encode())
     for kind, (prefix, alphabet, length) in PUBLISHED_FORMATS.items() if published else ():
         draw = partial(random.Random(kind).choices, alphabet, k=length)
@@ -106,7 +105,8 @@ def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 16.0) -> D
     Each rule's matches are leftmost and do not overlap. Candidates for the learned formats are all runs of 16 or
     more letters, digits and ``+/_-``. Those with at least ``min_bits`` of evidence are added with the kind
     ``LEARNED``, their ``format`` and their ``bits``. Spans are ordered by start, then by rule, learned ones last.
-    A null or empty text has none.
+    A null or empty text has none. Each row, repeated or not and however long, is scanned by itself, and other
+    columns are ignored.
     """
     schema = "doc_id long, spans array<struct<kind:string,start:long,end:long,format:string,bits:double>>"
     return frames.texts(docs).mapInArrow(partial(_scan, formats, min_bits), schema)
