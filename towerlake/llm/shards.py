@@ -33,6 +33,8 @@ def shards(batches: Iterable[pa.RecordBatch], shard_bytes: int = SHARD_BYTES) ->
         starts = run_starts((filled - 1) * count // filled[-1])
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+    # Spark keeps the worker for later tasks, and Arrow would keep all the memory that this one has used.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
