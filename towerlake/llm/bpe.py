@@ -8,11 +8,9 @@ each to all its positions together, and only the neighbours of those positions a
 import base64
 import heapq
 import os
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +25,7 @@ from towerlake.llm.shards import binary_array, flat_bytes, list_array, offsets_o
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NO_TOKEN = -1
+_OUTPUT_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -82,41 +81,52 @@ class Encoder:
     def ids(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each of one or more texts."""
         words, occurrences, bounds = _number_words(regex.compile(self.vocabulary.pattern).findall, texts)
+        pa.default_memory_pool().release_unused()
         by_word = _Replay(self._merges, words).run().take(occurrences)
         return list_array(by_word.values, by_word.offsets.to_numpy()[bounds])
 
 
 @dataclass(frozen=True)
 class _Merges:
-    """The token of each byte, and the rank of every pair of tokens whose bytes together are a token."""
+    """The token of each byte, and every pair of tokens whose bytes together are a token.
+
+    ``by_turn`` lists the merges as (rank, left, right) in rank order. The sorted ``pairs`` lead to their ``turns``.
+    """
 
     of_byte: np.ndarray
+    by_turn: np.ndarray
     pairs: np.ndarray
-    ranks: np.ndarray
+    turns: np.ndarray
 
     @classmethod
     def of(cls, vocabulary: Vocabulary) -> "_Merges":
         ranks = vocabulary.ranks()
         merges = sorted(
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            (rank, ranks[token[:cut]], ranks[token[cut:]])
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        pairs, merged = np.array([*merges, (2**62, _NO_TOKEN)]).T
+        # The last pair is beyond all real ones, so that every search ends within the array.
+        pairs = np.array([*(left << 32 | right for _, left, right in merges), 2**62])
+        turns = pairs.argsort().astype(np.int32)
         of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        return cls(of_byte, pairs.copy(), merged.astype(np.int32))
+        return cls(of_byte, np.array(merges, np.int32), pairs[turns], turns)
 
-    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) << 32 | right
+    def find(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of those pairs that merge, and their turns."""
         found = self.pairs.searchsorted(pairs)
-        return np.where(self.pairs[found] == pairs, self.ranks[found], _NO_TOKEN)
+        merging = (self.pairs[found] == pairs).nonzero()[0]
+        return merging, self.turns[found[merging]]
 
 
 class _Replay:
-    """Words as a linked list of tokens, with ``_NO_TOKEN`` between words and in the places that merges vacate."""
+    """Words as a linked list of tokens, with ``_NO_TOKEN`` between words and in the places that merges vacate.
+
+    A posting list grows by a few places at a time, so it is one packed buffer rather than a list of arrays.
+    """
 
-    INDEXED_AT_ONCE = 2**20
+    INDEXED_AT_ONCE = 2**17
 
     def __init__(self, merges: _Merges, words: pa.Array):
         data, offsets = flat_bytes(words)
@@ -125,8 +135,8 @@ class _Replay:
         self.gaps = offsets + np.arange(len(offsets))
         places = np.arange(len(self.tokens), dtype=np.int32)
         self.previous, self.next = places - 1, places + 1
-        self.postings: dict[tuple[int, int, int], list[np.ndarray]] = {}
-        self.due: list[tuple[int, int, int]] = []
+        self.postings: dict[int, bytearray] = {}
+        self.due: list[int] = []
         for start in range(0, len(places) - 1, self.INDEXED_AT_ONCE):
             self._index(places[:-1][start : start + self.INDEXED_AT_ONCE])
 
@@ -134,11 +144,12 @@ class _Replay:
         """Apply every merge and return each word's tokens."""
         applied = _NO_TOKEN
         while self.due:
-            merge = heapq.heappop(self.due)
-            if merge[0] <= applied:
-                raise ValueError(f"the ranks are no BPE merge order: token {merge[0]} can form after its turn")
-            self._apply(*merge, np.concatenate(self.postings.pop(merge)))
-            applied = merge[0]
+            turn = heapq.heappop(self.due)
+            rank, left, right = self.merges.by_turn[turn].tolist()
+            if rank <= applied:
+                raise ValueError(f"the ranks are no BPE merge order: token {rank} can form after its turn")
+            self._apply(rank, left, right, np.frombuffer(self.postings.pop(turn), np.int32))
+            applied = rank
         alive = np.flatnonzero(self.tokens != _NO_TOKEN)
         return list_array(self.tokens[alive], alive.searchsorted(self.gaps))
 
@@ -150,15 +161,14 @@ class _Replay:
         if not len(places):
             return
         order = pairs.argsort()
-        places, pairs = places[order], pairs[order]
+        places, pairs = memoryview(places[order]), pairs[order]
         cuts = np.concatenate([[0], (pairs[1:] != pairs[:-1]).nonzero()[0] + 1, [len(pairs)]])
-        left, right = np.divmod(pairs[cuts[:-1]], 2**32)
-        groups = np.array([self.merges.rank(left, right), left, right, cuts[:-1], cuts[1:]]).T
-        for rank, first, second, start, end in groups[groups[:, 0] != _NO_TOKEN].tolist():
-            merge = (rank, first, second)
-            if merge not in self.postings:
-                heapq.heappush(self.due, merge)
-            self.postings.setdefault(merge, []).append(places[start:end])
+        merging, turns = self.merges.find(pairs[cuts[:-1]])
+        for turn, start, end in zip(turns.tolist(), cuts[merging].tolist(), cuts[1:][merging].tolist()):
+            if turn not in self.postings:
+                heapq.heappush(self.due, turn)
+                self.postings[turn] = bytearray()
+            self.postings[turn] += places[start:end]
 
     def _apply(self, rank: int, left: int, right: int, places: np.ndarray) -> None:
         places = places[(self.tokens[places] == left) & (self.tokens[self.next[places]] == right)]
@@ -184,16 +194,18 @@ class _Replay:
 def _encode(encoder: Encoder, shard_bytes: int, decoded: bool, batches) -> Iterator[pa.RecordBatch]:
     tokens = pa.array(encoder.vocabulary.tokens, pa.large_binary())
     for shard in shards(batches, shard_bytes):
-        columns = {"doc_id": shard["doc_id"], "ids": encoder.ids(shard["text"])}
-        yield pa.record_batch(columns | {"decoded": _spell(tokens, columns["ids"])} if decoded else columns)
+        # Ids and decoded bytes are several times the size of their text, so they leave in smaller pieces.
+        for piece in shards([shard.append_column("ids", encoder.ids(shard["text"]))], _OUTPUT_BYTES):
+            encoded = piece.select(["doc_id", "ids"])
+            yield encoded.append_column("decoded", _spell(tokens, piece["ids"])) if decoded else encoded
 
 
 def _number_words(split, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, each occurrence as a number among them, and where each text's occurrences begin."""
-    numbers = defaultdict(count().__next__)
-    by_text = [np.fromiter(map(numbers.__getitem__, split(text.as_py(), concurrent=False)), np.int32) for text in texts]
+    by_text = [pa.array(split(text.as_py(), concurrent=False), pa.string()) for text in texts]
     bounds = offsets_of(np.fromiter(map(len, by_text), np.int64))
-    return pa.array(list(numbers), pa.large_string()), np.concatenate(by_text), bounds
+    numbered = pa.concat_arrays(by_text).dictionary_encode()
+    return numbered.dictionary, numbered.indices.to_numpy(), bounds
 
 
 def _spell(tokens: pa.Array, ids: pa.Array) -> pa.Array:
