@@ -55,7 +55,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = 8 * 2**20
     is encoded again. Other columns are ignored, and no rows give no rows.
     """
     schema = "doc_id long, ids array<int>" + (", decoded binary" if decoded else "")
-    return frames.texts(docs).mapInArrow(partial(_encode, Encoder(vocabulary), shard_bytes, decoded), schema)
+    return frames.map_batches(frames.texts(docs), partial(_encode, Encoder(vocabulary), shard_bytes, decoded), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -69,7 +69,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": _spell(tokens, batch["ids"]).take(rows)})
 
     checked = encoded.select(F.col("doc_id").cast("long"), F.when(known, F.col("ids")).alias("ids"))
-    return checked.mapInArrow(decode_batches, "doc_id long, decoded binary")
+    return frames.map_batches(checked, decode_batches, "doc_id long, decoded binary")
 
 
 class Encoder:

@@ -49,7 +49,7 @@ def find_contamination(
 
     def search_block(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
-        found = frames.texts(docs).mapInArrow(partial(_search, own, window, shard_bytes), schema)
+        found = frames.map_batches(frames.texts(docs), partial(_search, own, window, shard_bytes), schema)
         return found if block == blocks - 1 else frames.store(found)
 
     found = reduce(DataFrame.union, map(search_block, range(blocks)))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from towerlake.operators import skew
 from towerlake.sources import scratch
 
+BATCH_BYTES = 8 * 2**20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
@@ -25,6 +27,17 @@ def texts(docs: DataFrame, *more) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+def map_batches(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for wide rows. A session without a batch limit of its own gets one of ``BATCH_BYTES``.
+
+    An executor holds each batch several times outside its heap, and Spark's default lets one grow to 64 MiB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, BATCH_BYTES)
+    return rows.mapInArrow(task, schema)
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared checkpoint folder, where it outlives any executor.
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from towerlake.llm.frames import store
+from towerlake.llm.frames import map_batches, store
 from towerlake.llm.shards import offsets_of, run_starts, shards
 
 SHARED_KEYS = 2**20
@@ -26,7 +26,7 @@ Extract = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 def count_keys(docs: DataFrame, extract: Extract) -> DataFrame:
     """Each ``key`` with its ``uses`` in all documents and its ``count`` in those whose ``training`` is true."""
-    partial_counts = docs.mapInArrow(partial(_count, extract), "key long, uses long, count long")
+    partial_counts = map_batches(docs, partial(_count, extract), "key long, uses long, count long")
     return store(partial_counts.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count")))
 
 
@@ -39,7 +39,7 @@ def sum_weights(docs: DataFrame, extract: Extract, table: DataFrame, shared_keys
     entries = table.select("key", "weight", (F.col("count") > 0).alias("known"), "uses")
     head = entries.where(is_shared).drop("uses").toArrow()
     schema = "doc_id long, rows long, key long, n_keys long, n_known long, weight double"
-    parts = store(docs.select("doc_id", "text").mapInArrow(partial(_sum_shared, extract, head), schema))
+    parts = store(map_batches(docs.select("doc_id", "text"), partial(_sum_shared, extract, head), schema))
 
     rare = parts.select("doc_id", "key", "n_keys").join(entries.where(~is_shared), "key")
     uses = F.col("n_keys")

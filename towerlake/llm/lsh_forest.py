@@ -63,7 +63,7 @@ def near_duplicate_components(docs: DataFrame, forest: Forest = Forest()) -> Dat
     """
     docs = frames.texts(docs)
     schema = "node long, n_shingles long, digest binary, regions array<long>, tails array<long>"
-    signed = store(docs.mapInArrow(partial(_sign, forest), schema))
+    signed = store(frames.map_batches(docs, partial(_sign, forest), schema))
     worded = signed.where(F.col("n_shingles") > 0)
 
     classes = worded.groupBy("digest").agg(F.min("node").alias("first"), F.max("node").alias("last"))
@@ -103,7 +103,7 @@ def _descend(signed: DataFrame, forest: Forest) -> DataFrame:
 def _link(docs: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
     involved = lookup(store(placed.select(F.col("node").alias("doc_id")).distinct()))
     wanted = docs.join(involved, "doc_id", "left_semi")
-    sets = store(wanted.mapInArrow(partial(_list_shingles, forest), "node long, shingles array<long>"))
+    sets = store(frames.map_batches(wanted, partial(_list_shingles, forest), "node long, shingles array<long>"))
 
     pairs = _candidates(placed, forest).join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
     sizes = (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles")

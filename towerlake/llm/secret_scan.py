@@ -76,7 +76,7 @@ def label_tokens(docs: DataFrame) -> DataFrame:
     They are the secrets that the rules find, under the most specific rule, and as ``ORDINARY`` the long tokens
     without digits in texts where the rules find nothing.
     """
-    return frames.texts(docs).mapInArrow(_label, "kind string, value string")
+    return frames.map_batches(frames.texts(docs), _label, "kind string, value string")
 
 
 def infer_formats(
@@ -109,7 +109,7 @@ def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 16.0) -> D
     columns are ignored.
     """
     schema = "doc_id long, spans array<struct<kind:string,start:long,end:long,format:string,bits:double>>"
-    return frames.texts(docs).mapInArrow(partial(_scan, formats, min_bits), schema)
+    return frames.map_batches(frames.texts(docs), partial(_scan, formats, min_bits), schema)
 
 
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, str]]:

@@ -28,8 +28,10 @@ def shards(batches: Iterable[pa.RecordBatch], shard_bytes: int = SHARD_BYTES) ->
     for batch in batches:
         if not batch.num_rows:
             continue
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1)
-        count = -(-filled[-1] // shard_bytes)
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1
+        filled = np.cumsum(sizes)
+        # Spark ends a batch with the row that passes its limit. That row alone is no reason for another shard.
+        count = (filled[-1] - sizes[-1]) // shard_bytes + 1
         starts = run_starts((filled - 1) * count // filled[-1])
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)

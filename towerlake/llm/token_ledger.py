@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield batch.drop_columns("text").append_column("n_tokens", counts)
 
     described = frames.texts(docs, F.col("source").cast("string"), F.col("lang").cast("string"))
-    counted = described.mapInArrow(count, "doc_id long, source string, lang string, n_tokens long")
+    counted = frames.map_batches(described, count, "doc_id long, source string, lang string, n_tokens long")
     return counted.select("doc_id", "source", "lang", F.lit(vocabulary.name).alias("tokenizer"), "n_tokens")
 
 

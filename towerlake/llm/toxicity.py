@@ -73,7 +73,7 @@ class ToxicityModel:
         Each row, repeated or not and however long, is scored by its text alone. No rows give no rows.
         """
         task = partial(_score, self.features, self.weights, self.bias)
-        return frames.texts(docs).mapInArrow(task, "doc_id long, score double")
+        return frames.map_batches(frames.texts(docs), task, "doc_id long, score double")
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The documents that score below ``threshold``, with all their columns."""
@@ -98,7 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         return ToxicityModel(features, np.empty(0), prior)
 
     schema = "columns array<int>, values array<double>, label double, weight double"
-    examples = labelled.mapInArrow(partial(_examples, features, training), schema)
+    examples = frames.map_batches(labelled, partial(_examples, features, training), schema)
     merged = frames.store(examples.groupBy("columns", "values", "label").agg(F.sum("weight").alias("weight")))
     *weights, bias = _regress(merged, len(features) + 1, training.sparsity)
     used = np.flatnonzero(weights)
@@ -107,7 +107,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
 
 def _telling_features(labelled: DataFrame, total: int, toxic: int, training: Training) -> np.ndarray:
     """The features that are most clearly over-represented in toxic documents."""
-    counts = labelled.mapInArrow(_document_counts, "feature long, total long, toxic long").groupBy("feature")
+    counts = frames.map_batches(labelled, _document_counts, "feature long, total long, toxic long").groupBy("feature")
     counts = counts.agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic"))
 
     def likelihood(ones: Column, among: Column) -> Column:
