@@ -1,12 +1,10 @@
-"""Fuzzy line deduplication against a plain SimHash and comparing all pairs."""
+"""Fuzzy line deduplication against comparing all pairs by edit similarity alone."""
 
 import random
-import struct
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import regex
-import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, smallest_reachable, vocabulary
 from towerlake.llm import frames, fuzzy_lines
@@ -18,18 +16,6 @@ def words_of(line: str) -> tuple[str, ...]:
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhash_blocks(words: tuple[str, ...]) -> tuple[int, ...]:
-    """Five 16-bit blocks by counting votes one at a time. Spark's xxhash64 chains its arguments from seed 42."""
-    voters = sorted(set(words))
-    voters += voters[-1:] * (len(voters) % 2 == 0)
-    fingerprint = b""
-    for name in (b"simhash_0", b"simhash_1"):
-        hashes = [xxhash.xxh64_intdigest(name, xxhash.xxh64_intdigest(word.encode(), 42)) for word in voters]
-        bits = sum(1 << bit for bit in range(40) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
-        fingerprint += bits.to_bytes(5, "little")
-    return struct.unpack("<5H", fingerprint)
-
-
 def edit_distance(one: tuple, other: tuple) -> int:
     row = list(range(len(other) + 1))
     for word in one:
@@ -39,17 +25,18 @@ def edit_distance(one: tuple, other: tuple) -> int:
     return row[-1]
 
 
-def brute_force(texts: list[str | None]) -> dict[int, str | None]:
+def brute_force(texts: list[str | None], percent: int = 80) -> dict[int, str | None]:
     first = {}
     for doc_id, text in enumerate(texts):
         for line_no, line in enumerate((text or "").split("\n")):
             if words := words_of(line):
                 first.setdefault(words, (doc_id, line_no))
-    blocks = {words: simhash_blocks(words) for words in first}
 
     def linked(one: tuple, other: tuple) -> bool:
-        meet = sum(own == theirs for own, theirs in zip(blocks[one], blocks[other])) >= 2
-        return meet and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        allowed = (100 - percent) * max(len(one), len(other)) // 100
+        # Each word that the other line lacks takes an edit, which spares most pairs the slow distance.
+        lacking = max(len(set(one) - set(other)), len(set(other) - set(one)))
+        return lacking <= allowed and edit_distance(one, other) <= allowed
 
     links = ((first[one], first[other]) for one, other in combinations(first, 2) if linked(one, other))
     kept = set(smallest_reachable(first.values(), links).values())
@@ -88,6 +75,35 @@ def test_the_result_equals_comparing_all_pairs(spark, monkeypatch, broadcast_byt
     assert by_id(deduplicated, "text") == expected
 
 
+def test_lines_go_up_to_the_last_allowed_edit_and_stay_beyond_it(spark):
+    texts, expected = [], {}
+    for length, change, beyond in product((5, 9, 10, 24, 50, 300), ("replace", "delete", "insert"), (0, 1)):
+        words = [f"w{len(texts)}n{place}" for place in range(length)]
+        places = range(1, length, 3)[: length // 5 + beyond]
+        # The changed words are the longest, so that the edits break the highest ranking pairs.
+        one, other = ([word + end * (at in places) for at, word in enumerate(words)] for end in ("before", "after"))
+        shorter = [word for at, word in enumerate(words) if at not in places]
+        texts += map(" ".join, {"replace": (one, other), "delete": (one, shorter), "insert": (shorter, one)}[change])
+        if not beyond:
+            expected[len(texts) - 1] = 0
+    assert by_id(fuzzy_lines.repeated_lines(documents(spark, texts)), "line_no") == expected
+
+
+@pytest.mark.parametrize(("percent", "crowded_from"), [(80, 1), (80, 1_000), (50, 8)])
+def test_crowded_and_sparse_buckets_find_the_same_lines(spark, monkeypatch, percent, crowded_from):
+    monkeypatch.setattr(fuzzy_lines, "_PROBE_EVERY", 1)
+    monkeypatch.setattr(fuzzy_lines, "_CROWDED_FROM", crowded_from)
+    draw, few_words = random.Random(15), vocabulary(3 if percent == 80 else 12)
+    texts = [" ".join(draw.choices(few_words, k=draw.randint(1, 12))) for _ in range(200)]
+    deduplicated = fuzzy_lines.dedup_lines(documents(spark, texts), fuzzy_lines.LineSimilarity(percent))
+    assert by_id(deduplicated, "text") == brute_force(texts, percent)
+
+
+def test_a_similarity_too_low_to_search_for_is_refused():
+    with pytest.raises(ValueError, match="from 50 to 100"):
+        fuzzy_lines.LineSimilarity(49)
+
+
 def test_extreme_ids_repeated_rows_and_emptied_documents_without_python(spark, monkeypatch, capsys):
     spill = scratch.spill
     monkeypatch.setattr(scratch, "spill", lambda frame, path: frame.explain() or spill(frame, path))

@@ -1,17 +1,17 @@
-"""Fuzzy line deduplication by SimHash, in DataFrame functions only.
+"""Fuzzy line deduplication by an exact edit similarity join, in DataFrame functions only.
 
-Each line is reduced to a fingerprint of 16-bit blocks. Two fingerprints that differ in at most ``max_distance`` bits
-agree, by the pigeonhole principle, in at least ``key_blocks`` blocks, so lines are joined on every choice of that
-many blocks. Lines that meet are linked if their edit similarity is high enough.
+An edit breaks at most two of a line's pairs of neighbouring words. So if all lines rank their pairs alike, and each
+takes one more than its allowed edits can break, two similar lines have, by the pigeonhole principle, taken a common
+pair. These pairs are the buckets in which lines meet. Lines that meet are linked if their edit similarity is high
+enough, which their lengths and bitmaps of their words mostly rule out without the texts.
 
-Equal lines collapse before the join. Within a bucket, each line is compared with the bucket's most frequent one;
-only lines that this leaves outside the bucket's largest group are then compared with the rest. The groups are
-the same as if all pairs of a bucket had been compared.
+Equal lines collapse before the join. Within a crowded bucket, each line is compared with the bucket's most frequent
+one; only lines that this leaves outside the bucket's largest group are then compared with the rest. The groups are
+the same as if all pairs of lines in the corpus had been compared.
 """
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,13 @@ from towerlake.llm import frames
 from towerlake.llm.components import connected_components, unsettled, with_component
 from towerlake.llm.frames import lookup, store
 
-# The lowest bit of five bytes. One sum of hashes under this mask counts the votes on five bits, and cannot overflow.
-_BYTES_PER_HASH = 5
-_LANES = sum(256**lane for lane in range(_BYTES_PER_HASH))
+_BITMAP = [f"bitmap_{number}" for number in range(4)]
+_OUTLINE = ["node", "n_words", *_BITMAP]
+# A bucket is crowded if it gets this many of every sixteenth line. That decides how it is searched, not what is found.
+_CROWDED_FROM = 4
+_PROBE_EVERY = 16
+# The buckets are joined in this many parts, one after another, so that only one part's shuffle is on disk.
+_PARTS = 4
 _LINES_PER_DOCUMENT = 2**31
 _PIECE_WORDS = 250
 
@@ -32,21 +36,14 @@ class LineSimilarity:
     """When two lines count as versions of each other.
 
     ``percent`` is the least edit similarity: one less the edit distance in words over the longer line's words.
-    Each of the ``key_blocks`` divides chance meetings by 65,536; use 3 beyond a few billion distinct lines.
+    It is at least 50, since lines that are less alike need not share a pair of words.
     """
 
     percent: int = 80
-    max_distance: int = 3
-    key_blocks: int = 2
 
-    @property
-    def blocks(self) -> int:
-        return self.max_distance + self.key_blocks
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that hold a fingerprint."""
-        return [f"simhash_{number}" for number in range(-(-2 * self.blocks // _BYTES_PER_HASH))]
+    def __post_init__(self) -> None:
+        if not 50 <= self.percent <= 100:
+            raise ValueError(f"percent must be from 50 to 100, not {self.percent}")
 
     def allowed_edits(self, words: Column) -> Column:
         return F.floor(words.cast("long") * (100 - self.percent) / 100).cast("int")
@@ -66,13 +63,15 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     never repeats, and a repeated row does not repeat its own lines. Lines of any length are compared whole.
     Other columns are ignored, and null texts and empty tables have no lines.
     """
-    occurrences = store(_fingerprints(docs, similarity))
-    identity = ["content", "n_words", *similarity.columns]
-    lines = store(occurrences.groupBy(*identity).agg(F.min("place").alias("node"), F.count("*").alias("uses")))
+    occurrences = store(_fingerprints(docs, similarity)).where(F.col("n_words") > 0)
+    identity = ["content", "n_words", *_BITMAP]
+    counted = occurrences.groupBy(*identity).agg(F.min("place").alias("node"), F.count("*").alias("uses"))
+    frequent = lookup(store(counted.where(F.col("uses") > 1)))
 
-    frequent = lookup(lines.where(F.col("uses") > 1).drop("uses"))
     copies = occurrences.join(frequent, identity).where(F.col("place") != F.col("node"))
-    versions = _link_versions(docs, _crowded_buckets(lines, similarity), similarity)
+    firsts = occurrences.join(frequent, identity, "left").where(F.col("place") == F.coalesce("node", "place"))
+    lines = firsts.withColumns({"node": F.col("place"), "uses": F.coalesce("uses", F.lit(1))})
+    versions = _link_versions(docs, lines, similarity)
     return copies.select("place").union(versions.select("node")).select(*_address(F.col("place")))
 
 
@@ -123,67 +122,91 @@ def _words(line: str) -> Column:
 
 
 def _fingerprints(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each line with words: its ``place``, a hash of its ``content``, ``n_words`` and its SimHash.
-
-    Every distinct word votes on every bit. Where that could tie, the alphabetically last word votes twice.
-    """
-    line = ["doc_id", "line_no", "content", "n_words"]
+    """For each line: its ``place``, a hash of its ``content``, ``n_words``, its ``buckets`` and its words' bitmap."""
     lines = frames.texts(docs).select("doc_id", _numbered_lines())
-    worded = lines.select("doc_id", "line_no", _words("line").alias("words"))
-    summed_up = worded.select("doc_id", "line_no", F.xxhash64("words"), F.size("words"), F.array_distinct("words"))
-    voters = F.col("voters")
-    odd = F.when(F.size(voters) % 2 == 0, F.array_append(voters, F.array_max(voters))).otherwise(voters)
-    votes = summed_up.toDF(*line, "voters").select(*line, F.explode(odd).alias("word")).where("word IS NOT NULL")
-    hashed = votes.select(*line, *(F.xxhash64("word", F.lit(name)).alias(name) for name in similarity.columns))
+    worded = lines.select(_place().alias("place"), _words("line").alias("words"))
+    bits = F.transform("words", lambda word: F.hash(word).bitwiseAND(64 * len(_BITMAP) - 1))
 
-    # Raised by this much, a byte's highest bit is set if most votes are ones. A lead of over 256 votes, which takes
-    # thousands of words, wraps around, but does so alike for similar lines.
-    bias = (127 - F.shiftright(F.count("*"), 1)) * _LANES
+    def bitmap(number: int) -> Column:
+        def mask(bit: Column) -> Column:
+            return F.call_function("shiftleft", (F.shiftright(bit, 6) == number).cast("long"), bit)
 
-    def majority(name: str, bit: int) -> Column:
-        ones = F.sum(F.shiftright(name, bit).bitwiseAND(_LANES))
-        return F.shiftleft(F.shiftright(ones + bias, 7).bitwiseAND(_LANES), bit)
+        return F.aggregate("bits", F.lit(0).cast("long"), lambda seen, bit: seen.bitwiseOR(mask(bit)))
 
-    def simhash(name: str) -> Column:
-        return reduce(lambda bits, bit: bits.bitwiseOR(bit), (majority(name, bit) for bit in range(8)))
+    return worded.withColumn("bits", bits).select(
+        "place",
+        F.xxhash64("words").alias("content"),
+        F.size("words").alias("n_words"),
+        _buckets(F.col("words"), similarity).alias("buckets"),
+        *(bitmap(number).alias(name) for number, name in enumerate(_BITMAP)),
+    )
 
-    fingerprints = hashed.groupBy(*line).agg(*(simhash(name).alias(name) for name in similarity.columns))
-    return fingerprints.select(_place().alias("place"), "content", "n_words", *similarity.columns)
 
+def _buckets(words: Column, similarity: LineSimilarity) -> Column:
+    """Hashes of the line's highest ranking pairs of words. Its start and its end count as empty words.
 
-def _crowded_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``bucket``, ``node`` and ``uses`` of the distinct lines that share a choice of blocks with another."""
+    Any ranking finds all similar lines; long pairs go first because they are rare. A longer partner allows more
+    edits, but its extra words are insertions, which break one pair each, so the line's own length gives the bound.
+    """
 
-    def byte(number: int) -> Column:
-        column, lane = divmod(number, _BYTES_PER_HASH)
-        return F.shiftright(similarity.columns[column], 8 * lane).bitwiseAND(255)
+    def ranked(word: Column, following: Column) -> Column:
+        length = F.least(F.octet_length(word) + F.octet_length(following), F.lit(127)).cast("long")
+        return F.shiftleft(length, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word, following), 8))
+
+    edge = F.array(F.lit(""))
+    pairs = F.zip_with(F.concat(edge, words), F.concat(words, edge), ranked)
+    breakable = similarity.allowed_edits(2 * F.size(words))
+    return F.array_distinct(F.slice(F.sort_array(pairs), -(breakable + 1), breakable + 1))
 
-    blocks = [byte(2 * block) * 256 + byte(2 * block + 1) for block in range(similarity.blocks)]
-    choices = combinations(blocks, similarity.key_blocks)
-    buckets = F.array(*(F.xxhash64(F.lit(table), *choice) for table, choice in enumerate(choices)))
-    can_have_versions = similarity.allowed_edits(F.col("n_words") + 1) > 0
-    members = lines.where(can_have_versions).select(F.explode(buckets).alias("bucket"), "node", "uses")
-    crowded = store(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return store(members.join(lookup(crowded), "bucket"))
 
+def _link_versions(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The connected components of the distinct ``lines`` that are similar."""
 
-def _link_versions(docs: DataFrame, members: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The connected components of the lines that share a bucket and are similar."""
-    spelled = _spell(docs, members.select(*_address(F.col("node"))))
+    def candidates(members: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
+        renamed = others.withColumnsRenamed({name: f"other_{name}" for name in others.columns if name != "bucket"})
+        pairs = members.join(renamed, "bucket").where(wanted & _may_be_similar(similarity))
+        ends = F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other")
+        return store(pairs.select(*ends).distinct())
 
     def similar(pairs: DataFrame) -> DataFrame:
-        once = pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        both = once.distinct().join(spelled, "node").join(spelled.toDF("other", "other_letters"), "other")
+        ends = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+        spelled = _spell(docs, ends.distinct().select(*_address(F.col("node"))))
+        both = pairs.join(spelled, "node").join(spelled.toDF("other", "other_letters"), "other")
         return both.where(_are_similar(F.col("letters"), F.col("other_letters"), similarity)).select("node", "other")
 
-    pivots = members.groupBy("bucket").agg(F.min_by("node", F.struct(-F.col("uses"), "node")).alias("other"))
-    spokes = members.join(lookup(store(pivots)), "bucket").where(F.col("node") != F.col("other"))
+    can_have_versions = similarity.allowed_edits(F.col("n_words") + 1) > 0
+    members = lines.where(can_have_versions).select(F.explode("buckets").alias("bucket"), *_OUTLINE, "uses")
+    probed = members.where(F.pmod(F.xxhash64("node"), F.lit(_PROBE_EVERY)) == 0).groupBy("bucket").count()
+    crowded = lookup(store(probed.where(F.col("count") >= _CROWDED_FROM).select("bucket")))
+
+    sparse = members.drop("uses").join(crowded, "bucket", "left_anti")
+    parts = (sparse.where(F.col("bucket") % _PARTS == number) for number in range(_PARTS))
+    direct = [candidates(part, part, F.col("node") < F.col("other_node")) for part in parts]
+
+    crowds = store(members.join(crowded, "bucket"))
+    pivot = F.min_by(F.struct(*_OUTLINE), F.struct(-F.col("uses"), "node"))
+    pivots = crowds.groupBy("bucket").agg(pivot.alias("pivot")).select("bucket", "pivot.*")
+    spokes = candidates(crowds, lookup(store(pivots)), F.col("node") != F.col("other_node"))
     components = connected_components(similar(spokes))
 
-    mixed = store(unsettled(with_component(spokes.select("bucket", "node"), lookup(components))))
-    strays = mixed.where("stray").select("bucket", F.col("node").alias("other"), F.col("component").alias("apart"))
-    open_pairs = mixed.join(strays, "bucket").where(F.col("component") != F.col("apart"))
-    return connected_components(components.union(similar(open_pairs)))
+    known = lookup(components)
+    mixed = store(unsettled(with_component(crowds, known)).select("bucket", *_OUTLINE, "component", "stray"))
+    strays = candidates(mixed, mixed.where("stray"), F.col("component") != F.col("other_component"))
+    pairs = with_component(reduce(lambda some, more: some.union(more), direct, strays).distinct(), known)
+    turned = pairs.select(F.col("other").alias("node"), F.col("node").alias("other"), F.col("component").alias("apart"))
+    open_pairs = with_component(turned, known).where(F.col("component") != F.col("apart")).select("node", "other")
+    return connected_components(components.union(similar(store(open_pairs))))
+
+
+def _may_be_similar(similarity: LineSimilarity) -> Column:
+    """True of all similar lines: each bit that only one line has costs an edit, as does each word it is shorter by."""
+    words = F.greatest("n_words", "other_n_words")
+
+    def least_edits(own: str, theirs: str) -> Column:
+        lost = (F.bit_count(F.col(own + name).bitwiseAND(F.bitwise_not(theirs + name))) for name in _BITMAP)
+        return sum(lost, words - F.col(f"{own}n_words"))
+
+    return F.greatest(least_edits("", "other_"), least_edits("other_", "")) <= similarity.allowed_edits(words)
 
 
 def _are_similar(one: Column, other: Column, similarity: LineSimilarity) -> Column:
