@@ -44,6 +44,19 @@ def test_notices_are_read_by_their_sentences_in_order_and_without_a_shuffle(spar
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_a_short_notice_is_read_whatever_separates_its_words(spark):
+    expected = {
+        "Distributed\nunder the GNU GPL v3.": (["GPL-3.0"], "copyleft"),
+        "Released\nunder CC BY-NC 4.0.": (["CC-BY-NC"], "restricted"),
+        "#Released\r\n#under CC0.": (["CC0-1.0"], "permissive"),
+        "Published\u00a0under CC BY-SA 4.0.": (["CC-BY-SA"], "copyleft"),
+        "Not released\nunder CC0.": ([], "unstated"),
+        "Released thunder CC0.": ([], "unstated"),
+    }
+    found = licences.find_licences(documents(spark, list(expected)))
+    assert by_id(found, "licences", "usage") == dict(enumerate(expected.values()))
+
+
 def test_other_sentences_and_rules_can_be_given(spark):
     sentences, rules = [("ask", "ask first"), ("pay", "then pay")], [("House", "restricted", "ask pay?")]
     docs = documents(spark, ["Ask first. Then pay.", "Then pay.", "Then pay."], [1, 2, 2])

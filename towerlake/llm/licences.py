@@ -101,8 +101,8 @@ RULES = (
 
 # The strictest first. Open licences often begin with "all rights reserved", so that counts only by itself.
 USAGES = ("restricted", "copyleft", "permissive", "reserved")
-# Every known sentence holds one of these.
-LEGAL_WORDS = ("licen", "rights", "permission", "redistribution", "software", "domain", " under")
+# Every known sentence holds one of these. They are sought before normalisation, so they consist of letters only.
+LEGAL_WORDS = ("licen", "rights", "permission", "redistribution", "software", "domain", "under")
 
 _UNKNOWN = "unknown"
 # On lower-cased text. "v." abbreviates "version"; "are met:" opens a list of clauses; an SPDX tag ends with its line.
