@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, document_table, edited, prose, write_corpus
+from tests.llm.corpus import by_id, document_table, documents, edited, prose, write_corpus
 from towerlake.llm import queries
 from towerlake.llm.frames import read_table, store
 
@@ -48,6 +48,19 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
     assert by_id(tokenize(spark, docs, folder), "text") == dict(enumerate(text or "" for text in [*staying[:-1], last]))
 
 
+def test_a_copy_with_a_few_words_changed_in_every_long_line_leaves_no_remnant(spark, tmp_path):
+    draw = random.Random(16)
+    originals = [[prose(draw, words) for words in (4, 40, 60, 8, 90, 150)] for _ in range(5)]
+    copies = [[edited(draw, line, len(line.split()) // 15) for line in lines] for lines in originals]
+    texts = ["\n".join(lines) for lines in originals + copies]
+
+    docs, stages = documents(spark, texts), dict(corpus_pipeline.STAGES)
+    for name in ("line_dedup", "near_dedup"):
+        docs = store(stages[name](spark, docs, str(tmp_path)))
+
+    assert by_id(docs, "text") == dict(enumerate(texts[: len(originals)]))
+
+
 @pytest.mark.parametrize(
     "query",
     [
