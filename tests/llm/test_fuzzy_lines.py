@@ -5,6 +5,7 @@ from itertools import combinations, product
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, smallest_reachable, vocabulary
 from towerlake.llm import frames, fuzzy_lines
@@ -123,3 +124,24 @@ def test_very_long_lines_are_compared_whole(spark):
     shifted, shuffled = long[600:], " ".join(draw.sample(long.split(), 2_000))
     docs = documents(spark, [huge, f"{huge[20:]} a", long, shifted, shuffled])
     assert by_id(fuzzy_lines.repeated_lines(docs), "line_no") == {1: 0, 3: 0}
+
+
+def meetings_of(spark, texts: list[str]) -> int:
+    lines = frames.store(fuzzy_lines._fingerprints(documents(spark, texts))).withColumn("node", F.col("line_id"))
+    return fuzzy_lines._meetings(lines, fuzzy_lines.LineSimilarity()).count()
+
+
+def test_a_stock_phrase_brings_no_lines_together_and_versions_meet_once(spark):
+    stock = "notwithstanding aforementioned contractual obligations regarding confidentiality"
+    unrelated = [" ".join([stock, *(f"w{line}n{place}" for place in range(30))]) for line in range(100)]
+    original = " ".join(f"word{place}" for place in range(60))
+    assert meetings_of(spark, [*unrelated, *(f"{original} end{line}" for line in range(100))]) == 99
+
+
+def test_estimated_frequencies_find_the_same_lines(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_SAMPLE_EVERY", 3)
+    monkeypatch.setattr(fuzzy_lines, "_COMMON_FROM", 4)
+    draw, few_words = random.Random(16), vocabulary(8)
+    runs = [[word for word in draw.sample(few_words, 3) for _ in range(draw.randint(1, 9))] for _ in range(200)]
+    texts = list(map(" ".join, runs))
+    assert by_id(fuzzy_lines.dedup_lines(documents(spark, texts)), "text") == brute_force(texts)

@@ -1,32 +1,42 @@
 """Fuzzy line deduplication by an exact edit similarity join, in DataFrame functions only.
 
-An edit breaks at most two of a line's pairs of neighbouring words. So if all lines rank their pairs alike, and each
-takes one more than its allowed edits can break, two similar lines have, by the pigeonhole principle, taken a common
-pair. These pairs are the buckets in which lines meet. Lines that meet are linked if their edit similarity is high
-enough, which their lengths and bitmaps of their words mostly rule out without the texts.
-
-Equal lines collapse before the join. Within a crowded bucket, each line is compared with the bucket's most frequent
-one; only lines that this leaves outside the bucket's largest group are then compared with the rest. The groups are
-the same as if all pairs of lines in the corpus had been compared.
+An edit breaks at most four of a line's phrases of four words. So if a line has k more phrases than its allowed edits
+can break, it shares k with every similar line, and can ignore the k - 1 that are commonest in the corpus. Stock
+phrases and chance therefore bring few lines together, however large the corpus. The most used line that heeds a
+phrase is its pivot, and all phrases of one pivot make one bucket, so versions of a line meet about once however many
+phrases they share.
+
+Equal lines collapse first. In a bucket, each line is compared with the pivot, and failing that with its neighbours in
+length. Only lines that this leaves outside the bucket's largest group are then compared with the rest. Lengths and
+bitmaps of words rule out most pairs before their edit distance is computed. The groups are the same as if all pairs
+of lines in the corpus had been compared.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlake.llm import frames
 from towerlake.llm.components import connected_components, unsettled, with_component
 from towerlake.llm.frames import lookup, store
 
-_BITMAP = [f"bitmap_{number}" for number in range(4)]
-_OUTLINE = ["node", "n_words", *_BITMAP]
+_BITMAP = [f"bitmap_{number}" for number in range(8)]
+_OUTLINE = ["node", "n_words", "losable_bits", *_BITMAP]
 # A bucket is crowded if it gets this many of every sixteenth line. That decides how it is searched, not what is found.
 _CROWDED_FROM = 4
 _PROBE_EVERY = 16
-# The buckets are joined in this many parts, one after another, so that only one part's shuffle is on disk.
+# The phrases are sorted in this many parts, one after another, so that only one part's shuffle is on disk.
 _PARTS = 4
+# A phrase that occurs this often in every 64th line is too common to be counted in one task.
+_COMMON_FROM = 32
+_SAMPLE_EVERY = 64
+_KIND = ["frequency", "first_line"]
+_PHRASE_BITS = 48
+_WORD_BITS = 20
+_LINE_ID_BITS = 56
 _LINES_PER_DOCUMENT = 2**31
 _PIECE_WORDS = 250
 
@@ -45,6 +55,11 @@ class LineSimilarity:
         if not 50 <= self.percent <= 100:
             raise ValueError(f"percent must be from 50 to 100, not {self.percent}")
 
+    @property
+    def phrase_words(self) -> int:
+        """The length of the phrases to search by: so short that the allowed edits cannot break all of a line's."""
+        return 4 if self.percent >= 75 else 2
+
     def allowed_edits(self, words: Column) -> Column:
         return F.floor(words.cast("long") * (100 - self.percent) / 100).cast("int")
 
@@ -63,16 +78,20 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     never repeats, and a repeated row does not repeat its own lines. Lines of any length are compared whole.
     Other columns are ignored, and null texts and empty tables have no lines.
     """
-    occurrences = store(_fingerprints(docs, similarity)).where(F.col("n_words") > 0)
-    identity = ["content", "n_words", *_BITMAP]
-    counted = occurrences.groupBy(*identity).agg(F.min("place").alias("node"), F.count("*").alias("uses"))
+    occurrences = store(_fingerprints(docs)).where(F.col("n_words") > 0)
+    identity = ["content", "n_words"]
+    counted = occurrences.groupBy(*identity).agg(
+        F.min("place").alias("first_place"), F.min("line_id").alias("deputy"), F.count("*").alias("uses")
+    )
     frequent = lookup(store(counted.where(F.col("uses") > 1)))
 
-    copies = occurrences.join(frequent, identity).where(F.col("place") != F.col("node"))
-    firsts = occurrences.join(frequent, identity, "left").where(F.col("place") == F.coalesce("node", "place"))
-    lines = firsts.withColumns({"node": F.col("place"), "uses": F.coalesce("uses", F.lit(1))})
-    versions = _link_versions(docs, lines, similarity)
-    return copies.select("place").union(versions.select("node")).select(*_address(F.col("place")))
+    copies = occurrences.join(frequent, identity).where(F.col("place") != F.col("first_place"))
+    deputies = occurrences.join(frequent, identity, "left").where(F.col("line_id") == F.coalesce("deputy", "line_id"))
+    # Much used lines get the smallest nodes and so become the pivots: they tend to be what the others were edited from.
+    precedence = F.shiftleft(F.floor(F.log2(F.coalesce("uses", F.lit(1)))), _LINE_ID_BITS)
+    lines = deputies.withColumns({"node": F.col("line_id") - precedence, "place": F.coalesce("first_place", "place")})
+    versions = _all_but_first(lines, _link_versions(lines, similarity))
+    return copies.select("place").union(versions).select(*_address(F.col("place")))
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame, drop_emptied: bool = False) -> DataFrame:
@@ -121,92 +140,147 @@ def _words(line: str) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _fingerprints(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each line: its ``place``, a hash of its ``content``, ``n_words``, its ``buckets`` and its words' bitmap."""
+def _fingerprints(docs: DataFrame) -> DataFrame:
+    """For each line: a ``line_id``, its ``place``, a hash of its ``content``, ``n_words`` and its words' ``codes``."""
     lines = frames.texts(docs).select("doc_id", _numbered_lines())
-    worded = lines.select(_place().alias("place"), _words("line").alias("words"))
-    bits = F.transform("words", lambda word: F.hash(word).bitwiseAND(64 * len(_BITMAP) - 1))
-
-    def bitmap(number: int) -> Column:
-        def mask(bit: Column) -> Column:
-            return F.call_function("shiftleft", (F.shiftright(bit, 6) == number).cast("long"), bit)
-
-        return F.aggregate("bits", F.lit(0).cast("long"), lambda seen, bit: seen.bitwiseOR(mask(bit)))
-
-    return worded.withColumn("bits", bits).select(
+    return lines.select(_place().alias("place"), _words("line").alias("words")).select(
+        F.monotonically_increasing_id().alias("line_id"),
         "place",
         F.xxhash64("words").alias("content"),
         F.size("words").alias("n_words"),
-        _buckets(F.col("words"), similarity).alias("buckets"),
-        *(bitmap(number).alias(name) for number, name in enumerate(_BITMAP)),
+        F.transform("words", lambda word: F.xxhash64(word).bitwiseAND(2**_WORD_BITS - 1).cast("int")).alias("codes"),
     )
 
 
-def _buckets(words: Column, similarity: LineSimilarity) -> Column:
-    """Hashes of the line's highest ranking pairs of words. Its start and its end count as empty words.
+def _phrases(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``node`` and a hash of each ``phrase`` of a line. With empty words at its ends, it has ``n_words`` + 1."""
+    width = similarity.phrase_words
+    edge = F.lit([-1] * (width // 2))
+    can_have_versions = similarity.allowed_edits(F.col("n_words") + 1) > 0
+    padded = lines.where(can_have_versions).withColumn("padded", F.concat(edge, "codes", edge))
+    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("padded") - width)))
+    phrase = F.xxhash64(*(F.col("padded")[F.col("start") + shift] for shift in range(width)))
+    return starts.select(F.shiftrightunsigned(phrase, 64 - _PHRASE_BITS).alias("phrase"), "node")
 
-    Any ranking finds all similar lines; long pairs go first because they are rare. A longer partner allows more
-    edits, but its extra words are insertions, which break one pair each, so the line's own length gives the bound.
+
+def _repeated_phrases(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``node`` and the kind of each occurrence of a phrase that has several.
+
+    Phrases are of one kind if they agree in ``frequency`` and ``first_line``. For very common phrases both are
+    estimates, which serve as well, since every line gets the same ones.
     """
+    sample = _phrases(lines.where(F.pmod(F.hash("line_id"), F.lit(_SAMPLE_EVERY)) == 0), similarity)
+    estimates = (F.count("*") * _SAMPLE_EVERY).alias("frequency"), F.min("node").alias("first_line")
+    estimated = sample.groupBy("phrase").agg(*estimates)
+    common = lookup(store(estimated.where(F.col("frequency") >= _COMMON_FROM * _SAMPLE_EVERY)))
+    phrases, same = _phrases(lines, similarity), Window.partitionBy("phrase")
 
-    def ranked(word: Column, following: Column) -> Column:
-        length = F.least(F.octet_length(word) + F.octet_length(following), F.lit(127)).cast("long")
-        return F.shiftleft(length, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word, following), 8))
+    def rare(number: int) -> DataFrame:
+        part = phrases.where(F.col("phrase") % _PARTS == number).join(common, "phrase", "left_anti")
+        counted = part.withColumns({"frequency": F.count("*").over(same), "first_line": F.min("node").over(same)})
+        return store(counted.where(F.col("frequency") > 1).select("node", *_KIND))
 
-    edge = F.array(F.lit(""))
-    pairs = F.zip_with(F.concat(edge, words), F.concat(words, edge), ranked)
-    breakable = similarity.allowed_edits(2 * F.size(words))
-    return F.array_distinct(F.slice(F.sort_array(pairs), -(breakable + 1), breakable + 1))
+    parts = [*map(rare, range(_PARTS)), phrases.join(common, "phrase").select("node", *_KIND)]
+    return reduce(lambda some, more: some.union(more), parts)
 
 
-def _link_versions(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _meetings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``node`` of each line in each ``bucket``, apart from the pivot, whose node names the bucket.
+
+    Similar lines share more phrases than either has to spare, so both heed the rarest kind among them. A longer partner
+    allows more edits, but its extra words are insertions, which break one phrase less, so a line's own length gives
+    the bound.
+    """
+    as_common = F.count("*").over(Window.partitionBy("node").orderBy(*map(F.desc, _KIND)))
+    ranked = _repeated_phrases(lines, similarity).withColumn("as_common", as_common)
+    spare = F.col("n_words") - similarity.allowed_edits(similarity.phrase_words * F.col("n_words"))
+    heeded = ranked.join(lines.select("node", "n_words"), "node").where(F.col("as_common") > spare)
+    heeded = store(heeded.select("node", *_KIND).distinct())
+    kinds = heeded.groupBy(*_KIND).agg(F.when(F.count("*") > 1, F.min("node")).alias("bucket"))
+    met = heeded.join(lookup(store(kinds.dropna())), _KIND).where(F.col("node") != F.col("bucket"))
+    return store(met.select("bucket", "node").distinct())
+
+
+def _link_versions(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The connected components of the distinct ``lines`` that are similar."""
+    meetings = _meetings(lines, similarity)
+    probed = meetings.where(F.pmod(F.hash("node"), F.lit(_PROBE_EVERY)) == 0).groupBy("bucket").count()
+    tiles = F.ceil(F.sqrt(F.col("count") * _PROBE_EVERY) / 2).alias("tiles")
+    crowded = lookup(store(probed.where(F.col("count") >= _CROWDED_FROM).select("bucket", tiles)))
 
-    def candidates(members: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-        renamed = others.withColumnsRenamed({name: f"other_{name}" for name in others.columns if name != "bucket"})
-        pairs = members.join(renamed, "bucket").where(wanted & _may_be_similar(similarity))
-        ends = F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other")
-        return store(pairs.select(*ends).distinct())
+    members = meetings.union(meetings.select("bucket", F.col("bucket").alias("node")).distinct())
+    spelled = store(_spell(lines.join(lookup(store(members.select("node").distinct())), "node"), similarity))
+    seated = _tiled(members.join(spelled, "node"), crowded, everywhere=F.col("node") == F.col("bucket"))
+    components = connected_components(store(_near_links(seated, similarity)))
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("node", "other")).alias("node"))
-        spelled = _spell(docs, ends.distinct().select(*_address(F.col("node"))))
-        both = pairs.join(spelled, "node").join(spelled.toDF("other", "other_letters"), "other")
-        return both.where(_are_similar(F.col("letters"), F.col("other_letters"), similarity)).select("node", "other")
+    mixed = unsettled(with_component(meetings, lookup(components))).select("bucket", "node", "component", "stray")
+    links = _stray_links(store(mixed.join(spelled, "node")), crowded, similarity)
+    return connected_components(components.union(links))
 
-    can_have_versions = similarity.allowed_edits(F.col("n_words") + 1) > 0
-    members = lines.where(can_have_versions).select(F.explode("buckets").alias("bucket"), *_OUTLINE, "uses")
-    probed = members.where(F.pmod(F.xxhash64("node"), F.lit(_PROBE_EVERY)) == 0).groupBy("bucket").count()
-    crowded = lookup(store(probed.where(F.col("count") >= _CROWDED_FROM).select("bucket")))
 
-    sparse = members.drop("uses").join(crowded, "bucket", "left_anti")
-    parts = (sparse.where(F.col("bucket") % _PARTS == number) for number in range(_PARTS))
-    direct = [candidates(part, part, F.col("node") < F.col("other_node")) for part in parts]
+def _tiled(members: DataFrame, crowded: DataFrame, everywhere: Column) -> DataFrame:
+    """Spread a crowded bucket over tasks: each member gets one ``tile``, or all if it is needed ``everywhere``."""
+    tiles = F.coalesce("tiles", F.lit(1))
+    own = F.when(everywhere, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), tiles)))
+    return members.join(crowded, "bucket", "left").withColumn("tile", F.explode(own)).drop("tiles")
 
-    crowds = store(members.join(crowded, "bucket"))
-    pivot = F.min_by(F.struct(*_OUTLINE), F.struct(-F.col("uses"), "node"))
-    pivots = crowds.groupBy("bucket").agg(pivot.alias("pivot")).select("bucket", "pivot.*")
-    spokes = candidates(crowds, lookup(store(pivots)), F.col("node") != F.col("other_node"))
-    components = connected_components(similar(spokes))
 
-    known = lookup(components)
-    mixed = store(unsettled(with_component(crowds, known)).select("bucket", *_OUTLINE, "component", "stray"))
-    strays = candidates(mixed, mixed.where("stray"), F.col("component") != F.col("other_component"))
-    pairs = with_component(reduce(lambda some, more: some.union(more), direct, strays).distinct(), known)
-    turned = pairs.select(F.col("other").alias("node"), F.col("node").alias("other"), F.col("component").alias("apart"))
-    open_pairs = with_component(turned, known).where(F.col("component") != F.col("apart")).select("node", "other")
-    return connected_components(components.union(similar(store(open_pairs))))
+def _near_links(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Link each member to its pivot if they are similar, or else to those of its two neighbours in length that are."""
+    follows = F.col("node") != F.col("bucket")
+    queue = Window.partitionBy("bucket", "tile").orderBy(follows, "n_words", "letters")
+    line = F.struct(*_OUTLINE, "letters")
+    beside = {
+        "pivot": F.first(line).over(queue.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "shorter": F.lag(F.when(follows, line)).over(queue),
+        "longer": F.lead(line).over(queue),
+    }
+    pivot, shorter, longer = (_link(F.col(name).getField, similarity) for name in beside)
+    ends = F.coalesce(pivot, F.flatten(F.array_compact(F.array(shorter, longer))))
+    return members.withColumns(beside).where(follows).select("node", F.explode(ends).alias("other"))
 
 
-def _may_be_similar(similarity: LineSimilarity) -> Column:
-    """True of all similar lines: each bit that only one line has costs an edit, as does each word it is shorter by."""
-    words = F.greatest("n_words", "other_n_words")
+def _stray_links(members: DataFrame, crowded: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Link each stray to every similar member of another component in its bucket."""
 
-    def least_edits(own: str, theirs: str) -> Column:
-        lost = (F.bit_count(F.col(own + name).bitwiseAND(F.bitwise_not(theirs + name))) for name in _BITMAP)
-        return sum(lost, words - F.col(f"{own}n_words"))
+    def other(name: str) -> Column:
+        return F.col(f"other_{name}")
 
-    return F.greatest(least_edits("", "other_"), least_edits("other_", "")) <= similarity.allowed_edits(words)
+    keys = ["bucket", "tile"]
+    strays = _tiled(members.where("stray"), crowded, everywhere=F.lit(True))
+    others = strays.withColumnsRenamed({name: f"other_{name}" for name in strays.columns if name not in keys})
+    pairs = _tiled(members, crowded, everywhere=F.lit(False)).join(lookup(store(others)), keys)
+    apart, once = F.col("component") != other("component"), ~F.col("stray") | (F.col("node") < other("node"))
+    candidates = pairs.where(apart & once & _may_be_similar(other, similarity))
+    return candidates.select("node", F.explode(_link(other, similarity)).alias("other"))
+
+
+def _link(other: Callable[[str], Column], similarity: LineSimilarity) -> Column:
+    """An array of the other line's node if there is such a line and it is similar, or else null."""
+    similar = F.when(_are_similar(F.col("letters"), other("letters"), similarity), F.array(other("node")))
+    return F.when(other("node").isNotNull() & _may_be_similar(other, similarity), similar)
+
+
+def _all_but_first(lines: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``place`` of each line whose component has an earlier one."""
+    roots = components.select(F.col("component").alias("node"), "component").distinct()
+    placed = store(lines.join(components.union(roots), "node").select("component", "place"))
+    firsts = lookup(store(placed.groupBy("component").agg(F.min("place").alias("first_place"))))
+    return placed.join(firsts, "component").where(F.col("place") != F.col("first_place")).select("place")
+
+
+def _may_be_similar(other: Callable[[str], Column], similarity: LineSimilarity) -> Column:
+    """True of all similar lines: each bit that only one line has costs an edit, as does each word it is shorter by.
+
+    ``other`` gives the other line's columns by name.
+    """
+    words = F.greatest("n_words", other("n_words"))
+
+    def affordable(own: Callable[[str], Column], theirs: Callable[[str], Column]) -> Column:
+        lost = sum(F.bit_count(own(name).bitwiseAND(F.bitwise_not(theirs(name)))) for name in _BITMAP)
+        return lost <= F.least(own("losable_bits"), similarity.allowed_edits(words) - (words - own("n_words")))
+
+    return affordable(F.col, other) & affordable(other, F.col)
 
 
 def _are_similar(one: Column, other: Column, similarity: LineSimilarity) -> Column:
@@ -224,13 +298,33 @@ def _are_similar(one: Column, other: Column, similarity: LineSimilarity) -> Colu
     return (words > 4 * _PIECE_WORDS) & (at_most <= edits) | (F.call_function("levenshtein", one, other, edits) >= 0)
 
 
-def _spell(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Write each word of the wanted lines as one of 2^20 ``letters``, so that ``levenshtein`` counts words."""
-    lines = frames.texts(docs).join(_by_document(wanted), "doc_id").select("doc_id", "line_nos", _numbered_lines())
+def _spell(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's outline, and its words written as one of 2^20 ``letters`` each, so that ``levenshtein`` counts words.
+
+    ``losable_bits`` is how many bits of its bitmap the allowed edits can clear, which is few where words repeat.
+    """
+    none, one = (F.lit(value).cast("long") for value in (0, 1))
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(2**20)) + 0x10000), 8, "0")
+    def code_point(code: Column) -> Column:
+        return F.lpad(F.hex(code + 0x10000), 8, "0")
 
-    letters = F.decode(F.unhex(F.array_join(F.transform(_words("line"), code_point), "")), "UTF-32")
-    lines = lines.where(F.array_contains("line_nos", F.col("line_no")))
-    return store(lines.select(_place().alias("node"), letters.alias("letters")))
+    def bitmap(number: int) -> Column:
+        own = F.filter("distinct_bits", lambda bit: F.shiftright(bit, 6) == number)
+        return F.aggregate(own, none, lambda seen, bit: seen.bitwiseOR(F.call_function("shiftleft", one, bit)))
+
+    def clear(state: Column, words: Column) -> Column:
+        left = state["edits"] - words
+        return F.struct(left.alias("edits"), (state["bits"] + (left >= 0).cast("int")).alias("bits"))
+
+    bits = F.sort_array(F.transform("codes", lambda code: code.bitwiseAND(64 * len(_BITMAP) - 1)))
+    ends = F.filter(F.sequence(F.lit(1), "n_words"), lambda at: ~F.get("bits", at).eqNullSafe(F.get("bits", at - 1)))
+    words_per_bit = F.transform("ends", lambda end, number: end - F.coalesce(F.get("ends", number - 1), F.lit(0)))
+    unspent = F.struct(similarity.allowed_edits(F.col("n_words")).alias("edits"), F.lit(0).alias("bits"))
+    runs = lines.withColumn("bits", bits).withColumns({"ends": ends, "distinct_bits": F.array_distinct("bits")})
+    return runs.select(
+        "node",
+        "n_words",
+        F.aggregate(F.sort_array(words_per_bit), unspent, clear)["bits"].alias("losable_bits"),
+        *(bitmap(number).alias(name) for number, name in enumerate(_BITMAP)),
+        F.decode(F.unhex(F.array_join(F.transform("codes", code_point), "")), "UTF-32").alias("letters"),
+    )
