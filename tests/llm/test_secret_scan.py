@@ -57,8 +57,8 @@ def test_a_learned_format_finds_new_keys_and_spares_ordinary_tokens(spark):
 def test_the_rules_keep_their_lengths_order_and_code_points(spark, tmp_path):
     hexadecimal, access = "0123456789abcdef" * 2, "AKIA" + "Q" * 12
     expected = {
-        f'😀 TOKEN" = "{hexadecimal}" {access}': "assign:12:44,hex:12:44,access:46:62",
-        f"api_key:{access}, ApiKey=12345678 passwd=1234567": "assign:8:24,access:8:24,assign:33:41",
+        f'😀 TOKEN" = "{hexadecimal}" {access}': "assign:2:44,hex:12:44,access:46:62",
+        f"api_key:{access}, ApiKey=12345678 passwd=1234567": "assign:0:24,access:8:24,assign:26:41",
         f"{hexadecimal[1:]} {access[:-1]} {hexadecimal.upper()} secret\t= 12345678 ſecret=12345678": "",
         "secret=token: abcdefgh": "",
         "é" * 200_000 + hexadecimal: "hex:200000:200032",
@@ -71,3 +71,9 @@ def test_the_rules_keep_their_lengths_order_and_code_points(spark, tmp_path):
         assert ",".join(span for span in spans.split(",") if not span.startswith(secret_scan.LEARNED)) == base
         assert counts == [base.count(kind) for kind in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(base.encode()).hexdigest()
+
+
+def test_an_assignment_spans_its_keyword_and_tells_where_the_secret_begins(spark):
+    formats = secret_scan.Formats({}, Automaton.infer([]))
+    [span] = by_id(secret_scan.find_secrets(documents(spark, ["é passwd = 'abcdefgh'"]), formats), "spans")[0]
+    assert (span["kind"], span["start"], span["secret_start"], span["end"]) == ("assign", 2, 12, 20)

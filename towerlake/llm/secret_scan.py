@@ -23,7 +23,8 @@ from towerlake.llm import frames
 from towerlake.llm.automata import Automaton
 from towerlake.llm.shards import Words, shards
 
-# Kind, pattern and least length of each rule. The secret is the pattern's last group.
+# Kind, pattern and least length of each rule. A span is a whole match; the least length is that of the secret in it,
+# which is the pattern's last group.
 RULES = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
     ("access", r"(AKIA[A-Z0-9]+)", 16),
@@ -46,7 +47,14 @@ _CANDIDATE_BYTES = (_BASE62 + "+/_-").encode()
 _AT_OTHER_BYTES = bytes(byte if byte in _CANDIDATE_BYTES else 0x20 for byte in range(256))
 _SHORTEST_CANDIDATE = 16
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "format": pa.string(), "bits": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "format": pa.string(),
+        "bits": pa.float64(),
+        "secret_start": pa.int64(),
+    }
 )
 
 
@@ -102,24 +110,26 @@ def infer_formats(
 def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 16.0) -> DataFrame:
     """For each row, ``doc_id`` and its ``spans``: ``kind``, ``start`` and ``end`` in code points, end exclusive.
 
+    An assignment's span begins at its keyword. In every span, the credential itself begins at ``secret_start``.
     Each rule's matches are leftmost and do not overlap. Candidates for the learned formats are all runs of 16 or
     more letters, digits and ``+/_-``. Those with at least ``min_bits`` of evidence are added with the kind
     ``LEARNED``, their ``format`` and their ``bits``. Spans are ordered by start, then by rule, learned ones last.
     A null or empty text has none. Each row, repeated or not and however long, is scanned by itself, and other
     columns are ignored.
     """
-    schema = "doc_id long, spans array<struct<kind:string,start:long,end:long,format:string,bits:double>>"
+    span = "struct<kind:string,start:long,end:long,format:string,bits:double,secret_start:long>"
+    schema = f"doc_id long, spans array<{span}>"
     return frames.map_batches(frames.texts(docs), partial(_scan, formats, min_bits), schema)
 
 
-def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, str]]:
-    """Row, kind, start and text of each secret. Arrow's matcher passes over the texts without any."""
+def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, tuple[int, int], str]]:
+    """Row, kind, span and secret of each match. Arrow's matcher passes over the texts without any."""
     for kind, pattern, shortest in RULES:
         rule = re.compile(pattern, re.ASCII)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             for match in rule.finditer(texts[row].as_py()):
                 if len(match[rule.groups]) >= shortest:
-                    yield row, kind, match.start(rule.groups), match[rule.groups]
+                    yield row, kind, match.span(), match[rule.groups]
 
 
 def _label(batches) -> Iterator[pa.RecordBatch]:
@@ -136,8 +146,8 @@ def _label(batches) -> Iterator[pa.RecordBatch]:
 def _scan(formats: Formats, min_bits: float, batches) -> Iterator[pa.RecordBatch]:
     for shard in shards(batches):
         spans = [[] for _ in range(shard.num_rows)]
-        for row, kind, start, secret in _rule_matches(shard["text"]):
-            spans[row].append((kind, start, start + len(secret), None, None))
+        for row, kind, (start, end), secret in _rule_matches(shard["text"]):
+            spans[row].append((kind, start, end, None, None, end - len(secret)))
 
         tokens = Words.split(shard["text"], _AT_OTHER_BYTES)
         lengths = tokens.ends - tokens.starts
@@ -147,7 +157,7 @@ def _scan(formats: Formats, min_bits: float, batches) -> Iterator[pa.RecordBatch
         found = candidates[likely]
         rows = tokens.bounds.searchsorted(found, "right") - 1
         starts = tokens.code_points(rows, tokens.starts[found])
-        for row, *span in zip(rows, starts, starts + lengths[found], kinds[likely], bits[likely]):
+        for row, *span in zip(rows, starts, starts + lengths[found], kinds[likely], bits[likely], starts):
             spans[row].append((LEARNED, *span))
 
         ordered = [sorted(own, key=lambda span: span[1]) for own in spans]
