@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from towerlake.sources import files
+from towerlake.sources.task_sizes import small_tasks
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +32,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return frame.checkpoint()
+    with small_tasks(spark):
+        return frame.checkpoint()
 
 
 def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
@@ -59,5 +61,6 @@ def temporary_folder(
 
 def spill(frame: DataFrame, path: str) -> DataFrame:
     """Write a large frame as Parquet and read it back, so that each later use scans only its own columns."""
-    frame.write.parquet(path)
+    with small_tasks(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

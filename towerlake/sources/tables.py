@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from towerlake.schemas import without_comments
 from towerlake.sources import files
 from towerlake.sources.scratch import temporary_folder
+from towerlake.sources.task_sizes import small_scans, write_without_sorting
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +98,7 @@ class Table:
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows in new files."""
         self.recover()
-        self._writer(rows, clustered).mode("append").save(self.path)
+        self._write(rows, clustered, mode="append")
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), *, clustered: bool = False) -> None:
         """Overwrite the partitions that ``rows`` fall in, and those of ``partitions`` even if none do.
@@ -125,7 +126,7 @@ class Table:
         partitions = sorted(partitions)
         with temporary_folder(self.spark, "staged", self._rewrites, keep_if_marked=_READY) as folder:
             staged = dataclasses.replace(self, path=folder)
-            staged._writer(change(self.read(partitions)), clustered).save(folder, mode="append")
+            staged._write(change(self.read(partitions)), clustered, mode="append")
             rows = staged.read()
             confirm(rows)
             files.write_text(self.spark, f"{folder}/{_PARTITIONS}", json.dumps(partitions))
@@ -180,7 +181,7 @@ class Table:
             ]
         )
 
-    def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, clustered: bool, **options: str) -> None:
         rows = self._conform(rows)
         if self.summary:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by[0])
@@ -188,7 +189,9 @@ class Table:
             # Unlike a repartition, a rebalance splits a huge partition over many tasks.
             rows = rows.hint("rebalance", self.partition_by[0])
         writer = rows.write.format(self.file_format).option("parquet.block.size", self.row_group_bytes)
-        return writer.options(**self._options).partitionBy(*self.partition_by)
+        write_without_sorting(rows.sparkSession)
+        with small_scans(self.spark):
+            writer.options(**self._options).partitionBy(*self.partition_by).save(self.path, **options)
 
     def _apply(self, staged: "Table", rows: DataFrame) -> None:
         self._overwrite(rows, staged._covered(), clustered=True)
@@ -197,7 +200,7 @@ class Table:
     def _overwrite(self, rows: DataFrame, partitions: Iterable[str], clustered: bool) -> None:
         folders = self._folders()
         old_files = {value: files.first_data_file(self.spark, folders[value]) for value in folders.keys() & partitions}
-        self._writer(rows, clustered).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, clustered, mode="overwrite", partitionOverwriteMode="dynamic")
         for value, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file.path):
                 self._overwrite_with_nothing(value)
