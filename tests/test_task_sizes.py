@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import MAY_2, SILVER, frame, measurement, new_lake
 from towerlake.sources import task_sizes
 from towerlake.sources.scratch import checkpoint, spill
+from towerlake.streaming.runner import replay
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -58,3 +59,8 @@ def test_a_size_is_only_lowered_and_returns_when_the_last_block_ends(session, ow
             pass
         assert session.conf.get(SCAN_BYTES) == within
     assert session.conf.get(SCAN_BYTES, None) == own
+
+
+def test_rows_are_dealt_into_deliveries_without_sorting_them(session, lake):
+    replay(session.range(9), F.col("id"), lake, [])
+    assert sorting_writes(session, "/outbox")[-1] is False

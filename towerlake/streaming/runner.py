@@ -11,6 +11,7 @@ from towerlake.sources import files
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import temporary_folder
 from towerlake.sources.tables import Table
+from towerlake.sources.task_sizes import prepare_for_stream, small_scans, write_without_sorting
 
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None) -> StreamingQuery:
@@ -18,6 +19,7 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None)
 
     With an ``interval`` such as "5 minutes" it runs until stopped; with None it ends once it has caught up.
     """
+    prepare_for_stream(lake.spark)
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", f"{lake.settings.paths.state}/checkpoints/{name}").start()
 
@@ -48,7 +50,8 @@ def replay(
     first, last = rows.agg(F.min(position), F.max(position)).first()
     share = F.coalesce(F.try_divide(position - F.lit(first), F.lit(last) - F.lit(first)), F.lit(0))
     delivery = F.least(F.floor(share * deliveries), F.lit(deliveries - 1))
-    with temporary_folder(spark, "replay") as folder:
+    write_without_sorting(spark)
+    with small_scans(spark), temporary_folder(spark, "replay") as folder:
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/outbox")
         files.make_folder(spark, f"{folder}/inbox")
         stream = spark.readStream.schema(rows.schema).options(**files.EVERY_FILE).parquet(f"{folder}/inbox")
