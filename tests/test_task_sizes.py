@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import MAY_2, SILVER, frame, measurement, new_lake
+from towerlake.plans import queries as plans
 from towerlake.sources import task_sizes
 from towerlake.sources.scratch import checkpoint, spill
 from towerlake.streaming.runner import replay
@@ -64,3 +65,7 @@ def test_a_size_is_only_lowered_and_returns_when_the_last_block_ends(session, ow
 def test_rows_are_dealt_into_deliveries_without_sorting_them(session, lake):
     replay(session.range(9), F.col("id"), lake, [])
     assert sorting_writes(session, "/outbox")[-1] is False
+
+
+def test_distinct_bronze_rows_are_counted_in_a_stored_step(spark, hostile_snapshot):
+    assert not [path for path in plans.bronze_redelivery_overwrite(spark, hostile_snapshot).inputFiles() if "=" in path]

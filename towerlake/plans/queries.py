@@ -54,7 +54,7 @@ def bronze_redelivery_overwrite(spark: SparkSession, snapshot: str) -> DataFrame
         F.count("*").alias("distinct_rows"),
         F.sum(length * F.col("copies")).alias("text_length"),
     )
-    return after.join(before, "_run_date", "left").select(
+    return checkpoint(after).join(before, "_run_date", "left").select(
         "_run_date",
         F.when(~delivered, "kept").when(F.isnull("previous_rows"), "added").otherwise("replaced").alias("origin"),
         "row_count",
