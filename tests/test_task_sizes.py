@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import MAY_2, SILVER, frame, measurement, new_lake
 from towerlake.plans import queries as plans
+from towerlake.quality import queries as quality
 from towerlake.sources import task_sizes
 from towerlake.sources.scratch import checkpoint, spill
 from towerlake.streaming.runner import replay
@@ -69,3 +70,7 @@ def test_rows_are_dealt_into_deliveries_without_sorting_them(session, lake):
 
 def test_distinct_bronze_rows_are_counted_in_a_stored_step(spark, hostile_snapshot):
     assert not [path for path in plans.bronze_redelivery_overwrite(spark, hostile_snapshot).inputFiles() if "=" in path]
+
+
+def test_warnings_are_counted_in_a_stored_step(spark, hostile_snapshot):
+    assert quality.upload_warning_counts(spark, hostile_snapshot).inputFiles() == []

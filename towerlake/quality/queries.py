@@ -6,6 +6,7 @@ from towerlake.operators.gate import count_copies, dataset_findings, judge
 from towerlake.operators.row_rules import check_rows, rejected_rows, valid_rows
 from towerlake.quality import landing, towers, uploads, values
 from towerlake.schemas import KEY
+from towerlake.sources.scratch import checkpoint
 from towerlake.sources.snapshot import Source, feed_of, read_table, thresholds_of
 
 
@@ -38,7 +39,7 @@ def rejected_fraction_gate(spark: SparkSession, source: Source) -> DataFrame:
 def upload_warning_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The duplicates, towers in several regions and outliers of each accepted upload, side by side."""
     judgement = judge(_bronze(spark, source), feed_of(source), thresholds_of(source))
-    return dataset_findings(count_copies(judgement.admitted()))
+    return checkpoint(dataset_findings(count_copies(judgement.admitted())))
 
 
 def layer_row_counts(spark: SparkSession, source: Source) -> DataFrame:
