@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import MAY_2, SILVER, frame, measurement, new_lake
+from tests.builders import MAY_2, RAW, SILVER, frame, measurement, new_lake, raw
 from towerlake.plans import queries as plans
+from towerlake.plans import silver
 from towerlake.quality import queries as quality
 from towerlake.sources import task_sizes
 from towerlake.sources.scratch import checkpoint, spill
@@ -74,3 +75,8 @@ def test_distinct_bronze_rows_are_counted_in_a_stored_step(spark, hostile_snapsh
 
 def test_warnings_are_counted_in_a_stored_step(spark, hostile_snapshot):
     assert quality.upload_warning_counts(spark, hostile_snapshot).inputFiles() == []
+
+
+def test_a_dry_run_counts_copies_in_a_stored_step(spark, lake):
+    lake.bronze.append(frame(spark, [raw(), raw()], RAW))
+    assert silver.dry_run(lake).inputFiles() == []

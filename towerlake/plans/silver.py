@@ -66,7 +66,7 @@ def judge_uploads(lake: Lake, run_dates: Collection[str] | None = None) -> Judge
 def dry_run(lake: Lake, run_dates: Collection[str] | None = None) -> DataFrame:
     """The events that loading these uploads would log, without loading or logging anything."""
     judgement = judge_uploads(lake, run_dates)
-    return check_events(judgement, dataset_findings(count_copies(judgement.admitted())))
+    return check_events(judgement, checkpoint(dataset_findings(count_copies(judgement.admitted()))))
 
 
 def quarantine_rejects(lake: Lake, judgement: Judgement) -> None:
