@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import MAY_2, RAW, SILVER, frame, measurement, new_lake, raw
+from towerlake.operators import skew
 from towerlake.plans import queries as plans
 from towerlake.plans import silver
 from towerlake.quality import queries as quality
@@ -80,3 +81,16 @@ def test_warnings_are_counted_in_a_stored_step(spark, hostile_snapshot):
 def test_a_dry_run_counts_copies_in_a_stored_step(spark, lake):
     lake.bronze.append(frame(spark, [raw(), raw()], RAW))
     assert silver.dry_run(lake).inputFiles() == []
+
+
+def test_a_merge_does_not_store_keys_that_are_too_many_to_broadcast(spark, lake, monkeypatch):
+    lake.silver.append(frame(spark, [measurement(tower) for tower in range(50)], SILVER))
+    lake.bronze.append(frame(spark, [raw()], RAW))
+    stored = []
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(silver, "checkpoint", lambda rows: stored.append(rows.count()) or checkpoint(rows))
+
+    silver.build(lake, ["20240501"])
+
+    assert max(stored) == 0
+    assert lake.silver.read().count() == 50

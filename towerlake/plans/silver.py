@@ -122,12 +122,15 @@ def _rewrite_changing_dates(lake: Lake, dates: set[str], incoming: DataFrame, re
     arriving = incoming.where(table.within(dates)).groupBy("event_date").count()
     too_many = F.col("count") * _BYTES_PER_KEY > skew.BROADCAST_BYTES / len(dates)
     crowded = set(distinct_dates(arriving.where(too_many), "event_date"))
-    contested = checkpoint(_contested_keys(table, dates, crowded, incoming, retraction))
+    contested = _contested_keys(table, dates, crowded, incoming, retraction)
     retracted = table.read(dates).where(retraction.touches_row())
     changing = set(distinct_dates(contested.select("event_date").union(retracted.select("event_date")), "event_date"))
     if not changing:
         return incoming
     few = skew.fits_broadcast(contested)
+    if few and crowded:
+        # The keys are needed again after the files that they were read from have been replaced.
+        contested = checkpoint(contested.distinct())
 
     def split(rows: DataFrame, also: Column) -> tuple[DataFrame, DataFrame]:
         """The rows that have to be ranked anew, and the others."""
@@ -155,6 +158,7 @@ def _contested_keys(
     """``event_date`` and ``key_hash`` of the stored rows that outlast the retraction and may meet an incoming row.
 
     The incoming keys are looked up by broadcast. On a crowded date they are too many, and every stored row counts.
+    Those may be most of the table, so they are neither computed yet nor free of repeats.
     """
     key = [F.col("event_date"), F.xxhash64(*KEY).alias("key_hash")]
 
@@ -162,7 +166,7 @@ def _contested_keys(
         return table.read(on).where(retraction.leaves_row()).select(key)
 
     late = F.broadcast(incoming.where(table.within(dates - crowded)).select(key))
-    return stored(dates - crowded).join(late, late.columns, "left_semi").union(stored(crowded)).distinct()
+    return checkpoint(stored(dates - crowded).join(late, late.columns, "left_semi").distinct()).union(stored(crowded))
 
 
 def _refusal(lake: Lake, verdict: Row) -> notices.Refusal:
