@@ -145,3 +145,16 @@ def test_estimated_frequencies_find_the_same_lines(spark, monkeypatch):
     runs = [[word for word in draw.sample(few_words, 3) for _ in range(draw.randint(1, 9))] for _ in range(200)]
     texts = list(map(" ".join, runs))
     assert by_id(fuzzy_lines.dedup_lines(documents(spark, texts)), "text") == brute_force(texts)
+
+
+def test_equal_lines_are_joined_once_where_they_are_too_many_to_broadcast(spark, monkeypatch, capsys):
+    spill = scratch.spill
+    monkeypatch.setattr(scratch, "spill", lambda frame, path: frame.explain() or spill(frame, path))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    line = prose(random.Random(17), 30)
+
+    repeated = fuzzy_lines.repeated_lines(documents(spark, [line, line, f"{line} more"]))
+
+    assert by_id(repeated, "line_no") == {1: 0, 2: 0}
+    # One join gives the different lines, and one their copies.
+    assert len(regex.findall(r"Join \[content#", capsys.readouterr().out)) == 2

@@ -38,18 +38,25 @@ def map_batches(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(task, schema)
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared checkpoint folder, where it outlives any executor.
+def store(frame: DataFrame, settings: dict[str, str | int] | None = None, folder: str | None = None) -> DataFrame:
+    """Compute a frame once into the shared checkpoint folder, or a ``folder`` in it, where it outlives any executor.
 
-    Nothing reads the step's shuffle files afterwards, so Spark is told to release them at once.
+    Nothing reads the step's shuffle files afterwards, so Spark is told to release them at once. That, and any other
+    ``settings``, hold for this step only.
     """
     spark = frame.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES, "false")
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    settings = {_RELEASE_SHUFFLES: "true", **(settings or {})}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        return scratch.spill(frame, f"{scratch.new_folder(spark, 'step', _workspace.get())}/rows")
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return scratch.spill(frame, f"{scratch.new_folder(spark, 'step', folder or _workspace.get())}/rows")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

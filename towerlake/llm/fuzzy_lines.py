@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from towerlake.llm import frames
 from towerlake.llm.components import connected_components, unsettled, with_component
 from towerlake.llm.frames import lookup, store
+from towerlake.sources import scratch
 
 _BITMAP = [f"bitmap_{number}" for number in range(8)]
 _OUTLINE = ["node", "n_words", "losable_bits", *_BITMAP]
@@ -29,13 +30,24 @@ _OUTLINE = ["node", "n_words", "losable_bits", *_BITMAP]
 _CROWDED_FROM = 4
 _PROBE_EVERY = 16
 # The phrases are sorted in this many parts, one after another, so that only one part's shuffle is on disk.
-_PARTS = 4
+_PARTS = 2
+# Phrases travel in arrays, which costs far less than a row each. An array, and a task, gets about this many.
+_PHRASES_PER_PACK = 2**16
+_PHRASES_PER_TASK = 2**21
+_ARRAYS_PER_TASK = 2**17
+# Stored without compression and in small row groups, a task's share of the lines has a bounded number of words.
+_EVEN_SCANS = {
+    "spark.sql.parquet.compression.codec": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": 4 * 2**20,
+}
 # A phrase that occurs this often in every 64th line is too common to be counted in one task.
 _COMMON_FROM = 32
 _SAMPLE_EVERY = 64
-_KIND = ["frequency", "first_line"]
-_PHRASE_BITS = 48
-_WORD_BITS = 20
+# A word is written as one of 2^20 letters: a UTF-16 surrogate pair whose free bits come from the word's hash.
+_LETTER_BYTES = 4
+_LETTER_FRAME = 0xD800DC00
+_LETTER_MASK = 0x03FF03FF
 _LINE_ID_BITS = 56
 _LINES_PER_DOCUMENT = 2**31
 _PIECE_WORDS = 250
@@ -78,20 +90,9 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     never repeats, and a repeated row does not repeat its own lines. Lines of any length are compared whole.
     Other columns are ignored, and null texts and empty tables have no lines.
     """
-    occurrences = store(_fingerprints(docs)).where(F.col("n_words") > 0)
-    identity = ["content", "n_words"]
-    counted = occurrences.groupBy(*identity).agg(
-        F.min("place").alias("first_place"), F.min("line_id").alias("deputy"), F.count("*").alias("uses")
-    )
-    frequent = lookup(store(counted.where(F.col("uses") > 1)))
-
-    copies = occurrences.join(frequent, identity).where(F.col("place") != F.col("first_place"))
-    deputies = occurrences.join(frequent, identity, "left").where(F.col("line_id") == F.coalesce("deputy", "line_id"))
-    # Much used lines get the smallest nodes and so become the pivots: they tend to be what the others were edited from.
-    precedence = F.shiftleft(F.floor(F.log2(F.coalesce("uses", F.lit(1)))), _LINE_ID_BITS)
-    lines = deputies.withColumns({"node": F.col("line_id") - precedence, "place": F.coalesce("first_place", "place")})
+    lines, copies = _distinct_lines(docs)
     versions = _all_but_first(lines, _link_versions(lines, similarity))
-    return copies.select("place").union(versions).select(*_address(F.col("place")))
+    return copies.union(versions).select(*_address(F.col("place")))
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame, drop_emptied: bool = False) -> DataFrame:
@@ -142,46 +143,109 @@ def _words(line: str) -> Column:
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """For each line: a ``line_id``, its ``place``, a hash of its ``content``, ``n_words`` and its words' ``codes``."""
+
+    def letter(word: Column) -> Column:
+        return F.hex(F.xxhash64(word).bitwiseAND(_LETTER_MASK).bitwiseOR(_LETTER_FRAME))
+
     lines = frames.texts(docs).select("doc_id", _numbered_lines())
     return lines.select(_place().alias("place"), _words("line").alias("words")).select(
         F.monotonically_increasing_id().alias("line_id"),
         "place",
         F.xxhash64("words").alias("content"),
         F.size("words").alias("n_words"),
-        F.transform("words", lambda word: F.xxhash64(word).bitwiseAND(2**_WORD_BITS - 1).cast("int")).alias("codes"),
+        F.unhex(F.concat_ws("", F.transform("words", letter))).alias("codes"),
     )
 
 
+def _distinct_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each different line with its ``node`` and first ``place``, and the ``place`` of each further copy.
+
+    Both are stored, so that equal lines are joined once rather than at every use.
+    """
+    identity = ["content", "n_words"]
+    with scratch.temporary_folder(docs.sparkSession, "occurrences") as folder:
+        occurrences = store(_fingerprints(docs), folder=folder).where(F.col("n_words") > 0)
+        counted = occurrences.groupBy(*identity).agg(
+            F.min("place").alias("first_place"), F.min("line_id").alias("deputy"), F.count("*").alias("uses")
+        )
+        frequent = lookup(store(counted.where(F.col("uses") > 1), folder=folder))
+        copies = occurrences.join(frequent, identity).where(F.col("place") != F.col("first_place"))
+
+        is_deputy = F.col("line_id") == F.coalesce("deputy", "line_id")
+        # Much used lines get the smallest nodes and so become the pivots: the others tend to be edited from them.
+        precedence = F.shiftleft(F.floor(F.log2(F.coalesce("uses", F.lit(1)))), _LINE_ID_BITS)
+        node, place = (F.col("line_id") - precedence).alias("node"), F.coalesce("first_place", "place").alias("place")
+        deputies = occurrences.join(frequent, identity, "left").where(is_deputy)
+        lines = deputies.select("line_id", node, place, "n_words", "codes")
+        return store(lines, _EVEN_SCANS), store(copies.select("place"))
+
+
+def _codes(codes: str, start: Column, words: int) -> Column:
+    """The codes of so many ``words``, from the one numbered ``start``."""
+    return F.substring(codes, start * _LETTER_BYTES + 1, words * _LETTER_BYTES)
+
+
+def _numbered(lines: DataFrame) -> tuple[DataFrame, int, int]:
+    """The lines, each with a ``number`` of few bits; how many bits those are; and how many phrases the lines have."""
+    task, row = F.shiftright("line_id", 33), F.col("line_id").bitwiseAND(2**33 - 1)
+    sizes = lines.agg(F.max(task) + 1, F.max(row) + 1, F.sum(F.col("n_words") + 1)).first()
+    tasks, rows, phrases = (size or 1 for size in sizes)
+    return lines.withColumn("number", task * rows + row), (tasks * rows).bit_length(), phrases
+
+
+def _store_gathered(frame: DataFrame, phrases: int) -> DataFrame:
+    """Store a step that gathers up to so many phrases in arrays. Arrays cannot spill, so it gets enough tasks."""
+    own = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.shuffle.partitions": max(own, phrases // _PHRASES_PER_TASK + 1),
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _ARRAYS_PER_TASK,
+    }
+    return store(frame, settings)
+
+
 def _phrases(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``node`` and a hash of each ``phrase`` of a line. With empty words at its ends, it has ``n_words`` + 1."""
+    """The ``number`` and a hash of each ``phrase`` of a line. With empty words at its ends, it has ``n_words`` + 1."""
     width = similarity.phrase_words
-    edge = F.lit([-1] * (width // 2))
-    can_have_versions = similarity.allowed_edits(F.col("n_words") + 1) > 0
-    padded = lines.where(can_have_versions).withColumn("padded", F.concat(edge, "codes", edge))
-    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("padded") - width)))
-    phrase = F.xxhash64(*(F.col("padded")[F.col("start") + shift] for shift in range(width)))
-    return starts.select(F.shiftrightunsigned(phrase, 64 - _PHRASE_BITS).alias("phrase"), "node")
+    edge = F.lit(bytes(_LETTER_BYTES * width // 2))
+    padded = lines.withColumn("padded", F.concat(edge, "codes", edge))
+    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(0), "n_words")))
+    return starts.select(F.xxhash64(_codes("padded", F.col("start"), width)).alias("phrase"), "number")
 
 
-def _repeated_phrases(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``node`` and the kind of each occurrence of a phrase that has several.
+def _repeated_phrases(lines: DataFrame, bits: int, total: int, similarity: LineSimilarity) -> DataFrame:
+    """The line's ``number`` and the ``kind`` of each occurrence of a phrase that has several.
 
-    Phrases are of one kind if they agree in ``frequency`` and ``first_line``. For very common phrases both are
-    estimates, which serve as well, since every line gets the same ones.
+    Phrases are sorted in packs, as a shortened hash followed by the ``bits`` of the line's number, and their kind is
+    their frequency followed by their first line. Very common phrases get an estimated kind instead, which serves as
+    well, since every line gets the same one, and are spread over packs with negative numbers. Phrases or kinds that
+    share a hash only bring more lines together.
     """
     sample = _phrases(lines.where(F.pmod(F.hash("line_id"), F.lit(_SAMPLE_EVERY)) == 0), similarity)
-    estimates = (F.count("*") * _SAMPLE_EVERY).alias("frequency"), F.min("node").alias("first_line")
-    estimated = sample.groupBy("phrase").agg(*estimates)
-    common = lookup(store(estimated.where(F.col("frequency") >= _COMMON_FROM * _SAMPLE_EVERY)))
-    phrases, same = _phrases(lines, similarity), Window.partitionBy("phrase")
+    seen, first_seen = F.least(F.count("*"), F.lit(2**15 - 1)), F.xxhash64(F.min("number"))
+    estimate = F.shiftright(F.shiftleft(seen, 48) + F.shiftrightunsigned(first_seen, 16), bits)
+    estimated = sample.groupBy("phrase").agg(F.when(seen >= _COMMON_FROM, estimate).alias("estimate"))
+    common, phrases = lookup(store(estimated.dropna())), _phrases(lines, similarity)
+
+    packs = total // _PARTS // _PHRASES_PER_PACK + 1
+    by_phrase, by_line = F.shiftrightunsigned("phrase", 64 - bits) % packs, -1 - F.col("number") % packs
+    pack = F.when(F.isnull("estimate"), by_phrase).otherwise(by_line).alias("pack")
+    entries = F.sort_array(F.collect_list(F.shiftleft(F.coalesce("estimate", "phrase"), bits) + F.col("number")))
+    phrase, number = F.shiftright("entry", bits), F.col("entry").bitwiseAND(2**bits - 1)
+    before, after = (F.shiftright(F.get("entries", F.col("at") + step), bits) for step in (-1, 1))
+
+    same, is_common = Window.partitionBy("phrase", "pack"), F.col("pack") < 0
+    frequency, first_line = F.least(F.count("*").over(same), F.lit(2 ** (62 - bits) - 1)), F.min("number").over(same)
+    kind = F.when(is_common, F.col("phrase") + 2**62).otherwise(F.shiftleft(frequency, bits) + first_line)
 
-    def rare(number: int) -> DataFrame:
-        part = phrases.where(F.col("phrase") % _PARTS == number).join(common, "phrase", "left_anti")
-        counted = part.withColumns({"frequency": F.count("*").over(same), "first_line": F.min("node").over(same)})
-        return store(counted.where(F.col("frequency") > 1).select("node", *_KIND))
+    def counted(part: int) -> DataFrame:
+        own = phrases.where(F.pmod("phrase", F.lit(_PARTS)) == part).join(common, "phrase", "left")
+        packed = own.groupBy(pack).agg(entries.alias("entries"))
+        in_order = packed.select("*", F.posexplode("entries").alias("at", "entry"))
+        repeated = in_order.where(is_common | (phrase == before) | (phrase == after))
+        unpacked = repeated.select("pack", phrase.alias("phrase"), number.alias("number"))
+        return _store_gathered(unpacked.select("number", kind.alias("kind")), total // _PARTS)
 
-    parts = [*map(rare, range(_PARTS)), phrases.join(common, "phrase").select("node", *_KIND)]
-    return reduce(lambda some, more: some.union(more), parts)
+    return reduce(lambda some, more: some.union(more), map(counted, range(_PARTS)))
 
 
 def _meetings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -191,13 +255,15 @@ def _meetings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     allows more edits, but its extra words are insertions, which break one phrase less, so a line's own length gives
     the bound.
     """
-    as_common = F.count("*").over(Window.partitionBy("node").orderBy(*map(F.desc, _KIND)))
-    ranked = _repeated_phrases(lines, similarity).withColumn("as_common", as_common)
+    lines, bits, total = _numbered(lines.where(similarity.allowed_edits(F.col("n_words") + 1) > 0))
+    repeated = _repeated_phrases(lines, bits, total, similarity).repartition("number")
+    ranked = repeated.groupBy("number").agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
     spare = F.col("n_words") - similarity.allowed_edits(similarity.phrase_words * F.col("n_words"))
-    heeded = ranked.join(lines.select("node", "n_words"), "node").where(F.col("as_common") > spare)
-    heeded = store(heeded.select("node", *_KIND).distinct())
-    kinds = heeded.groupBy(*_KIND).agg(F.when(F.count("*") > 1, F.min("node")).alias("bucket"))
-    met = heeded.join(lookup(store(kinds.dropna())), _KIND).where(F.col("node") != F.col("bucket"))
+    rarest = F.array_distinct(F.slice("kinds", 1, F.greatest(F.size("kinds") - spare, F.lit(0))))
+    heeded = ranked.join(lines.select("number", "node", "n_words").hint("shuffle_hash"), "number")
+    heeded = _store_gathered(heeded.select("node", F.explode(rarest).alias("kind")), total)
+    kinds = heeded.groupBy("kind").agg(F.when(F.count("*") > 1, F.min("node")).alias("bucket"))
+    met = heeded.join(lookup(store(kinds.dropna())), "kind").where(F.col("node") != F.col("bucket"))
     return store(met.select("bucket", "node").distinct())
 
 
@@ -209,7 +275,8 @@ def _link_versions(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     crowded = lookup(store(probed.where(F.col("count") >= _CROWDED_FROM).select("bucket", tiles)))
 
     members = meetings.union(meetings.select("bucket", F.col("bucket").alias("node")).distinct())
-    spelled = store(_spell(lines.join(lookup(store(members.select("node").distinct())), "node"), similarity))
+    candidates = lines.select("node", "n_words", "codes").join(lookup(store(members.select("node").distinct())), "node")
+    spelled = store(_spell(store(candidates), similarity))
     seated = _tiled(members.join(spelled, "node"), crowded, everywhere=F.col("node") == F.col("bucket"))
     components = connected_components(store(_near_links(seated, similarity)))
 
@@ -303,28 +370,30 @@ def _spell(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     ``losable_bits`` is how many bits of its bitmap the allowed edits can clear, which is few where words repeat.
     """
-    none, one = (F.lit(value).cast("long") for value in (0, 1))
+    places, edits = F.sequence(F.lit(0), F.col("n_words") - 1), similarity.allowed_edits(F.col("n_words"))
 
-    def code_point(code: Column) -> Column:
-        return F.lpad(F.hex(code + 0x10000), 8, "0")
+    def bit(at: Column) -> Column:
+        return F.hash(_codes("codes", at, 1)).bitwiseAND(64 * len(_BITMAP) - 1)
 
     def bitmap(number: int) -> Column:
-        own = F.filter("distinct_bits", lambda bit: F.shiftright(bit, 6) == number)
-        return F.aggregate(own, none, lambda seen, bit: seen.bitwiseOR(F.call_function("shiftleft", one, bit)))
+        return F.bit_or(F.call_function("shiftleft", (F.shiftright("bit", 6) == number).cast("long"), F.col("bit")))
 
     def clear(state: Column, words: Column) -> Column:
         left = state["edits"] - words
         return F.struct(left.alias("edits"), (state["bits"] + (left >= 0).cast("int")).alias("bits"))
 
-    bits = F.sort_array(F.transform("codes", lambda code: code.bitwiseAND(64 * len(_BITMAP) - 1)))
+    bits = lines.withColumn("at", F.explode(places)).select("node", bit(F.col("at")).alias("bit"))
+    bitmaps = bits.groupBy("node").agg(*(bitmap(number).alias(name) for number, name in enumerate(_BITMAP)))
+    # Most lines have so many bits that enough of them must stand for a single word, and need no counting.
+    repetitive = 2 * sum(map(F.bit_count, _BITMAP)) - F.col("n_words") < edits
     ends = F.filter(F.sequence(F.lit(1), "n_words"), lambda at: ~F.get("bits", at).eqNullSafe(F.get("bits", at - 1)))
     words_per_bit = F.transform("ends", lambda end, number: end - F.coalesce(F.get("ends", number - 1), F.lit(0)))
-    unspent = F.struct(similarity.allowed_edits(F.col("n_words")).alias("edits"), F.lit(0).alias("bits"))
-    runs = lines.withColumn("bits", bits).withColumns({"ends": ends, "distinct_bits": F.array_distinct("bits")})
-    return runs.select(
+    unspent = F.struct(edits.alias("edits"), F.lit(0).alias("bits"))
+    runs = lines.join(bitmaps, "node").withColumn("bits", F.when(repetitive, F.sort_array(F.transform(places, bit))))
+    return runs.withColumn("ends", F.when(repetitive, ends)).select(
         "node",
         "n_words",
-        F.aggregate(F.sort_array(words_per_bit), unspent, clear)["bits"].alias("losable_bits"),
-        *(bitmap(number).alias(name) for number, name in enumerate(_BITMAP)),
-        F.decode(F.unhex(F.array_join(F.transform("codes", code_point), "")), "UTF-32").alias("letters"),
+        F.coalesce(F.aggregate(F.sort_array(words_per_bit), unspent, clear)["bits"], edits).alias("losable_bits"),
+        *_BITMAP,
+        F.decode("codes", "UTF-16BE").alias("letters"),
     )
