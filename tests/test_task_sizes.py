@@ -1,10 +1,10 @@
 """Tasks stay small, and sort no rows merely to write them."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import MAY_2, RAW, SILVER, frame, measurement, new_lake, raw
@@ -94,3 +94,26 @@ def test_a_merge_does_not_store_keys_that_are_too_many_to_broadcast(spark, lake,
 
     assert max(stored) == 0
     assert lake.silver.read().count() == 50
+
+
+@pytest.fixture
+def widest_shuffle(spark, hostile_snapshot, monkeypatch) -> Callable[..., int]:
+    """Run a query with 25 rows a task, and give the most partitions of any shuffle that matches a pattern."""
+    monkeypatch.setattr(task_sizes, "TASK_ROWS", 25)
+
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(150)
+        return {each.executionId(): each.physicalPlanDescription() for each in map(recent.apply, range(recent.size()))}
+
+    def run(query: Callable[[SparkSession, str], DataFrame], pattern: str) -> int:
+        last = max(executions(), default=-1)
+        query(spark, hostile_snapshot).toArrow()
+        described = "\n".join(plan for number, plan in executions().items() if number > last)
+        return max(map(int, re.findall(rf"{pattern}.*, (\d+)\), [A-Z]", described)))
+
+    return run
+
+
+def test_a_merge_ranks_many_stored_rows_in_many_tasks(widest_shuffle):
+    assert widest_shuffle(plans.gold_refresh_after_corrections, r"rangepartitioning\(event_date") >= 20

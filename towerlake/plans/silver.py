@@ -19,6 +19,7 @@ from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import checkpoint, spill, temporary_folder
 from towerlake.sources.tables import Table, distinct_dates
+from towerlake.sources.task_sizes import enough_tasks
 
 log = logging.getLogger(__name__)
 
@@ -119,9 +120,9 @@ def _rewrite_changing_dates(lake: Lake, dates: set[str], incoming: DataFrame, re
     contested keys are few enough to broadcast, no other stored row is shuffled.
     """
     table = lake.silver
-    arriving = incoming.where(table.within(dates)).groupBy("event_date").count()
-    too_many = F.col("count") * _BYTES_PER_KEY > skew.BROADCAST_BYTES / len(dates)
-    crowded = set(distinct_dates(arriving.where(too_many), "event_date"))
+    per_date = incoming.where(table.within(dates)).groupBy("event_date").count()
+    arriving = dict(per_date.select(F.col("event_date").cast("string"), "count").collect())
+    crowded = {date for date, rows in arriving.items() if rows * _BYTES_PER_KEY > skew.BROADCAST_BYTES / len(dates)}
     contested = _contested_keys(table, dates, crowded, incoming, retraction)
     retracted = table.read(dates).where(retraction.touches_row())
     changing = set(distinct_dates(contested.select("event_date").union(retracted.select("event_date")), "event_date"))
@@ -148,7 +149,8 @@ def _rewrite_changing_dates(lake: Lake, dates: set[str], incoming: DataFrame, re
         affected, unaffected = split(stored, retraction.touches_row())
         return unaffected.unionByName(upsert(affected, merged, retraction, lake.settings.tie_break))
 
-    table.rewrite(changing, change, clustered=True)
+    with enough_tasks(lake.spark, table.read(changing).count() + sum(arriving.values())):
+        table.rewrite(changing, change, clustered=True)
     return remaining
 
 

@@ -7,16 +7,18 @@ sort or a hash table, so a task of Spark's usual size needs gigabytes.
 import re
 import threading
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 TASK_BYTES = 16 * 2**20
+TASK_ROWS = 500_000
 OPEN_FILES = 32
 
 _SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 _SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 _WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 _lock = threading.Lock()
@@ -36,6 +38,20 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def enough_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """``small_tasks``, and a shuffle has a partition for every ``TASK_ROWS`` of ``rows`` if the session has fewer.
+
+    Spark merges partitions that are too small for a sort or an aggregate, but never splits those that are too large.
+    """
+
+    def wider() -> int:
+        return max(int(spark.conf.get(_SHUFFLE_TASKS)), rows // TASK_ROWS + 1)
+
+    with small_tasks(spark), _held(spark, _SHUFFLE_TASKS, wider):
+        yield
+
+
 def write_without_sorting(spark: SparkSession) -> None:
     """Let a task keep a file open for each of ``OPEN_FILES`` partitions, unless the session has its own setting.
 
@@ -57,15 +73,24 @@ def _set_default(spark: SparkSession, name: str, value: int) -> None:
             spark.conf.set(name, value)
 
 
+def _lowered(spark: SparkSession, name: str) -> AbstractContextManager[None]:
+    """Hold a size at ``TASK_BYTES`` or below."""
+
+    def lower() -> int | str:
+        own = spark.conf.get(name, None)
+        return TASK_BYTES if own is None or _in_bytes(own) > TASK_BYTES else own
+
+    return _held(spark, name, lower)
+
+
 @contextmanager
-def _lowered(spark: SparkSession, name: str) -> Iterator[None]:
-    """Hold a size at ``TASK_BYTES`` or below. Blocks of several threads may overlap; the last to end restores it."""
+def _held(spark: SparkSession, name: str, choose: Callable[[], int | str]) -> Iterator[None]:
+    """Give a setting the chosen value. Blocks of several threads may overlap; the last to end restores it."""
     key = spark, name
     with _lock:
         if not _blocks[key]:
-            own = _before[key] = spark.conf.get(name, None)
-            if own is None or _in_bytes(own) > TASK_BYTES:
-                spark.conf.set(name, TASK_BYTES)
+            _before[key] = spark.conf.get(name, None)
+        spark.conf.set(name, choose())
         _blocks[key] += 1
     try:
         yield
