@@ -117,3 +117,7 @@ def widest_shuffle(spark, hostile_snapshot, monkeypatch) -> Callable[..., int]:
 
 def test_a_merge_ranks_many_stored_rows_in_many_tasks(widest_shuffle):
     assert widest_shuffle(plans.gold_refresh_after_corrections, r"rangepartitioning\(event_date") >= 20
+
+
+def test_many_corrections_are_compared_in_many_tasks(widest_shuffle):
+    assert widest_shuffle(plans.late_corrections_merge, r"hashpartitioning\(tower_id") >= 6

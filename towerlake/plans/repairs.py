@@ -21,6 +21,7 @@ from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import checkpoint
 from towerlake.sources.tables import distinct_dates
+from towerlake.sources.task_sizes import enough_tasks
 
 
 class BronzeUnavailable(Exception):
@@ -35,14 +36,16 @@ def merge_corrections(lake: Lake, corrections: DataFrame, delivery: str) -> list
     """
     checked = check_corrections(corrections, lake.settings.thresholds)
     unusable = checked.where(~is_valid()).withColumn("delivery", F.lit(delivery))
-    newest = checkpoint(newest_corrections(checked))
-    event_dates = distinct_dates(newest, "event_date")
-    together(
-        lake.spark,
-        lambda: lake.rejected_corrections.replace(unusable, [delivery]),
-        lambda: _record(lake, newest, event_dates),
-    )
-    silver.merge(lake, as_silver(newest), event_dates)
+    # A stream's batch has a session of its own, whose settings govern the steps that start from it.
+    with enough_tasks(corrections.sparkSession, corrections.count()):
+        newest = checkpoint(newest_corrections(checked))
+        event_dates = distinct_dates(newest, "event_date")
+        together(
+            lake.spark,
+            lambda: lake.rejected_corrections.replace(unusable, [delivery]),
+            lambda: _record(lake, newest, event_dates),
+        )
+        silver.merge(lake, as_silver(newest), event_dates)
     return event_dates
 
 
