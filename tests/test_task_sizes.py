@@ -121,3 +121,7 @@ def test_a_merge_ranks_many_stored_rows_in_many_tasks(widest_shuffle):
 
 def test_many_corrections_are_compared_in_many_tasks(widest_shuffle):
     assert widest_shuffle(plans.late_corrections_merge, r"hashpartitioning\(tower_id") >= 6
+
+
+def test_the_audit_summarises_silver_in_a_stored_step(spark, hostile_snapshot):
+    assert not [path for path in plans.stale_gold_audit(spark, hostile_snapshot).inputFiles() if "/silver" in path]

@@ -19,6 +19,7 @@ from towerlake.sources.journal import Progress, State, Task
 from towerlake.sources.lake import Lake
 from towerlake.sources.reports import reported_dates, write_reports
 from towerlake.sources.scratch import checkpoint
+from towerlake.sources.task_sizes import enough_tasks
 
 # Published figures have two decimals, and the order of addition can move the last one.
 _ROUNDING = 0.015
@@ -76,7 +77,8 @@ def stale_figures(lake: Lake, event_dates: Collection[str] | None = None, *, all
         return summary.unpivot(list(DAILY_GRAIN), None, "figure", value)
 
     published = one_per_row(lake.daily.read(event_dates), "published")
-    current = one_per_row(daily_summary(in_scope), "current")
+    with enough_tasks(lake.spark, lake.silver.read(dates).count()):
+        current = one_per_row(checkpoint(daily_summary(in_scope)), "current")
     difference = F.abs(F.col("published") - F.col("current"))
     compared = published.join(current, [*DAILY_GRAIN, "figure"], "full")
     return compared.where(difference.isNull() | (difference > _ROUNDING))
