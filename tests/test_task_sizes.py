@@ -14,6 +14,7 @@ from towerlake.plans import silver
 from towerlake.quality import queries as quality
 from towerlake.sources import task_sizes
 from towerlake.sources.scratch import checkpoint, spill
+from towerlake.streaming import queries as streaming
 from towerlake.streaming.runner import replay
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -125,3 +126,7 @@ def test_many_corrections_are_compared_in_many_tasks(widest_shuffle):
 
 def test_the_audit_summarises_silver_in_a_stored_step(spark, hostile_snapshot):
     assert not [path for path in plans.stale_gold_audit(spark, hostile_snapshot).inputFiles() if "/silver" in path]
+
+
+def test_streamed_corrections_are_merged_in_many_tasks(widest_shuffle):
+    assert widest_shuffle(streaming.stream_corrections_upsert, r"rangepartitioning\(event_date") >= 20
