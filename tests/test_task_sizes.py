@@ -130,3 +130,7 @@ def test_the_audit_summarises_silver_in_a_stored_step(spark, hostile_snapshot):
 
 def test_streamed_corrections_are_merged_in_many_tasks(widest_shuffle):
     assert widest_shuffle(streaming.stream_corrections_upsert, r"rangepartitioning\(event_date") >= 20
+
+
+def test_replayed_rows_are_looked_up_in_many_tasks(widest_shuffle):
+    assert widest_shuffle(plans.quarantine_replay, r"hashpartitioning\(tower_id") >= 20

@@ -75,14 +75,16 @@ def replay_quarantine(lake: Lake, run_dates: Collection[str]) -> tuple[DataFrame
     lake.journal.record(Task.REPLAY, [Progress(day, event_dates=dates) for day, dates in reached.items()])
     event_dates = sorted(set().union(*reached.values()))
 
-    stored = narrow(lake.silver.read(event_dates), valid, F.xxhash64(*KEY)).select(*KEY, F.lit(True).alias("is_stored"))
+    loaded = lake.silver.read(event_dates)
+    stored = narrow(loaded, valid, F.xxhash64(*KEY)).select(*KEY, F.lit(True).alias("is_stored"))
     is_latest = F.col("_run_date") == F.max("_run_date").over(Window.partitionBy(*KEY))
-    recovered = checkpoint(
-        collapse_copies(valid, lake.settings.tie_break)
-        .join(stored, list(KEY), "left")
-        .fillna({"is_stored": False})
-        .withColumn("is_new", ~F.col("is_stored") & is_latest)
-    )
+    with enough_tasks(lake.spark, loaded.count() + checked.count()):
+        recovered = checkpoint(
+            collapse_copies(valid, lake.settings.tie_break)
+            .join(stored, list(KEY), "left")
+            .fillna({"is_stored": False})
+            .withColumn("is_new", ~F.col("is_stored") & is_latest)
+        )
     versions = as_versions(recovered.withColumn("_replayed", F.lit(True)))
     _record(lake, versions, event_dates)
     silver.merge_repairs(lake, versions)
