@@ -134,3 +134,7 @@ def test_streamed_corrections_are_merged_in_many_tasks(widest_shuffle):
 
 def test_replayed_rows_are_looked_up_in_many_tasks(widest_shuffle):
     assert widest_shuffle(plans.quarantine_replay, r"hashpartitioning\(tower_id") >= 20
+
+
+def test_repeated_keys_are_counted_in_many_tasks(widest_shuffle):
+    assert widest_shuffle(quality.duplicate_key_report, r"hashpartitioning\(tower_id") >= 20

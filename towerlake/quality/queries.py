@@ -8,6 +8,7 @@ from towerlake.quality import landing, towers, uploads, values
 from towerlake.schemas import KEY
 from towerlake.sources.scratch import checkpoint
 from towerlake.sources.snapshot import Source, feed_of, read_table, thresholds_of
+from towerlake.sources.task_sizes import enough_tasks
 
 
 def upload_file_checks(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +72,8 @@ def threshold_what_if(spark: SparkSession, source: Source) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
     """Keys delivered more than once: harmless copies, conflicts and resends."""
-    return towers.repeated_keys(_valid(spark, source))
+    with enough_tasks(spark, _bronze(spark, source).count()):
+        return checkpoint(towers.repeated_keys(_valid(spark, source)))
 
 
 def multi_region_towers(spark: SparkSession, source: Source) -> DataFrame:
