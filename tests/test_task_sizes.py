@@ -138,3 +138,7 @@ def test_replayed_rows_are_looked_up_in_many_tasks(widest_shuffle):
 
 def test_repeated_keys_are_counted_in_many_tasks(widest_shuffle):
     assert widest_shuffle(quality.duplicate_key_report, r"hashpartitioning\(tower_id") >= 20
+
+
+def test_hourly_subtotals_are_taken_in_many_tasks(widest_shuffle):
+    assert widest_shuffle(streaming.stream_hourly_metrics, r"hashpartitioning\(.*tower_id") >= 20

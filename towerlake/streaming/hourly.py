@@ -8,6 +8,7 @@ from towerlake.operators.metrics import figures_from_subtotals, subtotals
 from towerlake.schemas import HOURLY, HOURLY_GRAIN
 from towerlake.sources.lake import Lake
 from towerlake.sources.tables import Table
+from towerlake.sources.task_sizes import enough_tasks
 from towerlake.streaming.runner import start, stream_table
 
 BATCHES_PER_FOLD = 32
@@ -38,18 +39,20 @@ def update_hours(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """
     table, history = live_hourly_metrics(lake), stream_table(lake, "tower_hours", _SUBTOTALS, "event_date")
     hour = F.unix_date("event_date") * 24 + F.col("event_hour")
-    reached = batch.select("event_date", "event_hour").distinct().select(F.col("event_date").cast("string"), hour)
-    hours = reached.collect()
-    event_dates, changed = {date for date, _ in hours}, hour.isin([number for _, number in hours])
+    reached = batch.groupBy("event_date", "event_hour").count()
+    hours = reached.select(F.col("event_date").cast("string"), hour, "count").collect()
+    event_dates, changed = {date for date, _, _ in hours}, hour.isin([number for _, number, _ in hours])
 
     stored_before = history.read(event_dates).where(F.col("batch") == batch_id)
     added = batch.groupBy(*_TOWER_HOUR).agg(*subtotals()).join(stored_before, _TOWER_HOUR, "left_anti")
-    history.append(added.withColumn("batch", F.lit(batch_id)))
-    if (batch_id + 1) % BATCHES_PER_FOLD == 0:
-        history.rewrite(event_dates, lambda stored: _fold(stored, batch_id))
-
-    recomputed = history.read(event_dates).where(changed).groupBy(*HOURLY_GRAIN).agg(*figures_from_subtotals())
-    table.rewrite(event_dates, lambda stored: stored.where(~changed).unionByName(recomputed.select(HOURLY.names)))
+    with enough_tasks(batch.sparkSession, sum(rows for _, _, rows in hours)):
+        history.append(added.withColumn("batch", F.lit(batch_id)))
+
+    with enough_tasks(lake.spark, history.read(event_dates).count()):
+        if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+            history.rewrite(event_dates, lambda stored: _fold(stored, batch_id))
+        recomputed = history.read(event_dates).where(changed).groupBy(*HOURLY_GRAIN).agg(*figures_from_subtotals())
+        table.rewrite(event_dates, lambda stored: stored.where(~changed).unionByName(recomputed.select(HOURLY.names)))
 
 
 def _fold(history: DataFrame, batch_id: int) -> DataFrame:
