@@ -142,3 +142,7 @@ def test_repeated_keys_are_counted_in_many_tasks(widest_shuffle):
 
 def test_hourly_subtotals_are_taken_in_many_tasks(widest_shuffle):
     assert widest_shuffle(streaming.stream_hourly_metrics, r"hashpartitioning\(.*tower_id") >= 20
+
+
+def test_spells_are_united_in_many_tasks(widest_shuffle):
+    assert widest_shuffle(streaming.stream_tower_sessions, r"hashpartitioning\(tower_id") >= 20

@@ -11,6 +11,7 @@ from towerlake.operators.skew import fits_broadcast, narrow
 from towerlake.sources.lake import Lake
 from towerlake.sources.scratch import checkpoint
 from towerlake.sources.tables import Table, distinct_dates
+from towerlake.sources.task_sizes import enough_tasks
 from towerlake.streaming.runner import start, stream_table
 
 SILENCE = timedelta(hours=6)
@@ -44,7 +45,8 @@ def update_sessions(lake: Lake, batch: DataFrame, batch_id: int, silence: timede
     Counts would double if a batch were applied twice, so sessions carry the id of the last batch that wrote them.
     """
     table, limit = _session_table(lake), silence.total_seconds()
-    arrived = checkpoint(_unite(_spells(batch, limit), limit))
+    with enough_tasks(batch.sparkSession, batch.count()):
+        arrived = checkpoint(_unite(_spells(batch, limit), limit))
     reach = arrived.select(
         "tower_id",
         F.greatest(F.unix_seconds("started_at") - limit, F.lit(FIRST_SECOND)).alias("earliest"),
