@@ -158,3 +158,12 @@ def test_equal_lines_are_joined_once_where_they_are_too_many_to_broadcast(spark,
     assert by_id(repeated, "line_no") == {1: 0, 2: 0}
     # One join gives the different lines, and one their copies.
     assert len(regex.findall(r"Join \[content#", capsys.readouterr().out)) == 2
+
+
+def test_many_small_packs_find_the_same_lines_and_leave_the_settings_alone(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_PHRASES_PER_PACK", 16)
+    monkeypatch.setattr(fuzzy_lines, "_PHRASES_PER_TASK", 2_000)
+    monkeypatch.setattr(fuzzy_lines, "_ARRAYS_PER_TASK", 8)
+    texts, settings = hard_corpus(), spark.conf.getAll
+    assert by_id(fuzzy_lines.dedup_lines(documents(spark, texts)), "text") == brute_force(texts)
+    assert spark.conf.getAll == settings
