@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import MAY_2, RAW, SILVER, frame, measurement, new_lake, raw
+from tests.builders import CORRECTIONS, MAY_2, RAW, SILVER, correction, frame, measurement, new_lake, raw
 from towerlake.operators import skew
 from towerlake.plans import queries as plans
-from towerlake.plans import silver
+from towerlake.plans import repairs, silver
 from towerlake.quality import queries as quality
 from towerlake.sources import task_sizes
 from towerlake.sources.scratch import checkpoint, spill
@@ -132,6 +132,16 @@ def test_streamed_corrections_are_merged_in_many_tasks(widest_shuffle):
     assert widest_shuffle(streaming.stream_corrections_upsert, r"rangepartitioning\(event_date") >= 20
 
 
+def test_a_small_delivery_is_compared_with_many_recorded_repairs_in_many_tasks(spark, lake, widest_shuffle):
+    def deliver(name: str, towers: range) -> DataFrame:
+        repairs.merge_corrections(lake, frame(spark, [correction(tower, tower) for tower in towers], CORRECTIONS), name)
+        return lake.repairs.read()
+
+    deliver("large", range(1, 501))
+    assert widest_shuffle(lambda *_: deliver("small", range(500, 502)), r"hashpartitioning\(.*tower_id") >= 20
+    assert sorted(row.tower_id for row in lake.repairs.read().collect()) == list(range(1, 502))
+
+
 def test_replayed_rows_are_looked_up_in_many_tasks(widest_shuffle):
     assert widest_shuffle(plans.quarantine_replay, r"hashpartitioning\(tower_id") >= 20
 

@@ -132,9 +132,16 @@ def rebuild(lake: Lake) -> dict[str, State]:
 
 
 def _record(lake: Lake, versions: DataFrame, event_dates: list[str]) -> None:
-    """Keep those repairs that are not on record yet, and have gold cover all rows of their dates."""
+    """Keep those repairs that are not on record yet, and have gold cover all rows of their dates.
+
+    The record grows with every delivery, so even a small one may need many tasks. It is never broadcast, since Spark
+    would judge it by its files, which are far smaller than a hash table of whole rows.
+    """
     lake.journal.widen(event_dates)
-    lake.repairs.append(versions.subtract(lake.repairs.read(event_dates)))
+    recorded = lake.repairs.read(event_dates)
+    same = [versions[name].eqNullSafe(recorded[name]) for name in recorded.columns]
+    with enough_tasks(versions.sparkSession, versions.count() + recorded.count()):
+        lake.repairs.append(versions.join(recorded.hint("merge"), same, "left_anti").distinct())
 
 
 def _landed(lake: Lake) -> set[str]:
