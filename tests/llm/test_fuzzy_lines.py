@@ -167,3 +167,29 @@ def test_many_small_packs_find_the_same_lines_and_leave_the_settings_alone(spark
     texts, settings = hard_corpus(), spark.conf.getAll
     assert by_id(fuzzy_lines.dedup_lines(documents(spark, texts)), "text") == brute_force(texts)
     assert spark.conf.getAll == settings
+
+
+def test_phrases_are_gathered_and_sorted_once(spark, monkeypatch, capsys):
+    spill = scratch.spill
+    monkeypatch.setattr(scratch, "spill", lambda frame, path: frame.explain() or spill(frame, path))
+    line = prose(random.Random(18), 30)
+
+    assert meetings_of(spark, [line, f"{line} more"]) == 1
+
+    plans = capsys.readouterr().out
+    assert set(regex.findall(r"collect_list\((\w*)", plans)) == {"entry"}
+    assert "Sort [phrase" not in plans
+
+
+def test_coarsely_rounded_frequencies_and_tiny_pieces_find_the_same_lines(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_FREQUENCIES", (2, 7))
+    monkeypatch.setattr(fuzzy_lines, "_PIECE_WORDS", (1, 3))
+    texts = hard_corpus()
+    assert by_id(fuzzy_lines.dedup_lines(documents(spark, texts)), "text") == brute_force(texts)
+
+
+def test_short_lines_stay_apart_even_if_their_words_share_a_code(spark):
+    texts = [f"word{number}" for number in range(6_000)]
+    lines = fuzzy_lines._fingerprints(documents(spark, texts))
+    codes, contents = lines.agg(F.count_distinct("codes"), F.count_distinct("content")).first()
+    assert codes < contents == len(texts)

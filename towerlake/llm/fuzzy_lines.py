@@ -15,6 +15,7 @@ of lines in the corpus had been compared.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,13 +45,15 @@ _EVEN_SCANS = {
 # A phrase that occurs this often in every 64th line is too common to be counted in one task.
 _COMMON_FROM = 32
 _SAMPLE_EVERY = 64
+# The frequencies of other phrases are rounded up to these steps. They only rank the phrases, and any ranking is exact.
+_FREQUENCIES = (2, 3, 4, 5, 6, 8, 12, 16, 32, 64, 128, 256, 1024, 4096)
 # A word is written as one of 2^20 letters: a UTF-16 surrogate pair whose free bits come from the word's hash.
 _LETTER_BYTES = 4
 _LETTER_FRAME = 0xD800DC00
 _LETTER_MASK = 0x03FF03FF
 _LINE_ID_BITS = 56
 _LINES_PER_DOCUMENT = 2**31
-_PIECE_WORDS = 250
+_PIECE_WORDS = (10, 50, 250)
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,10 @@ class LineSimilarity:
     def allowed_edits(self, words: Column) -> Column:
         return F.floor(words.cast("long") * (100 - self.percent) / 100).cast("int")
 
+    def can_vary(self, words: Column) -> Column:
+        """Whether a line of so many words can be similar to a different one, if only to one with a word more."""
+        return self.allowed_edits(words + 1) > 0
+
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """All documents with all their columns, and with the lines of ``repeated_lines`` taken out of ``text``."""
@@ -90,7 +97,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     never repeats, and a repeated row does not repeat its own lines. Lines of any length are compared whole.
     Other columns are ignored, and null texts and empty tables have no lines.
     """
-    lines, copies = _distinct_lines(docs)
+    lines, copies = _distinct_lines(docs, similarity)
     versions = _all_but_first(lines, _link_versions(lines, similarity))
     return copies.union(versions).select(*_address(F.col("place")))
 
@@ -138,33 +145,40 @@ def _address(place: Column) -> list[Column]:
 
 
 def _words(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
+    # Nested in this order, the classes settle most characters by their first test.
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z[\p{L}[\p{M}\p{N}]]]+"), 0)
+
 
+def _fingerprints(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """For each line: a ``line_id``, its ``place``, a hash of its ``content``, ``n_words`` and its words' ``codes``.
 
-def _fingerprints(docs: DataFrame) -> DataFrame:
-    """For each line: a ``line_id``, its ``place``, a hash of its ``content``, ``n_words`` and its words' ``codes``."""
+    The search would link lines with equal codes anyway, so only lines too short for it are told apart by their words.
+    """
 
     def letter(word: Column) -> Column:
         return F.hex(F.xxhash64(word).bitwiseAND(_LETTER_MASK).bitwiseOR(_LETTER_FRAME))
 
+    codes = F.unhex(F.concat_ws("", F.transform(_words("line"), letter)))
+    n_words = (F.octet_length("codes") / _LETTER_BYTES).cast("int")
+    content = F.when(similarity.can_vary(n_words), F.xxhash64("codes")).otherwise(F.xxhash64(_words("line")))
     lines = frames.texts(docs).select("doc_id", _numbered_lines())
-    return lines.select(_place().alias("place"), _words("line").alias("words")).select(
+    return lines.select(_place().alias("place"), "line", codes.alias("codes")).select(
         F.monotonically_increasing_id().alias("line_id"),
         "place",
-        F.xxhash64("words").alias("content"),
-        F.size("words").alias("n_words"),
-        F.unhex(F.concat_ws("", F.transform("words", letter))).alias("codes"),
+        content.alias("content"),
+        n_words.alias("n_words"),
+        "codes",
     )
 
 
-def _distinct_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
     """Each different line with its ``node`` and first ``place``, and the ``place`` of each further copy.
 
     Both are stored, so that equal lines are joined once rather than at every use.
     """
     identity = ["content", "n_words"]
     with scratch.temporary_folder(docs.sparkSession, "occurrences") as folder:
-        occurrences = store(_fingerprints(docs), folder=folder).where(F.col("n_words") > 0)
+        occurrences = store(_fingerprints(docs, similarity), folder=folder).where(F.col("n_words") > 0)
         counted = occurrences.groupBy(*identity).agg(
             F.min("place").alias("first_place"), F.min("line_id").alias("deputy"), F.count("*").alias("uses")
         )
@@ -180,7 +194,7 @@ def _distinct_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return store(lines, _EVEN_SCANS), store(copies.select("place"))
 
 
-def _codes(codes: str, start: Column, words: int) -> Column:
+def _codes(codes: Column | str, start: Column, words: int) -> Column:
     """The codes of so many ``words``, from the one numbered ``start``."""
     return F.substring(codes, start * _LETTER_BYTES + 1, words * _LETTER_BYTES)
 
@@ -199,6 +213,7 @@ def _store_gathered(frame: DataFrame, phrases: int) -> DataFrame:
     settings = {
         "spark.sql.shuffle.partitions": max(own, phrases // _PHRASES_PER_TASK + 1),
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _ARRAYS_PER_TASK,
+        "parquet.enable.dictionary": "false",
     }
     return store(frame, settings)
 
@@ -229,25 +244,41 @@ def _repeated_phrases(lines: DataFrame, bits: int, total: int, similarity: LineS
     packs = total // _PARTS // _PHRASES_PER_PACK + 1
     by_phrase, by_line = F.shiftrightunsigned("phrase", 64 - bits) % packs, -1 - F.col("number") % packs
     pack = F.when(F.isnull("estimate"), by_phrase).otherwise(by_line).alias("pack")
-    entries = F.sort_array(F.collect_list(F.shiftleft(F.coalesce("estimate", "phrase"), bits) + F.col("number")))
-    phrase, number = F.shiftright("entry", bits), F.col("entry").bitwiseAND(2**bits - 1)
-    before, after = (F.shiftright(F.get("entries", F.col("at") + step), bits) for step in (-1, 1))
-
-    same, is_common = Window.partitionBy("phrase", "pack"), F.col("pack") < 0
-    frequency, first_line = F.least(F.count("*").over(same), F.lit(2 ** (62 - bits) - 1)), F.min("number").over(same)
-    kind = F.when(is_common, F.col("phrase") + 2**62).otherwise(F.shiftleft(frequency, bits) + first_line)
+    entry = (F.shiftleft(F.coalesce("estimate", "phrase"), bits) + F.col("number")).alias("entry")
 
     def counted(part: int) -> DataFrame:
         own = phrases.where(F.pmod("phrase", F.lit(_PARTS)) == part).join(common, "phrase", "left")
-        packed = own.groupBy(pack).agg(entries.alias("entries"))
-        in_order = packed.select("*", F.posexplode("entries").alias("at", "entry"))
-        repeated = in_order.where(is_common | (phrase == before) | (phrase == after))
-        unpacked = repeated.select("pack", phrase.alias("phrase"), number.alias("number"))
-        return _store_gathered(unpacked.select("number", kind.alias("kind")), total // _PARTS)
+        # Selected beforehand, the entries come from compiled code. Inside ``collect_list`` they would be interpreted.
+        packed = own.select(pack, entry).groupBy("pack").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        return _store_gathered(_runs(packed, bits), total // _PARTS)
 
     return reduce(lambda some, more: some.union(more), map(counted, range(_PARTS)))
 
 
+def _runs(packed: DataFrame, bits: int) -> DataFrame:
+    """The ``number`` and ``kind`` of those of a pack's sorted ``entries`` whose phrase is common or repeated.
+
+    A phrase's entries lie together with its first line in front, so a few looks ahead tell its frequency.
+    """
+
+    def same(step: int) -> Column:
+        return F.shiftright(F.get("entries", F.col("at") + step), bits).eqNullSafe(phrase)
+
+    def number(entry: str) -> Column:
+        return F.col(entry).bitwiseAND(2**bits - 1)
+
+    phrase, is_common = F.shiftright("first", bits), F.col("pack") < 0
+    frequency = F.coalesce(*(F.when(~same(step), step) for step in _FREQUENCIES), F.size("entries"))
+    rank = F.least(F.col("frequency").cast("long"), F.lit(2 ** (62 - bits) - 1))
+    kind = F.when(is_common, phrase + 2**62).otherwise(F.shiftleft(rank, bits) + number("first"))
+
+    firsts = packed.select("*", F.posexplode("entries").alias("at", "first")).where((is_common | same(1)) & ~same(-1))
+    within_reach = F.explode(F.slice("entries", F.col("at") + 1, F.col("frequency")))
+    entries = firsts.withColumn("frequency", frequency).withColumn("entry", within_reach)
+    own = entries.where(F.shiftright("entry", bits) == phrase)
+    return own.select(number("entry").alias("number"), kind.alias("kind"))
+
+
 def _meetings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``node`` of each line in each ``bucket``, apart from the pivot, whose node names the bucket.
 
@@ -255,13 +286,14 @@ def _meetings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     allows more edits, but its extra words are insertions, which break one phrase less, so a line's own length gives
     the bound.
     """
-    lines, bits, total = _numbered(lines.where(similarity.allowed_edits(F.col("n_words") + 1) > 0))
+    lines, bits, total = _numbered(lines.where(similarity.can_vary(F.col("n_words"))))
     repeated = _repeated_phrases(lines, bits, total, similarity).repartition("number")
-    ranked = repeated.groupBy("number").agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
     spare = F.col("n_words") - similarity.allowed_edits(similarity.phrase_words * F.col("n_words"))
-    rarest = F.array_distinct(F.slice("kinds", 1, F.greatest(F.size("kinds") - spare, F.lit(0))))
-    heeded = ranked.join(lines.select("number", "node", "n_words").hint("shuffle_hash"), "number")
-    heeded = _store_gathered(heeded.select("node", F.explode(rarest).alias("kind")), total)
+    spares = lines.select("number", "node", spare.alias("spare")).hint("shuffle_hash")
+    counted = repeated.groupBy("number", "kind").count().join(spares, "number")
+    commonest = Window.partitionBy("number").orderBy(F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
+    rarest = counted.withColumn("so_far", F.sum("count").over(commonest)).where(F.col("so_far") > F.col("spare"))
+    heeded = _store_gathered(rarest.select("node", "kind"), total)
     kinds = heeded.groupBy("kind").agg(F.when(F.count("*") > 1, F.min("node")).alias("bucket"))
     met = heeded.join(lookup(store(kinds.dropna())), "kind").where(F.col("node") != F.col("bucket"))
     return store(met.select("bucket", "node").distinct())
@@ -324,7 +356,7 @@ def _stray_links(members: DataFrame, crowded: DataFrame, similarity: LineSimilar
 
 def _link(other: Callable[[str], Column], similarity: LineSimilarity) -> Column:
     """An array of the other line's node if there is such a line and it is similar, or else null."""
-    similar = F.when(_are_similar(F.col("letters"), other("letters"), similarity), F.array(other("node")))
+    similar = F.when(_are_similar(other, similarity), F.array(other("node")))
     return F.when(other("node").isNotNull() & _may_be_similar(other, similarity), similar)
 
 
@@ -347,22 +379,26 @@ def _may_be_similar(other: Callable[[str], Column], similarity: LineSimilarity)
         lost = sum(F.bit_count(own(name).bitwiseAND(F.bitwise_not(theirs(name)))) for name in _BITMAP)
         return lost <= F.least(own("losable_bits"), similarity.allowed_edits(words) - (words - own("n_words")))
 
-    return affordable(F.col, other) & affordable(other, F.col)
+    close_in_length = F.abs(F.col("n_words") - other("n_words")) <= similarity.allowed_edits(words)
+    return close_in_length & affordable(F.col, other) & affordable(other, F.col)
 
 
-def _are_similar(one: Column, other: Column, similarity: LineSimilarity) -> Column:
+def _are_similar(other: Callable[[str], Column], similarity: LineSimilarity) -> Column:
     """The edit distance takes quadratic time, so long lines are first compared piece by piece, which bounds it."""
 
-    def pieces(letters: Column) -> Column:
-        return F.regexp_extract_all(letters, F.lit(f".{{1,{_PIECE_WORDS}}}"), 0)
-
     def distance(piece: Column, beside: Column) -> Column:
-        return F.coalesce(F.levenshtein(piece, beside), F.length(piece), F.length(beside))
+        differing = F.coalesce(F.levenshtein(piece, beside), F.length(piece), F.length(beside))
+        return F.when(piece == beside, 0).otherwise(differing)
+
+    def in_pieces(size: int) -> Column:
+        pieces = (F.regexp_extract_all(letters, F.lit(f".{{1,{size}}}"), 0) for letters in both)
+        at_most = F.aggregate(F.zip_with(*pieces, distance), F.lit(0), lambda total, own: total + own)
+        return (words > 4 * size) & (at_most <= edits)
 
-    words = F.greatest(F.length(one), F.length(other))
+    both, words = (F.col("letters"), other("letters")), F.greatest("n_words", other("n_words"))
     edits = similarity.allowed_edits(words)
-    at_most = F.aggregate(F.zip_with(pieces(one), pieces(other), distance), F.lit(0), lambda total, own: total + own)
-    return (words > 4 * _PIECE_WORDS) & (at_most <= edits) | (F.call_function("levenshtein", one, other, edits) >= 0)
+    as_wholes = F.call_function("levenshtein", *both, edits) >= 0
+    return reduce(or_, [*map(in_pieces, _PIECE_WORDS), as_wholes])
 
 
 def _spell(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -372,8 +408,11 @@ def _spell(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     places, edits = F.sequence(F.lit(0), F.col("n_words") - 1), similarity.allowed_edits(F.col("n_words"))
 
-    def bit(at: Column) -> Column:
-        return F.hash(_codes("codes", at, 1)).bitwiseAND(64 * len(_BITMAP) - 1)
+    def bit(codes: Column | str, at: Column) -> Column:
+        return F.hash(_codes(codes, at, 1)).bitwiseAND(64 * len(_BITMAP) - 1)
+
+    def sorted_bits(codes: Column) -> Column:
+        return F.sort_array(F.transform(places, lambda at: bit(codes, at)))
 
     def bitmap(number: int) -> Column:
         return F.bit_or(F.call_function("shiftleft", (F.shiftright("bit", 6) == number).cast("long"), F.col("bit")))
@@ -382,14 +421,16 @@ def _spell(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         left = state["edits"] - words
         return F.struct(left.alias("edits"), (state["bits"] + (left >= 0).cast("int")).alias("bits"))
 
-    bits = lines.withColumn("at", F.explode(places)).select("node", bit(F.col("at")).alias("bit"))
+    bits = lines.withColumn("at", F.explode(places)).select("node", bit("codes", F.col("at")).alias("bit"))
     bitmaps = bits.groupBy("node").agg(*(bitmap(number).alias(name) for number, name in enumerate(_BITMAP)))
     # Most lines have so many bits that enough of them must stand for a single word, and need no counting.
     repetitive = 2 * sum(map(F.bit_count, _BITMAP)) - F.col("n_words") < edits
     ends = F.filter(F.sequence(F.lit(1), "n_words"), lambda at: ~F.get("bits", at).eqNullSafe(F.get("bits", at - 1)))
     words_per_bit = F.transform("ends", lambda end, number: end - F.coalesce(F.get("ends", number - 1), F.lit(0)))
     unspent = F.struct(edits.alias("edits"), F.lit(0).alias("bits"))
-    runs = lines.join(bitmaps, "node").withColumn("bits", F.when(repetitive, F.sort_array(F.transform(places, bit))))
+    # Passing the codes through a one-element array copies them out of the row once rather than once per word.
+    in_order = F.transform(F.array("codes"), sorted_bits)[0]
+    runs = lines.join(bitmaps, "node").withColumn("bits", F.when(repetitive, in_order))
     return runs.withColumn("ends", F.when(repetitive, ends)).select(
         "node",
         "n_words",
